@@ -35,6 +35,13 @@ class Feed:
     step: timedelta
     time_columns: Mapping[str, Callable[[Column], Column]]
 
+    @property
+    def quarantine(self) -> Table:
+        """The staged rows of the pulls that a ``target`` rejected, with the ``reason``."""
+        columns = {**self.staging.columns, "target": "string", "reason": "string"}
+        name = f"rejected_{self.name}_pulls"
+        return Table(name, columns, stamp="as_of", kind="target", dated_by="as_of")
+
 
 ENERGY = Feed(
     "energy",

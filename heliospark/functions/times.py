@@ -19,7 +19,8 @@ DAY = timedelta(days=1)
 
 UNIX_EPOCH = datetime(1970, 1, 1)
 
-_DAY_SHAPE = r"\A(?!0000)\d{4}-\d\d-\d\d"
+_FIRST_YEAR = "0001"
+_DAY_SHAPE = r"\A\d\d\d\d-\d\d-\d\d"
 _TIME_SHAPE = _DAY_SHAPE + r" \d\d:\d\d:\d\d\z"
 
 
@@ -32,12 +33,13 @@ def time_literal(value: datetime | date | None) -> Column:
 
 def parse_time(text: Column) -> Column:
     """The time in text that is exactly a real ``yyyy-MM-dd HH:mm:ss``; null for anything else."""
-    return F.when(text.rlike(_TIME_SHAPE), text.try_cast("timestamp_ntz"))
+    return F.when(text.rlike(_TIME_SHAPE) & (text > _FIRST_YEAR), text.try_cast("timestamp_ntz"))
 
 
 def parse_day(text: Column) -> Column:
     """The real ``yyyy-MM-dd`` date that text starts with, whatever time and offset follow."""
-    return F.when(text.rlike(_DAY_SHAPE), F.substring(text, 1, 10).try_cast("date"))
+    has_shape = text.rlike(_DAY_SHAPE) & (text > _FIRST_YEAR)
+    return F.when(has_shape, F.substring(text, 1, 10).try_cast("date"))
 
 
 def day_of(time: Column | str) -> Column:

@@ -8,6 +8,8 @@ from operator import and_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MASK_BITS = 64
+
 
 def kelvin_to_fahrenheit(kelvin: Column) -> Column:
     return (kelvin - 273.15) * 1.8 + 32
@@ -45,6 +47,11 @@ def truncate_text(text: Column, width: int) -> Column:
     return F.substring(text, 1, width)
 
 
+def bit_of(number: Column) -> Column:
+    """The bit for a whole number in the mask that it shares with its ``MASK_BITS`` neighbours."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), (number % MASK_BITS).cast("int"))
+
+
 def magnitude_bucket(number: Column) -> Column:
     """A bucket number that rises with ``number``, in steps of about 0.1 percent of it.
 

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from heliospark.functions.times import time_literal
 from heliospark.functions.values import null_if_empty
-from heliospark.operators.snapshots import unseen_snapshots
 from heliospark.operators.spans import Span
-from heliospark.sources.stores import Store
+from heliospark.sources.stores import Store, append_unseen
 from heliospark.tables import Table
 
 DIGEST_OUTBOX = Table(
@@ -86,8 +85,7 @@ def build_digests(
 def deliver(outbox: Store, digests: DataFrame, digest_date: date) -> DataFrame:
     """Put each site's digest in the outbox that a mailer reads, once; return that day's outbox."""
     that_day = Span(digest_date, digest_date)
-    delivered = outbox.read(DIGEST_OUTBOX, that_day)
-    outbox.append(DIGEST_OUTBOX, unseen_snapshots(digests, delivered, ["site_id", "digest_date"]))
+    append_unseen(outbox, DIGEST_OUTBOX, digests, stamps=that_day)
     return outbox.read(DIGEST_OUTBOX, that_day)
 
 

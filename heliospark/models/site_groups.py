@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import partial
 
 import numpy as np
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from heliospark.operators.chains import chain_groups
 from heliospark.session import run_together
 
 _HOURS = range(24)
-_SITES_PER_PARTITION = 200_000
+_SITES_PER_PARTITION = 50_000
 
 
 def forecast_areas(sites: DataFrame, link_km: float = 3.0) -> DataFrame:
@@ -56,32 +56,34 @@ def profile_clusters(values: DataFrame, clusters: int = 3, starts: int = 6) -> D
     on the data alone and not on how it was stored or read.
     """
     profiles = materialize(day_profiles(values))
+    centres = _best_centres(profiles, clusters, starts)
+    distances = F.array(*(_distance_to(F.lit(centre)) for centre in centres))
+    nearest = F.array_position("distances", F.array_min("distances")) - 1
+    assigned = profiles.withColumn("distances", distances).select(
+        *profiles.columns, nearest.cast("int").alias("cluster")
+    )
+
+    # K-means stops just short of its fixed point, so distances go to the members' true means.
+    mean = F.array(*(F.avg(F.col("profile")[hour]) for hour in _HOURS))
+    means = dict(assigned.groupBy("cluster").agg(mean).collect())
+    exact = [F.lit(np.array(means.get(place, centre))) for place, centre in enumerate(centres)]
+    return assigned.withColumn("distance", _distance_to(F.array(*exact)[F.col("cluster")]))
+
+
+def _best_centres(profiles: DataFrame, clusters: int, starts: int) -> list[np.ndarray]:
     sites = profiles.count()
-    centres = [np.zeros(len(_HOURS))]
-    if sites:
-        laid_out = profiles.repartition(1 + sites // _SITES_PER_PARTITION, "site_id")
-        training = laid_out.sortWithinPartitions("site_id").select(
-            array_to_vector("profile").alias("features")
-        )
-        fits = [partial(_k_means, training, clusters, seed) for seed in range(starts)]
-        models = run_together(values.sparkSession, fits)
-        best = min(models, key=lambda model: round(model.summary.trainingCost / sites, 12))
-        centres = sorted(best.clusterCenters(), key=lambda centre: centre @ np.array(_HOURS))
-
-    def distance_to(centre: Column) -> Column:
-        squares = F.zip_with("profile", centre, lambda share, mean: (share - mean) ** 2)
-        return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-
-    distances = F.transform(F.array(*(F.lit(centre) for centre in centres)), distance_to)
-    nearest = F.array_min("distances")
-    return profiles.withColumn("distances", distances).select(
-        "site_id",
-        "profile",
-        (F.array_position("distances", nearest) - 1).cast("int").alias("cluster"),
-        nearest.alias("distance"),
+    if not sites:
+        return [np.zeros(len(_HOURS))]
+    laid_out = profiles.repartition(1 + sites // _SITES_PER_PARTITION, "site_id")
+    training = laid_out.sortWithinPartitions("site_id").select(
+        array_to_vector("profile").alias("features")
     )
+    learners = (KMeans(k=clusters, seed=seed, tol=1e-5, maxIter=300) for seed in range(starts))
+    models = run_together(profiles.sparkSession, (partial(one.fit, training) for one in learners))
+    best = min(models, key=lambda model: round(model.summary.trainingCost / sites, 12))
+    return sorted(best.clusterCenters(), key=lambda centre: centre @ np.array(_HOURS))
 
 
-def _k_means(profiles: DataFrame, clusters: int, seed: int) -> KMeansModel:
-    learner = KMeans(k=clusters, initSteps=3, tol=1e-9, maxIter=300)
-    return learner.setSeed(seed).fit(profiles)
+def _distance_to(centre: Column) -> Column:
+    squares = F.zip_with("profile", centre, lambda share, mean: (share - mean) ** 2)
+    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))

@@ -22,14 +22,10 @@ FALLBACK_TEXT_WIDTHS = {
 }
 
 
-def conform_readings(staged: DataFrame, time: str, value: str, stamp: str = "as_of") -> DataFrame:
+def conform_readings(staged: DataFrame, time: str, value: str) -> DataFrame:
     """Type the lines of accepted energy or power pulls, under a target's column names."""
-    return staged.select(
-        "site_id",
-        F.col("date").try_cast("timestamp_ntz").alias(time),
-        F.col("value").alias(value),
-        F.col("as_of").alias(stamp),
-    )
+    typed_time = F.col("date").try_cast("timestamp_ntz")
+    return staged.select("site_id", typed_time.alias(time), F.col("value").alias(value), "as_of")
 
 
 def conform_five_day(staged: DataFrame) -> DataFrame:

@@ -2,22 +2,32 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from heliospark.functions.times import time_literal
 from heliospark.tables import Table
 
 
 def newest_per_key(rows: DataFrame, table: Table) -> DataFrame:
-    """Reduce ``rows`` to the greatest version of each key, combining before the shuffle."""
+    """Reduce ``rows`` to the greatest version of each key, combining before the shuffle.
+
+    For a table without versions, ``rows`` must already have one row per key.
+    """
+    rows = table.conform(rows)
+    if not table.version:
+        return rows
     others = [name for name in table.values if name not in table.version]
     groups = rows.groupBy(*table.key)
     if len(table.version) == len(others) == 1:
         # Scalar buffers allow hash aggregation; the struct below has to be aggregated by sorting.
         (version,), (value,) = table.version, others
-        return groups.agg(F.max_by(value, version).alias(value), F.max(version).alias(version))
+        newest_value = F.max_by(value, F.coalesce(version, time_literal(datetime.min)))
+        return table.conform(groups.agg(newest_value.alias(value), F.max(version).alias(version)))
     newest = F.max(F.struct(*table.version, *others))
-    return groups.agg(newest.alias("newest")).select(*table.key, "newest.*")
+    return table.conform(groups.agg(newest.alias("newest")).select(*table.key, "newest.*"))
 
 
 def merge(stored: DataFrame, incoming: DataFrame, table: Table) -> DataFrame:

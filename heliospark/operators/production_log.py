@@ -16,13 +16,14 @@ from heliospark.functions.times import time_literal
 from heliospark.functions.values import not_null
 from heliospark.operators.conform import conform_readings
 from heliospark.operators.merge import newest_per_key
-from heliospark.operators.sequences import Ordering, greatest
-from heliospark.tables import SOLAR_PRODUCTION, Table
+from heliospark.operators.pulls import AuditedPulls, broadcast_if_few
+from heliospark.operators.sequences import Ordering, busy_sites, greatest
+from heliospark.operators.snapshots import unseen_snapshots
+from heliospark.tables import PULL_KEY, SOLAR_PRODUCTION, Table
 
 LOOKBACK = timedelta(hours=4)
 
 READING_KEY = ["site_id", "production_time"]
-LOAD_KEY = ["site_id", "time_inserted"]
 
 CURRENT_READINGS = Table(
     "current_readings",
@@ -33,42 +34,38 @@ CURRENT_READINGS = Table(
 )
 
 
-def loggable_readings(staged: DataFrame) -> DataFrame:
-    """The lines of accepted energy pulls that have a time and a value, zeros included."""
-    readings = conform_readings(
-        staged.where(not_null("date", "value")), "production_time", "production", "time_inserted"
-    )
-    return SOLAR_PRODUCTION.conform(readings)
-
-
 def high_water_marks(log: DataFrame) -> DataFrame:
     """Each site's newest logged reading time."""
     return log.groupBy("site_id").agg(F.max("production_time").alias("high_water_mark"))
 
 
-def pull_extents(readings: DataFrame) -> DataFrame:
-    """The ``oldest`` and the ``newest`` reading time of each pull."""
-    return readings.groupBy(*LOAD_KEY).agg(
-        F.min("production_time").alias("oldest"), F.max("production_time").alias("newest")
-    )
-
-
-def pull_cutoffs(extents: DataFrame, marks: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:
-    """Each pull's ``cutoff``, as if a site's pulls were loaded one by one; null for no limit.
+def pull_cutoffs(
+    pulls: AuditedPulls, marks: DataFrame, logged: DataFrame, lookback: timedelta = LOOKBACK
+) -> DataFrame:
+    """The ``cutoff`` of each accepted energy pull that has values and no ``logged`` rows yet.
 
-    A pull leaves the high-water mark at its own newest reading, or where it was. The mark that a
-    pull meets is thus a running maximum, and any number of pulls can be loaded in one pass.
+    It is the cutoff that the pull would meet if its site's pulls were loaded one by one, and null
+    while the site has no mark. A pull leaves the mark at its own newest reading or where it was,
+    so the mark is a running maximum and any number of pulls can be loaded in one pass.
     """
-    in_load_order = Ordering.by_stamp(extents, ["site_id"], "time_inserted")
-    reached = in_load_order.fold_before(extents, reached=greatest("newest"))
+    stamps = logged.withColumnRenamed("time_inserted", "as_of")
+    filled = pulls.accepted(keyed=False).where(not_null("last_filled"))
+    new = unseen_snapshots(filled, stamps, PULL_KEY)
+    reached = pulls.in_load_order().fold_before(new, reached=greatest("last_filled"))
     cutoff = F.greatest("reached", "high_water_mark") - F.lit(lookback)
-    return reached.join(marks, "site_id", "left").select(*LOAD_KEY, cutoff.alias("cutoff"))
+    return reached.join(marks, "site_id", "left").select(*PULL_KEY, cutoff.alias("cutoff"))
 
 
-def lookback_filter(readings: DataFrame, cutoffs: DataFrame) -> DataFrame:
-    """The readings at or after their pull's cutoff. Pulls missing from ``cutoffs`` give none."""
+def lookback_filter(pulls: AuditedPulls, cutoffs: DataFrame) -> DataFrame:
+    """Log rows for the readings at or after their pull's cutoff. Zeros count, nulls do not.
+
+    Pulls missing from ``cutoffs`` give none.
+    """
+    lines = pulls.rows.where(not_null("date", "value"))
+    readings = conform_readings(lines, "production_time", "production")
     is_recent = F.coalesce(F.col("production_time") >= F.col("cutoff"), F.lit(True))
-    return readings.join(cutoffs, LOAD_KEY).where(is_recent).select(*readings.columns)
+    recent = readings.join(broadcast_if_few(cutoffs, pulls.count), PULL_KEY).where(is_recent)
+    return SOLAR_PRODUCTION.conform(recent.withColumnRenamed("as_of", "time_inserted"))
 
 
 def current_readings(log: DataFrame) -> DataFrame:
@@ -99,7 +96,7 @@ def current_production(log: DataFrame) -> DataFrame:
 
 def compact(log: DataFrame) -> DataFrame:
     """The log without the versions that only repeat the value before them."""
-    in_load_order = Ordering.by_stamp(log, READING_KEY, "time_inserted")
+    in_load_order = Ordering.by_time(READING_KEY, "time_inserted", busy_sites(log, "time_inserted"))
     versions = in_load_order.with_previous(reading_versions(log), "production")
     changes = versions.where(~F.col("production").eqNullSafe(F.col("previous.production")))
     return SOLAR_PRODUCTION.conform(changes)

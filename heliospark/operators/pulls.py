@@ -2,52 +2,66 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heliospark.feeds import Feed
 from heliospark.folders import materialize
 from heliospark.functions.times import SECOND, slot_of
-from heliospark.functions.values import not_null, zero_if_null
+from heliospark.functions.values import MASK_BITS, bit_of, not_null, zero_if_null
+from heliospark.operators.sequences import Ordering, busy_sites
+from heliospark.operators.spans import Span
 from heliospark.tables import PULL_KEY
 
-_MASK_BITS = 64
+# A pull is a row of some 50 bytes here, so a broadcast stays within about 100 MB.
+MOST_BROADCAST_PULLS = 2_000_000
 
 
 def audit_pulls(staged: DataFrame, feed: Feed) -> DataFrame:
-    """Count each pull's rows, null keys, rows with text that does not convert and repeated keys.
+    """One row per pull: what is wrong with it, and how far its values reach.
+
+    ``null_keys``, ``bad_rows`` (text that does not convert) and ``repeated_keys`` count flaws.
+    ``first_filled`` and ``last_filled`` are the least and the greatest key that has a value.
 
     Distinct keys are counted exactly, as bits: 64 keys in a row, one ``feed.step`` apart, share
     one mask. A pull's lines therefore shrink about that much before the first shuffle, where a
     plain distinct count would shuffle every one of them.
     """
-    converted = {name: convert(F.col(name)) for name, convert in feed.time_columns.items()}
-    failures = [F.col(name).isNotNull() & time.isNull() for name, time in converted.items()]
-    lines = staged.select(
+    times = {f"{name}_time": convert(F.col(name)) for name, convert in feed.time_columns.items()}
+    failures = [not_null(name) & F.isnull(f"{name}_time") for name in feed.time_columns]
+    key = F.col(f"{feed.key}_time").cast("timestamp_ntz")
+    lines = staged.withColumns(times).select(
         *PULL_KEY,
-        F.col(feed.key).isNull().alias("is_null"),
+        F.isnull(feed.key).alias("is_null"),
         F.greatest(F.lit(False), *failures).alias("is_bad"),
-        slot_of(converted[feed.key].cast("timestamp_ntz"), SECOND).alias("second"),
+        slot_of(key, SECOND).alias("second"),
+        F.when(not_null(feed.staging.measure), key).alias("filled"),
     )
 
-    second, step = F.col("second"), int(feed.step.total_seconds())
-    place = (F.floor(second / step) % _MASK_BITS).cast("int")
-    masks = lines.groupBy(*PULL_KEY, second % step, F.floor(second / (step * _MASK_BITS))).agg(
+    second, step = F.col("second"), feed.step // SECOND
+    masks = lines.groupBy(*PULL_KEY, second % step, F.floor(second / (step * MASK_BITS))).agg(
         F.count("*").alias("row_count"),
         F.count_if("is_null").alias("null_keys"),
         F.count_if("is_bad").alias("bad_rows"),
         F.count("second").alias("keys"),
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), place)).alias("mask"),
+        F.bit_or(bit_of(F.floor(second / step))).alias("mask"),
+        F.min("filled").alias("first_filled"),
+        F.max("filled").alias("last_filled"),
     )
     audit = masks.groupBy(*PULL_KEY).agg(
         *(F.sum(name).alias(name) for name in ("row_count", "null_keys", "bad_rows")),
         F.sum(F.col("keys") - zero_if_null(F.bit_count("mask"))).alias("repeated_keys"),
+        F.min("first_filled").alias("first_filled"),
+        F.max("last_filled").alias("last_filled"),
     )
-    return audit.withColumn("is_clean", F.greatest("null_keys", "bad_rows", "repeated_keys") == 0)
+    return audit.withColumn("is_clean", rejection_reason(keyed=True).isNull())
 
 
-def rejected_pulls(audit: DataFrame, *, keyed: bool) -> DataFrame:
-    """The pulls that a target must refuse, each with its ``reason``.
+def rejection_reason(*, keyed: bool) -> Column:
+    """Why a target must refuse an audited pull; null if it may take it.
 
     No target takes text that does not convert. A ``keyed`` one also refuses null and repeated
     keys, because it could not tell which row is meant.
@@ -56,13 +70,65 @@ def rejected_pulls(audit: DataFrame, *, keyed: bool) -> DataFrame:
     if keyed:
         reason = reason.when(F.col("null_keys") > 0, "null_key")
         reason = reason.when(F.col("repeated_keys") > 0, "repeated_key")
-    return audit.select(*PULL_KEY, reason.alias("reason")).where(not_null("reason"))
+    return reason
+
+
+@dataclass(frozen=True)
+class AuditedPulls:
+    """A feed's staged rows with their audit, made once for all the targets that they go to.
+
+    Attributes:
+        count: The number of pulls.
+        flawed: The number of pulls that a keyed target refuses.
+        stamps: The range of the pulls' ``as_of``.
+        filled: The range of the keys that have a value.
+    """
+
+    rows: DataFrame
+    audit: DataFrame
+    count: int
+    flawed: int
+    stamps: Span
+    filled: Span
+
+    @classmethod
+    def of(
+        cls, staged: DataFrame, feed: Feed, save: Callable[[DataFrame], DataFrame] = materialize
+    ) -> AuditedPulls:
+        audit = save(audit_pulls(staged, feed))
+        count, flawed, *ends = audit.agg(
+            F.count("*"),
+            F.count_if(~F.col("is_clean")),
+            F.min("as_of"),
+            F.max("as_of"),
+            F.min("first_filled"),
+            F.max("last_filled"),
+        ).collect()[0]
+        return cls(staged, audit, count, flawed, Span(*ends[:2]), Span(*ends[2:]))
+
+    def accepted(self, *, keyed: bool) -> DataFrame:
+        """The audit of the pulls that a target may take."""
+        return self.audit.where(rejection_reason(keyed=keyed).isNull())
+
+    def rejected(self, *, keyed: bool) -> DataFrame:
+        """The pulls that a target must refuse, each with its ``reason``."""
+        judged = self.audit.select(*PULL_KEY, rejection_reason(keyed=keyed).alias("reason"))
+        return judged.where(not_null("reason"))
+
+    def accepted_rows(self, *, keyed: bool) -> DataFrame:
+        if not self.flawed:
+            return self.rows
+        rejected = broadcast_if_few(self.rejected(keyed=keyed), self.flawed)
+        return self.rows.join(rejected, PULL_KEY, "left_anti")
+
+    def in_load_order(self) -> Ordering:
+        """Each site's pulls by ``as_of``."""
+        return Ordering.by_time(["site_id"], "as_of", busy_sites(self.audit, most_rows=self.count))
 
 
-def accepted_rows(staged: DataFrame, feed: Feed, *, keyed: bool) -> DataFrame:
-    """The rows of the pulls that are not rejected."""
-    rejected = materialize(rejected_pulls(audit_pulls(staged, feed), keyed=keyed))
-    return staged.join(rejected, PULL_KEY, "left_anti")
+def broadcast_if_few(pulls: DataFrame, most_rows: int) -> DataFrame:
+    """Spare the staged rows a shuffle if ``pulls``, by a counted bound, fits every executor."""
+    return F.broadcast(pulls) if most_rows <= MOST_BROADCAST_PULLS else pulls
 
 
 def newest_pulls(staged: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Single steps of the loads over a folder of tables, to see what a load will do before it writes."""
+"""Single steps of the loads over a folder of tables, to see what a load would do."""
 
 from __future__ import annotations
 
@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliospark.feeds import DAILY, ENERGY, FIVE_DAY, POWER, Feed
-from heliospark.folders import materialize
 from heliospark.operators import conform, production_log, snapshots, weather
-from heliospark.operators.pulls import accepted_rows
+from heliospark.operators.pulls import AuditedPulls
 from heliospark.operators.unions import labelled_union
 from heliospark.tables import DAILY_HISTORY, FIVE_DAY_HISTORY, SOLAR_PRODUCTION, Table
 
@@ -17,7 +16,7 @@ def conform_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed lines of the energy and power pulls that the current-state tables accept."""
 
     def typed(feed: Feed) -> DataFrame:
-        lines = accepted_rows(feed.staging.read(spark, data_dir), feed, keyed=True)
+        lines = _pulls(spark, data_dir, feed).accepted_rows(keyed=True)
         return conform.conform_readings(lines, "reading_time", "value")
 
     return labelled_union("feed", {feed.name: typed(feed) for feed in (ENERGY, POWER)})
@@ -25,12 +24,12 @@ def conform_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conform_five_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged five-day pulls that convert, typed and stamped as snapshots."""
-    return conform.conform_five_day(_convertible(spark, data_dir, FIVE_DAY))
+    return conform.conform_five_day(_pulls(spark, data_dir, FIVE_DAY).accepted_rows(keyed=False))
 
 
 def conform_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged daily pulls that convert, typed and stamped as snapshots."""
-    return conform.conform_daily(_convertible(spark, data_dir, DAILY))
+    return conform.conform_daily(_pulls(spark, data_dir, DAILY).accepted_rows(keyed=False))
 
 
 def unseen_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,11 +52,8 @@ def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each staged energy pull still to be logged, the earliest reading time that it may add."""
-    log = SOLAR_PRODUCTION.read(spark, data_dir)
-    readings = production_log.loggable_readings(_convertible(spark, data_dir, ENERGY))
-    pulls = materialize(production_log.pull_extents(readings))
-    new = snapshots.unseen_snapshots(pulls, log, production_log.LOAD_KEY)
-    return production_log.pull_cutoffs(new, production_log.high_water_marks(log))
+    pulls, log = _pulls(spark, data_dir, ENERGY), SOLAR_PRODUCTION.read(spark, data_dir)
+    return production_log.pull_cutoffs(pulls, production_log.high_water_marks(log), log)
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,5 +76,5 @@ def join_sun_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.join_sun_envelope(*weather.Histories.read(spark, data_dir))
 
 
-def _convertible(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    return accepted_rows(feed.staging.read(spark, data_dir), feed, keyed=False)
+def _pulls(spark: SparkSession, data_dir: str, feed: Feed) -> AuditedPulls:
+    return AuditedPulls.of(feed.staging.read(spark, data_dir), feed)

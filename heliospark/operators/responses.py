@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,9 +22,12 @@ def distinct_responses(payloads: DataFrame) -> DataFrame:
     )
 
 
-def judge(responses: DataFrame) -> DataFrame:
-    """Add a ``verdict``: ``no_response``, ``bad_status``, ``malformed`` or ``ok``."""
-    is_well_formed = _by_feed({feed: feed.is_well_formed(F.col("body")) for feed in FEEDS})
+def judge(responses: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """Add a ``verdict``: ``no_response``, ``bad_status``, ``malformed`` or ``ok``.
+
+    The body of any feed other than ``feeds`` is malformed.
+    """
+    is_well_formed = _by_feed({feed: feed.is_well_formed(F.col("body")) for feed in feeds})
     verdict = (
         F.when(F.col("status").isNull(), "no_response")
         .when(F.col("status") != HTTP_OK, "bad_status")
@@ -41,6 +46,11 @@ def accepted(judged: DataFrame, *feeds: Feed) -> DataFrame:
     return of_feeds(judged, *feeds).where(F.col("verdict") == ACCEPTED)
 
 
+def decode_accepted(responses: DataFrame, feed: Feed) -> DataFrame:
+    """The staging rows of those responses of ``feed`` that pass judgement."""
+    return feed.decode(accepted(judge(responses, [feed]), feed))
+
+
 def refused(judged: DataFrame) -> DataFrame:
     """The responses that may not be loaded, each with a ``reason`` for a person to read."""
     reason = (

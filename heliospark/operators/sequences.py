@@ -19,7 +19,7 @@ from heliospark.functions.times import MINUTE, slot_of
 from heliospark.functions.values import magnitude_bucket
 
 BUSY_SITE_SETTING = "spark.heliospark.busySiteTimes"
-_BUSY_SITE_TIMES = 100_000
+_BUSY_SITE_TIMES = 250_000
 _MOST_LISTED_SITES = 1000
 _BLOCK = "_block"
 
@@ -44,15 +44,24 @@ def total(column: Column | str) -> Fold:
     return Fold(column, F.sum, lambda one, other: F.coalesce(one + other, one, other))
 
 
-def busy_sites(rows: DataFrame, time: str) -> Column | None:
+def busy_sites(
+    rows: DataFrame, time: str | None = None, most_rows: int | None = None
+) -> Column | None:
     """A condition that holds for the sites with too many distinct times to sort in one task.
 
     The limit is the session's ``spark.heliospark.busySiteTimes``. Returns None if no site is
     busy. If too many are busy to list them, the condition holds for all sites.
+
+    Args:
+        time: The column of times; None if no two rows of a site share one.
+        most_rows: A known bound on the size of ``rows``, which may spare the count.
     """
     limit = int(rows.sparkSession.conf.get(BUSY_SITE_SETTING, str(_BUSY_SITE_TIMES)))
-    times = rows.groupBy("site_id").agg(F.approx_count_distinct(time, 0.2).alias("times"))
-    busy = times.where(F.col("times") > limit).limit(_MOST_LISTED_SITES + 1).collect()
+    if most_rows is not None and most_rows <= limit:
+        return None
+    times = F.approx_count_distinct(time, 0.2) if time else F.count("*")
+    sizes = rows.groupBy("site_id").agg(times.alias("times"))
+    busy = sizes.where(F.col("times") > limit).limit(_MOST_LISTED_SITES + 1).collect()
     if len(busy) > _MOST_LISTED_SITES:
         return F.lit(True)
     return F.col("site_id").isin([site.site_id for site in busy]) if busy else None
@@ -73,12 +82,9 @@ class Ordering:
     block: Column | None = None
 
     @classmethod
-    def by_stamp(cls, loads: DataFrame, keys: Sequence[str], stamp: str) -> Ordering:
-        """Order by load stamp, cutting the groups of busy sites into minutes.
-
-        ``loads`` is any cheap table with the sites and stamps in question.
-        """
-        return cls(keys, stamp, busy_sites(loads, stamp), slot_of(F.col(stamp), MINUTE))
+    def by_time(cls, keys: Sequence[str], time: str, is_busy: Column | None) -> Ordering:
+        """Order by a time, cutting the groups of the ``busy_sites`` into minutes."""
+        return cls(keys, time, is_busy, slot_of(F.col(time), MINUTE))
 
     @classmethod
     def by_value(cls, keys: Sequence[str], value: str) -> Ordering:

@@ -4,19 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def latest_snapshot(history: DataFrame, day: str) -> DataFrame:
     """The rows with the greatest ``time_recorded`` per site and non-null day; ties all stay.
 
-    Spark applies a rank-one filter before the shuffle as well as after it, so superseded
-    snapshots are dropped by the task that read them.
+    A ranking window would put all of a day's ties in one task. The maximum combines before its
+    shuffle, and the join back to the rows can be split however many of them there are.
     """
-    newest_first = Window.partitionBy("site_id", day).orderBy(F.desc("time_recorded"))
-    ranked = history.where(F.col(day).isNotNull()).withColumn("rank", F.rank().over(newest_first))
-    return ranked.where(F.col("rank") == 1).drop("rank")
+    newest = history.groupBy("site_id", day).agg(F.max("time_recorded").alias("time_recorded"))
+    return history.join(newest, newest.columns, "left_semi").select(*history.columns)
 
 
 def latest_snapshot_time(history: DataFrame, day: str) -> DataFrame:

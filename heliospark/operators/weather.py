@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from heliospark.functions.times import hours_between
 from heliospark.functions.values import not_null, round_to_int
-from heliospark.operators.sequences import Ordering, greatest, least
+from heliospark.operators.sequences import Ordering, busy_sites, greatest, least
 from heliospark.operators.snapshots import latest_snapshot
 from heliospark.tables import COMBINED_WEATHER, DAILY_HISTORY, FIVE_DAY_HISTORY
 
@@ -110,7 +110,7 @@ def _sightings(histories: Histories) -> DataFrame:
 
 
 def _in_refresh_order(sightings: DataFrame) -> Ordering:
-    return Ordering.by_stamp(sightings, _SITE_DAY, "refreshed_at")
+    return Ordering.by_time(_SITE_DAY, "refreshed_at", busy_sites(sightings, "refreshed_at"))
 
 
 def _day_states(sightings: DataFrame, *keys: str) -> DataFrame:

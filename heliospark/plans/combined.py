@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from heliospark.folders import Scratch
 from heliospark.functions.times import time_literal
+from heliospark.operators.snapshots import unseen_snapshots
 from heliospark.operators.spans import Span
 from heliospark.operators.weather import (
     Histories,
@@ -14,8 +15,8 @@ from heliospark.operators.weather import (
     continue_refreshes,
     replay_refreshes,
 )
-from heliospark.plans.loads import append_unseen
 from heliospark.sources.parquet_store import BATCH, PARTITION_DAY, ParquetStore
+from heliospark.sources.stores import append_unseen
 from heliospark.tables import COMBINED_WEATHER, DAILY_HISTORY, FIVE_DAY_HISTORY, Table
 
 # Each site's last refresh. It only narrows what the next one reads, so losing it is harmless.
@@ -33,7 +34,9 @@ def stored_histories(warehouse: ParquetStore) -> Histories:
 
 def refresh(warehouse: ParquetStore, histories: Histories | None = None) -> None:
     """One refresh of all sites, over ``histories`` or else all that the warehouse holds."""
-    _append(warehouse, combine_weather(histories or stored_histories(warehouse)))
+    rows = combine_weather(histories or stored_histories(warehouse))
+    unseen = unseen_snapshots(rows, warehouse.read(COMBINED_WEATHER), COMBINED_WEATHER.load_key)
+    warehouse.append(COMBINED_WEATHER, unseen)
 
 
 def rebuild(warehouse: ParquetStore, histories: Histories | None = None) -> None:
@@ -77,6 +80,9 @@ def catch_up_fully(warehouse: ParquetStore) -> None:
 
 
 def _append(warehouse: ParquetStore, rows: DataFrame, batch: str | None = None) -> None:
+    if not warehouse.has(COMBINED_WEATHER):
+        warehouse.append(COMBINED_WEATHER, rows, batch)
+        return
     with Scratch(warehouse.spark) as scratch:
         append_unseen(warehouse, COMBINED_WEATHER, scratch.save(rows), batch)
 
@@ -87,6 +93,10 @@ def _days_that_can_change(warehouse: ParquetStore, sites: DataFrame) -> Historie
     Only these days can add combined rows, so an hourly refresh reads about a week of history
     however long the whole has grown. For a site's first refresh, all its rows are unseen.
     """
+    histories = stored_histories(warehouse)
+    if not warehouse.has(LAST_REFRESHES):
+        return histories
+
     previous = F.col("last_refresh")
     unseen_since = (
         sites.select("site_id", "first_refresh")
@@ -99,7 +109,6 @@ def _days_that_can_change(warehouse: ParquetStore, sites: DataFrame) -> Historie
     # The two constant bounds let the scan skip old files by their statistics.
     stamp = F.col("time_recorded")
     may_be_unseen = (stamp >= time_literal(earliest)) | (F.col("site_id") >= F.lit(first_new_site))
-    histories = stored_histories(warehouse)
     site_days = histories.where(may_be_unseen).stacked().groupBy("site_id", "day")
     unseen = (
         site_days.agg(F.max(stamp).alias("time_recorded"))

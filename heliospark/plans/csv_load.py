@@ -19,11 +19,10 @@ ALL_TARGETS = (*(load.target for load in ALL_LOADS), COMBINED_WEATHER)
 def load_csv_folders(stores: Stores, *, energy: str, power: str, five_day: str, daily: str) -> None:
     """Stage each feed's folder in both stores, load the targets and refresh the combined table."""
     folders = {ENERGY: energy, POWER: power, FIVE_DAY: five_day, DAILY: daily}
-    with Loader(stores) as loader:
+    with Loader(stores, ALL_LOADS) as loader:
 
         def branch(feed: Feed) -> None:
-            rows = read_csv(stores.spark, folders[feed], feed.staging)
-            loader.stage_and_load(feed, rows, ALL_LOADS)
+            loader.stage_and_load(feed, read_csv(stores.spark, folders[feed], feed.staging))
 
         run_together(stores.spark, [partial(branch, feed) for feed in folders])
     combined.refresh(stores.warehouse)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliospark.feeds import ENERGY, POWER, Feed
-from heliospark.operators.responses import accepted, judge
+from heliospark.operators.responses import accepted, decode_accepted, judge
 from heliospark.sources import reading_bodies
 from heliospark.sources.archive import Archive
 from heliospark.sources.csv_folders import write_csv
@@ -28,12 +28,11 @@ def fetch_feeds(sites: DataFrame, source: Source, archive: Archive, as_of: datet
 def extract_readings(requests: DataFrame, source: Source, archive: Archive) -> DataFrame:
     """Land the answers to energy and power requests, and read their loads back as typed lines."""
     landed = archive.read(archive.add(requests, source.fetch), [ENERGY.name, POWER.name])
-    lines = reading_bodies.decode(accepted(judge(landed), ENERGY, POWER))
+    lines = reading_bodies.decode(accepted(judge(landed, [ENERGY, POWER]), ENERGY, POWER))
     reading_time = F.col("date").cast("timestamp_ntz").alias("reading_time")
     return lines.select(*RESPONSE_KEY, "line_no", reading_time, "value")
 
 
 def extract_to_csv(feed: Feed, requests: DataFrame, source: Source, root: str) -> str:
     """Flatten the accepted answers into the feed's CSV folder under ``root``, and return it."""
-    rows = feed.decode(accepted(judge(source.fetch(requests)), feed))
-    return write_csv(rows, feed.staging, root)
+    return write_csv(decode_accepted(source.fetch(requests), feed), feed.staging, root)

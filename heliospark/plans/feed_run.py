@@ -7,24 +7,20 @@ it, on the same responses and under the same batch name, before it takes on anyt
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
+from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from heliospark.feeds import DAILY, FEEDS, FIVE_DAY
+from heliospark.feeds import DAILY, ENERGY, FIVE_DAY, POWER
 from heliospark.operators.responses import ACCEPTED, accepted
 from heliospark.plans import combined
-from heliospark.plans.loads import (
-    ENERGY_UPSERT,
-    FORECAST_LOADS,
-    PRODUCTION_APPEND,
-    Loader,
-    append_unseen,
-)
+from heliospark.plans.loads import ENERGY_UPSERT, FORECAST_LOADS, PRODUCTION_APPEND, Load, Loader
+from heliospark.session import run_together
 from heliospark.sources.archive import Archive
-from heliospark.sources.stores import Store, Stores
-from heliospark.tables import COMBINED_WEATHER, PAYLOADS, RESPONSE_KEY, Table
+from heliospark.sources.stores import Store, Stores, append_unseen
+from heliospark.tables import COMBINED_WEATHER, LANDING, PAYLOADS, RESPONSE_KEY, Table
 
 # Power is staged by the scheduled run, but merged only by the readings and CSV loads.
 SCHEDULED_LOADS = (ENERGY_UPSERT, PRODUCTION_APPEND, *FORECAST_LOADS)
@@ -34,6 +30,7 @@ RUN_RESPONSES = Table(
     "run_responses",
     {name: PAYLOADS.columns[name] for name in (*RESPONSE_KEY, "load_id")},
     stamp="as_of",
+    kind="feed",
     dated_by="as_of",
 )
 FINISHED_LOADS = Table(
@@ -45,7 +42,7 @@ FINISHED_LOADS = Table(
 
 
 def archive_under(spark: SparkSession, output_dir: str) -> Archive:
-    return Archive(spark, f"{output_dir}/landing")
+    return Archive(spark, f"{output_dir}/{LANDING}")
 
 
 def run_feeds(
@@ -54,6 +51,7 @@ def run_feeds(
     output_dir: str,
     *,
     fallback: Store | None = None,
+    loads: Sequence[Load] = SCHEDULED_LOADS,
     should_stop: Callable[[], bool] | None = None,
 ) -> Stores:
     """Land ``<input_dir>/payloads.parquet`` and load everything landed that is not loaded yet.
@@ -65,6 +63,7 @@ def run_feeds(
         input_dir: None to work only from what is stored, as after a fetch or a failure.
         output_dir: Holds the folders ``landing``, ``warehouse`` and ``fallback``.
         fallback: A store to use instead of the ``fallback`` folder.
+        loads: The targets to write; add ``POWER_UPSERT`` to merge power as well.
         should_stop: Asked before each target write; see ``Loader``.
     """
     archive, stores = archive_under(spark, output_dir), Stores.under(spark, output_dir, fallback)
@@ -72,11 +71,11 @@ def run_feeds(
 
     started = stores.warehouse.batches(RUN_RESPONSES)
     for interrupted in sorted(set(started) - set(stores.warehouse.batches(FINISHED_LOADS))):
-        _carry_out(interrupted, archive, stores, should_stop)
+        _carry_out(archive, Loader(stores, loads, interrupted, should_stop))
 
     run = f"run-{len(started) + 1:08d}"
     if _take_on(run, archive, stores, delivered):
-        _carry_out(run, archive, stores, should_stop)
+        _carry_out(archive, Loader(stores, loads, run, should_stop))
     return stores
 
 
@@ -87,20 +86,25 @@ def _take_on(run: str, archive: Archive, stores: Stores, delivered: Collection[s
     """
     warehouse = stores.warehouse
     unfinished = archive.loads() - archive.loads_of(warehouse.read(FINISHED_LOADS))
-    append_unseen(warehouse, RUN_RESPONSES, archive.read(unfinished.union(delivered)), run, "feed")
+    append_unseen(warehouse, RUN_RESPONSES, archive.read(unfinished.union(delivered)), run)
     return run in warehouse.batches(RUN_RESPONSES)
 
 
-def _carry_out(
-    run: str, archive: Archive, stores: Stores, should_stop: Callable[[], bool] | None
-) -> None:
-    warehouse = stores.warehouse
+def _carry_out(archive: Archive, loader: Loader) -> None:
+    warehouse, run = loader.stores.warehouse, loader.batch
     assigned = warehouse.read_batch(RUN_RESPONSES, run)
     landed = archive.read(archive.loads_of(assigned)).join(assigned, RESPONSE_KEY, "left_semi")
-    with Loader(stores, run, should_stop) as loader:
-        judged = loader.load_responses(landed, FEEDS, SCHEDULED_LOADS)
-        loader.stop_if_asked(COMBINED_WEATHER)
-        combined.refresh_after_batch(warehouse, accepted(judged, FIVE_DAY, DAILY), run)
+    with loader:
+        judged = loader.screen(landed)
+
+        def load_forecasts() -> None:
+            loader.load_feeds(judged, FIVE_DAY, DAILY)
+            loader.stop_if_asked(COMBINED_WEATHER)
+            combined.refresh_after_batch(warehouse, accepted(judged, FIVE_DAY, DAILY), run)
+
+        load_readings = partial(loader.load_feeds, judged, ENERGY, POWER)
+        quarantine = partial(loader.quarantine, judged)
+        run_together(warehouse.spark, [load_forecasts, load_readings, quarantine])
         finished = judged.groupBy("load_id").agg(
             F.max("as_of").alias("as_of"),
             F.count("*").alias("responses"),

@@ -11,17 +11,15 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from heliospark.feeds import DAILY, ENERGY, FIVE_DAY, POWER, Feed
+from heliospark.feeds import DAILY, ENERGY, FEEDS, FIVE_DAY, POWER, Feed
 from heliospark.folders import Scratch
 from heliospark.operators import conform, production_log, responses
-from heliospark.operators.merge import newest_per_key
-from heliospark.operators.pulls import audit_pulls, rejected_pulls
-from heliospark.operators.snapshots import unseen_snapshots
+from heliospark.operators.pulls import AuditedPulls, broadcast_if_few
 from heliospark.operators.spans import Span
+from heliospark.operators.unions import labelled_union
 from heliospark.session import run_together
-from heliospark.sources.stores import Store, Stores
+from heliospark.sources.stores import Store, Stores, append_unseen, loaded_between
 from heliospark.tables import (
     DAILY_FALLBACK,
     DAILY_HISTORY,
@@ -29,7 +27,6 @@ from heliospark.tables import (
     FIVE_DAY_HISTORY,
     PULL_KEY,
     REFUSED_PAYLOADS,
-    REJECTED_PULLS,
     SOLAR_POWER_VALUES,
     SOLAR_PRODUCTION,
     SOLAR_VALUES,
@@ -39,38 +36,61 @@ from heliospark.tables import (
 
 @dataclass(frozen=True)
 class Load:
-    """One target, the feed that it is loaded from, and the steps that shape staged rows for it.
-
-    A keyed target is upserted. Any other is appended the pulls that it does not hold yet.
-    """
+    """One target, the feed that it is loaded from, and the function that writes it."""
 
     feed: Feed
     target: Table
-    steps: Sequence[Callable[[DataFrame], DataFrame]]
+    write: Callable[[Store, AuditedPulls, str], None]
 
 
-ENERGY_UPSERT = Load(
-    ENERGY, SOLAR_VALUES, [partial(conform.conform_readings, time="date", value="value")]
-)
-POWER_UPSERT = Load(
-    POWER,
-    SOLAR_POWER_VALUES,
-    [partial(conform.conform_readings, time="time_recorded", value="watts")],
-)
-PRODUCTION_APPEND = Load(ENERGY, SOLAR_PRODUCTION, [production_log.loggable_readings])
-FIVE_DAY_APPEND = Load(FIVE_DAY, FIVE_DAY_HISTORY, [conform.conform_five_day])
-FIVE_DAY_UPSERT = Load(
-    FIVE_DAY, FIVE_DAY_FALLBACK, [conform.conform_five_day, conform.fit_fallback_widths]
-)
-DAILY_APPEND = Load(DAILY, DAILY_HISTORY, [conform.conform_daily])
-DAILY_APPEND_FALLBACK = Load(
-    DAILY, DAILY_FALLBACK, [conform.conform_daily, conform.fit_fallback_widths]
-)
+def _upsert_energy(store: Store, pulls: AuditedPulls, batch: str) -> None:
+    lines = pulls.accepted_rows(keyed=True)
+    store.upsert(SOLAR_VALUES, conform.conform_readings(lines, "date", "value"))
+
+
+def _upsert_power(store: Store, pulls: AuditedPulls, batch: str) -> None:
+    lines = pulls.accepted_rows(keyed=True)
+    store.upsert(SOLAR_POWER_VALUES, conform.conform_readings(lines, "time_recorded", "watts"))
+
+
+def _append_production(store: Store, pulls: AuditedPulls, batch: str) -> None:
+    # A high-water mark before the oldest pulled day lets every reading through, as none does.
+    recent = store.read(SOLAR_PRODUCTION, Span.since(pulls.filled.days().first))
+    stamped = loaded_between(store, SOLAR_PRODUCTION, pulls.stamps)
+    cutoffs = production_log.pull_cutoffs(pulls, production_log.high_water_marks(recent), stamped)
+    store.append(SOLAR_PRODUCTION, production_log.lookback_filter(pulls, cutoffs), batch)
+
+
+def _append_five_day(store: Store, pulls: AuditedPulls, batch: str) -> None:
+    snapshots = conform.conform_five_day(pulls.accepted_rows(keyed=False))
+    append_unseen(store, FIVE_DAY_HISTORY, snapshots, batch, pulls.stamps)
+
+
+def _upsert_five_day(store: Store, pulls: AuditedPulls, batch: str) -> None:
+    snapshots = conform.conform_five_day(pulls.accepted_rows(keyed=True))
+    store.upsert(FIVE_DAY_FALLBACK, conform.fit_fallback_widths(snapshots))
+
+
+def _append_daily(store: Store, pulls: AuditedPulls, batch: str) -> None:
+    snapshots = conform.conform_daily(pulls.accepted_rows(keyed=False))
+    append_unseen(store, DAILY_HISTORY, snapshots, batch, pulls.stamps)
+
+
+def _append_daily_fallback(store: Store, pulls: AuditedPulls, batch: str) -> None:
+    snapshots = conform.fit_fallback_widths(conform.conform_daily(pulls.accepted_rows(keyed=False)))
+    append_unseen(store, DAILY_FALLBACK, snapshots, batch, pulls.stamps)
+
+
+ENERGY_UPSERT = Load(ENERGY, SOLAR_VALUES, _upsert_energy)
+POWER_UPSERT = Load(POWER, SOLAR_POWER_VALUES, _upsert_power)
+PRODUCTION_APPEND = Load(ENERGY, SOLAR_PRODUCTION, _append_production)
+FIVE_DAY_APPEND = Load(FIVE_DAY, FIVE_DAY_HISTORY, _append_five_day)
+FIVE_DAY_UPSERT = Load(FIVE_DAY, FIVE_DAY_FALLBACK, _upsert_five_day)
+DAILY_APPEND = Load(DAILY, DAILY_HISTORY, _append_daily)
+DAILY_APPEND_FALLBACK = Load(DAILY, DAILY_FALLBACK, _append_daily_fallback)
 
 READING_LOADS = (ENERGY_UPSERT, POWER_UPSERT, PRODUCTION_APPEND)
-FIVE_DAY_LOADS = (FIVE_DAY_APPEND, FIVE_DAY_UPSERT)
-DAILY_LOADS = (DAILY_APPEND, DAILY_APPEND_FALLBACK)
-FORECAST_LOADS = FIVE_DAY_LOADS + DAILY_LOADS
+FORECAST_LOADS = (FIVE_DAY_APPEND, FIVE_DAY_UPSERT, DAILY_APPEND, DAILY_APPEND_FALLBACK)
 
 
 class LoadStopped(Exception):
@@ -93,12 +113,14 @@ class Loader:
     def __init__(
         self,
         stores: Stores,
+        loads: Sequence[Load] = (),
         batch: str | None = None,
         should_stop: Callable[[], bool] | None = None,
         keep_staged: bool = True,
     ):
         self.stores = stores
         self.batch = batch or uuid.uuid4().hex
+        self._loads = loads
         self._should_stop = should_stop
         self._keep_staged = keep_staged
         self._scratch = Scratch(stores.spark)
@@ -109,108 +131,70 @@ class Loader:
     def __exit__(self, *exception: object) -> None:
         self._scratch.__exit__(*exception)
 
-    def load_payloads(self, payloads: DataFrame, loads: Sequence[Load]) -> DataFrame:
-        """Run ``loads`` on the payloads of their feeds; see ``load_responses``."""
-        feeds = list(dict.fromkeys(load.feed for load in loads))
-        delivered = responses.distinct_responses(responses.of_feeds(payloads, *feeds))
-        return self.load_responses(delivered, feeds, loads)
-
-    def load_responses(
-        self, distinct: DataFrame, feeds: Sequence[Feed], loads: Sequence[Load]
-    ) -> DataFrame:
-        """Quarantine the refused responses, stage the rest by feed and run ``loads`` on them.
+    def load_payloads(self, payloads: DataFrame) -> DataFrame:
+        """Screen, quarantine, stage and load the payloads of the loads' feeds.
 
         Returns the responses with their verdicts, readable until the ``with`` block ends.
         """
-        judged = self._scratch.save(responses.judge(distinct))
+        feeds = list(dict.fromkeys(load.feed for load in self._loads))
+        delivered = responses.distinct_responses(responses.of_feeds(payloads, *feeds))
+        judged = self.screen(delivered, feeds)
+        self._together(partial(self.quarantine, judged), partial(self.load_feeds, judged, *feeds))
+        return judged
+
+    def screen(self, distinct: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+        """Judge each response once; the verdicts are readable until the ``with`` block ends."""
+        return self._scratch.save(responses.judge(distinct, feeds))
+
+    def quarantine(self, judged: DataFrame) -> None:
+        """Keep the refused responses, with body and reason, in the warehouse."""
+        refused = responses.refused(judged)
+        append_unseen(self.stores.warehouse, REFUSED_PAYLOADS, refused, self.batch)
 
-        def quarantine() -> None:
-            refused = responses.refused(judged)
-            append_unseen(self.stores.warehouse, REFUSED_PAYLOADS, refused, self.batch, "feed")
+    def load_feeds(self, judged: DataFrame, *feeds: Feed) -> None:
+        """Decode, stage and load the accepted responses of ``feeds``."""
 
         def branch(feed: Feed) -> None:
-            rows = conform.empty_text_as_null(feed.decode(responses.accepted(judged, feed)))
-            self.stage_and_load(feed, rows, loads)
+            rows = feed.decode(responses.accepted(judged, feed))
+            self.stage_and_load(feed, conform.empty_text_as_null(rows))
 
-        run_together(self.stores.spark, [quarantine, *(partial(branch, feed) for feed in feeds)])
-        return judged
+        self._together(*(partial(branch, feed) for feed in feeds))
 
-    def stage_and_load(self, feed: Feed, rows: DataFrame, loads: Sequence[Load] = ()) -> None:
-        """Replace the feed's staging table in both stores, and run its ``loads`` from there."""
+    def stage_and_load(self, feed: Feed, rows: DataFrame) -> None:
+        """Replace the feed's staging table in both stores, and load its targets from there."""
         if not self._keep_staged:
-            self.load_staged(feed, self._scratch.save(feed.staging.conform(rows)), loads)
+            self.load_staged(feed, self._scratch.save(feed.staging.conform(rows)))
             return
         self.stores.warehouse.replace(feed.staging, rows)
         staged = self.stores.warehouse.read(feed.staging)
         stage_fallback = partial(self.stores.fallback.replace, feed.staging, staged)
-        load = partial(self.load_staged, feed, staged, loads)
-        run_together(self.stores.spark, [stage_fallback, load])
-
-    def load_staged(self, feed: Feed, staged: DataFrame, loads: Sequence[Load]) -> None:
-        """Run those of ``loads`` that belong to ``feed`` on its staged pulls."""
-        own = [load for load in loads if load.feed is feed]
-        if own:
-            flawed = self._scratch.save(audit_pulls(staged, feed).where(~F.col("is_clean")))
-            writes = [partial(self._write, load, staged, flawed) for load in own]
-            rejections = [partial(self._quarantine, load, staged, flawed) for load in own]
-            run_together(self.stores.spark, writes + rejections)
+        self._together(stage_fallback, partial(self.load_staged, feed, staged))
+
+    def load_staged(self, feed: Feed, staged: DataFrame) -> None:
+        """Audit a feed's staged pulls, write its targets and quarantine what they reject."""
+        loads = [load for load in self._loads if load.feed is feed]
+        if not loads:
+            return
+        pulls = AuditedPulls.of(staged, feed, self._scratch.save)
+        writes = [partial(self._write, load, pulls) for load in loads if pulls.count]
+        if pulls.flawed:
+            writes.append(partial(self._quarantine_pulls, feed, loads, pulls))
+        self._together(*writes)
 
     def stop_if_asked(self, next_target: Table) -> None:
         if self._should_stop and self._should_stop():
             raise LoadStopped(f"batch {self.batch} stopped before {next_target.name}")
 
-    def _write(self, load: Load, staged: DataFrame, flawed: DataFrame) -> None:
-        target, store = load.target, self.stores.home_of(load.target)
-        rows = staged.join(rejected_pulls(flawed, keyed=bool(target.key)), PULL_KEY, "left_anti")
-        for step in load.steps:
-            rows = step(rows)
-
-        self.stop_if_asked(target)
-        if target.key:
-            store.upsert(target, newest_per_key(rows, target) if target.version else rows)
-        elif target is SOLAR_PRODUCTION:
-            store.append(target, self._recent_readings(store, rows), self.batch)
-        else:
-            append_unseen(store, target, rows, self.batch)
-
-    def _quarantine(self, load: Load, staged: DataFrame, flawed: DataFrame) -> None:
-        target = load.target
-        record = F.struct(*(name for name in staged.columns if name not in PULL_KEY))
-        rows = staged.join(rejected_pulls(flawed, keyed=bool(target.key)), PULL_KEY).withColumns(
-            {"target": F.lit(target.name), "record": F.to_json(record)}
-        )
-        held = loaded_between(self.stores.warehouse, REJECTED_PULLS, Span.of(flawed, "as_of"))
-        new = unseen_snapshots(rows, held, ["target", *PULL_KEY])
-        self.stores.warehouse.append(REJECTED_PULLS, new, f"{self.batch}-{target.name}")
-
-    def _recent_readings(self, store: Store, readings: DataFrame) -> DataFrame:
-        """What the pulls add to the production log.
-
-        The log is only read from the oldest pulled day on: an older high-water mark, like none,
-        lets every reading through.
-        """
-        extents = self._scratch.save(production_log.pull_extents(readings))
-        logged = loaded_between(store, SOLAR_PRODUCTION, Span.of(extents, "time_inserted"))
-        new = unseen_snapshots(extents, logged, production_log.LOAD_KEY)
-        pulled_days = Span.since(Span.of(extents, "oldest").days().first)
-        marks = production_log.high_water_marks(store.read(SOLAR_PRODUCTION, pulled_days))
-        cutoffs = self._scratch.save(production_log.pull_cutoffs(new, marks))
-        return production_log.lookback_filter(readings, cutoffs)
-
-
-def loaded_between(store: Store, table: Table, stamps: Span) -> DataFrame:
-    """The rows of an append-only table within a range of stamps.
-
-    Files are skipped by partition where the stamp dates the table, and otherwise by their
-    statistics, as each holds a single batch.
-    """
-    days = stamps.days() if table.dated_by == table.stamp else None
-    return store.read(table, days).where(stamps.holds(table.stamp))
+    def _write(self, load: Load, pulls: AuditedPulls) -> None:
+        self.stop_if_asked(load.target)
+        load.write(self.stores.home_of(load.target), pulls, self.batch)
 
+    def _quarantine_pulls(self, feed: Feed, loads: Sequence[Load], pulls: AuditedPulls) -> None:
+        targets = (load.target for load in loads)
+        by_target = {target.name: pulls.rejected(keyed=bool(target.key)) for target in targets}
+        rejected = broadcast_if_few(labelled_union("target", by_target), pulls.flawed * len(loads))
+        rows = pulls.rows.join(rejected, PULL_KEY)
+        append_unseen(self.stores.warehouse, feed.quarantine, rows, self.batch, pulls.stamps)
 
-def append_unseen(
-    store: Store, table: Table, rows: DataFrame, batch: str | None, *also_by: str
-) -> None:
-    """Append the rows whose site and stamp, and any columns ``also_by``, the table lacks."""
-    stored = loaded_between(store, table, Span.of(rows, table.stamp))
-    store.append(table, unseen_snapshots(rows, stored, ["site_id", table.stamp, *also_by]), batch)
+    def _together(self, *actions: Callable[[], None]) -> None:
+        run_together(self.stores.spark, actions)

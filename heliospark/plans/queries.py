@@ -44,9 +44,9 @@ def hourly_feed_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_run_restart(spark: SparkSession, data_dir: str, writes_before_stop: int = 3) -> DataFrame:
     """A recovery drill: stop a run between two targets, restart it, and list every stored load."""
     output_dir = new_folder(spark, "restart-drill")
-    writes = count(1)
+    writes_left = count(writes_before_stop, -1)
     with suppress(LoadStopped):
-        run_feeds(spark, data_dir, output_dir, should_stop=lambda: next(writes) > writes_before_stop)
+        run_feeds(spark, data_dir, output_dir, should_stop=lambda: next(writes_left) <= 0)
     run_feeds(spark, None, output_dir)
     stores = run_feeds(spark, None, output_dir)
     return load_extents({log: stores.read(log) for log in (*_LOGS, tables.COMBINED_WEATHER)})
@@ -56,8 +56,8 @@ def readings_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Energy and power responses into both current-state tables and the log; all their rows."""
     targets = [load.target for load in loads.READING_LOADS]
     stores = new_stores(spark).import_tables(data_dir, *targets)
-    with Loader(stores) as loader:
-        loader.load_payloads(tables.PAYLOADS.read(spark, data_dir), loads.READING_LOADS)
+    with Loader(stores, loads.READING_LOADS) as loader:
+        loader.load_payloads(tables.PAYLOADS.read(spark, data_dir))
 
     def readings(target: tables.Table) -> DataFrame:
         site, time, value, _ = target.columns
@@ -198,14 +198,12 @@ def production_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.backfill_log(warehouse, tables.SOLAR_VALUES.read(spark, data_dir))
 
 
-def _load_forecasts(
-    spark: SparkSession, data_dir: str, warehouse: Load, fallback: Load
-) -> DataFrame:
+def _load_forecasts(spark: SparkSession, data_dir: str, *one_per_store: Load) -> DataFrame:
     stores = new_stores(spark)
-    with Loader(stores) as loader:
-        loader.load_payloads(tables.PAYLOADS.read(spark, data_dir), [warehouse, fallback])
-    parts = {"warehouse": stores.read(warehouse.target), "fallback": stores.read(fallback.target)}
-    return labelled_union("store", parts)
+    with Loader(stores, one_per_store) as loader:
+        loader.load_payloads(tables.PAYLOADS.read(spark, data_dir))
+    targets = (load.target for load in one_per_store)
+    return labelled_union("store", {target.home: stores.read(target) for target in targets})
 
 
 def _extract_forecasts(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
@@ -215,8 +213,8 @@ def _extract_forecasts(spark: SparkSession, data_dir: str, feed: Feed) -> DataFr
 
 
 def _load_staged(stores: Stores, data_dir: str, load: Load) -> str:
-    with Loader(stores) as loader:
-        loader.load_staged(load.feed, load.feed.staging.read(stores.spark, data_dir), [load])
+    with Loader(stores, [load]) as loader:
+        loader.load_staged(load.feed, load.feed.staging.read(stores.spark, data_dir))
     return loader.batch
 
 

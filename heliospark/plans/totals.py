@@ -12,13 +12,10 @@ from heliospark.operators.unions import labelled_union
 from heliospark.sources.stores import Store, Stores
 from heliospark.tables import PULL_KEY, Table
 
-# Every staging and target table has exactly one of these columns.
-_SUMMED_COLUMNS = {"value", "watts", "production", "max_temp"}
-
 
 def target_totals(stores: Stores, targets: Iterable[Table]) -> DataFrame:
     """Per ``target`` and site, the stored ``row_count`` and ``value_sum``."""
-    parts = {target.name: _totals(stores.read(target), "site_id") for target in targets}
+    parts = {target.name: _totals(stores.home_of(target), target, "site_id") for target in targets}
     return labelled_union("target", parts)
 
 
@@ -26,15 +23,13 @@ def staging_totals(stores: Stores) -> DataFrame:
     """Per ``store``, staging table and pull, the staged ``row_count`` and ``value_sum``."""
 
     def of_store(store: Store) -> DataFrame:
-        parts = {feed.staging.name: _totals(store.read(feed.staging), *PULL_KEY) for feed in FEEDS}
+        parts = {feed.staging.name: _totals(store, feed.staging, *PULL_KEY) for feed in FEEDS}
         return labelled_union("table_name", parts)
 
     parts = {name: of_store(store) for name, store in stores.by_name().items()}
     return labelled_union("store", parts)
 
 
-def _totals(rows: DataFrame, *keys: str) -> DataFrame:
-    (summed,) = _SUMMED_COLUMNS.intersection(rows.columns)
-    return rows.groupBy(*keys).agg(
-        F.count("*").alias("row_count"), F.sum(summed).alias("value_sum")
-    )
+def _totals(store: Store, table: Table, *keys: str) -> DataFrame:
+    groups = store.read(table).groupBy(*keys)
+    return groups.agg(F.count("*").alias("row_count"), F.sum(table.measure).alias("value_sum"))

@@ -8,9 +8,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from heliospark.folders import materialize
 from heliospark.functions.times import DAY, day_of, hours_between, time_literal
 from heliospark.functions.values import zero_if_null
-from heliospark.operators.sequences import Ordering
+from heliospark.operators.sequences import Ordering, busy_sites
 from heliospark.operators.unions import labelled_union
 from heliospark.tables import Table
 
@@ -33,10 +34,11 @@ def feed_freshness(
 ) -> DataFrame:
     """For each registered site and table: when it was last loaded, and how regularly."""
     keys = ["site_id", "target"]
-    in_load_order = Ordering.by_stamp(_stamped_days(logs), keys, "load_stamp")
+    loads = materialize(load_extents(logs))
+    in_load_order = Ordering.by_time(keys, "load_stamp", busy_sites(loads))
     gap_hours = hours_between(F.col("previous.load_stamp"), F.col("load_stamp"))
     loaded = (
-        in_load_order.with_previous(load_extents(logs), "load_stamp")
+        in_load_order.with_previous(loads, "load_stamp")
         .groupBy(*keys)
         .agg(
             F.count("*").alias("loads"),

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from heliospark.feeds import ENERGY, POWER
 from heliospark.folders import materialize
 from heliospark.operators import responses
-from heliospark.operators.sequences import Ordering
-from heliospark.plans.loads import append_unseen
+from heliospark.operators.sequences import Ordering, busy_sites
 from heliospark.sources import reading_bodies
-from heliospark.sources.stores import Store
+from heliospark.sources.stores import Store, append_unseen
 from heliospark.tables import REFUSED_PAYLOADS, RESPONSE_KEY
 
 _INTEGER = r"-?\d+"
@@ -23,7 +22,7 @@ def validate_payloads(payloads: DataFrame, quarantine: Store) -> DataFrame:
     examined = responses.with_row_counts(responses.judge(payloads))
     refused_body = F.when(F.col("verdict") != responses.ACCEPTED, F.col("body"))
     findings = materialize(responses.distinct_responses(examined.withColumn("body", refused_body)))
-    append_unseen(quarantine, REFUSED_PAYLOADS, responses.refused(findings), None, "feed")
+    append_unseen(quarantine, REFUSED_PAYLOADS, responses.refused(findings))
     return findings.select(*RESPONSE_KEY, "deliveries", "verdict", "row_count", "repeated_rows")
 
 
@@ -53,7 +52,7 @@ def csv_type_drift(payloads: DataFrame) -> DataFrame:
         value_type.alias("value_type"),
     ).distinct()
 
-    in_load_order = Ordering.by_stamp(readings, ["site_id", "feed"], "as_of")
+    in_load_order = Ordering.by_time(["site_id", "feed"], "as_of", busy_sites(readings, "as_of"))
     drifted = F.coalesce(F.col("value_type") != F.col("previous.value_type"), F.lit(False))
     compared = in_load_order.with_previous(typed, "value_type")
     return compared.select(*typed.columns, drifted.alias("drifted"))

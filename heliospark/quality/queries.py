@@ -31,7 +31,7 @@ def payload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def staged_pull_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every staged pull, the invalid times, null keys and repeats that would fail a load."""
     audits = {feed.name: audit_pulls(feed.staging.read(spark, data_dir), feed) for feed in FEEDS}
-    return labelled_union("feed", audits)
+    return labelled_union("feed", audits).drop("first_filled", "last_filled")
 
 
 def csv_type_drift(spark: SparkSession, data_dir: str) -> DataFrame:

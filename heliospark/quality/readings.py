@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heliospark.feeds import ENERGY
@@ -17,12 +17,13 @@ from heliospark.functions.times import (
     slot_start,
     time_literal,
 )
-from heliospark.functions.values import not_null
+from heliospark.functions.values import MASK_BITS, bit_of, not_null
 from heliospark.operators.conform import conform_readings
 from heliospark.operators.medians import with_median
 from heliospark.operators.production_log import LOOKBACK
-from heliospark.operators.pulls import accepted_rows
-from heliospark.operators.sequences import Ordering, busy_sites, greatest
+from heliospark.operators.pulls import AuditedPulls
+from heliospark.operators.sequences import Ordering, busy_sites, greatest, total
+from heliospark.operators.site_days import SITE_DAY
 from heliospark.operators.weather import sun_envelope
 from heliospark.sources.requests import WINDOWS
 from heliospark.tables import PULL_KEY
@@ -33,16 +34,15 @@ def reading_revisions(staged: DataFrame, lookback: timedelta = LOOKBACK) -> Data
 
     ``beyond_lookback`` marks the changes that came too late for the production log.
     """
-    lines = conform_readings(accepted_rows(staged, ENERGY, keyed=True), "reading_time", "value")
-    by_site = Ordering.by_stamp(staged, ["site_id"], "as_of")
+    pulls = AuditedPulls.of(staged, ENERGY)
+    lines = conform_readings(pulls.accepted_rows(keyed=True), "reading_time", "value")
+    by_site = pulls.in_load_order()
 
     compared = by_site.within("reading_time").with_previous(lines, "as_of", "value")
     old, new = F.col("previous.value"), F.col("value")
     changes = compared.where(F.col("previous").isNotNull() & ~old.eqNullSafe(new))
 
-    filled_time = F.when(new.isNotNull(), F.col("reading_time"))
-    pulls = lines.groupBy(*PULL_KEY).agg(F.max(filled_time).alias("newest"))
-    reached = by_site.fold_before(pulls, reached=greatest("newest"))
+    reached = by_site.fold_before(pulls.accepted(keyed=True), reached=greatest("last_filled"))
     is_beyond = F.col("reading_time") < F.col("reached") - F.lit(lookback)
     change = F.when(old.isNull(), "filled").when(new.isNull(), "withdrawn").otherwise("revised")
     return changes.join(reached, PULL_KEY).select(
@@ -59,13 +59,11 @@ def reading_revisions(staged: DataFrame, lookback: timedelta = LOOKBACK) -> Data
 
 def reading_gaps(values: DataFrame, run_date: date) -> DataFrame:
     """The runs of quarter-hours without any row, and whether a pull on ``run_date`` covers them."""
-    days = values.groupBy("site_id", day_of("date").alias("day")).agg(
-        F.sort_array(F.collect_set(slot_of(F.col("date"), QUARTER_HOUR))).alias("slots")
-    )
-    slots = F.col("slots")
-    last_before = F.lag(F.array_max(slots)).over(Window.partitionBy("site_id").orderBy("day"))
-    steps = days.withColumn("left", F.array_prepend(slots, last_before)).select(
-        "site_id", F.inline(F.arrays_zip("left", slots)).alias("left", "right")
+    last_before = F.lag(F.array_max("ends")).over(Window.partitionBy("site_id").orderBy("block"))
+    steps = (
+        _present_runs(values)
+        .withColumn("ends", F.array_prepend("ends", last_before))
+        .select("site_id", F.inline(F.arrays_zip("ends", "starts")).alias("left", "right"))
     )
     left, right = F.col("left"), F.col("right")
     gap_start = slot_start(left + 1, QUARTER_HOUR)
@@ -87,12 +85,12 @@ def fill_short_gaps(values: DataFrame, longest: timedelta = 2 * HOUR) -> DataFra
     time, value = F.col("date"), F.col("value")
     reached_days = F.sequence(day_of(time), day_of(time + F.lit(longest)))
     known = values.where(not_null("value")).withColumn("day", F.explode(reached_days))
-    left = F.lag(F.struct(time, value)).over(Window.partitionBy("site_id", "day").orderBy(time))
-    left_time, left_value = F.col("left.date"), F.col("left.value")
+    in_order = Ordering.by_time(SITE_DAY, "date", busy_sites(values))
+    left_time, left_value = F.col("previous.date"), F.col("previous.value")
 
     first_mark = slot_of(left_time, QUARTER_HOUR) + 1
     last_mark = slot_of(time - F.lit(timedelta.resolution), QUARTER_HOUR)
-    holes = known.withColumn("left", left).where(
+    holes = in_order.with_previous(known, "date", "value").where(
         (day_of(time) == F.col("day"))
         & (time - left_time <= F.lit(longest))
         & (first_mark <= last_mark)
@@ -113,7 +111,7 @@ def production_anomalies(
     values: DataFrame, deviations: float = 10.0, fewest_readings: int = 20
 ) -> DataFrame:
     """Meter spikes: readings many median deviations above their site's median for that hour."""
-    keys, is_busy = ["site_id", "hour"], busy_sites(values, "date")
+    keys, is_busy = ["site_id", "hour"], busy_sites(values)
     positive = values.where(F.col("value") > 0).select(
         "site_id", F.col("date").alias("reading_time"), "value", F.hour("date").alias("hour")
     )
@@ -146,17 +144,40 @@ def daylight_outages(
             F.least(F.col("sunset") - F.lit(margin), "until").alias("closes"),
         )
     )
-    rows = values.withColumn("day", day_of("date")).join(sunlit, ["site_id", "day"])
+    rows = values.withColumn("day", day_of("date")).join(sunlit, SITE_DAY)
     daylight = rows.where(F.col("date").between(F.col("opens"), F.col("closes")))
 
     # The dead rows of one run have the same number of live rows before them.
     is_live = F.coalesce(F.col("value") > 0, F.lit(False))
-    run = F.count_if(is_live).over(Window.partitionBy("site_id", "day").orderBy("date"))
-    runs = daylight.withColumn("run", run).where(~is_live).groupBy("site_id", "day", "run")
-    outages = runs.agg(
+    in_order = Ordering.by_time(SITE_DAY, "date", busy_sites(values))
+    dead = in_order.fold_through(daylight, run=total(is_live.cast("int"))).where(~is_live)
+    outages = dead.groupBy(*SITE_DAY, "run").agg(
         F.min("date").alias("outage_start"),
         F.max("date").alias("outage_end"),
         F.count("*").alias("readings"),
         F.count_if(F.col("value").isNull()).alias("null_readings"),
     )
     return outages.where(F.col("readings") >= fewest_readings).drop("day", "run")
+
+
+def _present_runs(values: DataFrame) -> DataFrame:
+    """Per site and ``block`` of quarter-hours, where the runs of present ones start and end.
+
+    A block is one bit mask, so only a row or two per site and day are shuffled.
+    """
+    slot, block, mask = F.col("slot"), F.col("block"), F.col("mask")
+    masks = (
+        values.withColumn("slot", slot_of(F.col("date"), QUARTER_HOUR))
+        .groupBy("site_id", (slot - slot % MASK_BITS).alias("block"))
+        .agg(F.bit_or(bit_of(slot)).alias("mask"))
+    )
+    block_end = block + MASK_BITS - 1
+
+    def edges(shifted: Column, of_full_block: Column) -> Column:
+        bits = mask.bitwiseAND(F.bitwise_not(shifted))
+        found = F.filter(F.sequence(block, block_end), lambda at: bits.bitwiseAND(bit_of(at)) != 0)
+        return F.when(F.bit_count(mask) == MASK_BITS, F.array(of_full_block)).otherwise(found)
+
+    starts = edges(F.shiftleft(mask, 1), block)
+    ends = edges(F.shiftrightunsigned(mask, 1), block_end)
+    return masks.withColumns({"starts": starts, "ends": ends})

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from heliospark.functions.times import day_of
 from heliospark.functions.values import not_null
-from heliospark.operators.sequences import Ordering, greatest
+from heliospark.operators.sequences import Ordering, busy_sites, greatest
 from heliospark.operators.site_days import SITE_DAY
 from heliospark.operators.snapshots import latest_snapshot, latest_snapshot_time
 from heliospark.operators.weather import Histories, is_wet
@@ -34,7 +34,7 @@ def validity_periods(five_day: DataFrame) -> DataFrame:
         .agg(F.min(forecast).alias("forecast"), F.max(forecast).alias("other"))
         .where(F.col("forecast") == F.col("other"))
     )
-    in_order = Ordering.by_stamp(five_day, site_day, "time_recorded")
+    in_order = Ordering.by_time(site_day, "time_recorded", busy_sites(five_day, "time_recorded"))
     is_change = ~F.col("forecast").eqNullSafe(F.col("previous.forecast"))
     dated = in_order.fold_through(
         in_order.with_previous(snapshots, "forecast"),

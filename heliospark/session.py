@@ -1,13 +1,14 @@
-"""A Spark session set up for these jobs, and a way to run independent actions side by side."""
+"""A Spark session set up for these jobs, and two ways of sharing work between actions."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
@@ -19,6 +20,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.sources.fileCompressionFactor": "10",
     # For the same reason a file of a few megabytes is already worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
+    # A run has more generated classes than the default cache of 100 keeps for the next one.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -26,17 +29,30 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# On one machine, listing a folder needs no job, and a checkpoint file only a plain rename.
+_LOCAL_SETTINGS = {
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.ui.explainMode": "simple",
+    "spark.ui.showConsoleProgress": "false",
+}
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
-    """Return a session with the recommended settings, overridden by ``settings``."""
+
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with the recommended settings, overridden by ``settings``."""
     builder = SparkSession.builder.appName("heliospark")
-    if master:
-        builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Like ``build_session``, for running on ``cores`` of this machine."""
+    sized = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+    return build_session({**_LOCAL_SETTINGS, **sized, **(settings or {})})
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions concurrently and return their results in order.
 
@@ -48,3 +64,12 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     with ThreadPoolExecutor(len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for a block. What an executor loses is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

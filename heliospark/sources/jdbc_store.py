@@ -8,10 +8,14 @@ from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
+from heliospark.folders import Scratch
 from heliospark.functions.times import day_of
+from heliospark.operators.merge import newest_per_key
 from heliospark.operators.spans import Span
 from heliospark.tables import Table
 
+_FILL_ATTEMPTS = 3
+
 
 class JdbcStore:
     """Tables in a database that has standard ``MERGE`` and double-quoted names.
@@ -35,9 +39,13 @@ class JdbcStore:
         self._properties = dict(properties or {})
         self._connections = connections
 
+    def has(self, table: Table) -> bool:
+        """Whether the table was ever written."""
+        return self._exists(table.name)
+
     def read(self, table: Table, days: Span | None = None) -> DataFrame:
         """The table, read in parallel by ranges of sites. A table never written is empty."""
-        if not self._exists(table.name):
+        if not self.has(table):
             return table.empty(self.spark)
         bounds = f'SELECT MIN("site_id") AS "low", MAX("site_id") AS "high" FROM "{table.name}"'
         low, high = self._reader().load(query=bounds).first()
@@ -55,7 +63,11 @@ class JdbcStore:
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Drop the table, create it with its declared types and fill it."""
-        self._write(table.conform(rows), table.name, "overwrite")
+        self._fill(table.name, table.conform(rows))
+        if table.key or table.stamp:
+            kind, indexed = ("UNIQUE INDEX", table.key) if table.key else ("INDEX", [table.stamp])
+            columns = ", ".join(f'"{name}"' for name in indexed)
+            self._execute(f'CREATE {kind} "{table.name}_index" ON "{table.name}" ({columns})')
 
     def append(self, table: Table, rows: DataFrame, batch: str | None = None) -> None:
         """Add all of ``rows`` or none. A transaction needs no ``batch`` name to be atomic."""
@@ -64,34 +76,41 @@ class JdbcStore:
         self._deliver(table, rows, lambda work: f'{insert} FROM "{work}"')
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Merge ``rows``, one per key, into a keyed table."""
-        self._deliver(table, rows, lambda work: _merge_statement(table, work))
+        """Merge ``rows`` into a keyed table."""
+        self._deliver(table, newest_per_key(rows, table), lambda work: _merge_statement(table, work))
 
     def _deliver(self, table: Table, rows: DataFrame, statement: Callable[[str], str]) -> None:
-        if not self._exists(table.name):
-            self._create(table)
+        if not self.has(table):
+            self.replace(table, table.empty(self.spark))
         work = f"incoming_{uuid.uuid4().hex}"
         try:
-            self._write(table.conform(rows), work, "errorifexists")
+            self._fill(work, table.conform(rows))
             self._execute(statement(work))
         finally:
             if self._exists(work):
                 self._execute(f'DROP TABLE "{work}"')
 
-    def _create(self, table: Table) -> None:
-        self._write(table.empty(self.spark), table.name, "errorifexists")
-        kind, indexed = ("UNIQUE INDEX", table.key) if table.key else ("INDEX", [table.stamp])
-        columns = ", ".join(f'"{name}"' for name in indexed)
-        self._execute(f'CREATE {kind} "{table.name}_index" ON "{table.name}" ({columns})')
+    def _fill(self, name: str, rows: DataFrame) -> None:
+        """Make the table ``name`` hold exactly ``rows``.
+
+        A task whose executor is lost after it committed runs again and doubles its rows, so the
+        table is counted, and filled anew if the count is off.
+        """
+        with Scratch(self.spark) as scratch:
+            # Saved first, the rows are computed by all executors, however few the connections.
+            saved = scratch.save(rows)
+            writer = saved.write.options(numPartitions=self._connections, batchsize=10_000)
+            for _ in range(_FILL_ATTEMPTS):
+                writer.jdbc(self._url, f'"{name}"', "overwrite", self._properties)
+                (filled,) = self._reader().load(query=f'SELECT COUNT(*) "n" FROM "{name}"').first()
+                if filled == saved.count():
+                    return
+        raise OSError(f"{name} does not hold the rows that were written to it")
 
     def _reader(self) -> DataFrameReader:
         reader = self.spark.read.format("jdbc").options(url=self._url, **self._properties)
         return reader.options(preferTimestampNTZ=True, fetchsize=10_000)
 
-    def _write(self, rows: DataFrame, name: str, mode: str) -> None:
-        writer = rows.write.options(numPartitions=self._connections, batchsize=10_000)
-        writer.jdbc(self._url, f'"{name}"', mode, self._properties)
-
     def _exists(self, name: str) -> bool:
         with self._connection() as connection:
             found = connection.getMetaData().getTables(None, connection.getSchema(), name, None)

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from heliospark.folders import Location, Scratch
 from heliospark.functions.times import day_of
-from heliospark.operators.merge import merge
+from heliospark.operators.merge import merge, newest_per_key
 from heliospark.operators.spans import Span
+from heliospark.session import cached
 from heliospark.tables import Table
 
 BATCH = "batch"
@@ -32,10 +33,17 @@ class ParquetStore:
         self.spark = spark
         self.root = Location(spark, root)
 
+    def has(self, table: Table) -> bool:
+        """Whether the table was ever written."""
+        self._recover(table)
+        return self._folder(table).exists()
+
     def read(self, table: Table, days: Span | None = None) -> DataFrame:
         """The table, or the partitions of some ``days``. A table never written is empty."""
         rows = self.scan(table)
-        return (rows if days is None else rows.where(days.holds(PARTITION_DAY))).select(*table.columns)
+        if days is not None:
+            rows = rows.where(days.holds(PARTITION_DAY))
+        return rows.drop(*_partition_columns(table))
 
     def scan(self, table: Table) -> DataFrame:
         """The table together with its partition columns."""
@@ -53,7 +61,13 @@ class ParquetStore:
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Overwrite a table that can be made again. ``rows`` must not be read from it."""
-        self._overwrite(table, rows, _WHOLE_TABLE)
+        self._recover(table)
+        self._overwrite(table, _gathered_by_day(table, rows), _WHOLE_TABLE)
+
+    def replace_days(self, table: Table, rows: DataFrame) -> None:
+        """Like ``replace``, for only the days on which ``rows`` fall."""
+        self._recover(table)
+        self._overwrite(table, _gathered_by_day(table, rows), _SOME_DAYS)
 
     def append(self, table: Table, rows: DataFrame, batch: str | None = None) -> None:
         """Add all of ``rows`` to an append-only table, or none if the write fails.
@@ -67,24 +81,25 @@ class ParquetStore:
             return
         with Scratch(self.spark, inside=self.root / "_incoming") as scratch:
             aside = scratch.new_location()
-            _by_day(table, rows).write.partitionBy(PARTITION_DAY).parquet(aside.path)
+            ordered = _in_file_order(table, _gathered_by_day(table, rows))
+            ordered.write.partitionBy(PARTITION_DAY).parquet(aside.path)
             if aside.partition_values(PARTITION_DAY):
                 aside.rename_to(published)
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Merge ``rows``, one per key, into a keyed table. Only their days are read and written."""
-        if not self._folder(table).exists() and not self._redo_folder(table).exists():
-            self.replace(table, rows)
+        """Merge ``rows`` into a keyed table. Only the days that they touch are read and written."""
+        incoming = newest_per_key(rows, table)
+        if not self.has(table):
+            self.replace(table, incoming)
         elif not table.dated_by:
-            self.rewrite(table, merge(self.read(table), table.conform(rows), table))
+            self.rewrite(table, merge(self.read(table), incoming, table))
         else:
-            with Scratch(self.spark) as scratch:
-                incoming = scratch.save(table.conform(rows))
-                touched = incoming.select(day_of(table.dated_by).cast("string")).distinct()
-                days = [day for (day,) in touched.collect()]
+            with cached(incoming):
+                days = incoming.agg(F.collect_set(day_of(table.dated_by))).collect()[0][0]
                 if days:
-                    stored = self.scan(table).where(F.col(PARTITION_DAY).cast("string").isin(days))
-                    self._swap_in(table, merge(stored, incoming, table), _SOME_DAYS)
+                    is_touched = F.col(PARTITION_DAY).cast("string").isin(*map(str, days))
+                    merged = merge(self.scan(table).where(is_touched), incoming, table)
+                    self._swap_in(table, merged, _SOME_DAYS)
 
     def rewrite(self, table: Table, rows: DataFrame) -> None:
         """Overwrite a table with ``rows``, which may be derived from it."""
@@ -98,29 +113,29 @@ class ParquetStore:
         """
         self._recover(table)
         redo = self._redo_folder(table)
-        table.conform(rows).write.mode("overwrite").parquet(redo.path)
+        _gathered_by_day(table, rows).write.mode("overwrite").parquet(redo.path)
         (redo / f"_pending_{scope}").touch()
         self._recover(table)
 
     def _recover(self, table: Table) -> None:
         redo = self._redo_folder(table)
+        if not redo.exists():
+            return
         for scope in (_SOME_DAYS, _WHOLE_TABLE):
             pending = redo / f"_pending_{scope}"
             if pending.exists():
                 self._overwrite(table, self._read_folder(table, redo), scope)
                 pending.rename_to(redo / "_applied")
 
-    def _overwrite(self, table: Table, rows: DataFrame, scope: str) -> None:
-        placed = _by_day(table, rows) if table.dated_by else table.conform(rows)
-        if table.stamp:
-            placed = placed.withColumn(BATCH, F.lit(_BASE_BATCH))
-        writer = placed.write.mode("overwrite").option("partitionOverwriteMode", scope)
-        writer.partitionBy(*_partition_columns(table)).parquet(self._folder(table).path)
+    def _overwrite(self, table: Table, gathered: DataFrame, scope: str) -> None:
+        placed = gathered.withColumn(BATCH, F.lit(_BASE_BATCH)) if table.stamp else gathered
+        writer = _in_file_order(table, placed).write.partitionBy(*_partition_columns(table))
+        writer.save(self._folder(table).path, "parquet", "overwrite", partitionOverwriteMode=scope)
 
     def _read_folder(self, table: Table, folder: Location) -> DataFrame:
         if not folder.exists():
             return table.empty(self.spark)
-        return self.spark.read.schema(table.ddl).parquet(folder.path).select(*table.columns)
+        return table.conform(self.spark.read.schema(table.ddl).parquet(folder.path))
 
     def _folder(self, table: Table) -> Location:
         return self.root / f"{table.name}.parquet"
@@ -130,11 +145,22 @@ class ParquetStore:
 
 
 def _partition_columns(table: Table) -> dict[str, str]:
-    return ({BATCH: "string"} if table.stamp else {}) | ({PARTITION_DAY: "date"} if table.dated_by else {})
+    batch = {BATCH: "string"} if table.stamp else {}
+    return batch | ({PARTITION_DAY: "date"} if table.dated_by else {})
 
 
-def _by_day(table: Table, rows: DataFrame) -> DataFrame:
-    """Gather each day's rows for writing. Rebalancing splits large days and joins small ones."""
+def _gathered_by_day(table: Table, rows: DataFrame) -> DataFrame:
+    """Bring each day's rows together. Rebalancing splits large days and joins small ones."""
+    if not table.dated_by:
+        return table.conform(rows)
     dated = table.conform(rows).withColumn(PARTITION_DAY, day_of(table.dated_by))
-    order = table.key or [next(iter(table.columns)), table.dated_by]
-    return dated.hint("rebalance", PARTITION_DAY).sortWithinPartitions(PARTITION_DAY, *order)
+    return dated.hint("rebalance", PARTITION_DAY).drop(PARTITION_DAY)
+
+
+def _in_file_order(table: Table, rows: DataFrame) -> DataFrame:
+    """Sort by site and time within each day, so that files compress and a site can be sought."""
+    if not table.dated_by:
+        return rows
+    dated = rows.withColumn(PARTITION_DAY, day_of(table.dated_by))
+    folders = [name for name in _partition_columns(table) if name in dated.columns]
+    return dated.sortWithinPartitions(*folders, *(table.key or ["site_id", table.dated_by]))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliospark.feeds import DAILY, ENERGY, FIVE_DAY, POWER, Feed
-from heliospark.operators.responses import accepted, distinct_responses, judge
+from heliospark.operators.responses import decode_accepted, distinct_responses
 from heliospark.sources import requests
 from heliospark.tables import PAYLOADS, SITES, SOLAR_POWER_VALUES, SOLAR_VALUES
 
@@ -50,4 +50,4 @@ def flatten_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _decoded(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    return feed.decode(accepted(judge(distinct_responses(PAYLOADS.read(spark, data_dir))), feed))
+    return decode_accepted(distinct_responses(PAYLOADS.read(spark, data_dir)), feed)

@@ -9,23 +9,18 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from heliospark.folders import new_folder
+from heliospark.operators.snapshots import unseen_snapshots
 from heliospark.operators.spans import Span
 from heliospark.session import run_together
 from heliospark.sources.parquet_store import ParquetStore
-from heliospark.tables import (
-    DAILY_FALLBACK,
-    FIVE_DAY_FALLBACK,
-    SOLAR_POWER_VALUES,
-    SOLAR_VALUES,
-    Table,
-)
-
-_FALLBACK_TARGETS = (SOLAR_VALUES, SOLAR_POWER_VALUES, FIVE_DAY_FALLBACK, DAILY_FALLBACK)
+from heliospark.tables import FALLBACK, WAREHOUSE, Table
 
 
 class Store(Protocol):
     """What a load needs of a store; see ``ParquetStore`` and ``JdbcStore``."""
 
+    def has(self, table: Table) -> bool: ...
+
     def read(self, table: Table, days: Span | None = None) -> DataFrame: ...
 
     def replace(self, table: Table, rows: DataFrame) -> None: ...
@@ -49,18 +44,18 @@ class Stores:
     @classmethod
     def under(cls, spark: SparkSession, root: str, fallback: Store | None = None) -> Stores:
         """Stores in ``<root>/warehouse`` and, unless one is given, ``<root>/fallback``."""
-        warehouse = ParquetStore(spark, f"{root}/warehouse")
-        return cls(warehouse, fallback or ParquetStore(spark, f"{root}/fallback"))
+        warehouse = ParquetStore(spark, f"{root}/{WAREHOUSE}")
+        return cls(warehouse, fallback or ParquetStore(spark, f"{root}/{FALLBACK}"))
 
     @property
     def spark(self) -> SparkSession:
         return self.warehouse.spark
 
     def by_name(self) -> dict[str, Store]:
-        return {"warehouse": self.warehouse, "fallback": self.fallback}
+        return {WAREHOUSE: self.warehouse, FALLBACK: self.fallback}
 
     def home_of(self, target: Table) -> Store:
-        return self.fallback if target in _FALLBACK_TARGETS else self.warehouse
+        return self.by_name()[target.home]
 
     def read(self, target: Table) -> DataFrame:
         return self.home_of(target).read(target)
@@ -75,6 +70,33 @@ class Stores:
         return self
 
 
+def loaded_between(store: Store, table: Table, stamps: Span) -> DataFrame:
+    """The rows of an append-only table within a range of stamps.
+
+    Files are skipped by partition where the stamp dates the table, and otherwise by their
+    statistics, as each holds a single batch.
+    """
+    days = stamps.days() if table.dated_by == table.stamp else None
+    return store.read(table, days).where(stamps.holds(table.stamp))
+
+
+def append_unseen(
+    store: Store,
+    table: Table,
+    rows: DataFrame,
+    batch: str | None = None,
+    stamps: Span | None = None,
+) -> None:
+    """Append the rows of the loads that the table does not hold yet.
+
+    ``stamps`` is a range that covers those of ``rows``. Without it, ``rows`` is read twice.
+    """
+    if store.has(table):
+        stored = loaded_between(store, table, stamps or Span.of(rows, table.stamp))
+        rows = unseen_snapshots(rows, stored, table.load_key)
+    store.append(table, rows, batch)
+
+
 def new_stores(spark: SparkSession) -> Stores:
     """Empty stores in the shared scratch folder, for a job that must leave its input as it is."""
     return Stores.under(spark, new_folder(spark, "stores"))

@@ -43,11 +43,11 @@ def forecasts_job(payloads: DataFrame, stores: Stores) -> StreamJob:
     """
 
     def absorb(rows: DataFrame, batch: str) -> None:
-        with Loader(stores, batch, keep_staged=False) as loader:
-            loader.load_payloads(rows, FORECAST_LOADS)
-        combined.catch_up(stores.warehouse, _complete_refreshes(rows), batch)
+        with Loader(stores, FORECAST_LOADS, batch, keep_staged=False) as loader:
+            judged = loader.load_payloads(rows)
+            combined.catch_up(stores.warehouse, _complete_refreshes(judged), batch)
 
-    return StreamJob(of_feeds(payloads, FIVE_DAY, DAILY), absorb)
+    return StreamJob(of_feeds(payloads, FIVE_DAY, DAILY), absorb, reads_batch_once=True)
 
 
 def finish_forecasts(stores: Stores) -> None:
@@ -57,10 +57,11 @@ def finish_forecasts(stores: Stores) -> None:
 
 def _load_job(payloads: DataFrame, stores: Stores, loads: Sequence[Load]) -> StreamJob:
     def absorb(rows: DataFrame, batch: str) -> None:
-        with Loader(stores, batch, keep_staged=False) as loader:
-            loader.load_payloads(rows, loads)
+        with Loader(stores, loads, batch, keep_staged=False) as loader:
+            loader.load_payloads(rows)
 
-    return StreamJob(of_feeds(payloads, *(load.feed for load in loads)), absorb)
+    wanted = of_feeds(payloads, *(load.feed for load in loads))
+    return StreamJob(wanted, absorb, reads_batch_once=True)
 
 
 def _complete_refreshes(responses: DataFrame) -> DataFrame:

@@ -29,11 +29,13 @@ class StreamJob:
     Attributes:
         absorb: Gets a batch's rows and a name for it. After a failure it gets the same rows under
             the same name again.
+        reads_batch_once: Whether ``absorb`` can do without a saved copy of the rows.
     """
 
     stream: DataFrame
     absorb: Callable[[DataFrame, str], None]
     output_mode: str = "append"
+    reads_batch_once: bool = False
 
     def start(self, checkpoint_dir: str, interval: str | None = None) -> StreamingQuery:
         """Resume from ``checkpoint_dir``; run every ``interval``, or else until caught up."""
@@ -49,6 +51,6 @@ class StreamJob:
         spark = self.stream.sparkSession
         # The query's id lives in its checkpoint, so names repeat only when a batch does.
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        # Saved once, the batch can be read many times, and with adaptive execution.
+        name = f"stream-{query_id}-{batch_id:010d}"
         with Scratch(spark) as scratch:
-            self.absorb(scratch.save(rows), f"stream-{query_id}-{batch_id:010d}")
+            self.absorb(rows if self.reads_batch_once else scratch.save(rows), name)

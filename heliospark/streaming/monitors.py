@@ -11,8 +11,8 @@ from heliospark.functions.times import HOUR, day_of, floor_time, slot_of, time_l
 from heliospark.functions.values import zero_if_null
 from heliospark.operators.responses import HTTP_OK, distinct_responses
 from heliospark.operators.spans import Span
-from heliospark.plans.loads import append_unseen, loaded_between
 from heliospark.sources.parquet_store import ParquetStore
+from heliospark.sources.stores import append_unseen, loaded_between
 from heliospark.streaming.jobs import StreamJob
 from heliospark.tables import RESPONSE_KEY, Table
 
@@ -25,6 +25,7 @@ FEED_ATTEMPTS = Table(
     "feed_attempts",
     _CHANNEL | {"as_of": "timestamp_ntz", "status": "int", "body_bytes": "bigint"},
     stamp="as_of",
+    kind="feed",
     dated_by="as_of",
 )
 FEED_HEALTH = Table(
@@ -65,7 +66,7 @@ def feed_health_job(payloads: DataFrame, store: ParquetStore) -> StreamJob:
             (F.count("*") - succeeded - rate_limited).alias("other_failures"),
             F.sum("body_bytes").alias("body_bytes"),
         )
-        store.upsert(FEED_HEALTH, figures)
+        store.replace_days(FEED_HEALTH, figures)
 
     return StreamJob(_without_bodies(payloads), absorb)
 
@@ -91,7 +92,7 @@ def silent_sites_job(
         is_over = F.coalesce(F.col("resumed_at") < time_literal(horizon), F.lit(False))
         lasting = began_earlier.where(~is_over).withColumnRenamed("silent_from", "as_of")
         succeeded = F.col("status").eqNullSafe(HTTP_OK)
-        successes = lasting.select(*RESPONSE_KEY).union(recent.where(succeeded).select(*RESPONSE_KEY))
+        successes = lasting[RESPONSE_KEY].union(recent.where(succeeded)[RESPONSE_KEY])
 
         counted = Span(Span.of(lasting, "as_of").first or horizon, now)
         failures = loaded_between(store, FEED_ATTEMPTS, counted).where(~succeeded)
@@ -108,8 +109,9 @@ def _without_bodies(payloads: DataFrame) -> DataFrame:
 
 def _record(store: ParquetStore, attempts: DataFrame, batch: str) -> Span:
     """Store the attempts not seen before, and return the times that the batch covers."""
-    append_unseen(store, FEED_ATTEMPTS, distinct_responses(attempts), batch, "feed")
-    return Span.of(attempts, "as_of")
+    arrived = Span.of(attempts, "as_of")
+    append_unseen(store, FEED_ATTEMPTS, distinct_responses(attempts), batch, arrived)
+    return arrived
 
 
 def _settled_until(store: ParquetStore, first_arrived: datetime, patience: timedelta) -> datetime:
@@ -123,7 +125,7 @@ def _settled_until(store: ParquetStore, first_arrived: datetime, patience: timed
 
 
 def _silences(successes: DataFrame, now: datetime, patience: timedelta) -> DataFrame:
-    """A silence cannot fit inside one ``patience``-long slot, so only each slot's ends are sorted."""
+    """No silence fits inside one ``patience``-long slot, so only each slot's ends are sorted."""
     slots = successes.groupBy(*_CHANNEL, slot_of(F.col("as_of"), patience)).agg(
         F.min("as_of").alias("first"), F.max("as_of").alias("silent_from")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliospark.functions.times import day_of
-from heliospark.operators.production_log import CURRENT_READINGS, current_readings
+from heliospark.operators.production_log import CURRENT_READINGS
 from heliospark.operators.site_days import SITE_DAY
 from heliospark.operators.spans import Span
 from heliospark.sources.parquet_store import ParquetStore
@@ -35,7 +35,7 @@ def daily_production_job(log: DataFrame, store: ParquetStore) -> StreamJob:
     """
 
     def absorb(versions: DataFrame, batch: str) -> None:
-        store.upsert(CURRENT_READINGS, current_readings(versions))
+        store.upsert(CURRENT_READINGS, versions)
         day = day_of("production_time").alias("day")
         stored = store.read(CURRENT_READINGS, Span.of(versions, day))
         totals = stored.groupBy("site_id", day).agg(
@@ -43,7 +43,6 @@ def daily_production_job(log: DataFrame, store: ParquetStore) -> StreamJob:
             F.count("*").alias("readings"),
             F.max("time_inserted").alias("updated_at"),
         )
-        touched = versions.select("site_id", day).distinct()
-        store.upsert(LIVE_DAILY_PRODUCTION, totals.join(touched, SITE_DAY, "left_semi"))
+        store.replace_days(LIVE_DAILY_PRODUCTION, totals)
 
     return StreamJob(log, absorb)

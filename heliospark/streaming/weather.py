@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from heliospark.functions.times import HOUR, UNIX_EPOCH, floor_time, seconds_between, time_literal
 from heliospark.functions.values import not_null
-from heliospark.operators.merge import newest_per_key
-from heliospark.operators.sequences import Ordering
+from heliospark.operators.sequences import Ordering, busy_sites
 from heliospark.operators.spans import Span
 from heliospark.operators.weather import Histories
 from heliospark.sources.parquet_store import ParquetStore
@@ -72,11 +71,11 @@ def forecast_changes_job(
         is_new = F.coalesce(F.col("time_recorded") > F.col("seen_until"), F.lit(True))
         new = views.join(seen, site_day, "left").where(is_new).drop("seen_until")
 
-        in_order = Ordering.by_stamp(rows, site_day, "time_recorded")
+        in_order = Ordering.by_time(site_day, "time_recorded", busy_sites(rows, "time_recorded"))
         compared = in_order.with_previous(latest.unionByName(new), *LATEST_VIEWS.values)
         # Alerts go first: once the views are stored, a repeated batch finds nothing new.
         store.append(FORECAST_ALERTS, _alerts(compared, degrees), batch)
-        store.upsert(LATEST_VIEWS, newest_per_key(views, LATEST_VIEWS))
+        store.upsert(LATEST_VIEWS, views)
 
     return StreamJob(five_day.where(not_null("the_date")), absorb)
 

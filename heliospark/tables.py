@@ -10,7 +10,13 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from heliospark.folders import Location
+
+# The three folders of a run's output.
+LANDING = "landing"
+WAREHOUSE = "warehouse"
+FALLBACK = "fallback"
 
 
 @dataclass(frozen=True, eq=False)
@@ -22,7 +28,10 @@ class Table:
         key: The columns that identify a row of a table kept by upserts.
         version: Of two rows with one key, the one that is greater in these columns wins.
         stamp: The load stamp of an append-only table.
+        kind: A column that tells apart such a table's loads of one site and stamp.
         dated_by: The date or time column by whose calendar day the files are partitioned.
+        measure: The table's main number, which control totals add up.
+        home: Where a run keeps the table.
     """
 
     name: str
@@ -30,7 +39,10 @@ class Table:
     key: tuple[str, ...] = ()
     version: tuple[str, ...] = ()
     stamp: str | None = None
+    kind: str | None = None
     dated_by: str | None = None
+    measure: str | None = None
+    home: str = WAREHOUSE
 
     @property
     def ddl(self) -> str:
@@ -41,6 +53,11 @@ class Table:
         """The columns outside the key."""
         return [name for name in self.columns if name not in self.key]
 
+    @property
+    def load_key(self) -> list[str]:
+        """The columns that name one load of an append-only table."""
+        return [name for name in ("site_id", self.stamp, self.kind) if name]
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Pick this table's columns from ``rows`` by name, in their declared order and types."""
         return rows.selectExpr(
@@ -51,10 +68,14 @@ class Table:
         nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.columns.items())
         return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
 
+    def find(self, spark: SparkSession, folder: str) -> Location:
+        """Where ``<name>.parquet`` is, in a folder of tables or in the output folder of a run."""
+        root, name = Location(spark, folder), f"{self.name}.parquet"
+        is_in_run = not (root / name).exists() and (root / self.home).exists()
+        return root / self.home / name if is_in_run else root / name
+
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
-        """Read the table from ``<folder>/<name>.parquet``, a file or a folder of files."""
-        rows = spark.read.schema(self.ddl).parquet(f"{folder}/{self.name}.parquet")
-        return rows.select(*self.columns)
+        return self.conform(spark.read.schema(self.ddl).parquet(self.find(spark, folder).path))
 
 
 # A pull is what one feed gave one site at one moment; a response is the pull before decoding.
@@ -63,10 +84,10 @@ RESPONSE_KEY = ["site_id", "feed", "as_of"]
 
 _PULL = {"site_id": "bigint", "as_of": "timestamp_ntz"}
 _SNAPSHOT = {"site_id": "bigint", "time_recorded": "timestamp_ntz"}
-_READING_LINE = {"date": "string", "value": "double"}
 _ZONE = {"timezone": "string", "timezone_offset": "int"}
 _SUN_TIMES = {"sunrise": "timestamp_ntz", "sunset": "timestamp_ntz"}
 
+READING_LINE = {"date": "string", "value": "double"}
 FIVE_DAY_VALUES = {
     "min_temp": "double",
     "max_temp": "double",
@@ -107,18 +128,22 @@ PAYLOADS = Table(
         "status": "int",
         "body": "string",
     },
+    home=LANDING,
 )
 
 # Staging tables: transient, with times still as text.
-RAW_SOLAR_ENERGY = Table("raw_solar_energy", _PULL | _READING_LINE)
-RAW_SOLAR_POWER = Table("raw_solar_power", _PULL | _READING_LINE)
-RAW_FIVE_DAY = Table("raw_five_day", _PULL | {"the_date": "string"} | FIVE_DAY_VALUES)
+RAW_SOLAR_ENERGY = Table("raw_solar_energy", _PULL | READING_LINE, measure="value")
+RAW_SOLAR_POWER = Table("raw_solar_power", _PULL | READING_LINE, measure="value")
+RAW_FIVE_DAY = Table(
+    "raw_five_day", _PULL | {"the_date": "string"} | FIVE_DAY_VALUES, measure="max_temp"
+)
 RAW_DAILY = Table(
     "raw_daily",
     _PULL
     | _ZONE
     | {"forecast_date": "string", "sunrise": "string", "sunset": "string"}
     | _DAILY_VALUES,
+    measure="max_temp",
 )
 
 # Warehouse targets.
@@ -132,18 +157,21 @@ SOLAR_PRODUCTION = Table(
     },
     stamp="time_inserted",
     dated_by="production_time",
+    measure="production",
 )
 FIVE_DAY_HISTORY = Table(
     "five_day_history",
     _SNAPSHOT | {"the_date": "date"} | FIVE_DAY_VALUES,
     stamp="time_recorded",
     dated_by="the_date",
+    measure="max_temp",
 )
 DAILY_HISTORY = Table(
     "daily_history",
     _SNAPSHOT | _ZONE | {"forecast_date": "date"} | _SUN_TIMES | _DAILY_VALUES,
     stamp="time_recorded",
     dated_by="forecast_date",
+    measure="max_temp",
 )
 COMBINED_WEATHER = Table(
     "combined_weather",
@@ -156,6 +184,7 @@ COMBINED_WEATHER = Table(
     },
     stamp="time_recorded",
     dated_by="the_date",
+    measure="max_temp",
 )
 
 # Fallback targets. A current-state row remembers the pull that wrote it, so that a late pull
@@ -166,6 +195,8 @@ SOLAR_VALUES = Table(
     key=("site_id", "date"),
     version=("as_of",),
     dated_by="date",
+    measure="value",
+    home=FALLBACK,
 )
 SOLAR_POWER_VALUES = Table(
     "solar_power_values",
@@ -173,27 +204,31 @@ SOLAR_POWER_VALUES = Table(
     key=("site_id", "time_recorded"),
     version=("as_of",),
     dated_by="time_recorded",
+    measure="watts",
+    home=FALLBACK,
 )
 FIVE_DAY_FALLBACK = Table(
     "five_day_fallback",
     FIVE_DAY_HISTORY.columns,
     key=("site_id", "time_recorded", "the_date"),
     dated_by="time_recorded",
+    measure="max_temp",
+    home=FALLBACK,
 )
 DAILY_FALLBACK = Table(
-    "daily_fallback", DAILY_HISTORY.columns, stamp="time_recorded", dated_by="time_recorded"
+    "daily_fallback",
+    DAILY_HISTORY.columns,
+    stamp="time_recorded",
+    dated_by="time_recorded",
+    measure="max_temp",
+    home=FALLBACK,
 )
 
-# Quarantine: whole responses that were refused, and the staged rows (as JSON) of rejected pulls.
+# The quarantine of responses. That of each feed's staged pulls is ``Feed.quarantine``.
 REFUSED_PAYLOADS = Table(
     "refused_payloads",
     {**PAYLOADS.columns, "verdict": "string", "reason": "string"},
     stamp="as_of",
-    dated_by="as_of",
-)
-REJECTED_PULLS = Table(
-    "rejected_pulls",
-    {"target": "string", **_PULL, "reason": "string", "record": "string"},
-    stamp="as_of",
+    kind="feed",
     dated_by="as_of",
 )
