@@ -18,3 +18,8 @@ def sql_definition(name: str, folder: Path = _PACKAGE) -> str:
     (path,) = folder.rglob(f"{name}.sql")
     text = path.read_text(encoding="utf-8")
     return re.sub(r"\$([a-z_]+)", lambda used: f"(\n{sql_definition(used[1])})", text)
+
+
+def defined_names(folder: Path = _PACKAGE) -> set[str]:
+    """The names that have a ``.sql`` file in or below ``folder``."""
+    return {path.stem for path in folder.rglob("*.sql")}

@@ -1,2 +1,2 @@
 WITH pulled AS $loggable_readings
-SELECT * FROM $pull_cutoffs
+SELECT site_id, time_inserted AS as_of, cutoff FROM $pull_cutoffs

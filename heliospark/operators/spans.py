@@ -30,4 +30,6 @@ class Span(NamedTuple):
 
     def holds(self, column: Column | str) -> Column:
         column = F.col(column) if isinstance(column, str) else column
+        if self.days().last == date.max:
+            return column >= time_literal(self.first)
         return column.between(time_literal(self.first), time_literal(self.last))

@@ -53,7 +53,8 @@ def urllib_transport(url: str, timeout: float) -> tuple[int, bytes]:
             if time.monotonic() > deadline:
                 raise TimeoutError
             chunks.append(chunk)
-        return response.status, b"".join(chunks) + response.read()
+        # A file: URL, as used to replay saved responses, has no status of its own.
+        return response.status or 200, b"".join(chunks) + response.read()
 
 
 @dataclass(frozen=True)

@@ -163,4 +163,4 @@ def _in_file_order(table: Table, rows: DataFrame) -> DataFrame:
         return rows
     dated = rows.withColumn(PARTITION_DAY, day_of(table.dated_by))
     folders = [name for name in _partition_columns(table) if name in dated.columns]
-    return dated.sortWithinPartitions(*folders, *(table.key or ["site_id", table.dated_by]))
+    return dated.sortWithinPartitions(*folders, *(table.key or [rows.columns[0], table.dated_by]))

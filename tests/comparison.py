@@ -7,6 +7,7 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
@@ -22,6 +23,10 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def read_pandas(data_dir: str, table: str) -> pd.DataFrame:
+    return pd.read_parquet(Path(data_dir) / f"{table}.parquet")
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """Same column names and types, and the same rows in any order."""
     with connect(data_dir) as connection:
