@@ -1,70 +1,58 @@
 """The exact median over each site's neighbours, without a row for any pair of sites.
 
 Space is cut into cubes twice the search radius wide, and each site is listed in the eight cubes
-that it can reach, so all neighbours of a point are on the list of its own cube. A cube's list for
-a day is sorted by value and, where the cube is crowded, cut into bands of bounded length. A point
-counts its neighbours in each band, and then reads the middle values from the bands that hold them.
-Sites at the same point share that work.
+that it can reach, so all neighbours of a point are on the list of its own cube.
+
+A cube's list for a day is usually short, and is then searched as one array. A long list is cut
+into bands by value, and its cube's points into chunks; a band and a chunk make a tile of bounded
+size. A first pass over the tiles counts each point's neighbours per band. A second reads the
+middle values from the bands that hold them. Sites at the same point share that work.
 """
 
 from __future__ import annotations
 
 from itertools import product
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heliospark.folders import materialize
-from heliospark.functions.geo import AXES, cell_of, chord_km, is_within, per_axis
+from heliospark.functions.geo import AXES, EARTH_RADIUS_KM, cell_of, chord_km, is_within, per_axis
 from heliospark.functions.values import zero_if_null
 from heliospark.operators.sequences import Ordering, total
 
 _LIST = ["cell", "day"]
-_BAND = [*_LIST, "band"]
+_TILE = [*_LIST, "band", "chunk"]
 _CENTRE = ["point", "day"]
 
 # With a site's own value taken out, the median lies among this many values of the sorted list.
 _MIDDLE_VALUES = 3
 
 
-def neighbour_medians(rows: DataFrame, radius_km: float, band_size: int = 1024) -> DataFrame:
+def neighbour_medians(
+    rows: DataFrame, radius_km: float, short_list: int = 128, tile_side: int = 16_384
+) -> DataFrame:
     """Add to each site-day the number of its ``neighbours`` and the ``median`` of their values.
 
     ``rows`` has one row per ``site_id`` and ``day``, with a ``point`` and a ``value``. Neighbours
     are the other rows of that day within ``radius_km``; without any, the median is null.
     """
-    rows = materialize(rows)
     side_km = 2 * chord_km(radius_km)
-    listed = rows.withColumn("cell", F.explode(_reachable_cells(F.col("point"), side_km)))
-    members = F.sort_array(F.collect_list(F.struct("value", "point"))).alias("members")
-    bands = materialize(_with_bands(listed, band_size).groupBy(*_BAND).agg(members))
-
-    centres = rows.select(*_CENTRE).distinct().withColumn("cell", cell_of(F.col("point"), side_km))
-    band_numbers = bands.groupBy(*_LIST).agg(F.max("band").alias("last_band"))
-    visits = centres.join(band_numbers, _LIST).select(
-        "point", *_LIST, F.explode(F.sequence(F.lit(0), "last_band")).alias("band")
-    )
-    near = F.filter("members", lambda member: is_within(member["point"], F.col("point"), radius_km))
-    counted = visits.join(bands, _BAND).select("point", *_BAND, F.array_size(near).alias("count"))
+    placed = materialize(rows.withColumn("cell", cell_of(F.col("point"), side_km)))
+    listed = placed.withColumn("cell", F.explode(_reachable_cells(F.col("point"), side_km)))
+    sizes = listed.groupBy(*_LIST).count().where(F.col("count") > short_list)
+    crowded = materialize(sizes.select(*_LIST, F.ceil(F.col("count") / tile_side).alias("bands")))
 
-    centre = Window.partitionBy(*_CENTRE)
-    ranked = counted.withColumns(
-        {
-            "neighbours": F.sum("count").over(centre) - 1,
-            "below": F.sum("count").over(centre.orderBy("band")) - F.col("count"),
-        }
-    )
-    start = F.floor((F.col("neighbours") + 1) / 2) - F.col("below")
-    first, last = F.greatest(start, F.lit(1)), F.least(start + _MIDDLE_VALUES - 1, "count")
-    part = F.slice(near["value"], first.cast("int"), (last - first + 1).cast("int"))
-    middles = (
-        ranked.where(first <= last)
-        .join(bands, _BAND)
-        .groupBy(*_CENTRE, "neighbours")
-        .agg(F.sort_array(F.flatten(F.collect_list(part))).alias("middle"))
-    )
+    if crowded.isEmpty():
+        found = _search_arrays(placed, listed, radius_km)
+    else:
+        found = _search_arrays(placed, listed.join(crowded, _LIST, "left_anti"), radius_km)
+        residents = placed.join(crowded, _LIST)
+        found = found.unionByName(_search_tiles(residents, listed, radius_km, tile_side))
     median = _median_without(F.col("value"), F.col("middle"), F.col("neighbours"))
-    return rows.join(middles, _CENTRE).select(*rows.columns, "neighbours", median.alias("median"))
+    return found.select(*rows.columns, "neighbours", median.alias("median"))
 
 
 def _reachable_cells(point: Column, side_km: float) -> Column:
@@ -77,22 +65,91 @@ def _reachable_cells(point: Column, side_km: float) -> Column:
     return F.array(*(shifted(dict(zip(AXES, steps))) for steps in product((0, 1), repeat=3)))
 
 
+def _search_arrays(placed: DataFrame, listed: DataFrame, radius_km: float) -> DataFrame:
+    """The rows whose list is in ``listed``, with ``neighbours`` and the ``middle`` values."""
+    lists = listed.groupBy(*_LIST).agg(F.collect_list(F.struct("value", "point")).alias("members"))
+    near = F.filter("members", lambda member: is_within(member["point"], F.col("point"), radius_km))
+    return (
+        placed.join(lists, _LIST)
+        .withColumn("near", F.sort_array(near["value"]))
+        .withColumn("neighbours", F.array_size("near").cast("bigint") - 1)
+        .withColumn("middle", F.slice("near", _first_middle_rank().cast("int"), _MIDDLE_VALUES))
+        .drop("members", "near")
+    )
+
+
+def _search_tiles(
+    residents: DataFrame, listed: DataFrame, radius_km: float, tile_side: int
+) -> DataFrame:
+    """Like ``_search_arrays``, for the ``residents`` of cubes whose lists have many ``bands``."""
+    centres = residents.select("point", *_LIST, "bands").distinct()
+    chunks = centres.groupBy(*_LIST).agg(F.ceil(F.count("*") / tile_side).alias("chunks"))
+    members = materialize(_with_bands(listed.join(chunks, _LIST), tile_side))
+    members = members.withColumn("chunk", _each_below("chunks"))
+    visits = centres.join(chunks, _LIST).withColumns(
+        {"chunk": F.pmod(F.xxhash64("point"), "chunks"), "band": _each_below("bands")}
+    )
+    counted = _scan_tiles(visits, F.lit(0), F.lit(0), members, radius_km)
+
+    centre = Window.partitionBy(*_CENTRE)
+    ranked = counted.withColumns(
+        {
+            "neighbours": F.sum("near").over(centre) - 1,
+            "below": F.sum("near").over(centre.orderBy("band")) - F.col("near"),
+        }
+    )
+    offset = _first_middle_rank() - 1 - F.col("below")
+    start, stop = F.greatest(offset, F.lit(0)), F.least(offset + _MIDDLE_VALUES, "near")
+    picked = _scan_tiles(ranked.where(start < stop), start, stop, members, radius_km)
+    middles = picked.groupBy(*_CENTRE, "neighbours").agg(
+        F.sort_array(F.flatten(F.collect_list("picked"))).alias("middle")
+    )
+    return residents.drop("bands").join(middles, _CENTRE)
+
+
 def _with_bands(listed: DataFrame, band_size: int) -> DataFrame:
     """Number the bands of each list, so that no band has a higher value than a later one."""
-    sizes = listed.groupBy(*_LIST).count()
-    crowded = materialize(sizes.where(F.col("count") > band_size).select(*_LIST))
-    single_band = F.lit(0).cast("bigint")
-    if crowded.isEmpty():
-        return listed.withColumn("band", single_band)
-
-    long_lists = listed.join(crowded, _LIST, "left_semi")
-    ties = materialize(long_lists.groupBy(*_LIST, "value").count())
+    ties = materialize(listed.groupBy(*_LIST, "value").count())
     ranks = Ordering.by_value(_LIST, "value").fold_before(ties, below=total("count"))
     # Equal values may stand in any order, so a hash spreads them over the ranks that they share.
     rank = zero_if_null(F.col("below")) + F.pmod(F.xxhash64("site_id"), "count")
-    banded = long_lists.join(ranks, [*_LIST, "value"]).withColumn("band", F.floor(rank / band_size))
-    short_lists = listed.join(crowded, _LIST, "left_anti").withColumn("band", single_band)
-    return short_lists.unionByName(banded.drop("count", "below"))
+    return listed.join(ranks, [*_LIST, "value"]).withColumn("band", F.floor(rank / band_size))
+
+
+def _scan_tiles(
+    visits: DataFrame, start: Column, stop: Column, members: DataFrame, radius_km: float
+) -> DataFrame:
+    """Count the members ``near`` each visit's point, and give ``[start:stop]`` of their values."""
+    least_product = EARTH_RADIUS_KM**2 - chord_km(radius_km) ** 2 / 2
+
+    def coordinates(rows: pa.Table) -> np.ndarray:
+        return np.array([axis.to_numpy() for axis in rows["point"].flatten()])
+
+    def scan(chunk: pa.Table, band: pa.Table) -> pa.Table:
+        band = band.sort_by("value")
+        values, places = band["value"].to_numpy(), coordinates(band)
+        slices = map(slice, chunk["start"].to_pylist(), chunk["stop"].to_pylist())
+        counts, picks = [], []
+        for point, wanted in zip(coordinates(chunk).T, slices):
+            near = values[point @ places >= least_product]
+            counts.append(len(near))
+            picks.append(near[wanted].tolist())
+        counted = chunk.append_column("near", pa.array(counts, pa.int64()))
+        return counted.append_column("picked", pa.array(picks, pa.list_(pa.float64())))
+
+    asked = visits.withColumns({"start": start, "stop": stop}).drop("near", "picked")
+    columns = ", ".join(f"{name} {kind}" for name, kind in asked.dtypes)
+    bands = members.select(*_TILE, "point", "value").groupBy(*_TILE)
+    tiles = asked.groupBy(*_TILE).cogroup(bands)
+    return tiles.applyInArrow(scan, f"{columns}, near bigint, picked array<double>")
+
+
+def _each_below(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+
+def _first_middle_rank() -> Column:
+    return F.greatest(F.floor((F.col("neighbours") + 1) / 2), F.lit(1))
 
 
 def _median_without(own: Column, middle: Column, others: Column) -> Column:

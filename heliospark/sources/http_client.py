@@ -1,4 +1,4 @@
-"""The one piece of Python that runs on executors: making a request and keeping its answer."""
+"""Making a request and keeping its answer. This runs on the executors."""
 
 from __future__ import annotations
 

@@ -88,8 +88,8 @@ def test_exact_median_with_ties_signs_and_close_values(spark):
     assert rows_of(found) == [(site, len(group), median(group)) for site, group in enumerate(groups)]
 
 
-@pytest.mark.parametrize("band_size", [1024, 7])
-def test_neighbour_medians_equal_those_over_all_pairs(spark, band_size):
+@pytest.mark.parametrize("short_list, tile_side", [(1000, 1000), (20, 7)])
+def test_neighbour_medians_equal_those_over_all_pairs(spark, short_list, tile_side):
     dice = Random(0)
     rows = [
         (*site, day, dice.choice([0.0, 1.0, dice.random(), dice.random()]))
@@ -101,7 +101,7 @@ def test_neighbour_medians_equal_those_over_all_pairs(spark, band_size):
         same_day = (other for other in rows if other[3] == row[3] and other is not row)
         near = [other[4] for other in same_day if kilometres(row, other) <= 15]
         expected.append((row[0], row[3], len(near), median(near) if near else None))
-    found = neighbour_medians(placed(spark, rows), 15.0, band_size)
+    found = neighbour_medians(placed(spark, rows), 15.0, short_list, tile_side)
     assert_same_rows(rows_of(found.select("site_id", "day", "neighbours", "median")), expected)
 
 
