@@ -96,6 +96,13 @@ def compact_log(spark: SparkSession, options: Namespace) -> None:
     maintenance.compact_log(_stores(spark, options).warehouse)
 
 
+def merge_batches(spark: SparkSession, options: Namespace) -> None:
+    """Gather the hourly folders of the warehouse's four targets into one folder per day."""
+    warehouse = _stores(spark, options).warehouse
+    for target in ALL_TARGETS:
+        maintenance.merge_batches(warehouse, target)
+
+
 def backfill_log(spark: SparkSession, options: Namespace) -> None:
     """Add to the production log the late and corrected readings that it missed."""
     stores = _stores(spark, options)
@@ -157,7 +164,7 @@ def _parser() -> ArgumentParser:
     add(load_csv, reads, writes, database)
     imports = add(import_tables, reads, writes, database)
     imports.add_argument("targets", nargs="+", choices=[target.name for target in ALL_TARGETS])
-    for upkeep in (compact_log, backfill_log, rebuild_combined):
+    for upkeep in (compact_log, merge_batches, backfill_log, rebuild_combined):
         add(upkeep, writes, database)
     streams = add(stream, reads, writes, database)
     streams.add_argument("name", choices=_STREAMS)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,8 +34,17 @@ class Location:
         return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
 
     def touch(self) -> None:
+        self.write_text("")
+
+    def write_text(self, text: str) -> None:
+        file_system, path = _resolve(self)
+        with closing(file_system.create(path)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self) -> str:
         file_system, path = _resolve(self)
-        file_system.create(path).close()
+        with closing(file_system.open(path)) as stream:
+            return stream.readAllBytes().decode()
 
     def rename_to(self, other: Location) -> None:
         """Move to ``other``, which must not exist yet."""

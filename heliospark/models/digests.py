@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,7 +46,8 @@ def build_digests(
         outlook: Coming site-days with their ``predicted_wh``.
     """
     days_ago = F.datediff(time_literal(digest_date), "day")
-    weeks = production.groupBy("site_id").agg(
+    recent = production.where(Span.since(digest_date - timedelta(weeks=2)).holds("day"))
+    weeks = recent.groupBy("site_id").agg(
         F.sum(F.when(days_ago.between(1, 7), F.col("energy_wh"))).alias("last_week_wh"),
         F.sum(F.when(days_ago.between(8, 14), F.col("energy_wh"))).alias("week_before_wh"),
     )

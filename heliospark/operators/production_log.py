@@ -40,20 +40,27 @@ def high_water_marks(log: DataFrame) -> DataFrame:
 
 
 def pull_cutoffs(
-    pulls: AuditedPulls, marks: DataFrame, logged: DataFrame, lookback: timedelta = LOOKBACK
+    pulls: AuditedPulls,
+    marks: DataFrame,
+    logged: DataFrame,
+    lookback: timedelta = LOOKBACK,
+    bootstrap: bool = True,
 ) -> DataFrame:
     """The ``cutoff`` of each accepted energy pull that has values and no ``logged`` rows yet.
 
     It is the cutoff that the pull would meet if its site's pulls were loaded one by one, and null
     while the site has no mark. A pull leaves the mark at its own newest reading or where it was,
     so the mark is a running maximum and any number of pulls can be loaded in one pass.
+
+    Without ``bootstrap``, a site that has no mark is left out instead of loading all it has.
     """
     stamps = logged.withColumnRenamed("time_inserted", "as_of")
     filled = pulls.accepted(keyed=False).where(not_null("last_filled"))
     new = unseen_snapshots(filled, stamps, PULL_KEY)
     reached = pulls.in_load_order().fold_before(new, reached=greatest("last_filled"))
     cutoff = F.greatest("reached", "high_water_mark") - F.lit(lookback)
-    return reached.join(marks, "site_id", "left").select(*PULL_KEY, cutoff.alias("cutoff"))
+    marked = reached.join(marks, "site_id", "left" if bootstrap else "inner")
+    return marked.select(*PULL_KEY, cutoff.alias("cutoff"))
 
 
 def lookback_filter(pulls: AuditedPulls, cutoffs: DataFrame) -> DataFrame:

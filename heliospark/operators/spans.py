@@ -1,4 +1,4 @@
-"""The time range that a load covers, used to read only the matching part of a stored table."""
+"""The times and days that a load covers, used to read only the matching part of a stored table."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heliospark.functions.times import time_literal
+from heliospark.functions.times import day_of, time_literal
 
 
 class Span(NamedTuple):
@@ -33,3 +33,8 @@ class Span(NamedTuple):
         if self.days().last == date.max:
             return column >= time_literal(self.first)
         return column.between(time_literal(self.first), time_literal(self.last))
+
+
+def distinct_days(rows: DataFrame, time: str) -> list[date]:
+    """The days on which ``rows`` fall. The calendar bounds their number, not the fleet."""
+    return rows.agg(F.collect_set(day_of(time))).collect()[0][0]

@@ -1,16 +1,16 @@
 """The scheduled run: land the responses of all sites and load them into both stores.
 
-A run first writes down which landed responses it takes on, and at its end which loads it has
-finished. A run with the first record but not the second was interrupted. The next start repeats
-it, on the same responses and under the same batch name, before it takes on anything new.
+A run takes on an intake of the archive, and marks it as finished after its last write. If it is
+interrupted, the next start repeats it, on the same responses and under the same batch name, before
+it takes on anything new. Every write is safe to repeat, so each target gets each load once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliospark.feeds import DAILY, ENERGY, FIVE_DAY, POWER
@@ -20,19 +20,12 @@ from heliospark.plans.loads import ENERGY_UPSERT, FORECAST_LOADS, PRODUCTION_APP
 from heliospark.session import run_together
 from heliospark.sources.archive import Archive
 from heliospark.sources.stores import Store, Stores, append_unseen
-from heliospark.tables import COMBINED_WEATHER, LANDING, PAYLOADS, RESPONSE_KEY, Table
+from heliospark.tables import COMBINED_WEATHER, LANDING, PAYLOADS, Table
 
 # Power is staged by the scheduled run, but merged only by the readings and CSV loads.
 SCHEDULED_LOADS = (ENERGY_UPSERT, PRODUCTION_APPEND, *FORECAST_LOADS)
 SCHEDULED_TARGETS = (*(load.target for load in SCHEDULED_LOADS), COMBINED_WEATHER)
 
-RUN_RESPONSES = Table(
-    "run_responses",
-    {name: PAYLOADS.columns[name] for name in (*RESPONSE_KEY, "load_id")},
-    stamp="as_of",
-    kind="feed",
-    dated_by="as_of",
-)
 FINISHED_LOADS = Table(
     "finished_loads",
     {"load_id": "string", "as_of": "timestamp_ntz", "responses": "bigint", "refused": "bigint"},
@@ -67,33 +60,16 @@ def run_feeds(
         should_stop: Asked before each target write; see ``Loader``.
     """
     archive, stores = archive_under(spark, output_dir), Stores.under(spark, output_dir, fallback)
-    delivered = archive.add(PAYLOADS.read(spark, input_dir)) if input_dir else set()
-
-    started = stores.warehouse.batches(RUN_RESPONSES)
-    for interrupted in sorted(set(started) - set(stores.warehouse.batches(FINISHED_LOADS))):
-        _carry_out(archive, Loader(stores, loads, interrupted, should_stop))
-
-    run = f"run-{len(started) + 1:08d}"
-    if _take_on(run, archive, stores, delivered):
-        _carry_out(archive, Loader(stores, loads, run, should_stop))
+    if input_dir:
+        archive.add(PAYLOADS.read(spark, input_dir))
+    for intake in archive.close_intake():
+        _carry_out(archive.read_intake(intake), Loader(stores, loads, f"run-{intake}", should_stop))
+        archive.finish_intake(intake)
     return stores
 
 
-def _take_on(run: str, archive: Archive, stores: Stores, delivered: Collection[str]) -> bool:
-    """Assign to ``run`` the landed responses that no run has had; False if there are none.
-
-    They belong to loads that were never finished, or came late in the latest delivery.
-    """
-    warehouse = stores.warehouse
-    unfinished = archive.loads() - archive.loads_of(warehouse.read(FINISHED_LOADS))
-    append_unseen(warehouse, RUN_RESPONSES, archive.read(unfinished.union(delivered)), run)
-    return run in warehouse.batches(RUN_RESPONSES)
-
-
-def _carry_out(archive: Archive, loader: Loader) -> None:
+def _carry_out(landed: DataFrame, loader: Loader) -> None:
     warehouse, run = loader.stores.warehouse, loader.batch
-    assigned = warehouse.read_batch(RUN_RESPONSES, run)
-    landed = archive.read(archive.loads_of(assigned)).join(assigned, RESPONSE_KEY, "left_semi")
     with loader:
         judged = loader.screen(landed)
 

@@ -171,11 +171,16 @@ class Loader:
         self._together(stage_fallback, partial(self.load_staged, feed, staged))
 
     def load_staged(self, feed: Feed, staged: DataFrame) -> None:
-        """Audit a feed's staged pulls, write its targets and quarantine what they reject."""
+        """Audit a feed's staged pulls and load them, if any target is loaded from that feed."""
+        if any(load.feed is feed for load in self._loads):
+            self.load_audited(feed, self.audit(feed, staged))
+
+    def audit(self, feed: Feed, staged: DataFrame) -> AuditedPulls:
+        return AuditedPulls.of(staged, feed, self._scratch.save)
+
+    def load_audited(self, feed: Feed, pulls: AuditedPulls) -> None:
+        """Write the feed's targets, and quarantine the pulls that they reject."""
         loads = [load for load in self._loads if load.feed is feed]
-        if not loads:
-            return
-        pulls = AuditedPulls.of(staged, feed, self._scratch.save)
         writes = [partial(self._write, load, pulls) for load in loads if pulls.count]
         if pulls.flawed:
             writes.append(partial(self._quarantine_pulls, feed, loads, pulls))

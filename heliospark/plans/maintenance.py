@@ -14,7 +14,13 @@ from heliospark.operators.snapshots import uniquely_keyed_snapshots
 from heliospark.operators.spans import Span
 from heliospark.sources.parquet_store import ParquetStore
 from heliospark.sources.stores import Store
-from heliospark.tables import FIVE_DAY_FALLBACK, SOLAR_PRODUCTION
+from heliospark.tables import FIVE_DAY_FALLBACK, SOLAR_PRODUCTION, Table
+
+
+def merge_batches(store: ParquetStore, table: Table) -> None:
+    """Rewrite an append-only table as one batch. Its rows stay, its many small folders go."""
+    if len(store.batches(table)) > 1:
+        store.rewrite(table, store.read(table))
 
 
 def compact_log(warehouse: ParquetStore) -> None:

@@ -5,6 +5,7 @@ The folder is left as it is: targets start empty or as copies, in the shared scr
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from contextlib import suppress
 from datetime import datetime
 from functools import partial
@@ -147,8 +148,8 @@ def five_day_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the staged five-day pulls into a fallback seeded from the history; the whole table."""
     stores = new_stores(spark)
     history = tables.FIVE_DAY_HISTORY.read(spark, data_dir)
-    maintenance.seed_five_day_fallback(stores.fallback, history)
-    _load_staged(stores, data_dir, loads.FIVE_DAY_UPSERT)
+    seed = partial(maintenance.seed_five_day_fallback, stores.fallback, history)
+    _load_staged(stores, data_dir, loads.FIVE_DAY_UPSERT, seed)
     return stores.read(tables.FIVE_DAY_FALLBACK)
 
 
@@ -212,18 +213,22 @@ def _extract_forecasts(spark: SparkSession, data_dir: str, feed: Feed) -> DataFr
     return read_csv(spark, folder, feed.staging)
 
 
-def _load_staged(stores: Stores, data_dir: str, load: Load) -> str:
+def _load_staged(stores: Stores, data_dir: str, load: Load, *prepare: Callable[[], object]) -> str:
+    """Load a staged feed and return the batch's name. The target is prepared during the audit."""
     with Loader(stores, [load]) as loader:
-        loader.load_staged(load.feed, load.feed.staging.read(stores.spark, data_dir))
+        audit = partial(loader.audit, load.feed, load.feed.staging.read(stores.spark, data_dir))
+        pulls, *_ = run_together(stores.spark, [audit, *prepare])
+        loader.load_audited(load.feed, pulls)
     return loader.batch
 
 
 def _upsert_readings(spark: SparkSession, data_dir: str, load: Load) -> DataFrame:
-    stores = new_stores(spark).import_tables(data_dir, load.target)
-    _load_staged(stores, data_dir, load)
+    stores = new_stores(spark)
+    _load_staged(stores, data_dir, load, partial(stores.import_tables, data_dir, load.target))
     return stores.read(load.target).drop("as_of")
 
 
 def _append_to_warehouse(spark: SparkSession, data_dir: str, load: Load) -> DataFrame:
-    stores = new_stores(spark).import_tables(data_dir, load.target)
-    return stores.warehouse.read_batch(load.target, _load_staged(stores, data_dir, load))
+    stores = new_stores(spark)
+    copy = partial(stores.import_tables, data_dir, load.target)
+    return stores.warehouse.read_batch(load.target, _load_staged(stores, data_dir, load, copy))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +14,7 @@ from heliospark.tables import PAYLOADS, RESPONSE_KEY
 
 _LOAD_FOLDER = "load"
 _FEED_FOLDER = "kind"
+_INTAKE = "intake"
 
 
 class Archive:
@@ -20,15 +22,19 @@ class Archive:
 
     Methods name loads by their folders. There is one per hourly run, whatever the size of the
     fleet, and only the folders asked for are listed and read.
+
+    Responses join the open *intake* as they land. A run closes it and so fixes its own input:
+    whatever lands later, even for the same loads, belongs to the next intake.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
         self._folder = Location(spark, root) / f"{PAYLOADS.name}.parquet"
+        self._intakes = Location(spark, root) / "intakes"
 
     def replace_loads(self, payloads: DataFrame) -> None:
         """Land whole loads, each replacing what was landed before for its load and feed."""
-        self._write(distinct_responses(payloads), "overwrite")
+        self._land(distinct_responses(payloads), _loads_of(payloads), "overwrite")
 
     def add(
         self, rows: DataFrame, respond: Callable[[DataFrame], DataFrame] = distinct_responses
@@ -38,32 +44,56 @@ class Archive:
         ``rows`` are payloads, or else requests together with a function to ``respond`` to them.
         That function's result is evaluated once, and only for the requests not yet answered.
         """
-        loads = self.loads_of(rows)
-        self._write(respond(rows.join(self.read(loads), RESPONSE_KEY, "left_anti")), "append")
+        loads = growing = _loads_of(rows)
+        if loads & self.loads():
+            rows = rows.join(self.read(loads), RESPONSE_KEY, "left_anti")
+            growing = _loads_of(rows)
+        self._land(respond(rows), growing, "append")
         return loads
 
     def loads(self) -> set[str]:
         return set(self._folder.partition_values(_LOAD_FOLDER))
 
-    @staticmethod
-    def loads_of(rows: DataFrame) -> set[str]:
-        """The loads that the ``load_id`` column of ``rows`` names."""
-        return {name for (name,) in rows.select(_folder_name("load_id")).distinct().collect()}
-
     def read(self, loads: Collection[str] | None = None, feeds: Collection[str] = ()) -> DataFrame:
         """The landed responses; all of them, or only those of some ``loads`` or ``feeds``."""
+        return self._read_where(loads, F.col(_FEED_FOLDER).isin(*feeds) if feeds else F.lit(True))
+
+    def close_intake(self) -> list[str]:
+        """Close the open intake, if any, and return all unfinished ones, oldest first."""
+        if (self._intakes / "open").exists():
+            (self._intakes / "open").rename_to(self._intakes / f"closed={self._open_intake()}")
+        finished = set(self._intakes.partition_values("finished"))
+        return [name for name in self._intakes.partition_values("closed") if name not in finished]
+
+    def read_intake(self, name: str) -> DataFrame:
+        folder = self._intakes / f"closed={name}"
+        notes = (folder / f"loads={note}" for note in folder.partition_values("loads"))
+        loads = {load for note in notes for load in note.read_text().split()}
+        return self._read_where(loads, F.col(_INTAKE) == name)
+
+    def finish_intake(self, name: str) -> None:
+        (self._intakes / f"finished={name}").touch()
+
+    def _open_intake(self) -> str:
+        return f"{len(self._intakes.partition_values('closed')) + 1:08d}"
+
+    def _read_where(self, loads: Collection[str] | None, condition: Column) -> DataFrame:
         wanted = self.loads() if loads is None else self.loads().intersection(loads)
         if not wanted:
             return PAYLOADS.empty(self._spark)
         folders = [(self._folder / f"{_LOAD_FOLDER}={load}").path for load in sorted(wanted)]
-        schema = f"{PAYLOADS.ddl}, {_LOAD_FOLDER} string, {_FEED_FOLDER} string"
+        schema = f"{PAYLOADS.ddl}, {_INTAKE} string, {_LOAD_FOLDER} string, {_FEED_FOLDER} string"
         landed = self._spark.read.schema(schema).option("basePath", self._folder.path)
-        rows = landed.parquet(*folders)
-        return PAYLOADS.conform(rows.where(F.col(_FEED_FOLDER).isin(*feeds)) if feeds else rows)
+        return PAYLOADS.conform(landed.parquet(*folders).where(condition))
 
-    def _write(self, responses: DataFrame, mode: str) -> None:
+    def _land(self, responses: DataFrame, loads: Collection[str], mode: str) -> None:
+        if not loads:
+            return
+        # Noted first, so that no failure can leave a response that no run will look for.
+        (self._intakes / "open" / f"loads={uuid.uuid4().hex}").write_text("\n".join(loads))
         folders = {_LOAD_FOLDER: _folder_name("load_id"), _FEED_FOLDER: _folder_name("feed")}
-        placed = PAYLOADS.conform(responses).withColumns(folders).hint("rebalance", *folders)
+        marked = PAYLOADS.conform(responses).withColumn(_INTAKE, F.lit(self._open_intake()))
+        placed = marked.withColumns(folders).hint("rebalance", *folders)
         writer = placed.write.mode(mode).option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*folders).parquet(self._folder.path)
 
@@ -79,6 +109,10 @@ def manifest(landed: DataFrame) -> DataFrame:
     )
 
 
+def _loads_of(rows: DataFrame) -> set[str]:
+    return {name for (name,) in rows.select(_folder_name("load_id")).distinct().collect()}
+
+
 def _folder_name(column: str) -> Column:
     """The value itself where any file system can hold it as a name, else a digest of it."""
     is_plain = F.col(column).rlike(r"\A\p{Alnum}[\w.-]{0,99}\z")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import closing, contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
@@ -77,7 +78,7 @@ class JdbcStore:
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Merge ``rows`` into a keyed table."""
-        self._deliver(table, newest_per_key(rows, table), lambda work: _merge_statement(table, work))
+        self._deliver(table, newest_per_key(rows, table), partial(_merge_statement, table))
 
     def _deliver(self, table: Table, rows: DataFrame, statement: Callable[[str], str]) -> None:
         if not self.has(table):

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from heliospark.folders import Location, Scratch
 from heliospark.functions.times import day_of
 from heliospark.operators.merge import merge, newest_per_key
-from heliospark.operators.spans import Span
+from heliospark.operators.spans import Span, distinct_days
 from heliospark.session import cached
 from heliospark.tables import Table
 
@@ -45,6 +47,11 @@ class ParquetStore:
             rows = rows.where(days.holds(PARTITION_DAY))
         return rows.drop(*_partition_columns(table))
 
+    def read_days(self, table: Table, days: Collection[date]) -> DataFrame:
+        """The partitions of exactly these ``days``, however far apart they lie."""
+        is_wanted = F.col(PARTITION_DAY).cast("string").isin(*map(str, days))
+        return self.scan(table).where(is_wanted).drop(*_partition_columns(table))
+
     def scan(self, table: Table) -> DataFrame:
         """The table together with its partition columns."""
         self._recover(table)
@@ -95,10 +102,8 @@ class ParquetStore:
             self.rewrite(table, merge(self.read(table), incoming, table))
         else:
             with cached(incoming):
-                days = incoming.agg(F.collect_set(day_of(table.dated_by))).collect()[0][0]
-                if days:
-                    is_touched = F.col(PARTITION_DAY).cast("string").isin(*map(str, days))
-                    merged = merge(self.scan(table).where(is_touched), incoming, table)
+                if days := distinct_days(incoming, table.dated_by):
+                    merged = merge(self.read_days(table, days), incoming, table)
                     self._swap_in(table, merged, _SOME_DAYS)
 
     def rewrite(self, table: Table, rows: DataFrame) -> None:

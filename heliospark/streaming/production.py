@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from heliospark.functions.times import day_of
 from heliospark.operators.production_log import CURRENT_READINGS
 from heliospark.operators.site_days import SITE_DAY
-from heliospark.operators.spans import Span
+from heliospark.operators.spans import distinct_days
 from heliospark.sources.parquet_store import ParquetStore
 from heliospark.streaming.jobs import StreamJob
 from heliospark.tables import Table
@@ -36,9 +36,8 @@ def daily_production_job(log: DataFrame, store: ParquetStore) -> StreamJob:
 
     def absorb(versions: DataFrame, batch: str) -> None:
         store.upsert(CURRENT_READINGS, versions)
-        day = day_of("production_time").alias("day")
-        stored = store.read(CURRENT_READINGS, Span.of(versions, day))
-        totals = stored.groupBy("site_id", day).agg(
+        stored = store.read_days(CURRENT_READINGS, distinct_days(versions, "production_time"))
+        totals = stored.groupBy("site_id", day_of("production_time").alias("day")).agg(
             F.sum("production").alias("energy_wh"),
             F.count("*").alias("readings"),
             F.max("time_inserted").alias("updated_at"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from heliospark.functions.times import HOUR, UNIX_EPOCH, floor_time, seconds_between, time_literal
 from heliospark.functions.values import not_null
 from heliospark.operators.sequences import Ordering, busy_sites
-from heliospark.operators.spans import Span
+from heliospark.operators.spans import distinct_days
 from heliospark.operators.weather import Histories
 from heliospark.sources.parquet_store import ParquetStore
 from heliospark.streaming.jobs import StreamJob
@@ -66,7 +66,7 @@ def forecast_changes_job(
         views = rows.groupBy(*site_day, "time_recorded").agg(
             F.max("max_temp").alias("max_temp"), F.bool_or("day_precip").alias("wet")
         )
-        latest = store.read(LATEST_VIEWS, Span.of(rows, "the_date"))
+        latest = store.read_days(LATEST_VIEWS, distinct_days(rows, "the_date"))
         seen = latest.select(*site_day, F.col("time_recorded").alias("seen_until"))
         is_new = F.coalesce(F.col("time_recorded") > F.col("seen_until"), F.lit(True))
         new = views.join(seen, site_day, "left").where(is_new).drop("seen_until")

@@ -130,7 +130,7 @@ def test_precipitation_type_and_intensity_come_together_or_not_at_all(spark):
 
 
 def test_daily_days_are_local_in_fahrenheit_and_take_the_last_condition(spark):
-    weather = [{"main": "Clouds", "description": "overcast"}, {"main": "Rain", "description": "wet"}]
+    weather = [{"main": "Clouds", "description": "grey"}, {"main": "Rain", "description": "wet"}]
     body = daily_body(
         daily_element(DAY, weather=weather, rain=1.2), daily_element(january(2), weather=[], snow=3)
     )

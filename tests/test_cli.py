@@ -75,6 +75,10 @@ def test_import_and_upkeep(spark, command, tmp_path):
     write_tables(tmp_path / "old", old)
     command("import-tables solar_production solar_values --input @/old --output @/out")
     command("backfill-log --output @/out")
+    command("merge-batches --output @/out")
+    warehouse = Stores.under(spark, f"{tmp_path}/out").warehouse
+    assert len(warehouse.batches(tables.SOLAR_PRODUCTION)) == 1
+    assert warehouse.read(tables.SOLAR_PRODUCTION).count() == 3
     command("compact-log --output @/out")
     stored = tables.SOLAR_PRODUCTION.read(spark, f"{tmp_path}/out")
     assert rows_of(stored) == [(1, at("06:00"), 2.0, at("14:25:01")), log[0]]

@@ -46,6 +46,22 @@ def test_adding_keeps_what_has_landed(spark, tmp_path):
     assert rows_of(archive.read()) == [first, late]
 
 
+def test_a_response_that_lands_late_belongs_to_the_next_intake(spark, tmp_path):
+    first, second, late = (payload(site, "daily", at("00:25"), "{}") for site in (1, 2, 3))
+    archive = Archive(spark, str(tmp_path))
+    for row in (first, second):
+        archive.add(frame(spark, PAYLOADS, [row]))
+    archive.close_intake()
+    archive.add(frame(spark, PAYLOADS, [first, late]))
+    unfinished, new = archive.close_intake()
+    assert rows_of(archive.read_intake(unfinished)) == [first, second]
+    assert rows_of(archive.read_intake(new)) == [late]
+
+    archive.finish_intake(unfinished)
+    archive.add(frame(spark, PAYLOADS, [late]))
+    assert archive.close_intake() == [new]
+
+
 def test_one_feed_and_load_can_be_read_alone_whatever_their_names(spark, tmp_path):
     rows = [
         (site, feed, load, at("00:25"), 200, "")

@@ -60,7 +60,8 @@ def test_blocks_give_what_one_sorted_group_would(spark, split):
         times = sorted(at("00:00") + second * SECOND for second in dice.sample(range(900), 40))
         values = [dice.choice([None, None, float(dice.randrange(-9, 9))]) for _ in times]
         rows += [(site, time, value) for time, value in zip(times, values)]
-        for place, (before, time, after) in enumerate(zip([None, *times], times, [*times[1:], None])):
+        adjacent = zip([None, *times], times, [*times[1:], None])
+        for place, (before, time, after) in enumerate(adjacent):
             earlier = [value for value in values[:place] if value is not None]
             so_far = [value for value in values[: place + 1] if value is not None]
             folds = (max(earlier, default=None), sum(so_far) if so_far else None)
@@ -85,7 +86,7 @@ def test_exact_median_with_ties_signs_and_close_values(spark):
     groups = [[draw() for _ in range(size)] for draw in draws for size in (1, 2, 3, 4, 100, 101)]
     rows = [(site, None, value) for site, group in enumerate(groups) for value in group]
     found = exact_median(frame(spark, SOLAR_VALUES, rows), ["site_id"], "value")
-    assert rows_of(found) == [(site, len(group), median(group)) for site, group in enumerate(groups)]
+    assert rows_of(found) == [(site, len(own), median(own)) for site, own in enumerate(groups)]
 
 
 @pytest.mark.parametrize("short_list, tile_side", [(1000, 1000), (20, 7)])

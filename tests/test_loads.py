@@ -8,7 +8,7 @@ import pytest
 
 from heliospark import tables
 from heliospark.feeds import DAILY, ENERGY, FIVE_DAY
-from heliospark.operators import pulls
+from heliospark.operators import production_log, pulls
 from heliospark.operators.weather import Histories, combine_weather, replay_refreshes
 from heliospark.plans import combined, loads, maintenance
 from heliospark.plans.loads import Loader
@@ -62,6 +62,15 @@ def test_the_log_looks_back_four_hours_from_each_site_s_mark(stores, monkeypatch
     ]
 
 
+def test_without_bootstrap_a_site_with_no_log_loads_nothing(spark):
+    staged = [row for site in (1, 2) for row in lines(site, FIRST_PULL, {"12:00": 1.0})]
+    audited = pulls.AuditedPulls.of(frame(spark, ENERGY.staging, staged), ENERGY)
+    log = frame(spark, tables.SOLAR_PRODUCTION, [(1, at("12:00"), 9.0, at("13:25"))])
+    marks = production_log.high_water_marks(log)
+    cutoffs = production_log.pull_cutoffs(audited, marks, log, bootstrap=False)
+    assert rows_of(cutoffs) == [(1, FIRST_PULL, at("08:00"))]
+
+
 def test_each_target_rejects_whole_pulls_by_its_own_rules(stores):
     flaws = {1: "2024-01-01 12:15:00", 2: "2024-01-01 12:00:00", 3: None, 4: "2024-01-01 12:60:00"}
     staged = [(site, FIRST_PULL, text, 2.0) for site, text in flaws.items()]

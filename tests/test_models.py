@@ -38,10 +38,10 @@ def huber_loss(residuals: np.ndarray, threshold: float) -> float:
 @pytest.fixture(scope="module")
 def other_future_dir(tmp_path_factory) -> str:
     """The odd fleet with different production on the held-out days."""
-    fleet = odd_fleet.contents()
+    fleet, future = odd_fleet.contents(), queries.HELD_OUT_FROM
     for table in (tables.SOLAR_PRODUCTION, tables.SOLAR_VALUES):
         fleet[table] = [
-            (site, time, value and value * 9 if time.date() >= queries.HELD_OUT_FROM else value, *rest)
+            (site, time, value and value * 9 if time.date() >= future else value, *rest)
             for site, time, value, *rest in fleet[table]
         ]
     return write_tables(tmp_path_factory.mktemp("future"), fleet)

@@ -17,7 +17,7 @@ from heliospark.operators.weather import Histories, combine_weather
 from heliospark.reports.production import daily_production
 from tests.builders import at, frame, january
 
-ANALYSES = [name for name, query in QUERIES.items() if re.search("reports|quality", query.__module__)]
+ANALYSES = [name for name in QUERIES if re.search("reports|quality", QUERIES[name].__module__)]
 
 
 def plan_of(rows) -> str:

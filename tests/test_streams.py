@@ -15,8 +15,9 @@ from heliospark import tables
 from heliospark.definitions import sql_definition
 from heliospark.operators.weather import Histories
 from heliospark.plans.loads import FORECAST_LOADS
-from heliospark.streaming import feeds, monitors, production, weather
+from heliospark.streaming import feeds, monitors, weather
 from heliospark.streaming.jobs import StreamJob, read_arrivals
+from heliospark.streaming.production import LIVE_DAILY_PRODUCTION, daily_production_job
 from tests import odd_fleet
 from tests.builders import at, january, payload, write_tables
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
@@ -94,7 +95,7 @@ def pairs_job(five_day, daily, store, forget_after=None) -> StreamJob:
 @pytest.mark.parametrize(
     "job, output, inputs",
     [
-        (production.daily_production_job, production.LIVE_DAILY_PRODUCTION, [tables.SOLAR_PRODUCTION]),
+        (daily_production_job, LIVE_DAILY_PRODUCTION, [tables.SOLAR_PRODUCTION]),
         (monitors.feed_health_job, monitors.FEED_HEALTH, [tables.PAYLOADS]),
         (monitors.silent_sites_job, monitors.SILENCES, [tables.PAYLOADS]),
         (pairs_job, weather.PROVIDER_PAIRS, [tables.FIVE_DAY_HISTORY, tables.DAILY_HISTORY]),
@@ -109,8 +110,8 @@ def test_late_rows_count_as_if_they_had_come_in_time(follow, stores, job, output
 def test_each_change_is_alerted_once(follow, stores):
     rows, cuts = FLEET[tables.FIVE_DAY_HISTORY], [at("2024-10-30"), at("2024-11-04")]
     parts = [[row for row in rows if sum(row[1] > cut for cut in cuts) == n] for n in range(3)]
-    folder = follow({tables.FIVE_DAY_HISTORY: parts}, weather.forecast_changes_job, stores.warehouse)
-    alerts = weather.FORECAST_ALERTS
+    job, alerts = weather.forecast_changes_job, weather.FORECAST_ALERTS
+    folder = follow({tables.FIVE_DAY_HISTORY: parts}, job, stores.warehouse)
     assert_matches_sql(stores.read(alerts), sql_definition(alerts.name), folder)
 
 
