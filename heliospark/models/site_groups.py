@@ -14,6 +14,7 @@ from heliospark.folders import materialize
 from heliospark.functions.geo import to_point
 from heliospark.functions.values import not_null, zero_if_null
 from heliospark.operators.chains import chain_groups
+from heliospark.operators.joins import join_summary
 from heliospark.session import run_together
 
 _HOURS = range(24)
@@ -34,7 +35,7 @@ def forecast_areas(sites: DataFrame, link_km: float = 3.0) -> DataFrame:
     alone = sites.where(~is_located).select(
         "site_id", F.col("site_id").alias("area_id"), F.lit(1).alias("area_sites")
     )
-    return grouped.join(areas, "group").drop("group").unionByName(alone)
+    return join_summary(grouped, areas, ["group"]).drop("group").unionByName(alone)
 
 
 def day_profiles(values: DataFrame) -> DataFrame:

@@ -83,7 +83,8 @@ def _search_tiles(
 ) -> DataFrame:
     """Like ``_search_arrays``, for the ``residents`` of cubes whose lists have many ``bands``."""
     centres = residents.select("point", *_LIST, "bands").distinct()
-    chunks = centres.groupBy(*_LIST).agg(F.ceil(F.count("*") / tile_side).alias("chunks"))
+    chunks_needed = F.ceil(F.count("*") / tile_side).alias("chunks")
+    chunks = materialize(centres.groupBy(*_LIST).agg(chunks_needed))
     members = materialize(_with_bands(listed.join(chunks, _LIST), tile_side))
     members = members.withColumn("chunk", _each_below("chunks"))
     visits = centres.join(chunks, _LIST).withColumns(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from heliospark.functions.times import time_literal
 from heliospark.functions.values import not_null
 from heliospark.operators.conform import conform_readings
+from heliospark.operators.joins import join_summary
 from heliospark.operators.merge import newest_per_key
 from heliospark.operators.pulls import AuditedPulls, broadcast_if_few
 from heliospark.operators.sequences import Ordering, busy_sites, greatest
@@ -59,7 +60,7 @@ def pull_cutoffs(
     new = unseen_snapshots(filled, stamps, PULL_KEY)
     reached = pulls.in_load_order().fold_before(new, reached=greatest("last_filled"))
     cutoff = F.greatest("reached", "high_water_mark") - F.lit(lookback)
-    marked = reached.join(marks, "site_id", "left" if bootstrap else "inner")
+    marked = join_summary(reached, marks, ["site_id"], "left" if bootstrap else "inner")
     return marked.select(*PULL_KEY, cutoff.alias("cutoff"))
 
 

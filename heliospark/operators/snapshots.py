@@ -7,6 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from heliospark.operators.joins import join_summary
+
+
+def latest_stamps(history: DataFrame, day: str) -> DataFrame:
+    """The greatest ``time_recorded`` per site and day."""
+    return history.groupBy("site_id", day).agg(F.max("time_recorded").alias("time_recorded"))
+
 
 def latest_snapshot(history: DataFrame, day: str) -> DataFrame:
     """The rows with the greatest ``time_recorded`` per site and non-null day; ties all stay.
@@ -14,7 +21,7 @@ def latest_snapshot(history: DataFrame, day: str) -> DataFrame:
     A ranking window would put all of a day's ties in one task. The maximum combines before its
     shuffle, and the join back to the rows can be split however many of them there are.
     """
-    newest = history.groupBy("site_id", day).agg(F.max("time_recorded").alias("time_recorded"))
+    newest = latest_stamps(history, day)
     return history.join(newest, newest.columns, "left_semi").select(*history.columns)
 
 
@@ -30,7 +37,7 @@ def latest_snapshot_time(history: DataFrame, day: str) -> DataFrame:
 
 def unseen_snapshots(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose load, named by ``key``, has no row at all in ``stored``."""
-    return rows.join(stored.select(*key).distinct(), list(key), "left_anti").select(*rows.columns)
+    return join_summary(rows, stored.select(*key).distinct(), key, "left_anti")[rows.columns]
 
 
 def uniquely_keyed_snapshots(history: DataFrame, day: str) -> DataFrame:
@@ -38,4 +45,4 @@ def uniquely_keyed_snapshots(history: DataFrame, day: str) -> DataFrame:
     snapshot = ["site_id", "time_recorded"]
     is_flawed = F.count_distinct(day) < F.count("*")
     flawed = history.groupBy(*snapshot).agg(is_flawed.alias("is_flawed")).where("is_flawed")
-    return history.join(flawed, snapshot, "left_anti")
+    return join_summary(history, flawed, snapshot, "left_anti")

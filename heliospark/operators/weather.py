@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from heliospark.functions.times import hours_between
 from heliospark.functions.values import not_null, round_to_int
+from heliospark.operators.joins import join_summary
 from heliospark.operators.sequences import Ordering, busy_sites, greatest, least
-from heliospark.operators.snapshots import latest_snapshot
+from heliospark.operators.snapshots import latest_stamps
 from heliospark.tables import COMBINED_WEATHER, DAILY_HISTORY, FIVE_DAY_HISTORY
 
 _SITE_DAY = ["site_id", "the_date"]
@@ -61,22 +62,24 @@ def is_wet() -> Column:
     return F.coalesce(F.greatest("rain", "snow") > 0, F.lit(False))
 
 
-def sun_envelope(daily: DataFrame) -> DataFrame:
-    """Each site-day's earliest sunrise and latest sunset over all snapshots."""
-    days = daily.where(not_null("forecast_date")).groupBy("site_id", "forecast_date")
+def sun_envelope(daily: DataFrame, day: str = "forecast_date") -> DataFrame:
+    """The earliest sunrise and latest sunset over all snapshots, per site and ``day``."""
+    dated = daily.where(not_null("forecast_date")).withColumnRenamed("forecast_date", day)
+    days = dated.groupBy("site_id", day)
     return days.agg(F.min("sunrise").alias("sunrise"), F.max("sunset").alias("sunset"))
 
 
 def join_sun_envelope(five_day: DataFrame, daily: DataFrame) -> DataFrame:
     """Five-day rows with their day's sun times. Days that one provider lacks vanish."""
-    envelope = sun_envelope(daily).withColumnRenamed("forecast_date", "the_date")
-    return five_day.join(envelope, _SITE_DAY)
+    return join_summary(five_day, sun_envelope(daily, "the_date"), _SITE_DAY)
 
 
 def combine_weather(histories: Histories) -> DataFrame:
     """The rows of one refresh that sees all of ``histories`` and an empty combined table."""
-    newest = latest_snapshot(histories.five_day, "the_date")
-    return _project_combined(join_sun_envelope(newest, histories.daily))
+    # The two summaries share their partitions, so the history itself is joined only once.
+    newest = latest_stamps(histories.five_day, "the_date")
+    days = newest.join(sun_envelope(histories.daily, "the_date"), _SITE_DAY)
+    return _project_combined(histories.five_day.join(days, newest.columns))
 
 
 def replay_refreshes(histories: Histories) -> DataFrame:

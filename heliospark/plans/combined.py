@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from heliospark.folders import Scratch
 from heliospark.functions.times import time_literal
+from heliospark.operators.joins import join_summary
 from heliospark.operators.snapshots import unseen_snapshots
 from heliospark.operators.spans import Span
 from heliospark.operators.weather import (
@@ -68,7 +69,8 @@ def refresh_ranges(pulls: DataFrame) -> DataFrame:
 
 def catch_up(warehouse: ParquetStore, sites: DataFrame, batch: str) -> None:
     """Make the refreshes due at the stamps in the histories, up to each site's ``last_refresh``."""
-    rows = replay_refreshes(_days_that_can_change(warehouse, sites)).join(sites, "site_id")
+    replayed = replay_refreshes(_days_that_can_change(warehouse, sites))
+    rows = join_summary(replayed, sites, ["site_id"])
     _append(warehouse, rows.where(F.col("refreshed_at") <= F.col("last_refresh")), batch)
     warehouse.upsert(LAST_REFRESHES, sites)
 

@@ -134,12 +134,11 @@ def daylight_outages(
     """
     reported = values.where(not_null("value")).groupBy("site_id").agg(F.max("date").alias("until"))
     sunlit = (
-        sun_envelope(daily)
+        sun_envelope(daily, "day")
         .where(not_null("sunrise", "sunset"))
         .join(reported, "site_id")
         .select(
-            "site_id",
-            F.col("forecast_date").alias("day"),
+            *SITE_DAY,
             (F.col("sunrise") + F.lit(margin)).alias("opens"),
             F.least(F.col("sunset") - F.lit(margin), "until").alias("closes"),
         )

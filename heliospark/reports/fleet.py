@@ -52,7 +52,7 @@ def fleet_output_utc(values: DataFrame, sites: DataFrame) -> DataFrame:
     A time that a clock change repeats or skips is read with the offset before the change.
     """
     zoned = sites.where(F.col("timezone").isin(_zone_names(sites.sparkSession)))
-    readings = _with_utc(values.where(not_null("value")).join(zoned, "site_id"))
+    readings = _with_utc(values.where(not_null("value")), zoned.select("site_id", "timezone"))
     site_hours = readings.groupBy(slot_of(F.col("utc"), HOUR).alias("hour"), "site_id").agg(
         F.sum("value").alias("energy_wh"), F.count("*").alias("readings")
     )
@@ -104,7 +104,7 @@ def neighbour_underperformance(
     )
 
 
-def _with_utc(readings: DataFrame) -> DataFrame:
+def _with_utc(readings: DataFrame, zones: DataFrame) -> DataFrame:
     """Add ``utc``. Zone rules are slow, so they are consulted per day unless the clock changes."""
 
     def offset_at(time: Column) -> Column:
@@ -113,10 +113,10 @@ def _with_utc(readings: DataFrame) -> DataFrame:
     dated = readings.withColumn("day", day_of("date"))
     midnight = F.col("day").cast("timestamp_ntz")
     is_steady = offset_at(midnight) == offset_at(midnight + F.lit(DAY))
-    zone_days = dated.select("timezone", "day").distinct()
-    offsets = materialize(zone_days.withColumn("offset", F.when(is_steady, offset_at(midnight))))
+    site_days = dated.select(*SITE_DAY).distinct().join(zones, "site_id")
+    offsets = materialize(site_days.withColumn("offset", F.when(is_steady, offset_at(midnight))))
     utc = F.col("date") - F.coalesce("offset", offset_at(F.col("date")))
-    return dated.join(offsets, ["timezone", "day"]).withColumn("utc", utc)
+    return dated.join(offsets, SITE_DAY).withColumn("utc", utc)
 
 
 def _zone_names(spark: SparkSession) -> list[str]:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from heliospark.functions.times import day_of
 from heliospark.functions.values import not_null
+from heliospark.operators.joins import join_summary
 from heliospark.operators.sequences import Ordering, busy_sites, greatest
 from heliospark.operators.site_days import SITE_DAY
 from heliospark.operators.snapshots import latest_snapshot, latest_snapshot_time
@@ -94,7 +95,7 @@ def error_by_lead(histories: Histories) -> DataFrame:
         .where(F.col("last") <= 0)
     )
     error = F.col("high") - F.col("outcome")
-    ahead = forecasts.where(F.col("lead_days") >= 1).join(outcomes, provider_day)
+    ahead = join_summary(forecasts.where(F.col("lead_days") >= 1), outcomes, provider_day)
     return ahead.groupBy("provider", "lead_days").agg(
         F.count("*").alias("forecasts"),
         F.avg(error).alias("bias"),

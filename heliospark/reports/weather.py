@@ -11,7 +11,7 @@ from heliospark.functions.values import not_null, null_if_empty, round_to_int, z
 from heliospark.operators.medians import exact_median
 from heliospark.operators.site_days import SITE_DAY, daily_energy, daily_yield
 from heliospark.operators.snapshots import latest_snapshot
-from heliospark.operators.weather import Histories, daylight_hours, join_sun_envelope
+from heliospark.operators.weather import Histories, daylight_hours, sun_envelope
 from heliospark.reports.production import daily_production
 
 
@@ -24,7 +24,7 @@ def production_weather_daily(log: DataFrame, histories: Histories) -> DataFrame:
     """One row per site-day that both providers cover: its weather and the energy logged for it."""
     forecasts = (
         latest_snapshot(histories.five_day, "the_date")
-        .groupBy("site_id", "the_date")
+        .groupBy("site_id", F.col("the_date").alias("day"))
         .agg(
             round_to_int(F.min("min_temp")).alias("min_temp"),
             round_to_int(F.max("max_temp")).alias("max_temp"),
@@ -32,7 +32,7 @@ def production_weather_daily(log: DataFrame, histories: Histories) -> DataFrame:
             F.bool_or("day_precip").alias("day_precip"),
         )
     )
-    weather = join_sun_envelope(forecasts, histories.daily).withColumnRenamed("the_date", "day")
+    weather = forecasts.join(sun_envelope(histories.daily, "day"), SITE_DAY)
     return weather.join(daily_production(log), SITE_DAY, "left").select(
         *SITE_DAY,
         "min_temp",

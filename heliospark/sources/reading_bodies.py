@@ -73,4 +73,4 @@ def decode(responses: DataFrame) -> DataFrame:
 
 
 def _from_header_on(body: Column) -> Column:
-    return F.ltrim(F.replace(body, F.lit("\r\n"), F.lit("\n")), F.lit("\n"))
+    return F.btrim(F.replace(body, F.lit("\r\n"), F.lit("\n")), F.lit("\n"))

@@ -140,9 +140,11 @@ def _silences(successes: DataFrame, now: datetime, patience: timedelta) -> DataF
 def _with_failed_attempts(silences: DataFrame, failures: DataFrame) -> DataFrame:
     """Failures are matched day by day, so each meets only the few silences of its own day."""
     days = silences.withColumn("day", F.explode(F.sequence(day_of("silent_from"), day_of("until"))))
-    matched = days.join(failures.withColumn("day", day_of("as_of")), [*_CHANNEL, "day"], "left")
+    matched = days.join(failures.withColumn("day", day_of("as_of")), [*_CHANNEL, "day"])
     is_before_end = F.coalesce(F.col("as_of") < F.col("resumed_at"), F.lit(True))
-    is_inside = (F.col("as_of") > F.col("silent_from")) & is_before_end
-    return matched.groupBy(*_CHANNEL, "silent_from", "resumed_at").agg(
-        F.count_if(is_inside).alias("failed_attempts")
+    inside = matched.where((F.col("as_of") > F.col("silent_from")) & is_before_end)
+    # An outer join would keep the silences without failures too, but could not be split.
+    both = inside.unionByName(silences, allowMissingColumns=True)
+    return both.groupBy(*_CHANNEL, "silent_from", "resumed_at").agg(
+        F.count("as_of").alias("failed_attempts")
     )
