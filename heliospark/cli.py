@@ -13,16 +13,18 @@ from datetime import UTC, date, datetime
 from functools import partial
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from heliospark import tables
 from heliospark.catalog import QUERIES
 from heliospark.feeds import FEEDS
 from heliospark.operators.responses import of_feeds
+from heliospark.operators.spans import Span
 from heliospark.operators.weather import Histories
 from heliospark.plans import combined, extracts, maintenance
 from heliospark.plans.csv_load import ALL_LOADS, ALL_TARGETS, load_csv_folders
 from heliospark.plans.feed_run import SCHEDULED_LOADS, archive_under, run_feeds
+from heliospark.plans.loads import ENERGY_UPSERT, POWER_UPSERT
 from heliospark.session import build_session
 from heliospark.sources.http_client import Endpoint, HttpClient
 from heliospark.sources.jdbc_store import JdbcStore
@@ -109,6 +111,13 @@ def backfill_log(spark: SparkSession, options: Namespace) -> None:
     maintenance.backfill_log(stores.warehouse, stores.read(tables.SOLAR_VALUES))
 
 
+def salvage(spark: SparkSession, options: Namespace) -> None:
+    """Load the sound lines of rejected readings pulls into the current-state tables."""
+    stores = _stores(spark, options)
+    for load in (ENERGY_UPSERT, POWER_UPSERT):
+        maintenance.salvage_readings(stores, load.feed, load.target, Span.since(options.since))
+
+
 def rebuild_combined(spark: SparkSession, options: Namespace) -> None:
     """Make the combined weather table anew from the two forecast histories."""
     combined.rebuild(_stores(spark, options).warehouse)
@@ -117,7 +126,7 @@ def rebuild_combined(spark: SparkSession, options: Namespace) -> None:
 def stream(spark: SparkSession, options: Namespace) -> None:
     """Follow the files that arrive in the input's tables, resuming from a checkpoint."""
 
-    def read(table: tables.Table):
+    def read(table: tables.Table) -> DataFrame:
         return read_arrivals(spark, table, table.find(spark, options.input).path)
 
     job = _STREAMS[options.name](read, _stores(spark, options))
@@ -166,6 +175,8 @@ def _parser() -> ArgumentParser:
     imports.add_argument("targets", nargs="+", choices=[target.name for target in ALL_TARGETS])
     for upkeep in (compact_log, merge_batches, backfill_log, rebuild_combined):
         add(upkeep, writes, database)
+    salvages = add(salvage, writes, database)
+    salvages.add_argument("--since", required=True, type=date.fromisoformat, help="a day of pulls")
     streams = add(stream, reads, writes, database)
     streams.add_argument("name", choices=_STREAMS)
     streams.add_argument("--checkpoint", required=True, help="a folder for this stream alone")

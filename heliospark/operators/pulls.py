@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from heliospark.feeds import Feed
 from heliospark.folders import materialize
-from heliospark.functions.times import SECOND, slot_of
+from heliospark.functions.times import SECOND, parse_time, slot_of
 from heliospark.functions.values import MASK_BITS, bit_of, not_null, zero_if_null
 from heliospark.operators.sequences import Ordering, busy_sites
 from heliospark.operators.spans import Span
@@ -131,6 +131,15 @@ def broadcast_if_few(pulls: DataFrame, most_rows: int) -> DataFrame:
     return F.broadcast(pulls) if most_rows <= MOST_BROADCAST_PULLS else pulls
 
 
+def unambiguous_lines(staged: DataFrame) -> DataFrame:
+    """One line for each valid time to which its pull gives a single value, which may be null."""
+    times = staged.where(parse_time(F.col("date")).isNotNull()).groupBy(*PULL_KEY, "date")
+    has_one_number = (F.min("value") == F.max("value")) & (F.count("value") == F.count("*"))
+    is_agreed = (F.count("value") == 0) | has_one_number
+    judged = times.agg(F.max("value").alias("value"), is_agreed.alias("is_agreed"))
+    return judged.where("is_agreed").drop("is_agreed")
+
+
 def newest_pulls(staged: DataFrame) -> DataFrame:
     """All rows of each site's newest pull."""
     newest = staged.groupBy("site_id").agg(F.max("as_of").alias("as_of"))

@@ -6,14 +6,16 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
+from heliospark.feeds import Feed
 from heliospark.folders import materialize
 from heliospark.functions.times import SECOND
 from heliospark.operators import production_log
-from heliospark.operators.conform import fit_fallback_widths
+from heliospark.operators.conform import conform_readings, fit_fallback_widths
+from heliospark.operators.pulls import unambiguous_lines
 from heliospark.operators.snapshots import uniquely_keyed_snapshots
 from heliospark.operators.spans import Span
 from heliospark.sources.parquet_store import ParquetStore
-from heliospark.sources.stores import Store
+from heliospark.sources.stores import Store, Stores
 from heliospark.tables import FIVE_DAY_FALLBACK, SOLAR_PRODUCTION, Table
 
 
@@ -41,6 +43,16 @@ def backfill_log(warehouse: ParquetStore, values: DataFrame) -> DataFrame:
     return missed
 
 
+def salvage_readings(stores: Stores, feed: Feed, target: Table, days: Span | None = None) -> None:
+    """Upsert the sound lines of the quarantined pulls, or of those that were made on some ``days``.
+
+    One time listed twice, as in the hour repeated each autumn, gets every pull rejected for as
+    long as it lies in the window. This loads the rest of them, and overwrites no newer pull.
+    """
+    lines = unambiguous_lines(stores.warehouse.read(feed.quarantine, days))
+    stores.home_of(target).upsert(target, conform_readings(lines, target.dated_by, target.measure))
+
+
 def seed_five_day_fallback(fallback: Store, history: DataFrame) -> None:
     """Start the fallback's keyed five-day table from the snapshots of the warehouse history."""
     snapshots = uniquely_keyed_snapshots(history, "the_date")

@@ -199,6 +199,14 @@ def production_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.backfill_log(warehouse, tables.SOLAR_VALUES.read(spark, data_dir))
 
 
+def energy_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the staged energy, then the sound lines of the rejected pulls; the whole table."""
+    stores, load = new_stores(spark), loads.ENERGY_UPSERT
+    _load_staged(stores, data_dir, load, partial(stores.import_tables, data_dir, load.target))
+    maintenance.salvage_readings(stores, load.feed, load.target)
+    return stores.read(load.target)
+
+
 def _load_forecasts(spark: SparkSession, data_dir: str, *one_per_store: Load) -> DataFrame:
     stores = new_stores(spark)
     with Loader(stores, one_per_store) as loader:

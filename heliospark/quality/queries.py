@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from heliospark.feeds import FEEDS
 from heliospark.operators.pulls import audit_pulls
 from heliospark.operators.unions import labelled_union
-from heliospark.quality import freshness, payloads, readings, reconciliation, sun_times
+from heliospark.quality import freshness, outages, payloads, readings, reconciliation, sun_times
 from heliospark.sources.stores import new_stores
 from heliospark.tables import (
     DAILY_HISTORY,
@@ -85,7 +85,19 @@ def production_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def daylight_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches without output although the sun was well up."""
     values, daily = SOLAR_VALUES.read(spark, data_dir), DAILY_HISTORY.read(spark, data_dir)
-    return readings.daylight_outages(values, daily)
+    return outages.daylight_outages(values, daily)
+
+
+def outage_energy_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much energy each site lost to daylight outages, to decide which to repair first."""
+    values = SOLAR_VALUES.read(spark, data_dir)
+    return outages.outage_losses(daylight_outages(spark, data_dir), values)
+
+
+def site_clock_offset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each site's productive day lies from the sun's, to find wrongly set loggers."""
+    values, daily = SOLAR_VALUES.read(spark, data_dir), DAILY_HISTORY.read(spark, data_dir)
+    return sun_times.clock_offsets(values, daily)
 
 
 def sun_envelope_audit(spark: SparkSession, data_dir: str) -> DataFrame:

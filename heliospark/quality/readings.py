@@ -1,4 +1,4 @@
-"""Audits of readings: revisions, holes, spikes and outages."""
+"""Audits of readings: revisions, holes and spikes."""
 
 from __future__ import annotations
 
@@ -22,9 +22,8 @@ from heliospark.operators.conform import conform_readings
 from heliospark.operators.medians import with_median
 from heliospark.operators.production_log import LOOKBACK
 from heliospark.operators.pulls import AuditedPulls
-from heliospark.operators.sequences import Ordering, busy_sites, greatest, total
+from heliospark.operators.sequences import Ordering, busy_sites, greatest
 from heliospark.operators.site_days import SITE_DAY
-from heliospark.operators.weather import sun_envelope
 from heliospark.sources.requests import WINDOWS
 from heliospark.tables import PULL_KEY
 
@@ -125,40 +124,6 @@ def production_anomalies(
     )
 
 
-def daylight_outages(
-    values: DataFrame, daily: DataFrame, margin: timedelta = HOUR, fewest_readings: int = 4
-) -> DataFrame:
-    """Runs of readings without output while the sun was at least ``margin`` from the horizon.
-
-    Rows after a site's last non-null reading are still to come, and are no outage.
-    """
-    reported = values.where(not_null("value")).groupBy("site_id").agg(F.max("date").alias("until"))
-    sunlit = (
-        sun_envelope(daily, "day")
-        .where(not_null("sunrise", "sunset"))
-        .join(reported, "site_id")
-        .select(
-            *SITE_DAY,
-            (F.col("sunrise") + F.lit(margin)).alias("opens"),
-            F.least(F.col("sunset") - F.lit(margin), "until").alias("closes"),
-        )
-    )
-    rows = values.withColumn("day", day_of("date")).join(sunlit, SITE_DAY)
-    daylight = rows.where(F.col("date").between(F.col("opens"), F.col("closes")))
-
-    # The dead rows of one run have the same number of live rows before them.
-    is_live = F.coalesce(F.col("value") > 0, F.lit(False))
-    in_order = Ordering.by_time(SITE_DAY, "date", busy_sites(values))
-    dead = in_order.fold_through(daylight, run=total(is_live.cast("int"))).where(~is_live)
-    outages = dead.groupBy(*SITE_DAY, "run").agg(
-        F.min("date").alias("outage_start"),
-        F.max("date").alias("outage_end"),
-        F.count("*").alias("readings"),
-        F.count_if(F.col("value").isNull()).alias("null_readings"),
-    )
-    return outages.where(F.col("readings") >= fewest_readings).drop("day", "run")
-
-
 def _present_runs(values: DataFrame) -> DataFrame:
     """Per site and ``block`` of quarter-hours, where the runs of present ones start and end.
 

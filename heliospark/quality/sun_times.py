@@ -1,12 +1,14 @@
-"""An audit of the sun times behind the combined table's hours of daylight."""
+"""Audits of clocks: that of the forecast sun times, and that of each site's logger."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heliospark.functions.times import add_seconds, hours_between
+from heliospark.functions.times import QUARTER_HOUR, add_seconds, day_of, hours_between
 from heliospark.functions.values import not_null
+from heliospark.operators.site_days import SITE_DAY
+from heliospark.operators.weather import sun_envelope
 
 
 def audit_sun_envelope(daily: DataFrame) -> DataFrame:
@@ -30,3 +32,28 @@ def audit_sun_envelope(daily: DataFrame) -> DataFrame:
         F.count("timezone_offset").alias("offsets"),
         hours_between(F.min(utc_rise), F.max(utc_set)).alias("true_daylight"),
     )
+
+
+def clock_offsets(
+    values: DataFrame, daily: DataFrame, fewest_days: int = 7, suspect_hours: float = 0.75
+) -> DataFrame:
+    """By how many hours the middle of each site's productive day lies after solar noon.
+
+    A roof's direction moves its peak, but hardly its first and last light. An offset near a whole
+    hour therefore points to a logger in the wrong time zone, or one that missed a clock change.
+    The median over the site's days sets aside those cut short by an outage.
+    """
+    productive = (
+        values.where(F.col("value") > 0)
+        .groupBy("site_id", day_of("date").alias("day"))
+        .agg(F.min("date").alias("first"), (F.max("date") + F.lit(QUARTER_HOUR)).alias("last"))
+    )
+    morning = hours_between(F.col("sunrise"), F.col("first"))
+    evening = hours_between(F.col("sunset"), F.col("last"))
+    return (
+        productive.join(sun_envelope(daily, "day").where(not_null("sunrise", "sunset")), SITE_DAY)
+        .groupBy("site_id")
+        .agg(F.count("*").alias("days"), F.median((morning + evening) / 2).alias("offset_hours"))
+        .where(F.col("days") >= fewest_days)
+        .withColumn("is_suspect", F.abs("offset_hours") > suspect_hours)
+    )

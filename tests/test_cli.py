@@ -74,6 +74,7 @@ def test_import_and_upkeep(spark, command, tmp_path):
     old = {tables.SOLAR_PRODUCTION: log, tables.SOLAR_VALUES: [(1, at("06:00"), 2.0)]}
     write_tables(tmp_path / "old", old)
     command("import-tables solar_production solar_values --input @/old --output @/out")
+    command("salvage --output @/out --since 2024-01-01")
     command("backfill-log --output @/out")
     command("merge-batches --output @/out")
     warehouse = Stores.under(spark, f"{tmp_path}/out").warehouse

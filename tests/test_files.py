@@ -97,6 +97,15 @@ def test_a_csv_folder_is_headed_quoted_and_replaced(spark, tmp_path):
     assert dict(read_csv(spark, folder).dtypes)["value"] == "double"
 
 
+def test_a_single_site_s_file_takes_site_and_stamp_from_its_folders(spark, tmp_path):
+    folder = tmp_path / "site_id=7" / "as_of=2024-01-01"
+    folder.mkdir(parents=True)
+    header = ",".join(list(RAW_FIVE_DAY.columns)[2:])
+    (folder / "forecast.csv").write_text(f'{header}\n"2024-01-02","1","2.5","Fog","True","",""\n')
+    rows = RAW_FIVE_DAY.conform(read_csv(spark, str(tmp_path), RAW_FIVE_DAY))
+    assert rows_of(rows) == [(7, at("00:00"), "2024-01-02", 1.0, 2.5, "Fog", True, None, None)]
+
+
 @pytest.mark.parametrize(
     "content",
     ["site_id,as_of,value,date\n1,2024-01-01,1,1", "site_id,as_of,date,value\n1,2024-01-01,x,some"],

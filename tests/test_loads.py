@@ -89,6 +89,20 @@ def test_each_target_rejects_whole_pulls_by_its_own_rules(stores):
     ]
 
 
+def test_salvage_takes_what_a_rejected_pull_agrees_on_unless_a_newer_pull_differs(stores):
+    staged = [
+        *lines(1, FIRST_PULL, {"01:00": 1.0, "01:15": None, "01:30": 2.0, "01:45": 2.0}),
+        *lines(1, FIRST_PULL, {"01:00": 1.0, "01:15": None, "01:30": 3.0, "01:45": None}),
+        *lines(1, FIRST_PULL, {"12:00": 4.0}),
+        (1, FIRST_PULL, "soon", 5.0),
+        *lines(1, SECOND_PULL, {"12:00": 6.0}),
+    ]
+    load(stores, staged, loads.ENERGY_UPSERT)
+    maintenance.salvage_readings(stores, ENERGY, tables.SOLAR_VALUES)
+    stored = [row[1:3] for row in rows_of(stores.read(tables.SOLAR_VALUES))]
+    assert stored == [(at("01:00"), 1.0), (at("01:15"), None), (at("12:00"), 6.0)]
+
+
 def test_repeated_keys_are_counted_exactly_at_any_spacing(spark):
     dice = Random(1)
     seconds = [dice.choice([1, 900, 900 * 64]) * dice.randrange(200) for _ in range(2000)]
