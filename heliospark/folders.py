@@ -96,6 +96,9 @@ class Scratch:
         return self
 
     def __exit__(self, *exception: object) -> None:
+        self.close()
+
+    def close(self) -> None:
         file_system, path = _resolve(self._folder)
         file_system.delete(path, True)
 

@@ -35,7 +35,8 @@ def held_out_intervals(
 ) -> DataFrame:
     """A range for each held-out day: its prediction plus quantiles of the training errors.
 
-    Errors grow with the prediction, though more slowly, and are scaled accordingly.
+    Errors grow with the prediction, though more slowly, and are scaled accordingly. The range is
+    for a whole day, so one that is only partly logged tends to fall below it.
     """
     training, held_out = _split(days, held_out_from)
     encoding, encoded = Encoding.fit(training, register)
@@ -46,6 +47,8 @@ def held_out_intervals(
     error = F.round((F.col("share") - expected) / scale, 3)
     tails = [(1 - coverage) / 2, (1 + coverage) / 2]
     lower, upper = encoded.agg(F.percentile(error, tails)).collect()[0][0] or (0.0, 0.0)
+    # A training day has drawn its site's baseline towards itself, and a new day has not.
+    scale *= F.sqrt((F.col("training_days") + 1) / (F.col("training_days") - 1))
     return encoding.apply(held_out).select(
         *SITE_DAY,
         F.col("energy_wh").alias("actual_wh"),

@@ -129,7 +129,7 @@ class Loader:
         return self
 
     def __exit__(self, *exception: object) -> None:
-        self._scratch.__exit__(*exception)
+        self._scratch.close()
 
     def load_payloads(self, payloads: DataFrame) -> DataFrame:
         """Screen, quarantine, stage and load the payloads of the loads' feeds.

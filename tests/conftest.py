@@ -15,8 +15,7 @@ from tests import odd_fleet
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     folder = tmp_path_factory.mktemp("spark")
-    # Tiny inputs never repay the optimising compiler.
-    jvm = f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={folder}"
+    jvm = f"-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -Dderby.system.home={folder}"
     session = local_session(
         4,
         {
