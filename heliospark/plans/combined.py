@@ -42,7 +42,7 @@ def refresh(warehouse: ParquetStore, histories: Histories | None = None) -> None
 
 def rebuild(warehouse: ParquetStore, histories: Histories | None = None) -> None:
     """Replace the table by what a refresh after every load in the histories would have left."""
-    warehouse.replace(COMBINED_WEATHER, replay_refreshes(histories or stored_histories(warehouse)))
+    warehouse.rewrite(COMBINED_WEATHER, replay_refreshes(histories or stored_histories(warehouse)))
 
 
 def refresh_after_batch(warehouse: ParquetStore, pulls: DataFrame, batch: str) -> None:

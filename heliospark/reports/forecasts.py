@@ -90,9 +90,9 @@ def error_by_lead(histories: Histories) -> DataFrame:
         .withColumn("lead_days", _lead_days("day"))
     )
     outcomes = (
-        forecasts.groupBy(*provider_day)
-        .agg(F.max_by("high", "time_recorded").alias("outcome"), F.min("lead_days").alias("last"))
-        .where(F.col("last") <= 0)
+        forecasts.where(F.col("lead_days") <= 0)
+        .groupBy(*provider_day)
+        .agg(F.max_by("high", "time_recorded").alias("outcome"))
     )
     error = F.col("high") - F.col("outcome")
     ahead = join_summary(forecasts.where(F.col("lead_days") >= 1), outcomes, provider_day)

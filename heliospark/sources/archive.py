@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 import uuid
 from collections.abc import Callable, Collection
 
@@ -95,6 +96,8 @@ class Archive:
         marked = PAYLOADS.conform(responses).withColumn(_INTAKE, F.lit(self._open_intake()))
         placed = marked.withColumns(folders).hint("rebalance", *folders)
         writer = placed.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+        # Under the usual attempt number, a commit would also take in what a killed job left.
+        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.partitionBy(*folders).parquet(self._folder.path)
 
 

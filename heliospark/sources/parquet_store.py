@@ -107,8 +107,11 @@ class ParquetStore:
                     self._swap_in(table, merged, _SOME_DAYS)
 
     def rewrite(self, table: Table, rows: DataFrame) -> None:
-        """Overwrite a table with ``rows``, which may be derived from it."""
-        self._swap_in(table, rows, _WHOLE_TABLE)
+        """Overwrite a table once all of ``rows``, which may be read from it, are written."""
+        if self.has(table):
+            self._swap_in(table, rows, _WHOLE_TABLE)
+        else:
+            self.replace(table, rows)
 
     def _swap_in(self, table: Table, rows: DataFrame, scope: str) -> None:
         """Overwrite stored rows by way of a complete copy of what replaces them.

@@ -107,5 +107,5 @@ def publish(rows: DataFrame, name: str, folder: str | None = None) -> DataFrame:
     spark = rows.sparkSession
     store = ParquetStore(spark, folder or new_folder(spark, "published"))
     table = Table(name, dict(rows.dtypes))
-    store.replace(table, rows)
+    store.rewrite(table, rows)
     return store.read(table)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import shutil
 from pathlib import Path
 
 import pytest
@@ -46,6 +47,16 @@ def test_adding_keeps_what_has_landed(spark, tmp_path):
     assert rows_of(archive.read()) == [first, late]
 
 
+def test_files_left_by_a_killed_job_do_not_double_a_response(spark, tmp_path):
+    row = payload(1, "daily", at("00:25"), "{}")
+    Archive(spark, str(tmp_path / "other")).add(frame(spark, PAYLOADS, [row]))
+    uncommitted = tmp_path / "payloads.parquet" / "_temporary" / "0" / "task_0"
+    shutil.copytree(tmp_path / "other" / "payloads.parquet", uncommitted)
+    archive = Archive(spark, str(tmp_path))
+    archive.add(frame(spark, PAYLOADS, [row]))
+    assert rows_of(archive.read()) == [row]
+
+
 def test_a_response_that_lands_late_belongs_to_the_next_intake(spark, tmp_path):
     first, second, late = (payload(site, "daily", at("00:25"), "{}") for site in (1, 2, 3))
     archive = Archive(spark, str(tmp_path))

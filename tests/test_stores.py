@@ -12,7 +12,7 @@ from heliospark.folders import Location, Scratch, new_folder
 from heliospark.operators.spans import Span
 from heliospark.sources.jdbc_store import JdbcStore
 from heliospark.sources.parquet_store import ParquetStore
-from heliospark.sources.stores import append_unseen
+from heliospark.sources.stores import append_unseen, publish
 from heliospark.tables import (
     DAILY_FALLBACK,
     FIVE_DAY_FALLBACK,
@@ -108,6 +108,15 @@ def test_a_failed_append_adds_nothing(spark, store):
     assert rows_of(store.read(DAILY_FALLBACK)) == []
 
 
+def test_a_published_table_stays_until_its_successor_is_complete(spark, tmp_path):
+    old, new = (frame(spark, SOLAR_VALUES, [(2, FIRST, value, LATE)]) for value in (1.0, 2.0))
+    publish(old, "report", str(tmp_path))
+    with pytest.raises(Exception, match="disk full"):
+        publish(failing(new, "value"), "report", str(tmp_path))
+    assert rows_of(spark.read.parquet(f"{tmp_path}/report.parquet")) == rows_of(old)
+    assert rows_of(publish(new, "report", str(tmp_path))) == rows_of(new)
+
+
 def test_an_upsert_rewrites_only_the_days_it_touches(spark, parquet, tmp_path):
     def files_of_second_day() -> set[Path]:
         return set(tmp_path.glob("solar_values.parquet/*=2024-01-02/*"))
