@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import partial
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,9 @@ from heliospark.session import run_together
 
 _HOURS = range(24)
 _SITES_PER_PARTITION = 50_000
+# Every start gets a few steps, and only the best one as many as it needs.
+_TRIAL_STEPS = 15
+_MOST_STEPS = 1000
 
 
 def forecast_areas(sites: DataFrame, link_km: float = 3.0) -> DataFrame:
@@ -79,9 +82,15 @@ def _best_centres(profiles: DataFrame, clusters: int, starts: int) -> list[np.nd
     training = laid_out.sortWithinPartitions("site_id").select(
         array_to_vector("profile").alias("features")
     )
-    learners = (KMeans(k=clusters, seed=seed, tol=1e-5, maxIter=300) for seed in range(starts))
-    models = run_together(profiles.sparkSession, (partial(one.fit, training) for one in learners))
-    best = min(models, key=lambda model: round(model.summary.trainingCost / sites, 12))
+
+    def fit(seed: int, steps: int) -> KMeansModel:
+        return KMeans(k=clusters, seed=seed, tol=1e-5, maxIter=steps).fit(training)
+
+    trials = (partial(fit, seed, _TRIAL_STEPS) for seed in range(starts))
+    tried = run_together(profiles.sparkSession, trials)
+    best = min(tried, key=lambda model: round(model.summary.trainingCost / sites, 12))
+    if best.summary.numIter == _TRIAL_STEPS:
+        best = fit(best.getSeed(), _MOST_STEPS)
     return sorted(best.clusterCenters(), key=lambda centre: centre @ np.array(_HOURS))
 
 
