@@ -9,6 +9,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Looked up by its whole name, the class costs one call to the JVM instead of one per dot.
+_HADOOP_PATH = "org.apache.hadoop.fs.Path"
+
 
 @dataclass(frozen=True)
 class Location:
@@ -57,7 +60,7 @@ class Location:
 
 def _resolve(location: Location):
     context = location.spark.sparkContext
-    path = context._jvm.org.apache.hadoop.fs.Path(location.path)
+    path = getattr(context._jvm, _HADOOP_PATH)(location.path)
     return path.getFileSystem(context._jsc.hadoopConfiguration()), path
 
 

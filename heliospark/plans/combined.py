@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heliospark.folders import Scratch
 from heliospark.functions.times import time_literal
+from heliospark.functions.values import not_null
 from heliospark.operators.joins import join_summary
 from heliospark.operators.snapshots import unseen_snapshots
-from heliospark.operators.spans import Span
+from heliospark.operators.spans import distinct_days
 from heliospark.operators.weather import (
     Histories,
     combine_weather,
     continue_refreshes,
     replay_refreshes,
 )
-from heliospark.sources.parquet_store import BATCH, PARTITION_DAY, ParquetStore
+from heliospark.sources.parquet_store import BATCH, ParquetStore, on_days
 from heliospark.sources.stores import append_unseen
 from heliospark.tables import COMBINED_WEATHER, DAILY_HISTORY, FIVE_DAY_HISTORY, Table
 
@@ -51,8 +54,10 @@ def refresh_after_batch(warehouse: ParquetStore, pulls: DataFrame, batch: str) -
     Both histories must already hold the batch. Its snapshots become visible one stamp at a time,
     while all other rows count as history, also when the call is repeated after a failure.
     """
-    sites = refresh_ranges(pulls)
-    histories = _days_that_can_change(warehouse, sites)
+    sites = pulls.groupBy("site_id").agg(
+        F.min("as_of").alias("first_refresh"), F.max("as_of").alias("last_refresh")
+    )
+    histories = days_that_can_change(warehouse, sites)
     is_new = F.col(BATCH) == batch
     first_refreshes = sites.select("site_id", F.col("first_refresh").alias("refreshed_at"))
     rows = continue_refreshes(histories.where(~is_new), histories.where(is_new), first_refreshes)
@@ -60,16 +65,9 @@ def refresh_after_batch(warehouse: ParquetStore, pulls: DataFrame, batch: str) -
     warehouse.upsert(LAST_REFRESHES, sites)
 
 
-def refresh_ranges(pulls: DataFrame) -> DataFrame:
-    """Each site's ``first_refresh`` and ``last_refresh`` among ``pulls``."""
-    return pulls.groupBy("site_id").agg(
-        F.min("as_of").alias("first_refresh"), F.max("as_of").alias("last_refresh")
-    )
-
-
 def catch_up(warehouse: ParquetStore, sites: DataFrame, batch: str) -> None:
     """Make the refreshes due at the stamps in the histories, up to each site's ``last_refresh``."""
-    replayed = replay_refreshes(_days_that_can_change(warehouse, sites))
+    replayed = replay_refreshes(days_that_can_change(warehouse, sites))
     rows = join_summary(replayed, sites, ["site_id"])
     _append(warehouse, rows.where(F.col("refreshed_at") <= F.col("last_refresh")), batch)
     warehouse.upsert(LAST_REFRESHES, sites)
@@ -77,19 +75,11 @@ def catch_up(warehouse: ParquetStore, sites: DataFrame, batch: str) -> None:
 
 def catch_up_fully(warehouse: ParquetStore) -> None:
     """Make the refreshes that ``catch_up`` was told to leave for later."""
-    sites = warehouse.read(LAST_REFRESHES).withColumnRenamed("last_refresh", "first_refresh")
-    _append(warehouse, replay_refreshes(_days_that_can_change(warehouse, sites)))
+    sites = warehouse.read(LAST_REFRESHES).withColumn("first_refresh", _after_last_refresh())
+    _append(warehouse, replay_refreshes(days_that_can_change(warehouse, sites)))
 
 
-def _append(warehouse: ParquetStore, rows: DataFrame, batch: str | None = None) -> None:
-    if not warehouse.has(COMBINED_WEATHER):
-        warehouse.append(COMBINED_WEATHER, rows, batch)
-        return
-    with Scratch(warehouse.spark) as scratch:
-        append_unseen(warehouse, COMBINED_WEATHER, scratch.save(rows), batch)
-
-
-def _days_that_can_change(warehouse: ParquetStore, sites: DataFrame) -> Histories:
+def days_that_can_change(warehouse: ParquetStore, sites: DataFrame) -> Histories:
     """Both histories, cut to the days for which ``sites`` have a row that no refresh has seen.
 
     Only these days can add combined rows, so an hourly refresh reads about a week of history
@@ -99,11 +89,11 @@ def _days_that_can_change(warehouse: ParquetStore, sites: DataFrame) -> Historie
     if not warehouse.has(LAST_REFRESHES):
         return histories
 
-    previous = F.col("last_refresh")
+    since = F.when(not_null("last_refresh"), F.least(_after_last_refresh(), "first_refresh"))
     unseen_since = (
         sites.select("site_id", "first_refresh")
         .join(warehouse.read(LAST_REFRESHES), "site_id", "left")
-        .withColumn("since", F.when(previous.isNotNull(), F.least(previous, "first_refresh")))
+        .withColumn("since", since)
     )
     new_site = F.when(F.col("since").isNull(), F.col("site_id"))
     earliest, first_new_site = unseen_since.agg(F.min("since"), F.min(new_site)).collect()[0]
@@ -117,4 +107,16 @@ def _days_that_can_change(warehouse: ParquetStore, sites: DataFrame) -> Historie
         .join(unseen_since, "site_id")
         .where(F.col("since").isNull() | (stamp >= F.col("since")))
     )
-    return histories.where(Span.of(unseen, "day").holds(PARTITION_DAY))
+    return histories.where(on_days(distinct_days(unseen, "day")))
+
+
+def _after_last_refresh() -> Column:
+    return F.col("last_refresh") + F.lit(timedelta.resolution)
+
+
+def _append(warehouse: ParquetStore, rows: DataFrame, batch: str | None = None) -> None:
+    if not warehouse.has(COMBINED_WEATHER):
+        warehouse.append(COMBINED_WEATHER, rows, batch)
+        return
+    with Scratch(warehouse.spark) as scratch:
+        append_unseen(warehouse, COMBINED_WEATHER, scratch.save(rows), batch)

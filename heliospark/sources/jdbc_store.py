@@ -5,12 +5,13 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import closing, contextmanager
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from heliospark.folders import Scratch
-from heliospark.functions.times import day_of
+from heliospark.functions.times import DAY, day_of
 from heliospark.operators.merge import newest_per_key
 from heliospark.operators.spans import Span
 from heliospark.tables import Table
@@ -53,7 +54,8 @@ class JdbcStore:
         if low is None:
             return table.empty(self.spark)
         stored = self._reader().load(
-            dbtable=f'"{table.name}"',
+            dbtable=_recent_rows(table, days),
+            pushDownPredicate=False,
             partitionColumn="site_id",
             lowerBound=low,
             upperBound=high,
@@ -131,6 +133,18 @@ class JdbcStore:
             yield connection
 
 
+def _recent_rows(table: Table, days: Span | None) -> str:
+    """The table from the day before ``days`` on. Exact filters are left to Spark.
+
+    With some databases Spark shifts the times that it writes by the JVM's zone, but not those in
+    the filters that it pushes down.
+    """
+    if days is None or days.first in (None, date.min):
+        return f'"{table.name}"'
+    bound = f"'{days.first - DAY} 00:00:00'"
+    return f'(SELECT * FROM "{table.name}" WHERE "{table.dated_by}" >= {bound}) recent'
+
+
 def _merge_statement(table: Table, work: str) -> str:
     same_key = " AND ".join(f't."{name}" = s."{name}"' for name in table.key)
     is_not_older = "1 = 1"

@@ -49,8 +49,7 @@ class ParquetStore:
 
     def read_days(self, table: Table, days: Collection[date]) -> DataFrame:
         """The partitions of exactly these ``days``, however far apart they lie."""
-        is_wanted = F.col(PARTITION_DAY).cast("string").isin(*map(str, days))
-        return self.scan(table).where(is_wanted).drop(*_partition_columns(table))
+        return self.scan(table).where(on_days(days)).drop(*_partition_columns(table))
 
     def scan(self, table: Table) -> DataFrame:
         """The table together with its partition columns."""
@@ -152,6 +151,11 @@ class ParquetStore:
         return self.root / "_redo" / table.name
 
 
+def on_days(days: Collection[date]) -> Column:
+    """The condition that prunes a ``scan`` to some days."""
+    return F.col(PARTITION_DAY).cast("string").isin(*map(str, days))
+
+
 def _partition_columns(table: Table) -> dict[str, str]:
     batch = {BATCH: "string"} if table.stamp else {}
     return batch | ({PARTITION_DAY: "date"} if table.dated_by else {})

@@ -60,6 +60,8 @@ class Table:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Pick this table's columns from ``rows`` by name, in their declared order and types."""
+        if rows.dtypes == list(self.columns.items()):
+            return rows
         return rows.selectExpr(
             *(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items())
         )

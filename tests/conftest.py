@@ -15,15 +15,20 @@ from tests import odd_fleet
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     folder = tmp_path_factory.mktemp("spark")
-    jvm = f"-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -Dderby.system.home={folder}"
+    jvm = [
+        "-XX:+UseParallelGC",
+        "-XX:ReservedCodeCacheSize=512m",
+        f"-Dderby.system.home={folder}",
+        "-Duser.timezone=Asia/Kolkata",
+    ]
     session = local_session(
         4,
         {
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": jvm,
+            "spark.driver.extraJavaOptions": " ".join(jvm),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.sql.leafNodeDefaultParallelism": "2",
-            # A zone with clock changes, so that anything that depends on it shows.
+            # Neither UTC nor the JVM's zone, so that anything that depends on a zone shows.
             "spark.sql.session.timeZone": "America/New_York",
         },
     )

@@ -155,6 +155,17 @@ def test_once_a_day_of_a_snapshot_is_stored_no_other_follows(spark, stores):
     assert [row[:3] for row in stored] == [(1, SECOND_PULL, january(1))]
 
 
+def test_a_refresh_reads_only_the_days_of_snapshots_that_it_has_not_seen(spark, stores):
+    seen = [(1, FIRST_PULL, january(day)) for day in (1, 2, 3)]
+    new = [(1, SECOND_PULL, january(day)) for day in (2, 9)]
+    history, refreshes = tables.FIVE_DAY_HISTORY, combined.LAST_REFRESHES
+    stores.warehouse.append(history, frame(spark, history, seen + new))
+    stores.warehouse.upsert(refreshes, frame(spark, refreshes, [(1, FIRST_PULL)]))
+    sites = frame(spark, refreshes, [(1, SECOND_PULL)]).toDF("site_id", "first_refresh")
+    read = combined.days_that_can_change(stores.warehouse, sites).five_day
+    assert [row[:3] for row in rows_of(read)] == [seen[1], *new]
+
+
 @pytest.mark.parametrize("seed, is_busy", [(1, False), (2, False), (3, True)])
 def test_replaying_equals_a_refresh_after_every_load(request, spark, seed, is_busy):
     if is_busy:

@@ -6,6 +6,7 @@ import uuid
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from heliospark.folders import Location, Scratch, new_folder
@@ -108,6 +109,20 @@ def test_a_failed_append_adds_nothing(spark, store):
     assert rows_of(store.read(DAILY_FALLBACK)) == []
 
 
+def test_rows_that_a_repeated_task_committed_twice_arrive_once(spark, database, monkeypatch):
+    database.replace(DAILY_FALLBACK, DAILY_FALLBACK.empty(spark))
+    write = DataFrameWriter.jdbc
+
+    def write_twice_this_once(writer, url, table, mode, properties):
+        monkeypatch.undo()
+        for each_mode in (mode, "append"):
+            write(writer, url, table, each_mode, properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice_this_once)
+    database.append(DAILY_FALLBACK, frame(spark, DAILY_FALLBACK, [(1, EARLY)]))
+    assert database.read(DAILY_FALLBACK).count() == 1
+
+
 def test_a_published_table_stays_until_its_successor_is_complete(spark, tmp_path):
     old, new = (frame(spark, SOLAR_VALUES, [(2, FIRST, value, LATE)]) for value in (1.0, 2.0))
     publish(old, "report", str(tmp_path))
