@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from heliospark.folders import Scratch, materialize
 from heliospark.functions.geo import AXES, cell_of, chord_km, is_short, is_within, per_axis
 from heliospark.operators.components import connected_components
+from heliospark.operators.joins import join_large
 
 # A link is as long as a cube's diagonal, so it spans at most this many cubes along an axis.
 _REACH = 2
@@ -49,12 +50,17 @@ def _close_cells(cells: DataFrame, link_km: float) -> DataFrame:
         renames = {"node": name, "chunks": f"{name}_chunks", "box": f"{name}_box"}
         return cells.withColumnsRenamed(renames)
 
+    def block_of(axis: str, step: int = 0) -> Column:
+        return F.floor((F.col("cell")[axis] + step) / (2 * _REACH))
+
+    # Blocks of cubes are so wide that a cube reaches into just two of them along each axis.
     reaching = side("a")
     for axis in AXES:
-        own = F.col("cell")[axis]
-        reaching = reaching.withColumn(axis, F.explode(F.sequence(own - _REACH, own + _REACH)))
-    onward = reaching.where(per_axis(F.col) > F.col("cell")).withColumn("cell", per_axis(F.col))
-    pairs = onward.drop(*AXES).join(side("b"), "cell").drop("cell")
+        blocks = F.array(block_of(axis, -_REACH), block_of(axis, _REACH))
+        reaching = reaching.withColumn(axis, F.explode(blocks))
+    homes = side("b").withColumns({axis: block_of(axis) for axis in AXES})
+    met = join_large(reaching.drop("cell"), homes.drop("cell"), AXES).drop(*AXES)
+    pairs = met.where(F.col("a") < F.col("b"))
     return pairs.where(_box_is_near(F.col("a_box.low"), F.col("a_box.high"), "b_box", link_km))
 
 

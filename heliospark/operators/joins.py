@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Two kinds of join that Spark does not plan well unaided."""
 
 from __future__ import annotations
 
@@ -16,3 +16,13 @@ def join_summary(
     one. With a shuffle of its own in between, the small side can be copied to each of the splits.
     """
     return rows.join(summary.hint("rebalance"), list(keys), how)
+
+
+def join_large(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join two tables of like size that both grow with the fleet, never broadcasting either.
+
+    Spark judges a side by the size of its files, which may hold a row in a byte or two.
+    """
+    return rows.join(others.hint("merge"), list(keys), how)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from heliospark.folders import materialize
 from heliospark.functions.geo import AXES, EARTH_RADIUS_KM, cell_of, chord_km, is_within, per_axis
 from heliospark.functions.values import zero_if_null
+from heliospark.operators.joins import join_large
 from heliospark.operators.sequences import Ordering, total
 
 _LIST = ["cell", "day"]
@@ -70,7 +71,7 @@ def _search_arrays(placed: DataFrame, listed: DataFrame, radius_km: float) -> Da
     lists = listed.groupBy(*_LIST).agg(F.collect_list(F.struct("value", "point")).alias("members"))
     near = F.filter("members", lambda member: is_within(member["point"], F.col("point"), radius_km))
     return (
-        placed.join(lists, _LIST)
+        join_large(placed, lists, _LIST)
         .withColumn("near", F.sort_array(near["value"]))
         .withColumn("neighbours", F.array_size("near").cast("bigint") - 1)
         .withColumn("middle", F.slice("near", _first_middle_rank().cast("int"), _MIDDLE_VALUES))

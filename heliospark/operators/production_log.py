@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from heliospark.functions.times import time_literal
 from heliospark.functions.values import not_null
 from heliospark.operators.conform import conform_readings
-from heliospark.operators.joins import join_summary
+from heliospark.operators.joins import join_large, join_summary
 from heliospark.operators.merge import newest_per_key
 from heliospark.operators.pulls import AuditedPulls, broadcast_if_few
 from heliospark.operators.sequences import Ordering, busy_sites, greatest
@@ -122,7 +122,7 @@ def missed_readings(values: DataFrame, log: DataFrame, stamp: datetime) -> DataF
         *READING_KEY, F.col("production").alias("previous_production")
     )
     return (
-        known.join(logged, READING_KEY, "left")
+        join_large(known, logged, READING_KEY, "left")
         .where(~F.col("production").eqNullSafe(F.col("previous_production")))
         .withColumn("time_inserted", time_literal(stamp))
         .select(*SOLAR_PRODUCTION.columns, "previous_production")

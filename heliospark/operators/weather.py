@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from heliospark.functions.times import hours_between
 from heliospark.functions.values import not_null, round_to_int
-from heliospark.operators.joins import join_summary
+from heliospark.operators.joins import join_large, join_summary
 from heliospark.operators.sequences import Ordering, busy_sites, greatest, least
-from heliospark.operators.snapshots import latest_stamps
+from heliospark.operators.snapshots import latest_snapshot
 from heliospark.tables import COMBINED_WEATHER, DAILY_HISTORY, FIVE_DAY_HISTORY
 
 _SITE_DAY = ["site_id", "the_date"]
@@ -76,10 +76,8 @@ def join_sun_envelope(five_day: DataFrame, daily: DataFrame) -> DataFrame:
 
 def combine_weather(histories: Histories) -> DataFrame:
     """The rows of one refresh that sees all of ``histories`` and an empty combined table."""
-    # The two summaries share their partitions, so the history itself is joined only once.
-    newest = latest_stamps(histories.five_day, "the_date")
-    days = newest.join(sun_envelope(histories.daily, "the_date"), _SITE_DAY)
-    return _project_combined(histories.five_day.join(days, newest.columns))
+    newest = latest_snapshot(histories.five_day, "the_date")
+    return _project_combined(join_sun_envelope(newest, histories.daily))
 
 
 def replay_refreshes(histories: Histories) -> DataFrame:
@@ -136,7 +134,7 @@ def _replay(sightings: DataFrame, ordering: Ordering, five_day: DataFrame) -> Da
         .withColumn("rank", F.rank().over(first_chance))
         .where(F.col("rank") == 1)
     )
-    rows = five_day.join(stored_days, [*_SITE_DAY, "time_recorded"])
+    rows = join_large(five_day, stored_days, [*_SITE_DAY, "time_recorded"])
     return _project_combined(rows, "refreshed_at")
 
 

@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from heliospark.folders import materialize
 from heliospark.functions.times import HOUR, QUARTER_HOUR, day_of, slot_of, slot_start
 from heliospark.functions.values import not_null
 from heliospark.operators.sequences import Ordering, busy_sites, total
@@ -32,7 +33,7 @@ def daylight_outages(
             F.least(F.col("sunset") - F.lit(margin), "until").alias("closes"),
         )
     )
-    rows = values.withColumn("day", day_of("date")).join(sunlit, SITE_DAY)
+    rows = values.withColumn("day", day_of("date")).join(materialize(sunlit), SITE_DAY)
     daylight = rows.where(F.col("date").between(F.col("opens"), F.col("closes")))
 
     # The dead rows of one run have the same number of live rows before them.

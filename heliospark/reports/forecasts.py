@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from heliospark.folders import materialize
 from heliospark.functions.times import day_of
 from heliospark.functions.values import not_null
 from heliospark.operators.joins import join_summary
@@ -17,7 +18,7 @@ from heliospark.tables import FIVE_DAY_VALUES
 
 def latest_daily_forecast(daily: DataFrame) -> DataFrame:
     """The daily provider's newest rows for each site-day, and how many snapshots it has had."""
-    newest = latest_snapshot_time(daily, "forecast_date")
+    newest = materialize(latest_snapshot_time(daily, "forecast_date"))
     rows = daily.join(newest, ["site_id", "forecast_date", "time_recorded"])
     return rows.select(*daily.columns, "snapshots")
 

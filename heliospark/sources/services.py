@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from heliospark.feeds import Feed
 from heliospark.functions.times import day_of
+from heliospark.operators.joins import join_large
 from heliospark.operators.responses import distinct_responses, of_feeds
 from heliospark.sources import http_client
 from heliospark.sources.requests import with_windows
@@ -57,4 +58,4 @@ class RecordedSource:
 
     def fetch(self, requests: DataFrame) -> DataFrame:
         answers = distinct_responses(self.payloads.drop("load_id"))
-        return PAYLOADS.conform(requests.join(answers, RESPONSE_KEY, "left"))
+        return PAYLOADS.conform(join_large(requests, answers, RESPONSE_KEY, "left"))

@@ -58,6 +58,13 @@ def test_the_log_s_versions_are_combined_before_they_are_shuffled(spark, odd_dir
     assert "partial_max(struct(time_inserted" in plan and "Window" not in plan
 
 
+@pytest.mark.parametrize("name", ["daylight_outages", "latest_daily_forecast"])
+def test_of_two_small_files_it_is_the_summary_that_is_broadcast(spark, sample_dir, name):
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    scans = plan_of(QUERIES[name](spark, sample_dir)).split(") BroadcastExchange")[0]
+    assert sample_dir not in re.findall("Location: .*", scans)[-1]
+
+
 def test_stored_days_are_pruned_by_partition(spark, stores):
     log = tables.SOLAR_PRODUCTION
     stores.warehouse.append(log, frame(spark, log, [(1, at("12:00"), 1.0, at("13:00"))]))
