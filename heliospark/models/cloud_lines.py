@@ -11,11 +11,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heliospark.folders import Scratch, materialize
-from heliospark.functions.values import not_null
+from heliospark.functions.values import not_null, zero_if_null
 from heliospark.models.daily_energy import FEWEST_TRAINING_DAYS
 from heliospark.operators.site_days import SITE_DAY, daily_energy, daily_yield
 from heliospark.reports.weather import cloud_cover, day_ahead_features
 
+# Reweighting alone can crawl, so each pass also tries these multiples of its step.
+_STEP_LENGTHS = [1, 2, 4, 16, 64, 512]
+
 
 def site_cloud_regression(values: DataFrame, daily: DataFrame) -> DataFrame:
     """Each site's least-squares line of daily energy on its newest forecast cloud cover."""
@@ -104,7 +107,21 @@ def huber_lines(
 
 
 def _huber_pass(points: DataFrame, key: str, threshold: float) -> DataFrame:
-    """Assess each group's ``line`` and compute the next one."""
+    """Per group, the best ``line`` along its last step, and the ``next_line`` from there."""
+
+    def stretched(term: str) -> Column:
+        moved = zero_if_null(F.col(f"line.{term}") - F.col(f"line_before.{term}"))
+        return F.col(f"line.{term}") + (F.col("length") - 1) * moved
+
+    lengths = points.withColumn("length", F.explode(F.lit(_STEP_LENGTHS)))
+    candidates = lengths.withColumn("line", _line(stretched("intercept"), stretched("slope")))
+    best = F.min(F.struct("mean_loss", "points", "line", "next_line")).alias("best")
+    bound = F.max(F.when(F.col("length") == 1, F.col("lower_bound"))).alias("lower_bound")
+    chosen = _assess_lines(candidates, key, threshold).groupBy(key).agg(best, bound)
+    return chosen.select(key, "best.*", "lower_bound")
+
+
+def _assess_lines(points: DataFrame, key: str, threshold: float) -> DataFrame:
     x, y = F.col("x"), F.col("y")
 
     def residual(line: str) -> Column:
@@ -127,7 +144,7 @@ def _huber_pass(points: DataFrame, key: str, threshold: float) -> DataFrame:
 
     mean_x, mean_y = weighted_mean(x), weighted_mean(y)
     slope = (weighted_mean(x * y) - mean_x * mean_y) / (weighted_mean(x * x) - mean_x * mean_x)
-    return points.groupBy(key, "line").agg(
+    return points.groupBy(key, "length", "line").agg(
         F.count("*").alias("points"),
         F.avg(loss).alias("mean_loss"),
         lower_bound.alias("lower_bound"),

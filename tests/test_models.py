@@ -120,13 +120,14 @@ def test_huber_lines_reach_the_least_loss(spark):
         "exact": (x, 4000 - 30 * x),
         "spiked": (x, 4000 - 30 * x + dice.normal(0, 400, 60) + 1e6 * (dice.random(60) < 0.1)),
         "wild": (x, dice.normal(0, 5000, 60)),
+        "wilder": (x, np.random.default_rng(81).normal(0, 1e5, 60)),
         "one cloud cover": (np.full(60, 50.0), x),
         "too few": (x[:5], x[:5]),
     }
     points = tables.Table("points", {"group": "string", "x": "double", "y": "double"})
     rows = [(name, *point) for name, columns in groups.items() for point in zip(*columns)]
     found = rows_of(huber_lines(frame(spark, points, rows), "group", 500.0, fewest_points=20))
-    assert [row[:2] for row in found] == [("exact", 60), ("spiked", 60), ("wild", 60)]
+    assert [row[:2] for row in found] == [(name, 60) for name in list(groups)[:4]]
 
     for name, _, intercept, slope, mean_loss in found:
         (x, y), residuals = groups[name], np.zeros(60)
