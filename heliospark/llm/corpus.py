@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from heliospark.folders import Scratch
 
@@ -57,7 +58,9 @@ def named_texts(docs: DataFrame) -> DataFrame:
 
 
 def batch_function(
-    spark: SparkSession, start_task: Callable[[], Callable[[pa.Array], pa.Array]], returns: str
+    spark: SparkSession,
+    start_task: Callable[[], Callable[[pa.Array], pa.Array]],
+    returns: DataType | str,
 ) -> Callable[[Column], Column]:
     """A column function. Each task calls ``start_task`` once and maps its batches by the result."""
     use_small_batches(spark)

@@ -17,11 +17,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from heliospark.folders import materialize
+from heliospark.folders import Scratch, materialize
 from heliospark.llm import golomb
 from heliospark.llm.arrays import changes, offsets_of, runs
 from heliospark.llm.corpus import (
-    Workspace,
     dealt,
     group_count,
     join_counted,
@@ -49,7 +48,7 @@ def exact_duplicates(docs: DataFrame, *, false_suspects: float = 0.001) -> DataF
     """
     spark = docs.sparkSession
     texts = named_texts(docs)
-    with Workspace(spark) as work:
+    with Scratch(spark) as work:
         digests = texts.select("doc_id", F.unhex(F.sha2(_normalised(), 256)).alias("digest"))
         ledgers = digests.mapInArrow(_write_ledgers, "doc_ids array<long>, digests binary")
         ledgers = work.save(ledgers.withColumn("sender", F.monotonically_increasing_id()))

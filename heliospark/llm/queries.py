@@ -10,10 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliospark.llm import byte_bpe
-from heliospark.llm.corpus import batch_function, text_bytes
+from heliospark.llm.corpus import batch_function, in_fold, text_bytes
+from heliospark.llm.decontamination import find_benchmark_items
 from heliospark.llm.exact_duplicates import exact_duplicates
+from heliospark.llm.language_model import score_documents
+from heliospark.llm.minhash import MinHash
+from heliospark.llm.near_duplicates import near_duplicates
+from heliospark.llm.repeated_bytes import remove_repeated_bytes
+from heliospark.llm.repeated_passages import remove_repeated_passages
 from heliospark.llm.sharding import hilbert_shards
 from heliospark.llm.token_counts import count_tokens
+from heliospark.llm.toxicity import score_toxicity, train_toxicity
 
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -42,6 +49,28 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, by a model that never saw the labels of one fifth of them."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(0, 5)
+    model = train_toxicity(docs, read_table(spark, folder, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    scored = score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def lm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability under models learned from six sevenths of the corpus."""
+    scores = score_documents(read_table(spark, folder, "documents"), trains=~in_fold(2, 7))
+    numbers = "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    return scores.select("doc_id", (~F.col("trains")).alias("held_out"), *numbers)
+
+
+def near_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near copies, by four fifths of their pairs of words."""
+    minhash = MinHash(shingle_words=2, threshold=0.8)
+    return near_duplicates(read_table(spark, folder, "documents"), minhash)
+
+
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's bytes and tokens, and whether it is too long for the context."""
     counted = count_tokens(read_table(spark, folder, "documents"), tokenizer_file(WORD_TOKENIZER))
@@ -53,11 +82,28 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the runs of 35 words that occur twice."""
+    cut = remove_repeated_passages(read_table(spark, folder, "documents"), window=35)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the first one with the same text apart from white space."""
     return exact_duplicates(read_table(spark, folder, "documents"))
 
 
+def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings of earlier documents."""
+    return remove_repeated_bytes(read_table(spark, folder, "documents"), length=50).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def hilbert_sharding(spark: SparkSession, folder: str) -> DataFrame:
     """Sixteen shards of equal row counts, each compact in language, source and size."""
     described = read_table(spark, folder, "documents").select(
@@ -78,6 +124,18 @@ def hilbert_sharding(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def decontamination(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, how many benchmark items it holds with at most a fifth edited."""
+    docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return find_benchmark_items(docs, benchmark).select(
+        "doc_id",
+        (F.size("matches") > 0).alias("contaminated"),
+        F.size("matches").cast("long").alias("n_items"),
+        F.array_min("matches.edits").alias("fewest_edits"),
+        F.array_join(F.col("matches.item_id").cast("array<string>"), ",").alias("items"),
+    )
+
+
 def _digest_ids(lists: pa.Array) -> pa.Array:
     packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
     return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
