@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from heliospark.functions.times import SECOND, UNIX_EPOCH, day_of, epoch_to_local
 from heliospark.functions.values import kelvin_to_fahrenheit, zero_if_null
-from heliospark.sources.documents import has_fields, parse_document
+from heliospark.sources.documents import has_fields, is_document, parse_document
 from heliospark.tables import PULL_KEY
 
 DOCUMENT_SCHEMA = """
@@ -32,7 +32,7 @@ _CALENDAR_SECONDS = [(end - UNIX_EPOCH) // SECOND for end in (datetime.min, date
 
 
 def is_well_formed(body: Column) -> Column:
-    return _document(body).isNotNull()
+    return is_document(body, _document(body))
 
 
 def row_keys(body: Column) -> Column:

@@ -16,24 +16,32 @@ _STRICT_JSON = {
 }
 
 
+def is_document(body: Column, parsed: Column) -> Column:
+    """Whether the body is exactly one JSON value, given what ``parse_document`` made of it.
+
+    Spark's parsers ignore whatever follows the first value. But the body has to parse both as a
+    field of an object and as an element of an array, and nothing can follow a value in both.
+    """
+    as_array = F.concat(F.lit("["), body, F.lit("]"))
+    return parsed.isNotNull() & F.json_array_length(as_array).eqNullSafe(1)
+
+
 def parse_document(body: Column, schema: str, is_complete: Callable[[Column], Column]) -> Column:
-    """The body as a struct of ``schema``; null unless it is exactly one such JSON object.
+    """The JSON object that the body starts with as a struct of ``schema``, or null.
 
-    On its own ``from_json`` ignores whatever follows the first object, and turns a value of the
-    wrong type into a null that looks like an absent field. The body is therefore parsed inside
-    an envelope whose last field proves that the parser got to the end, and whose corrupt-record
-    field reports wrong types. ``is_complete`` then checks the required fields.
+    On its own ``from_json`` turns a value of the wrong type into a null that looks like an absent
+    field. The body is therefore parsed inside an envelope whose corrupt-record field reports
+    wrong types. ``is_complete`` then checks the required fields.
     """
     envelope = F.from_json(
-        F.concat(F.lit('{"documents":['), body, F.lit('],"is_closed":true}')),
-        f"documents array<struct<{schema}>>, is_closed boolean, unparsed string",
+        F.concat(F.lit('{"document":'), body, F.lit("}")),
+        f"document struct<{schema}>, unparsed string",
         _STRICT_JSON,
     )
 
     def checked(parsed: Column) -> Column:
-        document = F.get(parsed["documents"], 0)
-        is_single = parsed["is_closed"] & (F.array_size(parsed["documents"]) == 1)
-        return F.when(is_single & parsed["unparsed"].isNull() & is_complete(document), document)
+        document = parsed["document"]
+        return F.when(parsed["unparsed"].isNull() & is_complete(document), document)
 
     # As a lambda's argument the body is parsed once, however many checks look at it.
     return F.transform(F.array(envelope), checked)[0]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heliospark.functions.times import parse_day
-from heliospark.sources.documents import has_fields, nested_field, parse_document
+from heliospark.sources.documents import has_fields, is_document, nested_field, parse_document
 from heliospark.tables import PULL_KEY
 
 DOCUMENT_SCHEMA = """
@@ -35,7 +35,7 @@ _PRECIPITATION_PATHS = {
 
 
 def is_well_formed(body: Column) -> Column:
-    return _days(body).isNotNull()
+    return is_document(body, _days(body))
 
 
 def row_keys(body: Column) -> Column:

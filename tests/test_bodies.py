@@ -56,6 +56,10 @@ MALFORMED = {
     "cut off": ("five_day", five_day_body(five_day_element(DAY))[:-1]),
     "text after it": ("five_day", five_day_body() + " and more"),
     "two documents": ("five_day", f"{five_day_body()},{five_day_body()}"),
+    "closes an array": ("five_day", '{"DailyForecasts":[]}],"x":['),
+    "closes an envelope": ("five_day", '{"DailyForecasts":[]}],"is_closed":true} <html>'),
+    "closes an object": ("five_day", '{"DailyForecasts":[]}} <html>'),
+    "adds a field": ("five_day", '{},"document":{"DailyForecasts":[]}'),
     "inside an array": ("five_day", f"[{five_day_body()}]"),
     "single quotes": ("five_day", "{'DailyForecasts': []}"),
     "null day": ("five_day", five_day_body(None)),
