@@ -93,7 +93,7 @@ def huber_lines(
             _line(F.lit(None), F.lit(None)).alias("line_before"),
             (_varies("x") & (F.count("*") >= fewest_points)).alias("has_line"),
         )
-        open_lines, finished = start.where("has_line"), []
+        open_lines, finished = scratch.save(start.where("has_line")), []
         is_close = F.col("mean_loss") <= (1 + tolerance) * F.col("lower_bound") + 1e-12
         for _ in range(most_passes):
             assessed = scratch.save(_huber_pass(points.join(open_lines, key), key, threshold))

@@ -91,6 +91,8 @@ def _best_centres(profiles: DataFrame, clusters: int, starts: int) -> list[np.nd
     best = min(tried, key=lambda model: round(model.summary.trainingCost / sites, 12))
     if best.summary.numIter == _TRIAL_STEPS:
         best = fit(best.getSeed(), _MOST_STEPS)
+    if best.summary.numIter == _MOST_STEPS:
+        raise ArithmeticError(f"the clusters did not settle in {_MOST_STEPS} steps")
     return sorted(best.clusterCenters(), key=lambda centre: centre @ np.array(_HOURS))
 
 

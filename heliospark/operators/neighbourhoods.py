@@ -6,24 +6,29 @@ that it can reach, so all neighbours of a point are on the list of its own cube.
 A cube's list for a day is usually short, and is then searched as one array. A long list is cut
 into bands by value, and its cube's points into chunks; a band and a chunk make a tile of bounded
 size. A first pass over the tiles counts each point's neighbours per band. A second reads the
-middle values from the bands that hold them. Sites at the same point share that work.
+middle values from the bands that hold them. Sites at the same point share that work. Both ways do
+the same arithmetic, so a pair on the very edge is judged alike however crowded its cube is.
 """
 
 from __future__ import annotations
 
 from itertools import product
 
-import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heliospark.folders import materialize
-from heliospark.functions.geo import AXES, EARTH_RADIUS_KM, cell_of, chord_km, is_within, per_axis
+from heliospark.functions.geo import AXES, cell_of, chord_km, is_within, per_axis
 from heliospark.functions.values import zero_if_null
+from heliospark.operators import tiles
 from heliospark.operators.joins import join_large
 from heliospark.operators.sequences import Ordering, total
 
+# The tile search travels with its tasks, so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(tiles)
+
 _LIST = ["cell", "day"]
 _TILE = [*_LIST, "band", "chunk"]
 _CENTRE = ["point", "day"]
@@ -122,28 +127,16 @@ def _scan_tiles(
     visits: DataFrame, start: Column, stop: Column, members: DataFrame, radius_km: float
 ) -> DataFrame:
     """Count the members ``near`` each visit's point, and give ``[start:stop]`` of their values."""
-    least_product = EARTH_RADIUS_KM**2 - chord_km(radius_km) ** 2 / 2
-
-    def coordinates(rows: pa.Table) -> np.ndarray:
-        return np.array([axis.to_numpy() for axis in rows["point"].flatten()])
+    reach = chord_km(radius_km) ** 2
 
     def scan(chunk: pa.Table, band: pa.Table) -> pa.Table:
-        band = band.sort_by("value")
-        values, places = band["value"].to_numpy(), coordinates(band)
-        slices = map(slice, chunk["start"].to_pylist(), chunk["stop"].to_pylist())
-        counts, picks = [], []
-        for point, wanted in zip(coordinates(chunk).T, slices):
-            near = values[point @ places >= least_product]
-            counts.append(len(near))
-            picks.append(near[wanted].tolist())
-        counted = chunk.append_column("near", pa.array(counts, pa.int64()))
-        return counted.append_column("picked", pa.array(picks, pa.list_(pa.float64())))
+        return tiles.scan_tile(chunk, band, reach)
 
     asked = visits.withColumns({"start": start, "stop": stop}).drop("near", "picked")
     columns = ", ".join(f"{name} {kind}" for name, kind in asked.dtypes)
     bands = members.select(*_TILE, "point", "value").groupBy(*_TILE)
-    tiles = asked.groupBy(*_TILE).cogroup(bands)
-    return tiles.applyInArrow(scan, f"{columns}, near bigint, picked array<double>")
+    met = asked.groupBy(*_TILE).cogroup(bands)
+    return met.applyInArrow(scan, f"{columns}, near bigint, picked array<double>")
 
 
 def _each_below(count: str) -> Column:

@@ -89,7 +89,7 @@ def test_exact_median_with_ties_signs_and_close_values(spark):
     assert rows_of(found) == [(site, len(own), median(own)) for site, own in enumerate(groups)]
 
 
-@pytest.mark.parametrize("short_list, tile_side", [(1000, 1000), (20, 7)])
+@pytest.mark.parametrize("short_list, tile_side", [(1000, 1000), (20, 1000), (20, 7)])
 def test_neighbour_medians_equal_those_over_all_pairs(spark, short_list, tile_side):
     dice = Random(0)
     rows = [
@@ -106,6 +106,17 @@ def test_neighbour_medians_equal_those_over_all_pairs(spark, short_list, tile_si
     assert_same_rows(rows_of(found.select("site_id", "day", "neighbours", "median")), expected)
 
 
+@pytest.mark.parametrize("beyond_km, neighbours", [(-1e-10, {1}), (0.0, {0, 1}), (1e-10, {0})])
+def test_pairs_on_the_edge_are_judged_alike_in_sparse_and_crowded_cells(spark, beyond_km, neighbours):
+    apart = math.degrees((15 + beyond_km) / EARTH_RADIUS_KM)
+    rows = [(n, n // 2 - 30.3 + n % 2 * apart, n // 2 * 2.7, 0, float(n)) for n in range(120)]
+    sparse, crowded = (
+        rows_of(neighbour_medians(placed(spark, rows), 15.0, short_list).drop("point"))
+        for short_list in (128, 0)
+    )
+    assert sparse == crowded and {row[3] for row in sparse} == neighbours
+
+
 @pytest.mark.parametrize("chunk_size", [256, 2])
 def test_chains_equal_those_over_all_pairs(spark, chunk_size):
     sites = scattered_sites(Random(1), spread=0.09)
