@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from heliospark.folders import materialize
 from heliospark.functions.geo import to_point
-from heliospark.functions.times import DAY, HOUR, day_of, month_of, slot_of, slot_start
+from heliospark.functions.times import HOUR, month_of, slot_of, slot_start
 from heliospark.functions.values import not_null
 from heliospark.operators.neighbourhoods import neighbour_medians
 from heliospark.operators.site_days import SITE_DAY, daily_yield
@@ -52,8 +51,9 @@ def fleet_output_utc(values: DataFrame, sites: DataFrame) -> DataFrame:
     A time that a clock change repeats or skips is read with the offset before the change.
     """
     zoned = sites.where(F.col("timezone").isin(_zone_names(sites.sparkSession)))
-    readings = _with_utc(values.where(not_null("value")), zoned.select("site_id", "timezone"))
-    site_hours = readings.groupBy(slot_of(F.col("utc"), HOUR).alias("hour"), "site_id").agg(
+    readings = values.where(not_null("value")).join(zoned.select("site_id", "timezone"), "site_id")
+    utc = F.convert_timezone(F.col("timezone"), F.lit("UTC"), "date")
+    site_hours = readings.groupBy(slot_of(utc, HOUR).alias("hour"), "site_id").agg(
         F.sum("value").alias("energy_wh"), F.count("*").alias("readings")
     )
     return site_hours.groupBy(slot_start(F.col("hour"), HOUR).alias("hour_utc")).agg(
@@ -104,21 +104,6 @@ def neighbour_underperformance(
     )
 
 
-def _with_utc(readings: DataFrame, zones: DataFrame) -> DataFrame:
-    """Add ``utc``. Zone rules are slow, so they are consulted per day unless the clock changes."""
-
-    def offset_at(time: Column) -> Column:
-        return time - F.convert_timezone(F.col("timezone"), F.lit("UTC"), time)
-
-    dated = readings.withColumn("day", day_of("date"))
-    midnight = F.col("day").cast("timestamp_ntz")
-    is_steady = offset_at(midnight) == offset_at(midnight + F.lit(DAY))
-    site_days = dated.select(*SITE_DAY).distinct().join(zones, "site_id")
-    offsets = materialize(site_days.withColumn("offset", F.when(is_steady, offset_at(midnight))))
-    utc = F.col("date") - F.coalesce("offset", offset_at(F.col("date")))
-    return dated.join(offsets, SITE_DAY).withColumn("utc", utc)
-
-
 def _zone_names(spark: SparkSession) -> list[str]:
     """The IANA names whose rules the JVM has; converting from any other would fail the job."""
     java = spark.sparkContext._jvm.java

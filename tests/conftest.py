@@ -39,12 +39,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _samples("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _samples("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -63,3 +63,9 @@ def every_site_is_busy(spark: SparkSession) -> Iterator[None]:
     spark.conf.set(BUSY_SITE_SETTING, "0")
     yield
     spark.conf.unset(BUSY_SITE_SETTING)
+
+
+def _samples(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)

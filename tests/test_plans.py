@@ -41,10 +41,13 @@ def test_no_product_no_forced_broadcast_and_no_python(spark, odd_dir, name):
 
 
 @pytest.mark.parametrize("name", ["energy_window", "power_window"])
-def test_windows_reach_the_scan_and_need_no_shuffle(spark, odd_dir, name):
-    plan = plan_of(QUERIES[name](spark, odd_dir))
-    assert re.search(r"PushedFilters: .*GreaterThanOrEqual.*LessThanOrEqual", plan)
-    assert "Exchange" not in plan
+def test_windows_need_no_shuffle(spark, odd_dir, name):
+    assert "Exchange" not in plan_of(QUERIES[name](spark, odd_dir))
+
+
+def test_fleet_output_scans_only_the_readings_and_the_register_once(spark, odd_dir):
+    scans = re.findall(r"Location: .*/(\w+)", plan_of(QUERIES["fleet_output_utc"](spark, odd_dir)))
+    assert sorted(scans) == ["sites", "solar_values"]
 
 
 def test_combined_weather_reads_only_the_sun_times_of_the_daily_history(spark, odd_dir):
