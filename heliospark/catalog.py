@@ -13,6 +13,7 @@ from heliospark.plans import queries as plans
 from heliospark.quality import queries as quality
 from heliospark.reports import queries as reports
 from heliospark.sources import queries as sources
+from heliospark.sources.stores import Store, StoredTables
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -22,3 +23,13 @@ QUERIES: dict[str, Query] = {
     for name, member in vars(module).items()
     if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
 }
+
+
+def run_on_store(
+    spark: SparkSession, name: str, store: Store, folder: str | None = None, **settings: object
+) -> DataFrame:
+    """Run a report, audit or model on the tables of a store, be it a database or files.
+
+    Tables that the store lacks, such as the register, are read from ``folder``.
+    """
+    return QUERIES[name](spark, StoredTables(spark, store, folder), **settings)

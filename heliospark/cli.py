@@ -16,16 +16,17 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from heliospark import tables
-from heliospark.catalog import QUERIES
+from heliospark.catalog import QUERIES, run_on_store
 from heliospark.feeds import FEEDS
 from heliospark.operators.responses import of_feeds
 from heliospark.operators.spans import Span
 from heliospark.operators.weather import Histories
-from heliospark.plans import combined, extracts, maintenance
+from heliospark.plans import combined, extracts, maintenance, recovery
 from heliospark.plans.csv_load import ALL_LOADS, ALL_TARGETS, load_csv_folders
 from heliospark.plans.feed_run import SCHEDULED_LOADS, archive_under, run_feeds
 from heliospark.plans.loads import ENERGY_UPSERT, POWER_UPSERT
 from heliospark.session import build_session
+from heliospark.sources.addresses import read_register
 from heliospark.sources.http_client import Endpoint, HttpClient
 from heliospark.sources.jdbc_store import JdbcStore
 from heliospark.sources.requests import run_requests
@@ -64,8 +65,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def fetch(spark: SparkSession, options: Namespace) -> None:
     """Call the services for every registered site and land the responses."""
-    sites, archive = tables.SITES.read(spark, options.input), archive_under(spark, options.output)
-    extracts.fetch_feeds(sites, _source(options), archive, options.as_of)
+    sites, archive = read_register(spark, options.input), archive_under(spark, options.output)
+    extracts.fetch_feeds(sites, _source(options), archive, options.as_of, _patterns(options))
 
 
 def run(spark: SparkSession, options: Namespace) -> None:
@@ -76,7 +77,7 @@ def run(spark: SparkSession, options: Namespace) -> None:
 
 def extract(spark: SparkSession, options: Namespace) -> None:
     """Call the services for every registered site and write one CSV folder per feed."""
-    requests = run_requests(tables.SITES.read(spark, options.input), options.as_of)
+    requests = run_requests(read_register(spark, options.input), options.as_of, _patterns(options))
     for feed in FEEDS:
         extracts.extract_to_csv(feed, of_feeds(requests, feed), _source(options), options.output)
 
@@ -99,7 +100,7 @@ def compact_log(spark: SparkSession, options: Namespace) -> None:
 
 
 def merge_batches(spark: SparkSession, options: Namespace) -> None:
-    """Gather the hourly folders of the warehouse's four targets into one folder per day."""
+    """Gather the hourly folders of the warehouse's four targets into one batch each."""
     warehouse = _stores(spark, options).warehouse
     for target in ALL_TARGETS:
         maintenance.merge_batches(warehouse, target)
@@ -123,21 +124,39 @@ def rebuild_combined(spark: SparkSession, options: Namespace) -> None:
     combined.rebuild(_stores(spark, options).warehouse)
 
 
+def promote(spark: SparkSession, options: Namespace) -> None:
+    """Fill a new warehouse from the fallback store alone."""
+    stores = _stores(spark, options)
+    recovery.promote_fallback(stores.fallback, stores.warehouse, options.as_of)
+
+
+def sync_forecasts(spark: SparkSession, options: Namespace) -> None:
+    """Copy the forecast snapshots that one store missed from the other, and count the outcomes."""
+    recovery.sync_forecasts(_stores(spark, options)).groupBy("feed", "outcome").count().show()
+
+
 def stream(spark: SparkSession, options: Namespace) -> None:
     """Follow the files that arrive in the input's tables, resuming from a checkpoint."""
 
     def read(table: tables.Table) -> DataFrame:
-        return read_arrivals(spark, table, table.find(spark, options.input).path)
+        folder = table.find(spark, options.input).path
+        return read_arrivals(spark, table, folder, options.files_per_batch)
 
     job = _STREAMS[options.name](read, _stores(spark, options))
-    job.start(options.checkpoint, options.every).awaitTermination()
+    if options.every:
+        job.start(options.checkpoint, options.every).awaitTermination()
+    else:
+        job.catch_up(options.checkpoint, options.more_to_come)
 
 
 def query(spark: SparkSession, options: Namespace) -> None:
     """Run a report, an audit, a model or the trial of a load, and show or store its result."""
     function = QUERIES[options.name]
     settings = {name: getattr(options, name) for name in _settings_of(function)}
-    result = function(spark, options.input, **settings)
+    if database := _database(spark, options):
+        result = run_on_store(spark, options.name, database, options.input, **settings)
+    else:
+        result = function(spark, options.input, **settings)
     if options.save_in:
         publish(result, options.name, options.save_in)
     else:
@@ -154,38 +173,43 @@ def _parser() -> ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    reads, writes, calls, database = (ArgumentParser(add_help=False) for _ in range(4))
+    reads, writes, stamps, calls, database = (ArgumentParser(add_help=False) for _ in range(5))
     reads.add_argument("--input", required=True, help="the folder that holds the input tables")
     writes.add_argument("--output", required=True, help="the folder to write into")
     calls.add_argument("--endpoints", required=True, type=_json_file, help="JSON file, by feed")
-    calls.add_argument("--as-of", type=_utc_time, default=datetime.now(UTC).isoformat())
+    stamps.add_argument("--as-of", type=_utc_time, default=datetime.now(UTC).isoformat())
     calls.add_argument("--tasks", type=int, default=HttpSource.tasks)
     calls.add_argument("--connections-per-task", type=int, default=HttpSource.connections_per_task)
     calls.add_argument("--timeout", type=float, default=HttpClient.timeout_seconds)
     database.add_argument("--jdbc-url", help="keep the fallback store in this database")
     database.add_argument("--jdbc-properties", type=_json_file, help="JSON file: user, password")
 
-    add(fetch, reads, writes, calls)
+    add(fetch, reads, writes, stamps, calls)
     runs = add(run, writes, database)
     runs.add_argument("--input", help="a folder with payloads.parquet, to land first")
     runs.add_argument("--merge-power", action="store_true", help="keep the power table current too")
-    add(extract, reads, writes, calls)
+    add(extract, reads, writes, stamps, calls)
     add(load_csv, reads, writes, database)
     imports = add(import_tables, reads, writes, database)
     imports.add_argument("targets", nargs="+", choices=[target.name for target in ALL_TARGETS])
-    for upkeep in (compact_log, merge_batches, backfill_log, rebuild_combined):
+    for upkeep in (compact_log, merge_batches, backfill_log, rebuild_combined, sync_forecasts):
         add(upkeep, writes, database)
+    add(promote, writes, stamps, database)
     salvages = add(salvage, writes, database)
     salvages.add_argument("--since", required=True, type=date.fromisoformat, help="a day of pulls")
     streams = add(stream, reads, writes, database)
     streams.add_argument("name", choices=_STREAMS)
     streams.add_argument("--checkpoint", required=True, help="a folder for this stream alone")
     streams.add_argument("--every", help="such as '5 minutes'; without it, stop when caught up")
+    streams.add_argument("--files-per-batch", type=int, help="the most files in one micro-batch")
+    streams.add_argument("--more-to-come", action="store_true", help="the input may end mid-load")
 
     queries = add(query).add_subparsers(dest="name", required=True, metavar="name")
     for name, function in QUERIES.items():
         summary = function.__doc__
-        options = queries.add_parser(name, parents=[reads], help=summary, description=summary)
+        options = queries.add_parser(
+            name, parents=[reads, database], help=summary, description=summary
+        )
         options.add_argument("--save-in", help="a folder in which to replace <name>.parquet")
         for setting, default in _settings_of(function).items():
             flag = f"--{setting.replace('_', '-')}"
@@ -214,8 +238,15 @@ def _json_file(path: str) -> dict:
     return json.loads(Path(path).read_text(encoding="utf-8"))
 
 
+def _patterns(options: Namespace) -> dict[str, str]:
+    return {feed: fields["path"] for feed, fields in options.endpoints.items() if "path" in fields}
+
+
 def _source(options: Namespace) -> HttpSource:
-    endpoints = {feed: Endpoint(**fields) for feed, fields in options.endpoints.items()}
+    endpoints = {
+        feed: Endpoint(fields["url"], fields.get("key_variable"))
+        for feed, fields in options.endpoints.items()
+    }
     client = HttpClient(endpoints, timeout_seconds=options.timeout)
     return HttpSource(client, options.tasks, options.connections_per_task)
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from contextlib import closing
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +26,14 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def parent(self) -> Location:
+        return Location(self.spark, self.path.rstrip("/").rpartition("/")[0])
+
+    @property
+    def name(self) -> str:
+        return self.path.rstrip("/").rpartition("/")[2]
+
     def exists(self) -> bool:
         file_system, path = _resolve(self)
         return file_system.exists(path)
@@ -36,6 +47,12 @@ class Location:
         names = (entry.getPath().getName() for entry in file_system.listStatus(path))
         return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
 
+    def matches(self, pattern: str) -> list[Location]:
+        """The files and folders below this one that a glob pattern names."""
+        file_system, path = _resolve(self / pattern)
+        found = file_system.globStatus(path) or []
+        return [Location(self.spark, entry.getPath().toString()) for entry in found]
+
     def touch(self) -> None:
         self.write_text("")
 
@@ -67,16 +84,23 @@ def _resolve(location: Location):
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names, which all executors share.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out. It then gets a temporary folder, which goes
+    when the process ends.
     """
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="heliospark-"))
-        shared = context.getCheckpointDir()
-    return shared.rstrip("/")
+    if shared:
+        return shared.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return f"file:{_temporary_folder()}"
+
+
+@cache
+def _temporary_folder() -> str:
+    made = tempfile.mkdtemp(prefix="heliospark-")
+    atexit.register(shutil.rmtree, made, ignore_errors=True)
+    return made
 
 
 def new_folder(spark: SparkSession, label: str) -> str:

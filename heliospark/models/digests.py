@@ -30,6 +30,10 @@ DIGEST_OUTBOX = Table(
 )
 
 
+def days_reported(digest_date: date) -> Span:
+    return Span(digest_date - timedelta(weeks=2), digest_date)
+
+
 def build_digests(
     sites: DataFrame,
     production: DataFrame,
@@ -46,7 +50,7 @@ def build_digests(
         outlook: Coming site-days with their ``predicted_wh``.
     """
     days_ago = F.datediff(time_literal(digest_date), "day")
-    recent = production.where(Span.since(digest_date - timedelta(weeks=2)).holds("day"))
+    recent = production.where(days_reported(digest_date).holds("day"))
     weeks = recent.groupBy("site_id").agg(
         F.sum(F.when(days_ago.between(1, 7), F.col("energy_wh"))).alias("last_week_wh"),
         F.sum(F.when(days_ago.between(8, 14), F.col("energy_wh"))).alias("week_before_wh"),

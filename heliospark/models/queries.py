@@ -64,7 +64,8 @@ def subscription_digests(
     log, sites = SOLAR_PRODUCTION.read(spark, data_dir), SITES.read(spark, data_dir)
     days = production_weather_daily(spark, data_dir)
     coming = forecasts.outlook(days, log, sites)
-    built = digests.build_digests(sites, daily_production(log), days, coming, digest_date)
+    recent = SOLAR_PRODUCTION.read(spark, data_dir, digests.days_reported(digest_date))
+    built = digests.build_digests(sites, daily_production(recent), days, coming, digest_date)
     outbox = ParquetStore(spark, output_dir or new_folder(spark, "outbox"))
     return digests.deliver(outbox, built, digest_date)
 

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heliospark.folders import Scratch
-from heliospark.functions.times import time_literal
+from heliospark.functions.times import day_of
 from heliospark.functions.values import not_null
 from heliospark.operators.joins import join_summary
 from heliospark.operators.snapshots import unseen_snapshots
@@ -31,14 +31,18 @@ LAST_REFRESHES = Table(
     version=("last_refresh",),
 )
 
+_LONG_SILENCE = timedelta(weeks=1)
+_MOST_LISTED_SITES = 10_000
 
-def stored_histories(warehouse: ParquetStore) -> Histories:
-    return Histories(warehouse.scan(FIVE_DAY_HISTORY), warehouse.scan(DAILY_HISTORY))
 
+def stored_histories(warehouse: ParquetStore, loaded_since: date | None = None) -> Histories:
+    tables = FIVE_DAY_HISTORY, DAILY_HISTORY
+    return Histories(*(warehouse.scan(table, loaded_since) for table in tables))
 
-def refresh(warehouse: ParquetStore, histories: Histories | None = None) -> None:
-    """One refresh of all sites, over ``histories`` or else all that the warehouse holds."""
-    rows = combine_weather(histories or stored_histories(warehouse))
+
+def refresh(warehouse: ParquetStore, histories: Histories) -> None:
+    """One refresh of all sites, over the whole of the given ``histories``."""
+    rows = combine_weather(histories)
     unseen = unseen_snapshots(rows, warehouse.read(COMBINED_WEATHER), COMBINED_WEATHER.load_key)
     warehouse.append(COMBINED_WEATHER, unseen)
 
@@ -48,15 +52,23 @@ def rebuild(warehouse: ParquetStore, histories: Histories | None = None) -> None
     warehouse.rewrite(COMBINED_WEATHER, replay_refreshes(histories or stored_histories(warehouse)))
 
 
+def refresh_after_load(warehouse: ParquetStore, pulls: DataFrame) -> None:
+    """One refresh of the sites that ``pulls`` names, or of all sites if it is the very first."""
+    sites = _refresh_times(pulls)
+    rows = combine_weather(days_that_can_change(warehouse, sites))
+    if warehouse.has(LAST_REFRESHES):
+        rows = join_summary(rows, sites, ["site_id"], "left_semi")
+    _append(warehouse, rows)
+    warehouse.upsert(LAST_REFRESHES, sites)
+
+
 def refresh_after_batch(warehouse: ParquetStore, pulls: DataFrame, batch: str) -> None:
     """Refresh each site once for every ``as_of`` at which ``pulls`` has a forecast for it.
 
     Both histories must already hold the batch. Its snapshots become visible one stamp at a time,
     while all other rows count as history, also when the call is repeated after a failure.
     """
-    sites = pulls.groupBy("site_id").agg(
-        F.min("as_of").alias("first_refresh"), F.max("as_of").alias("last_refresh")
-    )
+    sites = _refresh_times(pulls)
     histories = days_that_can_change(warehouse, sites)
     is_new = F.col(BATCH) == batch
     first_refreshes = sites.select("site_id", F.col("first_refresh").alias("refreshed_at"))
@@ -65,7 +77,7 @@ def refresh_after_batch(warehouse: ParquetStore, pulls: DataFrame, batch: str) -
     warehouse.upsert(LAST_REFRESHES, sites)
 
 
-def catch_up(warehouse: ParquetStore, sites: DataFrame, batch: str) -> None:
+def catch_up(warehouse: ParquetStore, sites: DataFrame, batch: str | None = None) -> None:
     """Make the refreshes due at the stamps in the histories, up to each site's ``last_refresh``."""
     replayed = replay_refreshes(days_that_can_change(warehouse, sites))
     rows = join_summary(replayed, sites, ["site_id"])
@@ -73,17 +85,22 @@ def catch_up(warehouse: ParquetStore, sites: DataFrame, batch: str) -> None:
     warehouse.upsert(LAST_REFRESHES, sites)
 
 
-def catch_up_fully(warehouse: ParquetStore) -> None:
-    """Make the refreshes that ``catch_up`` was told to leave for later."""
-    sites = warehouse.read(LAST_REFRESHES).withColumn("first_refresh", _after_last_refresh())
-    _append(warehouse, replay_refreshes(days_that_can_change(warehouse, sites)))
+def catch_up_waiting(warehouse: ParquetStore, newest: DataFrame) -> None:
+    """Refresh the sites whose ``newest`` load, named by its ``as_of``, has had no refresh yet."""
+    known = newest.join(warehouse.read(LAST_REFRESHES), "site_id")
+    with Scratch(warehouse.spark) as scratch:
+        waiting = scratch.save(_refresh_times(known.where("as_of > last_refresh")))
+        if not waiting.isEmpty():
+            catch_up(warehouse, waiting)
 
 
 def days_that_can_change(warehouse: ParquetStore, sites: DataFrame) -> Histories:
     """Both histories, cut to the days for which ``sites`` have a row that no refresh has seen.
 
     Only these days can add combined rows, so an hourly refresh reads about a week of history
-    however long the whole has grown. For a site's first refresh, all its rows are unseen.
+    however long the whole has grown. The unseen rows are found in the folders loaded since the
+    last refreshes. Sites that are new or were long silent would widen that range to everything,
+    so their rows are sought apart, by the site ids that the files are sorted by.
     """
     histories = stored_histories(warehouse)
     if not warehouse.has(LAST_REFRESHES):
@@ -95,21 +112,33 @@ def days_that_can_change(warehouse: ParquetStore, sites: DataFrame) -> Histories
         .join(warehouse.read(LAST_REFRESHES), "site_id", "left")
         .withColumn("since", since)
     )
-    new_site = F.when(F.col("since").isNull(), F.col("site_id"))
-    earliest, first_new_site = unseen_since.agg(F.min("since"), F.min(new_site)).collect()[0]
+    silence = F.col("first_refresh") - F.col("since")
+    is_steady = not_null("since") & (silence <= F.lit(_LONG_SILENCE))
+    earliest, others = unseen_since.agg(
+        F.min(F.when(is_steady, day_of("since"))), F.count_if(~is_steady)
+    ).collect()[0]
+    rows = stored_histories(warehouse, earliest or date.max).stacked()
+    if others > _MOST_LISTED_SITES:
+        rows = histories.stacked()
+    elif others:
+        site_ids = [site.site_id for site in unseen_since.where(~is_steady).collect()]
+        rows = rows.union(histories.where(F.col("site_id").isin(site_ids)).stacked())
 
-    # The two constant bounds let the scan skip old files by their statistics.
-    stamp = F.col("time_recorded")
-    may_be_unseen = (stamp >= time_literal(earliest)) | (F.col("site_id") >= F.lit(first_new_site))
-    site_days = histories.where(may_be_unseen).stacked().groupBy("site_id", "day")
     unseen = (
-        site_days.agg(F.max(stamp).alias("time_recorded"))
+        rows.groupBy("site_id", "day")
+        .agg(F.max("time_recorded").alias("newest"))
         .join(unseen_since, "site_id")
-        .where(F.col("since").isNull() | (stamp >= F.col("since")))
+        .where(F.col("since").isNull() | (F.col("newest") >= F.col("since")))
     )
     return histories.where(on_days(distinct_days(unseen, "day")))
 
 
+def _refresh_times(pulls: DataFrame) -> DataFrame:
+    return pulls.groupBy("site_id").agg(
+        F.min("as_of").alias("first_refresh"), F.max("as_of").alias("last_refresh")
+    )
+
+
 def _after_last_refresh() -> Column:
     return F.col("last_refresh") + F.lit(timedelta.resolution)
 

@@ -10,7 +10,7 @@ from heliospark.plans.loads import FORECAST_LOADS, READING_LOADS, Loader
 from heliospark.session import run_together
 from heliospark.sources.csv_folders import read_csv
 from heliospark.sources.stores import Stores
-from heliospark.tables import COMBINED_WEATHER
+from heliospark.tables import COMBINED_WEATHER, PULL_KEY
 
 ALL_LOADS = READING_LOADS + FORECAST_LOADS
 ALL_TARGETS = (*(load.target for load in ALL_LOADS), COMBINED_WEATHER)
@@ -25,4 +25,5 @@ def load_csv_folders(stores: Stores, *, energy: str, power: str, five_day: str,
             loader.stage_and_load(feed, read_csv(stores.spark, folders[feed], feed.staging))
 
         run_together(stores.spark, [partial(branch, feed) for feed in folders])
-    combined.refresh(stores.warehouse)
+    five_day_pulls, daily_pulls = (stores.read(feed.staging)[PULL_KEY] for feed in (FIVE_DAY, DAILY))
+    combined.refresh_after_load(stores.warehouse, five_day_pulls.union(daily_pulls))

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliospark.feeds import ENERGY, POWER, Feed
-from heliospark.operators.responses import accepted, decode_accepted, judge
+from heliospark.folders import materialize
+from heliospark.operators.responses import HTTP_OK, accepted, decode_accepted, judge
 from heliospark.sources import reading_bodies
+from heliospark.sources.addresses import request_path
 from heliospark.sources.archive import Archive
 from heliospark.sources.csv_folders import write_csv
 from heliospark.sources.requests import run_requests
@@ -17,12 +20,47 @@ from heliospark.sources.services import Source
 from heliospark.tables import RESPONSE_KEY
 
 
-def fetch_feeds(sites: DataFrame, source: Source, archive: Archive, as_of: datetime) -> DataFrame:
+def fetch_feeds(
+    sites: DataFrame,
+    source: Source,
+    archive: Archive,
+    as_of: datetime,
+    patterns: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Ask for all four feeds of every site, land the responses and return them as landed.
 
     Repeating a fetch with the same ``as_of`` only makes the requests that were not landed.
     """
-    return archive.read(archive.add(run_requests(sites, as_of), source.fetch))
+    return archive.read(archive.add(run_requests(sites, as_of, patterns), source.fetch))
+
+
+def fetch_at_addresses(
+    due: DataFrame,
+    register: DataFrame,
+    patterns: Mapping[str, str],
+    source: Source,
+    archive: Archive,
+) -> DataFrame:
+    """Make the ``due`` requests at their sites' own paths, land the answers and report on each.
+
+    ``due`` has a ``site_id``, ``feed``, ``load_id`` and ``as_of``. A feed's pattern may name any
+    column of the ``register``. The ``outcome`` is ``fetched``, ``failed``, or ``no_address`` if
+    the site or a value of its path is missing, in which case nothing is called.
+    """
+    requests = due.select(*RESPONSE_KEY, "load_id").join(register, "site_id", "left")
+    requests = materialize(requests.withColumn("request_path", request_path(patterns)))
+    has_address = F.col("request_path").isNotNull()
+    loads = archive.add(requests.where(has_address), source.fetch)
+    landed = archive.read(loads, list(patterns), with_paths=True).select(
+        *RESPONSE_KEY, "request_path", "status", F.sha2("body", 256).alias("body_sha256")
+    )
+    outcome = F.when(~has_address, "no_address").when(F.col("status") == HTTP_OK, "fetched")
+    return (
+        requests.select(*RESPONSE_KEY)
+        .join(landed, RESPONSE_KEY, "left")
+        .withColumn("outcome", outcome.otherwise("failed"))
+        .select(*RESPONSE_KEY, "request_path", "outcome", "status", "body_sha256")
+    )
 
 
 def extract_readings(requests: DataFrame, source: Source, archive: Archive) -> DataFrame:

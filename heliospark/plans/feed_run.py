@@ -3,6 +3,7 @@
 A run takes on an intake of the archive, and marks it as finished after its last write. If it is
 interrupted, the next start repeats it, on the same responses and under the same batch name, before
 it takes on anything new. Every write is safe to repeat, so each target gets each load once.
+While one store is down, the other goes on to get the later intakes, and each keeps their order.
 """
 
 from __future__ import annotations
@@ -16,11 +17,19 @@ from pyspark.sql import functions as F
 from heliospark.feeds import DAILY, ENERGY, FIVE_DAY, POWER
 from heliospark.operators.responses import ACCEPTED, accepted
 from heliospark.plans import combined
-from heliospark.plans.loads import ENERGY_UPSERT, FORECAST_LOADS, PRODUCTION_APPEND, Load, Loader
+from heliospark.plans.loads import (
+    ENERGY_UPSERT,
+    FORECAST_LOADS,
+    PRODUCTION_APPEND,
+    Load,
+    Loader,
+    StoreFailed,
+)
 from heliospark.session import run_together
 from heliospark.sources.archive import Archive
+from heliospark.sources.parquet_store import ParquetStore
 from heliospark.sources.stores import Store, Stores
-from heliospark.tables import COMBINED_WEATHER, LANDING, PAYLOADS, Table
+from heliospark.tables import COMBINED_WEATHER, LANDING, PAYLOADS, WAREHOUSE, Table
 
 # Power is staged by the scheduled run, but merged only by the readings and CSV loads.
 SCHEDULED_LOADS = (ENERGY_UPSERT, PRODUCTION_APPEND, *FORECAST_LOADS)
@@ -44,6 +53,7 @@ def run_feeds(
     output_dir: str,
     *,
     fallback: Store | None = None,
+    warehouse: ParquetStore | None = None,
     loads: Sequence[Load] = SCHEDULED_LOADS,
     should_stop: Callable[[], bool] | None = None,
 ) -> Stores:
@@ -56,34 +66,52 @@ def run_feeds(
         input_dir: None to work only from what is stored, as after a fetch or a failure.
         output_dir: Holds the folders ``landing``, ``warehouse`` and ``fallback``.
         fallback: A store to use instead of the ``fallback`` folder.
+        warehouse: A store to use instead of the ``warehouse`` folder.
         loads: The targets to write; add ``POWER_UPSERT`` to merge power as well.
         should_stop: Asked before each target write; see ``Loader``.
+
+    Raises:
+        StoreFailed: Once everything has reached the store that did not fail.
     """
-    archive, stores = archive_under(spark, output_dir), Stores.under(spark, output_dir, fallback)
+    archive = archive_under(spark, output_dir)
+    stores = Stores.under(spark, output_dir, fallback, warehouse)
     if input_dir:
         archive.add(PAYLOADS.read(spark, input_dir))
+    errors: dict[str, Exception] = {}
     for intake in archive.close_intake():
-        _carry_out(archive.read_intake(intake), Loader(stores, loads, f"run-{intake}", should_stop))
-        archive.finish_intake(intake)
+        due = stores.by_name().keys() - archive.served_by_intake(intake) - errors.keys()
+        try:
+            if due:
+                loader = Loader(stores, loads, f"run-{intake}", should_stop, homes=due)
+                _carry_out(archive.read_intake(intake), loader)
+        except StoreFailed as failure:
+            errors |= failure.errors
+        if errors:
+            for home in due - errors.keys():
+                archive.mark_served(intake, home)
+        else:
+            archive.finish_intake(intake)
+    if errors:
+        raise StoreFailed(errors)
     return stores
 
 
 def _carry_out(landed: DataFrame, loader: Loader) -> None:
-    warehouse, run = loader.stores.warehouse, loader.batch
     with loader:
         judged = loader.screen(landed)
 
         def load_forecasts() -> None:
             loader.load_feeds(judged, FIVE_DAY, DAILY)
             loader.stop_if_asked(COMBINED_WEATHER)
-            combined.refresh_after_batch(warehouse, accepted(judged, FIVE_DAY, DAILY), run)
+            pulls = accepted(judged, FIVE_DAY, DAILY)
+            loader.deliver(WAREHOUSE, combined.refresh_after_batch, pulls, loader.batch)
 
         load_readings = partial(loader.load_feeds, judged, ENERGY, POWER)
         quarantine = partial(loader.quarantine, judged)
-        run_together(warehouse.spark, [load_forecasts, load_readings, quarantine])
+        run_together(landed.sparkSession, [load_forecasts, load_readings, quarantine])
         finished = judged.groupBy("load_id").agg(
             F.max("as_of").alias("as_of"),
             F.count("*").alias("responses"),
             F.count_if(F.col("verdict") != ACCEPTED).alias("refused"),
         )
-        warehouse.append(FINISHED_LOADS, finished, run)
+        loader.deliver(WAREHOUSE, lambda store: store.append(FINISHED_LOADS, finished, loader.batch))

@@ -6,7 +6,7 @@ Batch jobs and streams all go through ``Loader``, and differ only in the loads t
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,11 +18,12 @@ from heliospark.operators import conform, production_log, responses
 from heliospark.operators.pulls import AuditedPulls, broadcast_if_few
 from heliospark.operators.spans import Span
 from heliospark.operators.unions import labelled_union
-from heliospark.session import run_together
-from heliospark.sources.stores import Store, Stores, append_unseen, loaded_between
+from heliospark.session import cached, run_together
+from heliospark.sources.stores import Store, Stores, append_unseen
 from heliospark.tables import (
     DAILY_FALLBACK,
     DAILY_HISTORY,
+    FALLBACK,
     FIVE_DAY_FALLBACK,
     FIVE_DAY_HISTORY,
     PULL_KEY,
@@ -30,6 +31,7 @@ from heliospark.tables import (
     SOLAR_POWER_VALUES,
     SOLAR_PRODUCTION,
     SOLAR_VALUES,
+    WAREHOUSE,
     Table,
 )
 
@@ -56,9 +58,10 @@ def _upsert_power(store: Store, pulls: AuditedPulls, batch: str) -> None:
 def _append_production(store: Store, pulls: AuditedPulls, batch: str) -> None:
     # A high-water mark before the oldest pulled day lets every reading through, as none does.
     recent = store.read(SOLAR_PRODUCTION, Span.since(pulls.filled.days().first))
-    stamped = loaded_between(store, SOLAR_PRODUCTION, pulls.stamps)
+    stamped = store.loaded_between(SOLAR_PRODUCTION, pulls.stamps)
     cutoffs = production_log.pull_cutoffs(pulls, production_log.high_water_marks(recent), stamped)
-    store.append(SOLAR_PRODUCTION, production_log.lookback_filter(pulls, cutoffs), batch)
+    readings = production_log.lookback_filter(pulls, cutoffs)
+    store.append(SOLAR_PRODUCTION, readings, batch, pulls.stamps)
 
 
 def _append_five_day(store: Store, pulls: AuditedPulls, batch: str) -> None:
@@ -97,17 +100,28 @@ class LoadStopped(Exception):
     """A job was asked to stop and did so between two target writes. Start it again to finish."""
 
 
+class StoreFailed(OSError):
+    """Some stores did not get a batch, for the ``errors`` by their names. The others did."""
+
+    def __init__(self, errors: dict[str, Exception]):
+        super().__init__("; ".join(f"the {home} failed: {error}" for home, error in errors.items()))
+        self.errors = errors
+        self.__cause__ = next(iter(errors.values()))
+
+
 class Loader:
     """Carries one batch of input into the stores. Use it in a ``with`` block.
 
-    Feeds and targets are independent of each other and are written concurrently. A failed write
-    is raised once the others have ended. Every write is safe to repeat.
+    Feeds and targets are independent of each other and are written concurrently. A store that
+    fails is left alone from then on while the other is loaded in full; ``StoreFailed`` is raised
+    when the block ends. Every write is safe to repeat.
 
     Args:
         batch: The name under which appended rows are stored. A repetition after a failure
             should use the same name and the same input.
         should_stop: Asked before each target write; if it says yes, ``LoadStopped`` is raised.
         keep_staged: Whether to stage in the stores' staging tables, or only in scratch space.
+        homes: The names of the stores to deliver to.
     """
 
     def __init__(
@@ -117,19 +131,32 @@ class Loader:
         batch: str | None = None,
         should_stop: Callable[[], bool] | None = None,
         keep_staged: bool = True,
+        homes: Collection[str] = (WAREHOUSE, FALLBACK),
     ):
         self.stores = stores
         self.batch = batch or uuid.uuid4().hex
         self._loads = loads
         self._should_stop = should_stop
         self._keep_staged = keep_staged
+        self._homes = homes
+        self._errors: dict[str, Exception] = {}
         self._scratch = Scratch(stores.spark)
 
     def __enter__(self) -> Loader:
         return self
 
-    def __exit__(self, *exception: object) -> None:
+    def __exit__(self, raised: type | None, *details: object) -> None:
         self._scratch.close()
+        if self._errors and not raised:
+            raise StoreFailed(self._errors)
+
+    def deliver(self, home: str, write: Callable[..., None], *arguments: object) -> None:
+        """Call ``write(store, *arguments)``, unless that store has failed or is not served."""
+        if home in self._homes and home not in self._errors:
+            try:
+                write(self.stores.by_name()[home], *arguments)
+            except Exception as error:
+                self._errors.setdefault(home, error)
 
     def load_payloads(self, payloads: DataFrame) -> DataFrame:
         """Screen, quarantine, stage and load the payloads of the loads' feeds.
@@ -149,7 +176,7 @@ class Loader:
     def quarantine(self, judged: DataFrame) -> None:
         """Keep the refused responses, with body and reason, in the warehouse."""
         refused = responses.refused(judged)
-        append_unseen(self.stores.warehouse, REFUSED_PAYLOADS, refused, self.batch)
+        self.deliver(WAREHOUSE, append_unseen, REFUSED_PAYLOADS, refused, self.batch)
 
     def load_feeds(self, judged: DataFrame, *feeds: Feed) -> None:
         """Decode, stage and load the accepted responses of ``feeds``."""
@@ -161,14 +188,17 @@ class Loader:
         self._together(*(partial(branch, feed) for feed in feeds))
 
     def stage_and_load(self, feed: Feed, rows: DataFrame) -> None:
-        """Replace the feed's staging table in both stores, and load its targets from there."""
+        """Replace the feed's staging table in each store and load its targets, all from ``rows``."""
         if not self._keep_staged:
             self.load_staged(feed, self._scratch.save(feed.staging.conform(rows)))
             return
-        self.stores.warehouse.replace(feed.staging, rows)
-        staged = self.stores.warehouse.read(feed.staging)
-        stage_fallback = partial(self.stores.fallback.replace, feed.staging, staged)
-        self._together(stage_fallback, partial(self.load_staged, feed, staged))
+        with cached(feed.staging.conform(rows)) as staged:
+
+            def stage(store: Store) -> None:
+                store.replace(feed.staging, staged)
+
+            stagings = (partial(self.deliver, home, stage) for home in self._homes)
+            self._together(*stagings, partial(self.load_staged, feed, staged))
 
     def load_staged(self, feed: Feed, staged: DataFrame) -> None:
         """Audit a feed's staged pulls and load them, if any target is loaded from that feed."""
@@ -192,14 +222,14 @@ class Loader:
 
     def _write(self, load: Load, pulls: AuditedPulls) -> None:
         self.stop_if_asked(load.target)
-        load.write(self.stores.home_of(load.target), pulls, self.batch)
+        self.deliver(load.target.home, load.write, pulls, self.batch)
 
     def _quarantine_pulls(self, feed: Feed, loads: Sequence[Load], pulls: AuditedPulls) -> None:
         targets = (load.target for load in loads)
         by_target = {target.name: pulls.rejected(keyed=bool(target.key)) for target in targets}
         rejected = broadcast_if_few(labelled_union("target", by_target), pulls.flawed * len(loads))
         rows = pulls.rows.join(rejected, PULL_KEY)
-        append_unseen(self.stores.warehouse, feed.quarantine, rows, self.batch, pulls.stamps)
+        self.deliver(WAREHOUSE, append_unseen, feed.quarantine, rows, self.batch, pulls.stamps)
 
     def _together(self, *actions: Callable[[], None]) -> None:
         run_together(self.stores.spark, actions)

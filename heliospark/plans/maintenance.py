@@ -14,14 +14,14 @@ from heliospark.operators.conform import conform_readings, fit_fallback_widths
 from heliospark.operators.pulls import unambiguous_lines
 from heliospark.operators.snapshots import uniquely_keyed_snapshots
 from heliospark.operators.spans import Span
-from heliospark.sources.parquet_store import ParquetStore
+from heliospark.sources.parquet_store import BASE_BATCH, ParquetStore
 from heliospark.sources.stores import Store, Stores
 from heliospark.tables import FIVE_DAY_FALLBACK, SOLAR_PRODUCTION, Table
 
 
 def merge_batches(store: ParquetStore, table: Table) -> None:
     """Rewrite an append-only table as one batch. Its rows stay, its many small folders go."""
-    if len(store.batches(table)) > 1:
+    if set(store.batches(table)) - {BASE_BATCH}:
         store.rewrite(table, store.read(table))
 
 

@@ -7,32 +7,39 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from contextlib import suppress
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliospark import tables
 from heliospark.feeds import DAILY, ENERGY, FEEDS, FIVE_DAY, POWER, Feed
-from heliospark.folders import new_folder
-from heliospark.functions.times import time_literal
+from heliospark.folders import materialize, new_folder
+from heliospark.functions.times import day_of, time_literal
 from heliospark.operators.pulls import newest_pulls
+from heliospark.operators.spans import Span
 from heliospark.operators.unions import labelled_union
 from heliospark.operators.weather import Histories, combine_weather
-from heliospark.plans import combined, extracts, loads, maintenance
+from heliospark.plans import combined, extracts, loads, maintenance, recovery, subscriptions
 from heliospark.plans.feed_run import SCHEDULED_TARGETS, run_feeds
-from heliospark.plans.loads import Load, Loader, LoadStopped
+from heliospark.plans.loads import Load, Loader, LoadStopped, StoreFailed
 from heliospark.plans.totals import staging_totals, target_totals
 from heliospark.quality.freshness import load_extents
 from heliospark.session import run_together
+from heliospark.sources.addresses import read_register
 from heliospark.sources.archive import Archive, manifest
 from heliospark.sources.csv_folders import read_csv
+from heliospark.sources.parquet_store import ParquetStore
 from heliospark.sources.services import RecordedSource
 from heliospark.sources.stores import Stores, new_stores
 
 _LOGS = (tables.SOLAR_PRODUCTION, tables.FIVE_DAY_HISTORY, tables.DAILY_HISTORY)
+_FORECAST_PATHS = {
+    FIVE_DAY.name: "/five_day/{location_key}",
+    DAILY.name: "/daily?lat={latitude:.4f}&lon={longitude:.4f}",
+}
 
 
 def hourly_feed_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +60,81 @@ def feed_run_restart(spark: SparkSession, data_dir: str, writes_before_stop: int
     return load_extents({log: stores.read(log) for log in (*_LOGS, tables.COMBINED_WEATHER)})
 
 
+def warehouse_outage_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An outage drill: run with the warehouse out of reach, then again; the totals after each."""
+    output_dir = new_folder(spark, "outage-drill")
+    stores = Stores.under(spark, output_dir).import_tables(data_dir, tables.SOLAR_VALUES, *_LOGS)
+
+    def totals_after_run(warehouse: ParquetStore) -> DataFrame:
+        try:
+            run_feeds(spark, data_dir, output_dir, warehouse=warehouse)
+            has_failed = False
+        except StoreFailed:
+            has_failed = True
+        totals = target_totals(stores, SCHEDULED_TARGETS)
+        return materialize(totals.withColumn("run_failed", F.lit(has_failed)))
+
+    outage = totals_after_run(ParquetStore(spark, "unreachable://warehouse"))
+    return labelled_union("phase", {"outage": outage, "recovered": totals_after_run(stores.warehouse)})
+
+
+def fallback_promotion(
+    spark: SparkSession, data_dir: str, promoted_at: datetime = datetime(2024, 11, 10)
+) -> DataFrame:
+    """Rebuild a lost warehouse from the fallback store; the rows of its four tables."""
+    copies = tables.SOLAR_VALUES, tables.FIVE_DAY_FALLBACK, tables.DAILY_FALLBACK
+    stores = new_stores(spark).import_tables(data_dir, *copies)
+    recovery.promote_fallback(stores.fallback, stores.warehouse, promoted_at)
+
+    def listed(target: tables.Table) -> DataFrame:
+        def own(kind: str, *names: str) -> Column:
+            return F.coalesce(*(target.columns.keys() & names), F.lit(None).cast(kind))
+
+        return stores.read(target).select(
+            "site_id",
+            F.col(target.stamp).alias("load_stamp"),
+            day_of(target.dated_by).alias("day"),
+            own("timestamp_ntz", "production_time").alias("reading_time"),
+            own("double", target.measure).alias("value"),
+            own("string", "day_phrase", "weather_description").alias("phrase"),
+            own("timestamp_ntz", "sunrise").alias("sunrise"),
+            own("timestamp_ntz", "sunset").alias("sunset"),
+            own("double", "daylight").alias("daylight"),
+        )
+
+    targets = (*_LOGS, tables.COMBINED_WEATHER)
+    return labelled_union("target", {target.name: listed(target) for target in targets})
+
+
+def forecast_store_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the forecast snapshots that one store missed from the other; each one's outcome."""
+    stores = new_stores(spark)
+    stores.import_tables(data_dir, *(load.target for load in loads.FORECAST_LOADS))
+    return recovery.sync_forecasts(stores)
+
+
+def subscription_schedule(
+    spark: SparkSession,
+    data_dir: str,
+    first_run: date = date(2024, 9, 27),
+    last_run: date = date(2024, 11, 12),
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Queue the digests that are due on a range of run dates, each once; the whole queue."""
+    store = ParquetStore(spark, output_dir or new_folder(spark, "queue"))
+    sign_ups, sites = (table.read(spark, data_dir) for table in (tables.SUBSCRIPTIONS, tables.SITES))
+    subscriptions.queue_deliveries(store, sign_ups, sites, Span(first_run, last_run))
+    return store.read(subscriptions.DELIVERY_QUEUE)
+
+
+def site_forecast_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch and land the recorded forecasts at each site's own address; each request's outcome."""
+    source = RecordedSource(tables.PAYLOADS.read(spark, data_dir))
+    due, register = source.requests(FIVE_DAY, DAILY), read_register(spark, data_dir)
+    archive = Archive(spark, new_folder(spark, "landing"))
+    return extracts.fetch_at_addresses(due, register, _FORECAST_PATHS, source, archive)
+
+
 def readings_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Energy and power responses into both current-state tables and the log; all their rows."""
     targets = [load.target for load in loads.READING_LOADS]

@@ -1,4 +1,4 @@
-"""The reports, over a folder of tables."""
+"""The reports, over a folder of tables or a store in its place; see ``catalog.run_on_store``."""
 
 from __future__ import annotations
 
@@ -8,16 +8,19 @@ from heliospark.feeds import ENERGY, POWER
 from heliospark.operators import production_log
 from heliospark.operators.unions import labelled_union
 from heliospark.operators.weather import Histories
-from heliospark.reports import fleet, forecasts, production, sketches, weather
-from heliospark.sources.stores import publish
+from heliospark.reports import fallback, fleet, forecasts, production, sketches, weather
+from heliospark.sources.stores import fallback_in, publish
 from heliospark.tables import (
+    DAILY_FALLBACK,
     DAILY_HISTORY,
+    FIVE_DAY_FALLBACK,
     FIVE_DAY_HISTORY,
     RAW_SOLAR_ENERGY,
     SITES,
     SOLAR_POWER_VALUES,
     SOLAR_PRODUCTION,
     SOLAR_VALUES,
+    TableSource,
 )
 
 
@@ -86,6 +89,14 @@ def production_weather_daily(
     return publish(days, "production_weather_daily", output_dir)
 
 
+def fallback_daily_report(spark: SparkSession, data_dir: str | TableSource) -> DataFrame:
+    """Each site's daily energy, peak power and weather, from the fallback store alone."""
+    needed = SOLAR_VALUES, SOLAR_POWER_VALUES, FIVE_DAY_FALLBACK, DAILY_FALLBACK
+    store = fallback_in(spark, data_dir, needed) if isinstance(data_dir, str) else data_dir
+    energy, power, *histories = (store.read(table) for table in needed)
+    return fallback.daily_report(energy, power, Histories(*histories))
+
+
 def day_ahead_weather_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day of production with the forecast that was known before it began."""
     values, daily = SOLAR_VALUES.read(spark, data_dir), DAILY_HISTORY.read(spark, data_dir)

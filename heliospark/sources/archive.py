@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from heliospark.folders import Location
 from heliospark.operators.responses import distinct_responses
-from heliospark.tables import PAYLOADS, RESPONSE_KEY
+from heliospark.tables import ANSWERS, PAYLOADS, RESPONSE_KEY
 
 _LOAD_FOLDER = "load"
 _FEED_FOLDER = "kind"
@@ -55,9 +55,18 @@ class Archive:
     def loads(self) -> set[str]:
         return set(self._folder.partition_values(_LOAD_FOLDER))
 
-    def read(self, loads: Collection[str] | None = None, feeds: Collection[str] = ()) -> DataFrame:
-        """The landed responses; all of them, or only those of some ``loads`` or ``feeds``."""
-        return self._read_where(loads, F.col(_FEED_FOLDER).isin(*feeds) if feeds else F.lit(True))
+    def read(
+        self,
+        loads: Collection[str] | None = None,
+        feeds: Collection[str] = (),
+        with_paths: bool = False,
+    ) -> DataFrame:
+        """The landed responses; all of them, or only those of some ``loads`` or ``feeds``.
+
+        ``with_paths`` adds the ``request_path`` that was called, null where none was recorded.
+        """
+        rows = self._read_where(loads, F.col(_FEED_FOLDER).isin(*feeds) if feeds else F.lit(True))
+        return rows if with_paths else PAYLOADS.conform(rows)
 
     def close_intake(self) -> list[str]:
         """Close the open intake, if any, and return all unfinished ones, oldest first."""
@@ -70,7 +79,14 @@ class Archive:
         folder = self._intakes / f"closed={name}"
         notes = (folder / f"loads={note}" for note in folder.partition_values("loads"))
         loads = {load for note in notes for load in note.read_text().split()}
-        return self._read_where(loads, F.col(_INTAKE) == name)
+        return PAYLOADS.conform(self._read_where(loads, F.col(_INTAKE) == name))
+
+    def served_by_intake(self, name: str) -> set[str]:
+        """The stores that have all of an intake which others still lack."""
+        return set((self._intakes / f"closed={name}").partition_values("served"))
+
+    def mark_served(self, name: str, store: str) -> None:
+        (self._intakes / f"closed={name}" / f"served={store}").touch()
 
     def finish_intake(self, name: str) -> None:
         (self._intakes / f"finished={name}").touch()
@@ -81,11 +97,11 @@ class Archive:
     def _read_where(self, loads: Collection[str] | None, condition: Column) -> DataFrame:
         wanted = self.loads() if loads is None else self.loads().intersection(loads)
         if not wanted:
-            return PAYLOADS.empty(self._spark)
+            return ANSWERS.empty(self._spark)
         folders = [(self._folder / f"{_LOAD_FOLDER}={load}").path for load in sorted(wanted)]
-        schema = f"{PAYLOADS.ddl}, {_INTAKE} string, {_LOAD_FOLDER} string, {_FEED_FOLDER} string"
+        schema = f"{ANSWERS.ddl}, {_INTAKE} string, {_LOAD_FOLDER} string, {_FEED_FOLDER} string"
         landed = self._spark.read.schema(schema).option("basePath", self._folder.path)
-        return PAYLOADS.conform(landed.parquet(*folders).where(condition))
+        return ANSWERS.conform(landed.parquet(*folders).where(condition))
 
     def _land(self, responses: DataFrame, loads: Collection[str], mode: str) -> None:
         if not loads:
@@ -93,7 +109,9 @@ class Archive:
         # Noted first, so that no failure can leave a response that no run will look for.
         (self._intakes / "open" / f"loads={uuid.uuid4().hex}").write_text("\n".join(loads))
         folders = {_LOAD_FOLDER: _folder_name("load_id"), _FEED_FOLDER: _folder_name("feed")}
-        marked = PAYLOADS.conform(responses).withColumn(_INTAKE, F.lit(self._open_intake()))
+        if "request_path" not in responses.columns:
+            responses = responses.withColumn("request_path", F.lit(None))
+        marked = ANSWERS.conform(responses).withColumn(_INTAKE, F.lit(self._open_intake()))
         placed = marked.withColumns(folders).hint("rebalance", *folders)
         writer = placed.write.mode(mode).option("partitionOverwriteMode", "dynamic")
         # Under the usual attempt number, a commit would also take in what a killed job left.

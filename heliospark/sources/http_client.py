@@ -70,7 +70,7 @@ class HttpClient:
     def ask(self, request: Mapping[str, object]) -> Answer:
         """The status and text of the answer. A request that lacks a URL field gets none."""
         endpoint = self.endpoints[request["feed"]]
-        if any(request[name] is None for name in endpoint.columns):
+        if any(request[name] in (None, "") for name in endpoint.columns):
             return NO_ANSWER
         key = os.environ[endpoint.key_variable] if endpoint.key_variable else ""
         fields = {name: _escape(name, request[name]) for name in endpoint.columns}
@@ -119,4 +119,4 @@ class HttpClient:
 
 
 def _escape(field: str, value: object) -> str:
-    return urllib.parse.quote(str(value), safe="/?&=:" if field == "request_path" else "")
+    return urllib.parse.quote(str(value), safe="/?&=:%" if field == "request_path" else "")

@@ -64,6 +64,11 @@ class JdbcStore:
         rows = table.conform(stored)
         return rows if days is None else rows.where(days.holds(day_of(table.dated_by)))
 
+    def loaded_between(self, table: Table, stamps: Span) -> DataFrame:
+        """The rows of an append-only table within a range of stamps."""
+        days = stamps.days() if table.dated_by == table.stamp else None
+        return self.read(table, days).where(stamps.holds(table.stamp))
+
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Drop the table, create it with its declared types and fill it."""
         self._fill(table.name, table.conform(rows))
@@ -72,8 +77,10 @@ class JdbcStore:
             columns = ", ".join(f'"{name}"' for name in indexed)
             self._execute(f'CREATE {kind} "{table.name}_index" ON "{table.name}" ({columns})')
 
-    def append(self, table: Table, rows: DataFrame, batch: str | None = None) -> None:
-        """Add all of ``rows`` or none. A transaction needs no ``batch`` name to be atomic."""
+    def append(
+        self, table: Table, rows: DataFrame, batch: str | None = None, stamps: Span | None = None
+    ) -> None:
+        """Add all of ``rows`` or none. A database needs neither ``batch`` nor ``stamps`` for it."""
         columns = ", ".join(f'"{name}"' for name in table.columns)
         insert = f'INSERT INTO "{table.name}" ({columns}) SELECT {columns}'
         self._deliver(table, rows, lambda work: f'{insert} FROM "{work}"')

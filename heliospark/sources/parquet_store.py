@@ -1,24 +1,31 @@
-"""Tables kept as plain partitioned Parquet, written so that a failure loses no stored row."""
+"""Tables kept as plain partitioned Parquet, written so that a stopped job loses no stored row.
+
+A keyed table has a folder per day. An append-only table is laid out as
+``loaded_by=<day>/batch=<name>/partition_day=<day>``, where no row has a stamp after the first of
+the two days. A search for recent loads therefore neither lists nor opens the older folders.
+"""
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Collection
+from contextlib import ExitStack
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliospark.folders import Location, Scratch
-from heliospark.functions.times import day_of
+from heliospark.functions.times import day_of, time_literal
 from heliospark.operators.merge import merge, newest_per_key
 from heliospark.operators.spans import Span, distinct_days
+from heliospark.overwrites import PARTITION_DAY, IncompleteTable, Overwrite, require_whole
 from heliospark.session import cached
 from heliospark.tables import Table
 
 BATCH = "batch"
-PARTITION_DAY = "partition_day"
-_BASE_BATCH = "base"
+LOADED_BY = "loaded_by"
+BASE_BATCH = "base"
 
 # Spark's partition overwrite modes: the days that the new rows hold, or the whole table.
 _SOME_DAYS = "dynamic"
@@ -28,17 +35,18 @@ _WHOLE_TABLE = "static"
 class ParquetStore:
     """A folder with one ``<name>.parquet`` folder per table, partitioned by day.
 
-    One job at a time may use a store. Other readers need nothing but ``spark.read.parquet``.
+    One job at a time may write to a store. Its first use of a table finishes any overwrite that
+    was stopped. A ``read_only`` store changes nothing, and refuses such a table instead.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, read_only: bool = False):
         self.spark = spark
         self.root = Location(spark, root)
+        self._read_only = read_only
 
     def has(self, table: Table) -> bool:
         """Whether the table was ever written."""
-        self._recover(table)
-        return self._folder(table).exists()
+        return self._to_read(table).exists()
 
     def read(self, table: Table, days: Span | None = None) -> DataFrame:
         """The table, or the partitions of some ``days``. A table never written is empty."""
@@ -51,46 +59,66 @@ class ParquetStore:
         """The partitions of exactly these ``days``, however far apart they lie."""
         return self.scan(table).where(on_days(days)).drop(*_partition_columns(table))
 
-    def scan(self, table: Table) -> DataFrame:
-        """The table together with its partition columns."""
-        self._recover(table)
+    def loaded_between(self, table: Table, stamps: Span) -> DataFrame:
+        """The rows of an append-only table within a range of stamps."""
+        rows = self.scan(table, loaded_since=stamps.days().first or date.max)
+        if table.dated_by == table.stamp:
+            rows = rows.where(stamps.days().holds(PARTITION_DAY))
+        return rows.where(stamps.holds(table.stamp)).drop(*_partition_columns(table))
+
+    def scan(self, table: Table, loaded_since: date | None = None) -> DataFrame:
+        """The table with its partition columns, less the folders loaded before a given day."""
+        folder = self._to_read(table)
+        if loaded_since:
+            days = [day for day in folder.partition_values(LOADED_BY) if day >= str(loaded_since)]
+            parts = [folder / f"{LOADED_BY}={day}" for day in days]
+        else:
+            parts = [folder] if folder.exists() else []
         with_partitions = Table(table.name, {**table.columns, **_partition_columns(table)})
-        return self._read_folder(with_partitions, self._folder(table))
+        return self._read_parts(with_partitions, folder, parts)
 
     def batches(self, table: Table) -> list[str]:
         """The sorted names of the batches that an append-only table consists of."""
-        return self._folder(table).partition_values(BATCH)
+        folders = _batch_folders(self._to_read(table), "*")
+        return sorted({folder.name.removeprefix(f"{BATCH}=") for folder in folders})
 
     def read_batch(self, table: Table, batch: str) -> DataFrame:
         """The rows that one call of ``append`` added."""
-        return self._read_folder(table, self._folder(table) / f"{BATCH}={batch}")
+        folder = self._to_read(table)
+        return self._read_parts(table, folder, _batch_folders(folder, batch))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Overwrite a table that can be made again. ``rows`` must not be read from it."""
-        self._recover(table)
-        self._overwrite(table, _gathered_by_day(table, rows), _WHOLE_TABLE)
+        _overwrite(self._to_write(table), table, _gathered_by_day(table, rows), _WHOLE_TABLE)
 
     def replace_days(self, table: Table, rows: DataFrame) -> None:
-        """Like ``replace``, for only the days on which ``rows`` fall."""
-        self._recover(table)
-        self._overwrite(table, _gathered_by_day(table, rows), _SOME_DAYS)
+        """Overwrite the days of a keyed table on which ``rows``, which may be read from it, fall.
+
+        Spark writes the rows once, aside, and then swaps them in by one rename for each day.
+        """
+        overwrite = Overwrite.begin(self._to_write(table))
+        _overwrite(overwrite.folder, table, _gathered_by_day(table, rows), _SOME_DAYS)
+        overwrite.end()
 
-    def append(self, table: Table, rows: DataFrame, batch: str | None = None) -> None:
+    def append(
+        self, table: Table, rows: DataFrame, batch: str | None = None, stamps: Span | None = None
+    ) -> None:
         """Add all of ``rows`` to an append-only table, or none if the write fails.
 
         The rows are written aside and become the folder ``batch=<batch>`` in one rename. If that
-        folder exists, this is the repetition of a finished write, and nothing happens.
+        folder exists, this is the repetition of a finished write, and nothing happens. ``stamps``
+        is a range that covers those of ``rows``; without it they are read from the new files.
         """
-        self._recover(table)
-        published = self._folder(table) / f"{BATCH}={batch or uuid.uuid4().hex}"
-        if published.exists():
+        folder, batch = self._to_write(table), batch or uuid.uuid4().hex
+        if _batch_folders(folder, batch):
             return
-        with Scratch(self.spark, inside=self.root / "_incoming") as scratch:
+        with self._scratch() as scratch:
             aside = scratch.new_location()
             ordered = _in_file_order(table, _gathered_by_day(table, rows))
             ordered.write.partitionBy(PARTITION_DAY).parquet(aside.path)
             if aside.partition_values(PARTITION_DAY):
-                aside.rename_to(published)
+                stamps = stamps or Span.of(self._read_parts(table, aside, [aside]), table.stamp)
+                aside.rename_to(folder / f"{LOADED_BY}={stamps.days().last}" / f"{BATCH}={batch}")
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Merge ``rows`` into a keyed table. Only the days that they touch are read and written."""
@@ -102,53 +130,58 @@ class ParquetStore:
         else:
             with cached(incoming):
                 if days := distinct_days(incoming, table.dated_by):
-                    merged = merge(self.read_days(table, days), incoming, table)
-                    self._swap_in(table, merged, _SOME_DAYS)
+                    self.replace_days(table, merge(self.read_days(table, days), incoming, table))
 
     def rewrite(self, table: Table, rows: DataFrame) -> None:
-        """Overwrite a table once all of ``rows``, which may be read from it, are written."""
-        if self.has(table):
-            self._swap_in(table, rows, _WHOLE_TABLE)
-        else:
-            self.replace(table, rows)
-
-    def _swap_in(self, table: Table, rows: DataFrame, scope: str) -> None:
-        """Overwrite stored rows by way of a complete copy of what replaces them.
+        """Overwrite a whole table by way of a copy of ``rows``, which may be read from it.
 
-        An overwrite drops the old files before the new ones are in place. Should the job die in
-        between, the copy is still marked as pending and the next use of the table applies it.
+        The copy goes once it is applied. If the job stops before that, it stays to mend the table.
         """
-        self._recover(table)
-        redo = self._redo_folder(table)
-        _gathered_by_day(table, rows).write.mode("overwrite").parquet(redo.path)
-        (redo / f"_pending_{scope}").touch()
-        self._recover(table)
-
-    def _recover(self, table: Table) -> None:
-        redo = self._redo_folder(table)
-        if not redo.exists():
-            return
-        for scope in (_SOME_DAYS, _WHOLE_TABLE):
-            pending = redo / f"_pending_{scope}"
-            if pending.exists():
-                self._overwrite(table, self._read_folder(table, redo), scope)
-                pending.rename_to(redo / "_applied")
-
-    def _overwrite(self, table: Table, gathered: DataFrame, scope: str) -> None:
-        placed = gathered.withColumn(BATCH, F.lit(_BASE_BATCH)) if table.stamp else gathered
-        writer = _in_file_order(table, placed).write.partitionBy(*_partition_columns(table))
-        writer.save(self._folder(table).path, "parquet", "overwrite", partitionOverwriteMode=scope)
-
-    def _read_folder(self, table: Table, folder: Location) -> DataFrame:
+        folder = self._to_write(table)
         if not folder.exists():
+            self.replace(table, rows)
+            return
+        with ExitStack() as unless_written:
+            scratch = unless_written.enter_context(self._scratch())
+            copy = scratch.new_location()
+            _gathered_by_day(table, rows).write.parquet(copy.path)
+            unless_written.pop_all()
+        self._finish(table, Overwrite.begin(folder, copy))
+        scratch.close()
+
+    def _to_read(self, table: Table) -> Location:
+        folder = self.root / f"{table.name}.parquet"
+        if self._read_only:
+            require_whole(folder)
+        elif overwrite := Overwrite.pending(folder):
+            self._finish(table, overwrite)
+        return folder
+
+    def _to_write(self, table: Table) -> Location:
+        if self._read_only:
+            raise PermissionError(f"{self.root.path} is open for reading only")
+        return self._to_read(table)
+
+    def _finish(self, table: Table, overwrite: Overwrite) -> None:
+        folder = overwrite.folder
+        if overwrite.copy:
+            copy = self.root / overwrite.copy
+            _overwrite(folder, table, self._read_parts(table, copy, [copy]), _WHOLE_TABLE)
+        for staged in overwrite.staged():
+            waiting = self._read_parts(table, staged, staged.matches(f"{PARTITION_DAY}=*"))
+            _overwrite(folder, table, waiting, _SOME_DAYS)
+        if missing := overwrite.missing_days():
+            raise IncompleteTable(f"a failed rename cost {folder.path} the days {missing}")
+        overwrite.end()
+
+    def _read_parts(self, table: Table, folder: Location, parts: list[Location]) -> DataFrame:
+        if not parts:
             return table.empty(self.spark)
-        return table.conform(self.spark.read.schema(table.ddl).parquet(folder.path))
+        reader = self.spark.read.schema(table.ddl).option("basePath", folder.path)
+        return table.conform(reader.parquet(*(part.path for part in parts)))
 
-    def _folder(self, table: Table) -> Location:
-        return self.root / f"{table.name}.parquet"
-
-    def _redo_folder(self, table: Table) -> Location:
-        return self.root / "_redo" / table.name
+    def _scratch(self) -> Scratch:
+        return Scratch(self.spark, inside=self.root / "_incoming")
 
 
 def on_days(days: Collection[date]) -> Column:
@@ -156,9 +189,24 @@ def on_days(days: Collection[date]) -> Column:
     return F.col(PARTITION_DAY).cast("string").isin(*map(str, days))
 
 
+def _batch_folders(folder: Location, batch: str) -> list[Location]:
+    return folder.matches(f"{LOADED_BY}=*/{BATCH}={batch}")
+
+
 def _partition_columns(table: Table) -> dict[str, str]:
-    batch = {BATCH: "string"} if table.stamp else {}
-    return batch | ({PARTITION_DAY: "date"} if table.dated_by else {})
+    load = {LOADED_BY: "date", BATCH: "string"} if table.stamp else {}
+    return load | ({PARTITION_DAY: "date"} if table.dated_by else {})
+
+
+def _overwrite(folder: Location, table: Table, gathered: DataFrame, scope: str) -> None:
+    if table.stamp:
+        # A table that is written whole gets a folder for each week of loads.
+        sunday = F.next_day(F.date_sub(day_of(table.stamp), 1), "Sunday")
+        load = {LOADED_BY: F.least(sunday, time_literal(date.max)), BATCH: F.lit(BASE_BATCH)}
+        gathered = gathered.withColumns(load)
+    writer = _in_file_order(table, gathered).write.partitionBy(*_partition_columns(table))
+    writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    writer.save(folder.path, "parquet", "overwrite", partitionOverwriteMode=scope)
 
 
 def _gathered_by_day(table: Table, rows: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from heliospark.feeds import DAILY, ENERGY, FIVE_DAY, POWER, Feed
 from heliospark.operators.responses import decode_accepted, distinct_responses
 from heliospark.sources import requests
-from heliospark.tables import PAYLOADS, SITES, SOLAR_POWER_VALUES, SOLAR_VALUES
+from heliospark.tables import PAYLOADS, SITES, SOLAR_POWER_VALUES, SOLAR_VALUES, Table
 
 
 def request_table(
@@ -27,16 +27,14 @@ def energy_window(
     spark: SparkSession, data_dir: str, run_date: date = date(2024, 11, 5)
 ) -> DataFrame:
     """The stored energy readings in the rolling 30-day window of a run date."""
-    values = SOLAR_VALUES.read(spark, data_dir).drop("as_of")
-    return values.where(requests.WINDOWS[ENERGY].holds(F.col("date"), run_date))
+    return _in_window(spark, data_dir, SOLAR_VALUES, ENERGY, run_date)
 
 
 def power_window(
     spark: SparkSession, data_dir: str, run_date: date = date(2024, 11, 5)
 ) -> DataFrame:
     """The stored power readings in the rolling 26-day window of a run date."""
-    values = SOLAR_POWER_VALUES.read(spark, data_dir).drop("as_of")
-    return values.where(requests.WINDOWS[POWER].holds(F.col("time_recorded"), run_date))
+    return _in_window(spark, data_dir, SOLAR_POWER_VALUES, POWER, run_date)
 
 
 def flatten_five_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,5 +47,13 @@ def flatten_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return _decoded(spark, data_dir, DAILY)
 
 
+def _in_window(
+    spark: SparkSession, data_dir: str, table: Table, feed: Feed, run_date: date
+) -> DataFrame:
+    window = requests.WINDOWS[feed]
+    values = table.read(spark, data_dir, window.days(run_date)).drop("as_of")
+    return values.where(window.holds(F.col(table.dated_by), run_date))
+
+
 def _decoded(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return decode_accepted(distinct_responses(PAYLOADS.read(spark, data_dir)), feed)

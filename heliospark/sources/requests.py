@@ -5,8 +5,8 @@ Every run fetches its whole window again, so that late and corrected readings ar
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date, datetime
+from collections.abc import Mapping, Sequence
+from datetime import date, datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from heliospark.feeds import ENERGY, FEEDS, POWER, Feed
 from heliospark.functions.times import day_of, time_literal
+from heliospark.operators.spans import Span
+from heliospark.sources.addresses import request_path
 
 
 class RollingWindow(NamedTuple):
@@ -36,8 +38,11 @@ class RollingWindow(NamedTuple):
         last_day = F.date_add(run_date, self.days_after)
         return F.concat(last_day.cast("string"), F.lit(self.end_time))
 
+    def days(self, run_date: date) -> Span:
+        return Span(run_date - timedelta(self.days_before), run_date + timedelta(self.days_after))
+
     def holds(self, time: Column, run_date: date) -> Column:
-        """Whether a reading time lies in the window; the bounds reach a file scan as constants."""
+        """Whether a reading time lies in the window."""
         run_day = time_literal(run_date)
         rest_of_day = F.lit("" if self.end_time else " 23:59:59.999999")
         end = F.concat(self.end(run_day), rest_of_day).cast("timestamp_ntz")
@@ -91,12 +96,19 @@ def request_table(sites: DataFrame, first_run: date, last_run: date) -> DataFram
     return with_windows(_per_feed(runs, list(WINDOWS)), F.col("run_date"))
 
 
-def run_requests(sites: DataFrame, as_of: datetime) -> DataFrame:
-    """The requests of one run, made at ``as_of`` (UTC): all four feeds for every site."""
+def run_requests(
+    sites: DataFrame, as_of: datetime, patterns: Mapping[str, str] | None = None
+) -> DataFrame:
+    """The requests of one run, made at ``as_of`` (UTC): all four feeds for every site.
+
+    The forecast feeds get a ``request_path`` too if ``patterns`` has one under their name.
+    """
     stamped = sites.withColumns(
         {"load_id": F.lit(f"run_{as_of:%Y%m%d_%H%M}"), "as_of": time_literal(as_of)}
     )
-    return with_windows(_per_feed(stamped, FEEDS), day_of("as_of"))
+    requests = with_windows(_per_feed(stamped, FEEDS), day_of("as_of"))
+    path = F.coalesce("request_path", request_path(patterns or {}))
+    return requests.withColumn("request_path", path)
 
 
 def _per_feed(rows: DataFrame, feeds: Sequence[Feed]) -> DataFrame:

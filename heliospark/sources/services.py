@@ -14,7 +14,7 @@ from heliospark.operators.joins import join_large
 from heliospark.operators.responses import distinct_responses, of_feeds
 from heliospark.sources import http_client
 from heliospark.sources.requests import with_windows
-from heliospark.tables import PAYLOADS, RESPONSE_KEY
+from heliospark.tables import ANSWERS, RESPONSE_KEY
 
 # The client travels with its tasks, so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(http_client)
@@ -24,7 +24,7 @@ _REQUEST_COLUMNS = ["site_id", "feed", "load_id", "as_of"]
 
 class Source(Protocol):
     def fetch(self, requests: DataFrame) -> DataFrame:
-        """One payload row per request, with a null status where there was no answer."""
+        """One payload row per request, with its ``request_path``; no answer is a null status."""
 
 
 @dataclass(frozen=True)
@@ -40,9 +40,12 @@ class HttpSource:
 
     def fetch(self, requests: DataFrame) -> DataFrame:
         url_columns = {name for place in self.client.endpoints.values() for name in place.columns}
-        needed = requests.select(*sorted(url_columns.union(_REQUEST_COLUMNS)))
-        answer_all = self.client.batch_function(_REQUEST_COLUMNS, self.connections_per_task)
-        return needed.repartition(self.tasks, *RESPONSE_KEY).mapInArrow(answer_all, PAYLOADS.ddl)
+        kept = [*_REQUEST_COLUMNS, "request_path"]
+        needed = requests.select(*sorted(url_columns.union(kept)))
+        answer_all = self.client.batch_function(kept, self.connections_per_task)
+        schema = ", ".join(f"{name} {ANSWERS.columns[name]}" for name in (*kept, "status", "body"))
+        answers = needed.repartition(self.tasks, *RESPONSE_KEY).mapInArrow(answer_all, schema)
+        return ANSWERS.conform(answers)
 
 
 @dataclass(frozen=True)
@@ -58,4 +61,4 @@ class RecordedSource:
 
     def fetch(self, requests: DataFrame) -> DataFrame:
         answers = distinct_responses(self.payloads.drop("load_id"))
-        return PAYLOADS.conform(join_large(requests, answers, RESPONSE_KEY, "left"))
+        return ANSWERS.conform(join_large(requests, answers, RESPONSE_KEY, "left"))

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from heliospark.folders import new_folder
+from heliospark.folders import Location, new_folder
 from heliospark.operators.snapshots import unseen_snapshots
 from heliospark.operators.spans import Span
 from heliospark.session import run_together
@@ -23,9 +24,13 @@ class Store(Protocol):
 
     def read(self, table: Table, days: Span | None = None) -> DataFrame: ...
 
+    def loaded_between(self, table: Table, stamps: Span) -> DataFrame: ...
+
     def replace(self, table: Table, rows: DataFrame) -> None: ...
 
-    def append(self, table: Table, rows: DataFrame, batch: str | None = None) -> None: ...
+    def append(
+        self, table: Table, rows: DataFrame, batch: str | None = None, stamps: Span | None = None
+    ) -> None: ...
 
     def upsert(self, table: Table, rows: DataFrame) -> None: ...
 
@@ -42,9 +47,15 @@ class Stores:
     fallback: Store
 
     @classmethod
-    def under(cls, spark: SparkSession, root: str, fallback: Store | None = None) -> Stores:
-        """Stores in ``<root>/warehouse`` and, unless one is given, ``<root>/fallback``."""
-        warehouse = ParquetStore(spark, f"{root}/{WAREHOUSE}")
+    def under(
+        cls,
+        spark: SparkSession,
+        root: str,
+        fallback: Store | None = None,
+        warehouse: ParquetStore | None = None,
+    ) -> Stores:
+        """Stores in ``<root>/warehouse`` and ``<root>/fallback``, unless others are given."""
+        warehouse = warehouse or ParquetStore(spark, f"{root}/{WAREHOUSE}")
         return cls(warehouse, fallback or ParquetStore(spark, f"{root}/{FALLBACK}"))
 
     @property
@@ -70,14 +81,20 @@ class Stores:
         return self
 
 
-def loaded_between(store: Store, table: Table, stamps: Span) -> DataFrame:
-    """The rows of an append-only table within a range of stamps.
+@dataclass(frozen=True)
+class StoredTables:
+    """A report's input: the tables of a ``store``, and from ``folder`` those that it lacks."""
 
-    Files are skipped by partition where the stamp dates the table, and otherwise by their
-    statistics, as each holds a single batch.
-    """
-    days = stamps.days() if table.dated_by == table.stamp else None
-    return store.read(table, days).where(stamps.holds(table.stamp))
+    spark: SparkSession
+    store: Store
+    folder: str | None = None
+
+    def read(self, table: Table, days: Span | None = None) -> DataFrame:
+        if self.store.has(table):
+            return self.store.read(table, days)
+        if self.folder is None:
+            raise FileNotFoundError(f"the store has no table {table.name}")
+        return table.read(self.spark, self.folder, days)
 
 
 def append_unseen(
@@ -92,9 +109,9 @@ def append_unseen(
     ``stamps`` is a range that covers those of ``rows``. Without it, ``rows`` is read twice.
     """
     if store.has(table):
-        stored = loaded_between(store, table, stamps or Span.of(rows, table.stamp))
-        rows = unseen_snapshots(rows, stored, table.load_key)
-    store.append(table, rows, batch)
+        stamps = stamps or Span.of(rows, table.stamp)
+        rows = unseen_snapshots(rows, store.loaded_between(table, stamps), table.load_key)
+    store.append(table, rows, batch, stamps)
 
 
 def new_stores(spark: SparkSession) -> Stores:
@@ -102,6 +119,14 @@ def new_stores(spark: SparkSession) -> Stores:
     return Stores.under(spark, new_folder(spark, "stores"))
 
 
+def fallback_in(spark: SparkSession, folder: str, needed: Iterable[Table]) -> ParquetStore:
+    """For reading: the fallback in a run's output, or a new one with the tables of a folder."""
+    root = Location(spark, folder) / FALLBACK
+    if not root.exists():
+        root = new_stores(spark).import_tables(folder, *needed).fallback.root
+    return ParquetStore(spark, root.path, read_only=True)
+
+
 def publish(rows: DataFrame, name: str, folder: str | None = None) -> DataFrame:
     """Replace the table ``name`` in ``folder``, or in a new one, and read it back."""
     spark = rows.sparkSession

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliospark.feeds import DAILY, FIVE_DAY
@@ -19,8 +19,17 @@ from heliospark.plans.loads import (
     Load,
     Loader,
 )
+from heliospark.sources.parquet_store import ParquetStore
 from heliospark.sources.stores import Stores
 from heliospark.streaming.jobs import StreamJob
+from heliospark.tables import WAREHOUSE, Table
+
+NEWEST_RESPONSES = Table(
+    "newest_forecast_responses",
+    {"site_id": "bigint", "feed": "string", "as_of": "timestamp_ntz"},
+    key=("site_id", "feed"),
+    version=("as_of",),
+)
 
 
 def current_state_job(payloads: DataFrame, stores: Stores) -> StreamJob:
@@ -38,21 +47,18 @@ def forecasts_job(payloads: DataFrame, stores: Stores) -> StreamJob:
 
     Each site's responses must arrive in ``as_of`` order. A batch may end between the two
     responses of one ``as_of``, and a refresh made then could not be taken back. So a site's
-    newest refresh waits until both have come in one batch, a later one arrives, or
-    ``finish_forecasts`` is called.
+    newest refresh waits until both have come, a later one arrives, or the job is finished.
     """
 
     def absorb(rows: DataFrame, batch: str) -> None:
         with Loader(stores, FORECAST_LOADS, batch, keep_staged=False) as loader:
-            judged = loader.load_payloads(rows)
-            combined.catch_up(stores.warehouse, _complete_refreshes(judged), batch)
-
-    return StreamJob(of_feeds(payloads, FIVE_DAY, DAILY), absorb, reads_batch_once=True)
+            loader.deliver(WAREHOUSE, _refresh_complete_loads, loader.load_payloads(rows), batch)
 
+    def finish() -> None:
+        combined.catch_up_waiting(stores.warehouse, _newest_loads(stores.warehouse))
 
-def finish_forecasts(stores: Stores) -> None:
-    """Make the refreshes that are still waiting, once it is known that no response is missing."""
-    combined.catch_up_fully(stores.warehouse)
+    forecasts = of_feeds(payloads, FIVE_DAY, DAILY)
+    return StreamJob(forecasts, absorb, reads_batch_once=True, finish=finish)
 
 
 def _load_job(payloads: DataFrame, stores: Stores, loads: Sequence[Load]) -> StreamJob:
@@ -64,15 +70,17 @@ def _load_job(payloads: DataFrame, stores: Stores, loads: Sequence[Load]) -> Str
     return StreamJob(wanted, absorb, reads_batch_once=True)
 
 
-def _complete_refreshes(responses: DataFrame) -> DataFrame:
-    """Per site, the range of times in a batch for which no further response can come."""
+def _refresh_complete_loads(warehouse: ParquetStore, responses: DataFrame, batch: str) -> None:
+    """Refresh the batch's sites for the times at which no further response can come."""
+    warehouse.upsert(NEWEST_RESPONSES, responses)
+    just_before = F.col("as_of") - F.lit(timedelta.resolution)
+    last_refresh = F.when(F.col("has_both"), F.col("as_of")).otherwise(just_before)
+    sites = responses.groupBy("site_id").agg(F.min("as_of").alias("first_refresh"))
+    sites = sites.join(_newest_loads(warehouse), "site_id").withColumn("last_refresh", last_refresh)
+    combined.catch_up(warehouse, sites, batch)
 
-    def newest(feed_name: str) -> Column:
-        return F.max(F.when(F.col("feed") == feed_name, F.col("as_of")))
 
-    just_before_newest = F.max("as_of") - F.lit(timedelta.resolution)
-    has_both = newest(FIVE_DAY.name) == newest(DAILY.name)
-    return responses.groupBy("site_id").agg(
-        F.min("as_of").alias("first_refresh"),
-        F.when(has_both, F.max("as_of")).otherwise(just_before_newest).alias("last_refresh"),
-    )
+def _newest_loads(warehouse: ParquetStore) -> DataFrame:
+    has_both = (F.count("*") == 2) & (F.min("as_of") == F.max("as_of"))
+    sites = warehouse.read(NEWEST_RESPONSES).groupBy("site_id")
+    return sites.agg(F.max("as_of").alias("as_of"), has_both.alias("has_both"))

@@ -30,22 +30,28 @@ class StreamJob:
         absorb: Gets a batch's rows and a name for it. After a failure it gets the same rows under
             the same name again.
         reads_batch_once: Whether ``absorb`` can do without a saved copy of the rows.
+        finish: Completes the output with what was held back for rows that might still come.
     """
 
     stream: DataFrame
     absorb: Callable[[DataFrame, str], None]
-    output_mode: str = "append"
     reads_batch_once: bool = False
+    finish: Callable[[], None] | None = None
 
     def start(self, checkpoint_dir: str, interval: str | None = None) -> StreamingQuery:
         """Resume from ``checkpoint_dir``; run every ``interval``, or else until caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.stream.writeStream.outputMode(self.output_mode).trigger(**trigger)
+        writer = self.stream.writeStream.trigger(**trigger)
         return writer.foreachBatch(self._run_batch).start(checkpointLocation=checkpoint_dir)
 
-    def catch_up(self, checkpoint_dir: str) -> None:
-        """Absorb all that has arrived since the last call, and stop."""
+    def catch_up(self, checkpoint_dir: str, more_to_come: bool = False) -> None:
+        """Absorb all that has arrived since the last call, complete the output, and stop.
+
+        Pass ``more_to_come`` if the input may end in the middle of a load.
+        """
         self.start(checkpoint_dir).awaitTermination()
+        if self.finish and not more_to_come:
+            self.finish()
 
     def _run_batch(self, rows: DataFrame, batch_id: int) -> None:
         spark = self.stream.sparkSession

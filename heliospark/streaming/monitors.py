@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,8 +11,9 @@ from heliospark.functions.times import HOUR, day_of, floor_time, slot_of, time_l
 from heliospark.functions.values import zero_if_null
 from heliospark.operators.responses import HTTP_OK, distinct_responses
 from heliospark.operators.spans import Span
-from heliospark.sources.parquet_store import ParquetStore
-from heliospark.sources.stores import append_unseen, loaded_between
+from heliospark.overwrites import PARTITION_DAY
+from heliospark.sources.parquet_store import BATCH, ParquetStore
+from heliospark.sources.stores import append_unseen
 from heliospark.streaming.jobs import StreamJob
 from heliospark.tables import RESPONSE_KEY, Table
 
@@ -42,10 +43,21 @@ FEED_HEALTH = Table(
     key=("feed", "hour_start"),
     dated_by="hour_start",
 )
-SILENCES = Table(
-    "feed_silences",
-    _CHANNEL
-    | {"silent_from": "timestamp_ntz", "resumed_at": "timestamp_ntz", "failed_attempts": "bigint"},
+# A gap runs from a feed's last success in one slot of time to its next success, if there is one.
+# It is filed under the day on which it ends, and while it is open under the last day of all.
+FEED_GAPS = Table(
+    "feed_gaps",
+    {
+        **_CHANNEL,
+        "silent_from": "timestamp_ntz",
+        "resumed_at": "timestamp_ntz",
+        "failed_attempts": "bigint",
+        "is_silence": "boolean",
+        "ends_on": "date",
+        "written_by": "string",
+    },
+    key=(*_CHANNEL, "silent_from"),
+    dated_by="ends_on",
 )
 
 
@@ -74,34 +86,34 @@ def feed_health_job(payloads: DataFrame, store: ParquetStore) -> StreamJob:
 def silent_sites_job(
     payloads: DataFrame, store: ParquetStore, patience: timedelta = 12 * HOUR
 ) -> StreamJob:
-    """Keep a row for each time a site's feed went longer than ``patience`` without a success.
+    """Keep the gaps between successes, and mark those longer than ``patience`` as silences.
 
-    Time is the newest ``as_of`` of any response. A late success splits or removes a silence.
+    Time is the newest ``as_of`` of any response. A late success splits or removes a silence. A
+    batch reads and writes the days from its oldest new response on, and one open gap per feed.
     """
 
     def absorb(attempts: DataFrame, batch: str) -> None:
-        arrived = _record(store, attempts, batch)
-        if arrived.first is None:
+        _record(store, attempts, batch)
+        first_day = Span.of(store.read_batch(FEED_ATTEMPTS, batch), "as_of").days().first
+        if first_day is None:
+            return
+        days = Span.since(first_day)
+        stored = store.read(FEED_GAPS, days)
+        if not stored.where(F.col("written_by") == batch).isEmpty():
             return
-        horizon = _settled_until(store, arrived.first, patience)
-        recent = loaded_between(store, FEED_ATTEMPTS, Span(horizon, datetime.max))
-        now = Span.of(recent, "as_of").last
-
-        # Of the successes before the horizon, only those that began a silence still matter.
-        began_earlier = store.read(SILENCES).where(F.col("silent_from") < time_literal(horizon))
-        is_over = F.coalesce(F.col("resumed_at") < time_literal(horizon), F.lit(False))
-        lasting = began_earlier.where(~is_over).withColumnRenamed("silent_from", "as_of")
-        succeeded = F.col("status").eqNullSafe(HTTP_OK)
-        successes = lasting[RESPONSE_KEY].union(recent.where(succeeded)[RESPONSE_KEY])
-
-        counted = Span(Span.of(lasting, "as_of").first or horizon, now)
-        failures = loaded_between(store, FEED_ATTEMPTS, counted).where(~succeeded)
-        silences = _with_failed_attempts(_silences(successes, now, patience), failures)
-        store.rewrite(SILENCES, began_earlier.where(is_over).unionByName(silences))
+        recent = store.scan(FEED_ATTEMPTS, first_day).where(days.holds(PARTITION_DAY))
+        lasting = stored.where(day_of("silent_from") < time_literal(first_day))
+        gaps = _recounted_gaps(lasting, recent, F.col(BATCH) != batch, first_day, patience)
+        store.replace_days(FEED_GAPS, gaps.withColumn("written_by", F.lit(batch)))
 
     return StreamJob(_without_bodies(payloads), absorb)
 
 
+def read_silences(store: ParquetStore) -> DataFrame:
+    """Each silence's site, feed, ``silent_from``, ``resumed_at`` and ``failed_attempts``."""
+    return store.read(FEED_GAPS).where("is_silence").drop("is_silence", "ends_on", "written_by")
+
+
 def _without_bodies(payloads: DataFrame) -> DataFrame:
     sized = payloads.withColumn("body_bytes", zero_if_null(F.octet_length("body")))
     return FEED_ATTEMPTS.conform(sized)
@@ -114,37 +126,52 @@ def _record(store: ParquetStore, attempts: DataFrame, batch: str) -> Span:
     return arrived
 
 
-def _settled_until(store: ParquetStore, first_arrived: datetime, patience: timedelta) -> datetime:
-    """A time before which the stored silences already list every success that begins one.
+def _recounted_gaps(
+    lasting: DataFrame, recent: DataFrame, is_counted: Column, first_day: date, patience: timedelta
+) -> DataFrame:
+    """The gaps that end on ``first_day`` or later, given all ``recent`` attempts since then.
 
-    It lies ``patience`` before an attempt that precedes the whole batch, if there is a recent one.
+    The ``lasting`` gaps began earlier. Their earlier failures are their stored count less the
+    recent ones in it, so those need not be read again.
     """
-    week_before = Span(first_arrived - timedelta(weeks=1), first_arrived - timedelta.resolution)
-    absorbed_until = Span.of(loaded_between(store, FEED_ATTEMPTS, week_before), "as_of").last
-    return absorbed_until - patience if absorbed_until else datetime.min
+    succeeded = F.col("status").eqNullSafe(HTTP_OK)
+    failures, now = recent.where(~succeeded), Span.of(recent, "as_of").last
+    openings = lasting.withColumnRenamed("silent_from", "as_of")[RESPONSE_KEY]
+    gaps = _gaps(openings.union(recent.where(succeeded)[RESPONSE_KEY]), patience)
+    until = F.coalesce("resumed_at", time_literal(now))
+
+    # Failures are matched day by day, so each meets only the few gaps of its own day.
+    from_day = F.greatest(day_of("silent_from"), time_literal(first_day))
+    gap_days = gaps.withColumn("day", F.explode(F.sequence(from_day, day_of(until))))
+    now_inside = _inside(failures.withColumn("day", day_of("as_of")), gap_days, "day")
+    counted = _inside(failures.where(is_counted), lasting)
+    counts = (
+        lasting.select(*FEED_GAPS.key, "failed_attempts")
+        .union(counted.select(*FEED_GAPS.key, F.lit(-1)))
+        .union(now_inside.select(*FEED_GAPS.key, F.lit(1)))
+    )
+    return (
+        gaps.unionByName(counts, allowMissingColumns=True)
+        .groupBy(*FEED_GAPS.key)
+        .agg(
+            F.max("resumed_at").alias("resumed_at"),
+            zero_if_null(F.sum("failed_attempts")).alias("failed_attempts"),
+        )
+        .withColumn("is_silence", until - F.col("silent_from") > F.lit(patience))
+        .withColumn("ends_on", F.coalesce(day_of("resumed_at"), time_literal(date.max)))
+    )
 
 
-def _silences(successes: DataFrame, now: datetime, patience: timedelta) -> DataFrame:
+def _gaps(successes: DataFrame, patience: timedelta) -> DataFrame:
     """No silence fits inside one ``patience``-long slot, so only each slot's ends are sorted."""
-    slots = successes.groupBy(*_CHANNEL, slot_of(F.col("as_of"), patience)).agg(
+    slots = successes.groupBy(*_CHANNEL, day_of("as_of"), slot_of(F.col("as_of"), patience)).agg(
         F.min("as_of").alias("first"), F.max("as_of").alias("silent_from")
     )
     resumed_at = F.lead("first").over(Window.partitionBy(*_CHANNEL).orderBy("first"))
-    return (
-        slots.select(*_CHANNEL, "silent_from", resumed_at.alias("resumed_at"))
-        .withColumn("until", F.coalesce("resumed_at", time_literal(now)))
-        .where(F.col("until") - F.col("silent_from") > F.lit(patience))
-    )
+    return slots.select(*_CHANNEL, "silent_from", resumed_at.alias("resumed_at"))
 
 
-def _with_failed_attempts(silences: DataFrame, failures: DataFrame) -> DataFrame:
-    """Failures are matched day by day, so each meets only the few silences of its own day."""
-    days = silences.withColumn("day", F.explode(F.sequence(day_of("silent_from"), day_of("until"))))
-    matched = days.join(failures.withColumn("day", day_of("as_of")), [*_CHANNEL, "day"])
+def _inside(failures: DataFrame, gaps: DataFrame, *keys: str) -> DataFrame:
     is_before_end = F.coalesce(F.col("as_of") < F.col("resumed_at"), F.lit(True))
-    inside = matched.where((F.col("as_of") > F.col("silent_from")) & is_before_end)
-    # An outer join would keep the silences without failures too, but could not be split.
-    both = inside.unionByName(silences, allowMissingColumns=True)
-    return both.groupBy(*_CHANNEL, "silent_from", "resumed_at").agg(
-        F.count("as_of").alias("failed_attempts")
-    )
+    matched = failures.join(gaps, [*_CHANNEL, *keys])
+    return matched.where((F.col("as_of") > F.col("silent_from")) & is_before_end)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heliospark.functions.times import HOUR, UNIX_EPOCH, floor_time, seconds_between, time_literal
+from heliospark.functions.times import HOUR, floor_time
 from heliospark.functions.values import not_null
 from heliospark.operators.sequences import Ordering, busy_sites
 from heliospark.operators.spans import distinct_days
@@ -15,6 +15,7 @@ from heliospark.streaming.jobs import StreamJob
 from heliospark.tables import Table
 
 _SITE_DAY = {"site_id": "bigint", "the_date": "date"}
+_SITE_HOUR_DAY = {"site_id": "bigint", "hour_start": "timestamp_ntz", "day": "date"}
 
 LATEST_VIEWS = Table(
     "latest_forecast_views",
@@ -37,17 +38,17 @@ FORECAST_ALERTS = Table(
     stamp="time_recorded",
     dated_by="time_recorded",
 )
+LAST_HIGHS = Table(
+    "last_hourly_highs",
+    _SITE_HOUR_DAY | {"provider": "string", "time_recorded": "timestamp_ntz", "max_temp": "double"},
+    key=(*_SITE_HOUR_DAY, "provider"),
+    version=("time_recorded", "max_temp"),
+    dated_by="hour_start",
+)
 PROVIDER_PAIRS = Table(
     "provider_pairs",
-    {
-        "site_id": "bigint",
-        "hour_start": "timestamp_ntz",
-        "day": "date",
-        "five_day_max": "double",
-        "daily_max": "double",
-        "blended_max": "double",
-    },
-    key=("site_id", "hour_start", "day"),
+    _SITE_HOUR_DAY | {"five_day_max": "double", "daily_max": "double", "blended_max": "double"},
+    key=tuple(_SITE_HOUR_DAY),
     dated_by="hour_start",
 )
 
@@ -80,34 +81,28 @@ def forecast_changes_job(
     return StreamJob(five_day.where(not_null("the_date")), absorb)
 
 
-def provider_pairs_job(
-    streams: Histories, store: ParquetStore, forget_after: str | None = None
-) -> StreamJob:
+def provider_pairs_job(streams: Histories, store: ParquetStore) -> StreamJob:
     """Pair the providers' last highs of each hour, per site and forecast day, and blend them.
 
-    The two streams are aggregated as one, so the state is a single row per pair, where a join
-    would keep every input row. That state is kept for good unless ``forget_after``, such as
-    ``"7 days"``, allows rows that late to be dropped.
+    Each provider's last highs are kept in a table, so the other's may come any time later, and a
+    batch reads only the days on which its rows were recorded.
     """
-    highs = streams.stacked("max_temp").where(not_null("day", "max_temp"))
-    hour_start = floor_time(F.col("time_recorded"), HOUR)
-    # A watermark needs an instant, and stamps are UTC.
-    instant = F.timestamp_seconds(seconds_between(time_literal(UNIX_EPOCH), hour_start))
-    timed = highs.withColumns({"hour_start": hour_start, "instant": instant})
-    if forget_after:
-        timed = timed.withWatermark("instant", forget_after)
 
     def last_high(provider: str) -> Column:
-        own = F.when(F.col("provider") == provider, F.struct("time_recorded", "max_temp"))
-        return F.max(own)["max_temp"].alias(f"{provider}_max")
-
-    def absorb(updated: DataFrame, batch: str) -> None:
-        pairs = updated.where(not_null("five_day_max", "daily_max"))
+        own = F.when(F.col("provider") == provider, F.col("max_temp"))
+        return F.max(own).alias(f"{provider}_max")
+
+    def absorb(highs: DataFrame, batch: str) -> None:
+        store.upsert(LAST_HIGHS, highs)
+        stored = store.read_days(LAST_HIGHS, distinct_days(highs, "hour_start"))
+        hours = stored.groupBy(*PROVIDER_PAIRS.key).agg(last_high("five_day"), last_high("daily"))
+        pairs = hours.where(not_null("five_day_max", "daily_max"))
         blended = (F.col("five_day_max") + F.col("daily_max")) / 2
-        store.upsert(PROVIDER_PAIRS, pairs.withColumn("blended_max", blended))
+        store.replace_days(PROVIDER_PAIRS, pairs.withColumn("blended_max", blended))
 
-    hours = timed.groupBy(*PROVIDER_PAIRS.key, "instant")
-    return StreamJob(hours.agg(last_high("five_day"), last_high("daily")), absorb, "update")
+    highs = streams.stacked("max_temp").where(not_null("day", "max_temp"))
+    hour_start = floor_time(F.col("time_recorded"), HOUR)
+    return StreamJob(highs.withColumn("hour_start", hour_start), absorb)
 
 
 def _alerts(compared: DataFrame, degrees: float) -> DataFrame:

@@ -8,10 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from heliospark.folders import Location
+from heliospark.operators.spans import Span
+from heliospark.overwrites import PARTITION_DAY, require_whole
 
 # The three folders of a run's output.
 LANDING = "landing"
@@ -19,6 +22,12 @@ WAREHOUSE = "warehouse"
 FALLBACK = "fallback"
 
 
+class TableSource(Protocol):
+    """What can stand in for a folder of tables, such as a store."""
+
+    def read(self, table: Table, days: Span | None = None) -> DataFrame: ...
+
+
 @dataclass(frozen=True, eq=False)
 class Table:
     """The declaration of a table.
@@ -32,6 +41,7 @@ class Table:
         dated_by: The date or time column by whose calendar day the files are partitioned.
         measure: The table's main number, which control totals add up.
         home: Where a run keeps the table.
+        exported_as: Another name that the table may have in a folder of tables.
     """
 
     name: str
@@ -43,6 +53,7 @@ class Table:
     dated_by: str | None = None
     measure: str | None = None
     home: str = WAREHOUSE
+    exported_as: str | None = None
 
     @property
     def ddl(self) -> str:
@@ -73,11 +84,27 @@ class Table:
     def find(self, spark: SparkSession, folder: str) -> Location:
         """Where ``<name>.parquet`` is, in a folder of tables or in the output folder of a run."""
         root, name = Location(spark, folder), f"{self.name}.parquet"
-        is_in_run = not (root / name).exists() and (root / self.home).exists()
-        return root / self.home / name if is_in_run else root / name
+        if (root / name).exists():
+            return root / name
+        if self.exported_as and (root / f"{self.exported_as}.parquet").exists():
+            return root / f"{self.exported_as}.parquet"
+        return root / self.home / name if (root / self.home).exists() else root / name
+
+    def read(
+        self, spark: SparkSession, source: str | TableSource, days: Span | None = None
+    ) -> DataFrame:
+        """The table in a folder or store, less any partitions that lie outside ``days``.
 
-    def read(self, spark: SparkSession, folder: str) -> DataFrame:
-        return self.conform(spark.read.schema(self.ddl).parquet(self.find(spark, folder).path))
+        Raises ``IncompleteTable`` rather than read a table in the middle of an overwrite.
+        """
+        if not isinstance(source, str):
+            return source.read(self, days)
+        folder = self.find(spark, source)
+        require_whole(folder)
+        rows = spark.read.schema(self.ddl).parquet(folder.path)
+        if days is not None and PARTITION_DAY in rows.columns:
+            rows = rows.where(days.holds(PARTITION_DAY))
+        return self.conform(rows)
 
 
 # A pull is what one feed gave one site at one moment; a response is the pull before decoding.
@@ -120,6 +147,18 @@ SITES = Table(
         "installed_on": "date",
     },
 )
+SITE_LOCATIONS = Table("site_locations", {"site_id": "bigint", "location_key": "string"})
+SUBSCRIPTIONS = Table(
+    "subscriptions",
+    {
+        "subscription_id": "bigint",
+        "site_id": "bigint",
+        "recipient": "string",
+        "frequency": "string",
+        "starts_on": "date",
+        "ends_on": "date",
+    },
+)
 PAYLOADS = Table(
     "payloads",
     {
@@ -132,6 +171,8 @@ PAYLOADS = Table(
     },
     home=LANDING,
 )
+# Payloads as a source gives them and the archive keeps them, with the path that was called.
+ANSWERS = Table("payloads", {**PAYLOADS.columns, "request_path": "string"}, home=LANDING)
 
 # Staging tables: transient, with times still as text.
 RAW_SOLAR_ENERGY = Table("raw_solar_energy", _PULL | READING_LINE, measure="value")
@@ -216,6 +257,7 @@ FIVE_DAY_FALLBACK = Table(
     dated_by="time_recorded",
     measure="max_temp",
     home=FALLBACK,
+    exported_as="fallback_five_day",
 )
 DAILY_FALLBACK = Table(
     "daily_fallback",
@@ -224,6 +266,7 @@ DAILY_FALLBACK = Table(
     dated_by="time_recorded",
     measure="max_temp",
     home=FALLBACK,
+    exported_as="fallback_daily",
 )
 
 # The quarantine of responses. That of each feed's staged pulls is ``Feed.quarantine``.

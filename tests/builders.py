@@ -47,7 +47,7 @@ def frame(spark: SparkSession, table: Table, rows: Iterable[Sequence]) -> DataFr
 def write_tables(folder: Path, contents: Mapping[Table, Iterable[Sequence]]) -> str:
     """Add one file of rows to each table's folder."""
     for table, rows in contents.items():
-        place = folder / f"{table.name}.parquet"
+        place = folder / f"{table.exported_as or table.name}.parquet"
         place.mkdir(parents=True, exist_ok=True)
         pq.write_table(arrow_table(table, rows), place / f"{uuid.uuid4().hex}.parquet")
     return str(folder)

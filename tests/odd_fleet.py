@@ -37,6 +37,7 @@ SITES = [
 SITE_IDS = [BUSY_SITE, 2, 3, 4, 5, -6, UNREGISTERED_SITE]
 
 TEXTS = ["Sunny", " sunny ", "RAIN", 'Sun, then "storms"', "a\\b\\", "two\nlines", "Ü☃😀" * 40, ""]
+LOCATION_KEYS = ["007", "007", " a/b?c&d#e%7E+{*}~-._Ü😀", "", None, "x", "unregistered"]
 BAD_TIMES = ["2024-02-30 00:00:00", "2024-11-10T00:00:00", "2024-11-10 24:00:00", "soon", " "]
 
 _HISTORY_START = datetime(2024, 10, 24)
@@ -66,6 +67,10 @@ def contents(seed: int = 0) -> dict[tables.Table, list[tuple]]:
         tables.SOLAR_PRODUCTION: _with_copies(dice, _log(dice)),
         tables.FIVE_DAY_HISTORY: five_day,
         tables.DAILY_HISTORY: daily,
+        tables.FIVE_DAY_FALLBACK: _keyed(_drifted(dice, _five_day_row, five_day, 50, [7, 8])),
+        tables.DAILY_FALLBACK: _drifted(dice, _daily_row, daily, 100, [2, 7, 8]),
+        tables.SITE_LOCATIONS: list(zip(SITE_IDS, LOCATION_KEYS, strict=True)),
+        tables.SUBSCRIPTIONS: [_subscription(dice, number) for number in range(150)],
     }
 
 
@@ -184,6 +189,31 @@ def _history(dice: Random, make_row) -> list[tuple]:
     ]
 
 
+def _drifted(dice: Random, make_row, history: list[tuple], width: int, cut: list[int]) -> list:
+    """The fallback's copy: it lacks some snapshots and rows, and has snapshots of its own."""
+    snapshots = sorted({row[:2] for row in history})
+    shared = set(dice.sample(snapshots, len(snapshots) // 2))
+    rows = [row for row in history if row[:2] in shared and dice.random() < 0.95]
+    for site, stamp in snapshots[::9]:
+        rows += _snapshot(dice, make_row, site, stamp + timedelta(seconds=1))
+    return [
+        tuple(value and value[:width] if place in cut else value for place, value in enumerate(row))
+        for row in rows
+    ]
+
+
+def _keyed(five_day: list[tuple]) -> list[tuple]:
+    return list({row[:3]: row for row in five_day if row[2]}.values())
+
+
+def _subscription(dice: Random, number: int) -> tuple:
+    recipients = [None, " ", "ü@mail.invalid", " Ü@Mail.invalid ", "	b@mail.invalid"]
+    frequencies = [None, "", "yearly", "daily", " Daily", "WEEKLY", "monthly "]
+    bounds = (_HISTORY_START.date() + timedelta(dice.randint(-40, 30)) for _ in range(2))
+    chosen = (dice.choice(options) for options in (SITE_IDS, recipients, frequencies))
+    return number, *chosen, *(dice.choice([None, bound]) for bound in bounds)
+
+
 def _staged_forecasts(dice: Random, make_row, history: list[tuple], times: list[int]) -> list:
     """New pulls, and some stored ones again with other values. ``times`` are columns of text."""
 

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import json
+from dataclasses import replace
 
 import pytest
 
 from heliospark import tables
 from heliospark.cli import main
+from heliospark.plans.feed_run import archive_under
 from heliospark.sources.stores import Stores
 from heliospark.streaming.monitors import FEED_HEALTH
 from tests.builders import (
@@ -88,3 +90,24 @@ def test_import_and_upkeep(spark, command, tmp_path):
 def test_a_query_takes_its_parameters_as_options(command, capsys):
     command("query request_table --input @/out --first-run 2024-01-31 --last-run 2024-01-31")
     assert "/site/2/power?endTime=2024-02-01 11:59:59" in capsys.readouterr().out
+
+
+def test_addresses_may_name_any_column_of_the_register(spark, tmp_path):
+    register = replace(tables.SITES, columns={**tables.SITES.columns, "region": "string"})
+    locations = [(1, "a/b c"), (2, "")]
+    sites = [(site, *[None] * 6, "north") for site in (1, 2)]
+    folder = write_tables(tmp_path / "out", {register: sites, tables.SITE_LOCATIONS: locations})
+    (tmp_path / "north" / "a").mkdir(parents=True)
+    (tmp_path / "north" / "a" / "b c").write_text("found")
+    endpoints = dict.fromkeys(BODIES, {"url": tmp_path.as_uri() + "/{region}/{location_key}"})
+    by_path = {"url": tmp_path.as_uri() + "{request_path}", "path": "/{region}/{location_key}"}
+    (tmp_path / "endpoints.json").write_text(json.dumps(endpoints | {"five_day": by_path}))
+    main(["fetch", "--input", folder, "--output", folder, "--endpoints", f"{tmp_path}/endpoints.json"])
+
+    landed = archive_under(spark, folder).read(feeds=["five_day", "daily"], with_paths=True)
+    assert rows_of(landed.select("site_id", "feed", "request_path", "body")) == [
+        (1, "daily", None, "found"),
+        (1, "five_day", "/north/a%2Fb%20c", "found"),
+        (2, "daily", None, None),
+        (2, "five_day", None, None),
+    ]

@@ -12,7 +12,7 @@ import pytest
 from heliospark import tables
 from heliospark.plans.csv_load import ALL_LOADS, ALL_TARGETS
 from heliospark.plans.feed_run import FINISHED_LOADS, SCHEDULED_TARGETS, run_feeds
-from heliospark.plans.loads import LoadStopped
+from heliospark.plans.loads import LoadStopped, StoreFailed
 from heliospark.sources.jdbc_store import JdbcStore
 from heliospark.sources.parquet_store import ParquetStore
 from heliospark.sources.stores import Stores
@@ -104,3 +104,18 @@ def test_a_failed_history_write_fails_the_run_before_the_combined_table(spark, t
         run_feeds(spark, deliver(tmp_path, rows), output)
     assert not Stores.under(spark, output).warehouse.has(tables.COMBINED_WEATHER)
     assert_loaded(run_feeds(spark, None, output), rows)
+
+
+@pytest.mark.parametrize("down", [tables.WAREHOUSE, tables.FALLBACK])
+def test_one_store_gets_every_run_while_the_other_is_down_and_then_catches_up(spark, tmp_path, down):
+    output, unreachable = tmp_path / "out", {down: ParquetStore(spark, "unreachable://store")}
+    for rows in (EARLIER, PAYLOADS):
+        with pytest.raises(StoreFailed) as failure:
+            run_feeds(spark, deliver(tmp_path, rows), str(output), **unreachable)
+        assert list(failure.value.errors) == [down]
+    served = [target for target in SCHEDULED_TARGETS if target.home != down]
+    assert_loaded(Stores.under(spark, str(output)), PAYLOADS, served)
+
+    files = set(output.rglob("part-*"))
+    assert_loaded(run_feeds(spark, None, str(output)), PAYLOADS)
+    assert files <= set(output.rglob("part-*"))

@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 
 from heliospark.folders import Location, Scratch, new_folder
 from heliospark.operators.spans import Span
+from heliospark.overwrites import IncompleteTable, Overwrite
+from heliospark.plans.maintenance import compact_log
+from heliospark.reports.queries import daily_production
+from heliospark.sources import parquet_store
 from heliospark.sources.jdbc_store import JdbcStore
 from heliospark.sources.parquet_store import ParquetStore
 from heliospark.sources.stores import append_unseen, publish
@@ -143,19 +147,73 @@ def test_an_upsert_rewrites_only_the_days_it_touches(spark, parquet, tmp_path):
     assert before and files_of_second_day() == before
 
 
-def test_a_rewrite_that_dies_with_the_old_files_gone_loses_nothing(spark, parquet, monkeypatch):
+@pytest.mark.parametrize("rows_written", [None, 0, 1, 2])
+def test_a_stopped_rewrite_is_refused_by_reports_and_mended_by_the_store(
+    spark, parquet, monkeypatch, rows_written
+):
     rows = [(1, FIRST, 1.0, EARLY), (2, SECOND, 2.0, EARLY)]
     parquet.append(SOLAR_PRODUCTION, frame(spark, SOLAR_PRODUCTION, rows + rows))
-    overwrite = ParquetStore._overwrite
+    overwrite = parquet_store._overwrite
 
-    def die_midway(self, table, new_rows, scope):
-        overwrite(self, table, new_rows.limit(0), scope)
+    def die_midway(folder, table, new_rows, scope):
+        if rows_written is not None:
+            overwrite(folder, table, new_rows.limit(rows_written), scope)
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(ParquetStore, "_overwrite", die_midway)
+        patch.setattr(parquet_store, "_overwrite", die_midway)
         parquet.rewrite(SOLAR_PRODUCTION, parquet.read(SOLAR_PRODUCTION).distinct())
+    with pytest.raises(IncompleteTable):
+        daily_production(spark, parquet.root.path)
     assert rows_of(ParquetStore(spark, parquet.root.path).read(SOLAR_PRODUCTION)) == rows
+    assert daily_production(spark, parquet.root.path).count() == 2
+
+
+@pytest.mark.parametrize("dropped, swapped", [(0, 0), (1, 0), (1, 1), (2, 1), (2, 2)])
+def test_an_upsert_killed_between_renames_is_refused_and_then_completed(
+    spark, parquet, tmp_path, dropped, swapped
+):
+    """The folders are laid out as a kill would leave them, after that many days' steps."""
+    old, new = ([(1, day, value, EARLY) for day in (FIRST, SECOND)] for value in (1.0, 2.0))
+    folder = parquet.root / "solar_values.parquet"
+    parquet.replace(SOLAR_VALUES, frame(spark, SOLAR_VALUES, old))
+    Overwrite.begin(folder)
+    left = {folder: new[:swapped] + old[dropped:], folder / ".spark-staging-1": new[swapped:]}
+    for place, rows in left.items():
+        parquet_store._overwrite(place, SOLAR_VALUES, frame(spark, SOLAR_VALUES, rows), "static")
+
+    for source in (str(tmp_path), ParquetStore(spark, str(tmp_path), read_only=True)):
+        with pytest.raises(IncompleteTable):
+            SOLAR_VALUES.read(spark, source)
+    assert rows_of(parquet.read(SOLAR_VALUES)) == new
+    assert rows_of(SOLAR_VALUES.read(spark, str(tmp_path))) == new
+
+
+def test_an_upsert_writes_its_rows_only_to_the_folder_that_a_repair_looks_in(
+    spark, parquet, tmp_path
+):
+    def count_places(_):
+        places = [path.parent for path in tmp_path.rglob("_temporary")]
+        staged = set(tmp_path.glob("solar_values.parquet/.spark-staging-*"))
+        return float(len(staged.intersection(places)))
+
+    stored = frame(spark, SOLAR_VALUES, [(1, FIRST, 0.0, EARLY)])
+    parquet.replace(SOLAR_VALUES, stored)
+    watching = stored.withColumn("value", F.udf(count_places, "double")("site_id"))
+    parquet_store._overwrite(parquet.root / "solar_values.parquet", SOLAR_VALUES, watching, "dynamic")
+    assert parquet.read(SOLAR_VALUES).first().value == 1
+    parquet.upsert(SOLAR_VALUES, stored)
+    assert len(list(tmp_path.rglob("part-*"))) == 1 and not (tmp_path / "_incoming").exists()
+
+
+def test_compaction_leaves_fewer_bytes_in_the_store(spark, parquet, sample_dir, tmp_path):
+    def stored_bytes() -> int:
+        return sum(path.stat().st_size for path in tmp_path.rglob("*") if path.is_file())
+
+    parquet.replace(SOLAR_PRODUCTION, SOLAR_PRODUCTION.read(spark, sample_dir))
+    before = stored_bytes()
+    compact_log(parquet)
+    assert stored_bytes() < before
 
 
 def test_a_finished_batch_is_not_appended_again(spark, parquet):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from contextlib import nullcontext
 from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
@@ -12,16 +13,28 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from heliospark import tables
+from heliospark.cli import main
 from heliospark.definitions import sql_definition
 from heliospark.operators.weather import Histories
 from heliospark.plans.loads import FORECAST_LOADS
+from heliospark.plans.queries import combined_weather_backfill
 from heliospark.streaming import feeds, monitors, weather
 from heliospark.streaming.jobs import StreamJob, read_arrivals
 from heliospark.streaming.production import LIVE_DAILY_PRODUCTION, daily_production_job
 from tests import odd_fleet
-from tests.builders import at, january, payload, write_tables
+from tests.builders import (
+    at,
+    daily_body,
+    daily_element,
+    five_day_body,
+    five_day_element,
+    january,
+    payload,
+    write_tables,
+)
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 from tests.one_by_one import OneByOne
+from tests.scans import unreadable
 
 FLEET = odd_fleet.contents(seed=7)
 PAYLOADS = FLEET[tables.PAYLOADS]
@@ -52,15 +65,19 @@ def follow(spark, tmp_path: Path) -> Callable:
 
         return replace(job, absorb=absorb)
 
-    def run(arrivals: Mapping[tables.Table, list[list]], make_job: Callable, output) -> str:
-        for number, parts in enumerate(zip(*arrivals.values(), strict=True)):
+    def run(arrivals: Mapping[tables.Table, list[list]], make_job: Callable, output, old="") -> str:
+        """The last arrival must not touch the files that the pattern ``old`` names."""
+        deliveries = list(zip(*arrivals.values(), strict=True))
+        for number, parts in enumerate(deliveries):
             folder = write_tables(tmp_path / "input", dict(zip(arrivals, parts)))
             streams = (read_arrivals(spark, one, one.find(spark, folder).path) for one in arrivals)
             job = make_job(*streams, output)
             if number == 1:
                 with pytest.raises(StreamingQueryException, match="stopped before the commit"):
                     fail_after(job).catch_up(str(tmp_path / "checkpoint"))
-            job.catch_up(str(tmp_path / "checkpoint"))
+            is_last = number == len(deliveries) - 1
+            with unreadable(tmp_path.rglob(old)) if old and is_last else nullcontext():
+                job.catch_up(str(tmp_path / "checkpoint"), more_to_come=not is_last)
         return folder
 
     return run
@@ -82,14 +99,34 @@ def test_the_log_equals_that_of_one_pull_at_a_time(follow, stores):
 
 def test_forecast_tables_do_not_depend_on_where_batches_end(follow, stores):
     follow(payloads_in_order(), feeds.forecasts_job, stores)
-    feeds.finish_forecasts(stores)
     model = OneByOne().load(PAYLOADS)
     for target in (*(load.target for load in FORECAST_LOADS), tables.COMBINED_WEATHER):
         assert_same_rows(rows_of(stores.read(target)), model.rows(target))
 
 
-def pairs_job(five_day, daily, store, forget_after=None) -> StreamJob:
-    return weather.provider_pairs_job(Histories(five_day, daily), store, forget_after)
+def test_the_forecasts_command_leaves_no_refresh_waiting(spark, tmp_path):
+    """Site 1's second load is split over two batches, and site 2's has one provider only."""
+    five_day = five_day_body(five_day_element(january(1)), five_day_element(january(2)))
+    dailies = [daily_body(daily_element(january(day))) for day in (1, 2)]
+    first = [payload(site, "daily", at("00:25"), dailies[0]) for site in (1, 2)]
+    first += [payload(n, "five_day", at(t), five_day) for n in (1, 2) for t in ("00:25", "01:25")]
+    output = str(tmp_path / "out")
+
+    def stream(rows: list[tuple], *flags: str) -> list[tuple]:
+        folder = write_tables(tmp_path / "input", {tables.PAYLOADS: rows} if rows else {})
+        places = ["--input", folder, "--output", output, "--checkpoint", f"{tmp_path}/progress"]
+        main(["stream", "forecasts", *places, *flags])
+        return rows_of(tables.COMBINED_WEATHER.read(spark, output))
+
+    assert [row[0] for row in stream(first, "--more-to-come")] == [1, 2]
+    partner = [payload(1, "daily", at("01:25"), dailies[1])]
+    assert [row[0] for row in stream(partner, "--more-to-come")] == [1, 1, 1, 2]
+    finished = stream([])
+    assert len(finished) == 5 and finished == rows_of(combined_weather_backfill(spark, output))
+
+
+def pairs_job(five_day, daily, store) -> StreamJob:
+    return weather.provider_pairs_job(Histories(five_day, daily), store)
 
 
 @pytest.mark.parametrize(
@@ -97,7 +134,6 @@ def pairs_job(five_day, daily, store, forget_after=None) -> StreamJob:
     [
         (daily_production_job, LIVE_DAILY_PRODUCTION, [tables.SOLAR_PRODUCTION]),
         (monitors.feed_health_job, monitors.FEED_HEALTH, [tables.PAYLOADS]),
-        (monitors.silent_sites_job, monitors.SILENCES, [tables.PAYLOADS]),
         (pairs_job, weather.PROVIDER_PAIRS, [tables.FIVE_DAY_HISTORY, tables.DAILY_HISTORY]),
     ],
 )
@@ -107,6 +143,13 @@ def test_late_rows_count_as_if_they_had_come_in_time(follow, stores, job, output
     assert_matches_sql(stores.read(output), sql_definition(output.name), folder)
 
 
+@pytest.mark.parametrize("arrivals", [shuffled(tables.PAYLOADS), payloads_in_order()])
+def test_silences_do_not_depend_on_the_order_of_arrival(follow, stores, arrivals):
+    folder = follow(arrivals, monitors.silent_sites_job, stores.warehouse)
+    silences = monitors.read_silences(stores.warehouse)
+    assert_matches_sql(silences, sql_definition("feed_silences"), folder)
+
+
 def test_each_change_is_alerted_once(follow, stores):
     rows, cuts = FLEET[tables.FIVE_DAY_HISTORY], [at("2024-10-30"), at("2024-11-04")]
     parts = [[row for row in rows if sum(row[1] > cut for cut in cuts) == n] for n in range(3)]
@@ -129,7 +172,7 @@ def test_a_late_success_splits_a_silence_that_began_long_before(follow, stores):
         attempts(1, {70: 200}),
     ]
     follow({tables.PAYLOADS: parts}, monitors.silent_sites_job, stores.warehouse)
-    assert [row[2:] for row in rows_of(stores.read(monitors.SILENCES))] == [
+    assert [row[2:] for row in rows_of(monitors.read_silences(stores.warehouse))] == [
         (hour(0), hour(20), 0),
         (hour(20), hour(70), 1),
         (hour(70), hour(100), 1),
@@ -137,11 +180,23 @@ def test_a_late_success_splits_a_silence_that_began_long_before(follow, stores):
     ]
 
 
-def test_pairs_can_be_told_to_forget_old_hours(follow, stores):
-    old, new = at("2024-01-01 00:25"), at("2024-01-09 00:25")
-    five_day = [[(1, stamp, january(9), 0.0, 10.0)] for stamp in (old, new, new)]
-    daily = [[(1, stamp, *[None] * 2, january(9), *[None] * 5, 20.0)] for stamp in (new, new, old)]
+def test_a_site_dead_since_the_first_day_is_counted_without_reading_old_days(follow, stores):
+    times = [at("00:25") + timedelta(hours=hour) for hour in range(0, 15 * 24, 6)]
+    rows = [payload(1, "daily", time, "", 500 if place else 200) for place, time in enumerate(times)]
+    rows += [payload(2, "daily", time, "") for time in times]
+    last = [row for row in rows if row[3] == times[-1]]
+    arrivals = {tables.PAYLOADS: [[row for row in rows if row not in last], [], last]}
+    old = "partition_day=2024-01-0?/*.parquet"
+    follow(arrivals, monitors.silent_sites_job, stores.warehouse, old)
+    silence = (1, "daily", times[0], None, len(times) - 1)
+    assert rows_of(monitors.read_silences(stores.warehouse)) == [silence]
+
+
+def test_a_partner_weeks_late_is_paired_without_reading_other_days(follow, stores):
+    old, new = at("2024-01-01 00:25"), at("2024-01-29 00:25")
+    five_day = [[(1, stamp, january(30), 0.0, 10.0)] for stamp in (old, new)] + [[]]
+    daily = [[(1, stamp, *[None] * 2, january(30), *[None] * 5, 20.0)] for stamp in (new, new, old)]
     arrivals = {tables.FIVE_DAY_HISTORY: five_day, tables.DAILY_HISTORY: daily}
-    follow(arrivals, lambda *given: pairs_job(*given, "7 days"), stores.warehouse)
-    expected = (1, at("2024-01-09 00:00"), january(9), 10.0, 20.0, 15.0)
-    assert rows_of(stores.read(weather.PROVIDER_PAIRS)) == [expected]
+    follow(arrivals, pairs_job, stores.warehouse, "partition_day=2024-01-29/*.parquet")
+    expected = [(1, stamp.replace(minute=0), january(30), 10.0, 20.0, 15.0) for stamp in (old, new)]
+    assert rows_of(stores.read(weather.PROVIDER_PAIRS)) == expected
