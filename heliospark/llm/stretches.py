@@ -162,10 +162,10 @@ class _AnchorExchange:
     def _anchored_runs(self, texts: Texts) -> dict[str, np.ndarray]:
         """The runs of consecutive windows with one anchor, in the order of the texts."""
         names = "key", "text", "start", "byte_start", "byte_end"
-        parts = [self._runs_in(first, part) for first, part in texts.slices()]
+        parts = [self._runs_in(part, first, texts.offsets[first]) for first, part in texts.slices()]
         return dict(zip(names, np.hstack([np.empty((len(names), 0), np.int64), *parts])))
 
-    def _runs_in(self, first_text: int, texts: Texts) -> np.ndarray:
+    def _runs_in(self, texts: Texts, first_text: int, first_byte: int) -> np.ndarray:
         length, anchor = self.windows.length, self.windows.anchor
         units = self.windows.units(texts)
         grams = gram_hashes(units.symbols, anchor)
@@ -186,8 +186,8 @@ class _AnchorExchange:
                 keys.view(np.int64),
                 first_text + text,
                 first_units - units.offsets[text],
-                units.byte_starts[first_units],
-                units.byte_ends[first_units + lengths + length - 2],
+                first_byte + units.byte_starts[first_units],
+                first_byte + units.byte_ends[first_units + lengths + length - 2],
             ]
         )
 
