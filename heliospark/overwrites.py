@@ -1,7 +1,7 @@
 """Telling whether an overwrite has left a Parquet table with only some of its rows.
 
 Spark drops old files before the new ones are in place. So a writer leaves a note beside the table
-while it replaces stored rows. Readers use it to refuse a torn table, and the next writer to mend it.
+while it replaces stored rows. By it readers refuse a torn table, and the next writer mends it.
 """
 
 from __future__ import annotations

@@ -25,5 +25,5 @@ def load_csv_folders(stores: Stores, *, energy: str, power: str, five_day: str,
             loader.stage_and_load(feed, read_csv(stores.spark, folders[feed], feed.staging))
 
         run_together(stores.spark, [partial(branch, feed) for feed in folders])
-    five_day_pulls, daily_pulls = (stores.read(feed.staging)[PULL_KEY] for feed in (FIVE_DAY, DAILY))
-    combined.refresh_after_load(stores.warehouse, five_day_pulls.union(daily_pulls))
+    pulls = stores.read(FIVE_DAY.staging)[PULL_KEY].union(stores.read(DAILY.staging)[PULL_KEY])
+    combined.refresh_after_load(stores.warehouse, pulls)

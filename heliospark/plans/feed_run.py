@@ -114,4 +114,4 @@ def _carry_out(landed: DataFrame, loader: Loader) -> None:
             F.count("*").alias("responses"),
             F.count_if(F.col("verdict") != ACCEPTED).alias("refused"),
         )
-        loader.deliver(WAREHOUSE, lambda store: store.append(FINISHED_LOADS, finished, loader.batch))
+        loader.deliver(WAREHOUSE, ParquetStore.append, FINISHED_LOADS, finished, loader.batch)

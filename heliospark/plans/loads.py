@@ -188,7 +188,7 @@ class Loader:
         self._together(*(partial(branch, feed) for feed in feeds))
 
     def stage_and_load(self, feed: Feed, rows: DataFrame) -> None:
-        """Replace the feed's staging table in each store and load its targets, all from ``rows``."""
+        """Replace the feed's staging table in each store, and load its targets from ``rows``."""
         if not self._keep_staged:
             self.load_staged(feed, self._scratch.save(feed.staging.conform(rows)))
             return

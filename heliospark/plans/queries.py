@@ -75,7 +75,8 @@ def warehouse_outage_run(spark: SparkSession, data_dir: str) -> DataFrame:
         return materialize(totals.withColumn("run_failed", F.lit(has_failed)))
 
     outage = totals_after_run(ParquetStore(spark, "unreachable://warehouse"))
-    return labelled_union("phase", {"outage": outage, "recovered": totals_after_run(stores.warehouse)})
+    recovered = totals_after_run(stores.warehouse)
+    return labelled_union("phase", {"outage": outage, "recovered": recovered})
 
 
 def fallback_promotion(
@@ -122,7 +123,7 @@ def subscription_schedule(
 ) -> DataFrame:
     """Queue the digests that are due on a range of run dates, each once; the whole queue."""
     store = ParquetStore(spark, output_dir or new_folder(spark, "queue"))
-    sign_ups, sites = (table.read(spark, data_dir) for table in (tables.SUBSCRIPTIONS, tables.SITES))
+    sign_ups, sites = tables.SUBSCRIPTIONS.read(spark, data_dir), tables.SITES.read(spark, data_dir)
     subscriptions.queue_deliveries(store, sign_ups, sites, Span(first_run, last_run))
     return store.read(subscriptions.DELIVERY_QUEUE)
 

@@ -14,7 +14,6 @@ from heliospark.functions.times import time_literal
 from heliospark.functions.values import not_null
 from heliospark.operators.conform import fit_fallback_widths
 from heliospark.operators.joins import join_summary
-from heliospark.operators.spans import Span
 from heliospark.operators.unions import labelled_union
 from heliospark.operators.weather import replay_refreshes
 from heliospark.plans.combined import stored_histories

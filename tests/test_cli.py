@@ -102,7 +102,7 @@ def test_addresses_may_name_any_column_of_the_register(spark, tmp_path):
     endpoints = dict.fromkeys(BODIES, {"url": tmp_path.as_uri() + "/{region}/{location_key}"})
     by_path = {"url": tmp_path.as_uri() + "{request_path}", "path": "/{region}/{location_key}"}
     (tmp_path / "endpoints.json").write_text(json.dumps(endpoints | {"five_day": by_path}))
-    main(["fetch", "--input", folder, "--output", folder, "--endpoints", f"{tmp_path}/endpoints.json"])
+    main(f"fetch --input {folder} --output {folder} --endpoints {tmp_path}/endpoints.json".split())
 
     landed = archive_under(spark, folder).read(feeds=["five_day", "daily"], with_paths=True)
     assert rows_of(landed.select("site_id", "feed", "request_path", "body")) == [

@@ -107,7 +107,7 @@ def test_a_failed_history_write_fails_the_run_before_the_combined_table(spark, t
 
 
 @pytest.mark.parametrize("down", [tables.WAREHOUSE, tables.FALLBACK])
-def test_one_store_gets_every_run_while_the_other_is_down_and_then_catches_up(spark, tmp_path, down):
+def test_one_store_gets_every_run_and_the_other_catches_up_after_its_outage(spark, tmp_path, down):
     output, unreachable = tmp_path / "out", {down: ParquetStore(spark, "unreachable://store")}
     for rows in (EARLIER, PAYLOADS):
         with pytest.raises(StoreFailed) as failure:

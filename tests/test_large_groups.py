@@ -107,7 +107,7 @@ def test_neighbour_medians_equal_those_over_all_pairs(spark, short_list, tile_si
 
 
 @pytest.mark.parametrize("beyond_km, neighbours", [(-1e-10, {1}), (0.0, {0, 1}), (1e-10, {0})])
-def test_pairs_on_the_edge_are_judged_alike_in_sparse_and_crowded_cells(spark, beyond_km, neighbours):
+def test_pairs_on_the_edge_count_alike_in_sparse_and_crowded_cells(spark, beyond_km, neighbours):
     apart = math.degrees((15 + beyond_km) / EARTH_RADIUS_KM)
     rows = [(n, n // 2 - 30.3 + n % 2 * apart, n // 2 * 2.7, 0, float(n)) for n in range(120)]
     sparse, crowded = (

@@ -46,8 +46,8 @@ def test_a_stopped_promotion_is_completed_and_the_runs_go_on(spark, stores, fall
     recovery.promote_fallback(fallback, stores.warehouse, PROMOTED_AT)
 
     body = readings_body([(at("07:00"), 0.0), (at("12:15"), 3.0)])
-    pulls = write_tables(tmp_path / "input", {tables.PAYLOADS: [payload(1, "energy", NEXT_RUN, body)]})
-    run_feeds(spark, pulls, str(tmp_path / "stores"))
+    pulls = {tables.PAYLOADS: [payload(1, "energy", NEXT_RUN, body)]}
+    run_feeds(spark, write_tables(tmp_path / "input", pulls), str(tmp_path / "stores"))
     files = files_in(tmp_path)
     recovery.promote_fallback(fallback, stores.warehouse, PROMOTED_AT)
     assert files_in(tmp_path) == files
@@ -66,7 +66,8 @@ def test_reports_run_on_a_store_and_take_other_tables_from_a_folder(spark, fallb
     with pytest.raises(FileNotFoundError, match="sites"):
         run_on_store(spark, "daily_peak_power", fallback)
     register = write_tables(tmp_path / "register", {tables.SITES: [(1, *[None] * 4, 0.016)]})
-    assert run_on_store(spark, "daily_peak_power", fallback, register).first().share_of_rating == 0.5
+    peak = run_on_store(spark, "daily_peak_power", fallback, register).first()
+    assert peak.share_of_rating == 0.5
     with pytest.raises(PermissionError):
         fallback.replace(tables.SITES, tables.SITES.empty(spark))
 

@@ -26,7 +26,8 @@ def test_an_outage_is_charged_the_usual_output_of_its_hours(spark):
     today = [0.0, 10.0, 0.0, None, -1.0, 0.0, 40.0, 0.0]
     rows = [(1, time, value) for time, value in zip(quarter_hours(at("09:00"), 8), today)]
     values = frame(spark, SOLAR_VALUES, [*rows, (1, at("2024-01-02 09:30"), 30.0)])
-    found = outages.daylight_outages(values, frame(spark, DAILY_HISTORY, [sun(1, "08:30", "11:15")]))
+    daily = frame(spark, DAILY_HISTORY, [sun(1, "08:30", "11:15")])
+    found = outages.daylight_outages(values, daily)
     assert rows_of(found) == [(1, at("09:30"), at("10:15"), 4, 1)]
     assert rows_of(outages.outage_losses(found, values)) == [(1, 1, 1.0, 2 * 20.0 + 2 * 40.0)]
 
@@ -34,7 +35,7 @@ def test_an_outage_is_charged_the_usual_output_of_its_hours(spark):
 def test_a_logger_an_hour_ahead_is_suspect_despite_one_short_day(spark):
     lights = {1: ("08:00", "15:45"), 2: ("09:00", "16:45")}
     days = [(site, day) for site in lights for day in range(1, 8)]
-    rows = [(site, at(f"{january(day)} {time}"), 1.0) for site, day in days for time in lights[site]]
+    rows = [(site, at(f"{january(day)} {hm}"), 1.0) for site, day in days for hm in lights[site]]
     daily = frame(spark, DAILY_HISTORY, [sun(day, "07:00", "17:00", site) for site, day in days])
     offsets = sun_times.clock_offsets(frame(spark, SOLAR_VALUES, rows[:-1]), daily)
     assert rows_of(offsets) == [(1, 7, 0.0, False), (2, 7, 1.0, True)]
@@ -42,7 +43,7 @@ def test_a_logger_an_hour_ahead_is_suspect_despite_one_short_day(spark):
 
 def test_repeated_and_skipped_times_take_the_offset_before_the_change(spark):
     times = ["2024-03-10 02:30", "2024-03-10 03:00", "2024-11-03 01:30", "2024-11-03 02:00"]
-    values = frame(spark, SOLAR_VALUES, [(site, at(time), 1.0) for time in times for site in (1, 2)])
+    values = frame(spark, SOLAR_VALUES, [(n, at(time), 1.0) for time in times for n in (1, 2)])
     sites = frame(spark, SITES, [(1, "", "America/New_York"), (2, "", "america/new_york")])
     assert rows_of(fleet.fleet_output_utc(values, sites)) == [
         (at("2024-03-10 07:00"), 2.0, 2, 1),
@@ -58,7 +59,8 @@ def test_two_offsets_inflate_daylight_by_an_hour(spark):
 
 
 def test_equal_yields_rank_by_site_although_their_sums_round_differently(spark):
-    rows = [(1, at("12:00"), 0.3), (2, at("12:00"), 0.1), (2, at("12:15"), 0.2), (3, at("12:00"), 1.0)]
+    noon = at("12:00")
+    rows = [(1, noon, 0.3), (2, noon, 0.1), (2, at("12:15"), 0.2), (3, noon, 1.0)]
     sites = frame(spark, SITES, [(site, "", "UTC", 0.0, 0.0, 1.0) for site in (1, 2, 3)])
     ranking = fleet.site_yield_ranking(frame(spark, SOLAR_VALUES, rows), sites, places=2)
     assert rows_of(ranking.select("place", "site_id")) == [(1, 3), (2, 1)]

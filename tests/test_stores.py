@@ -200,7 +200,8 @@ def test_an_upsert_writes_its_rows_only_to_the_folder_that_a_repair_looks_in(
     stored = frame(spark, SOLAR_VALUES, [(1, FIRST, 0.0, EARLY)])
     parquet.replace(SOLAR_VALUES, stored)
     watching = stored.withColumn("value", F.udf(count_places, "double")("site_id"))
-    parquet_store._overwrite(parquet.root / "solar_values.parquet", SOLAR_VALUES, watching, "dynamic")
+    folder = parquet.root / "solar_values.parquet"
+    parquet_store._overwrite(folder, SOLAR_VALUES, watching, "dynamic")
     assert parquet.read(SOLAR_VALUES).first().value == 1
     parquet.upsert(SOLAR_VALUES, stored)
     assert len(list(tmp_path.rglob("part-*"))) == 1 and not (tmp_path / "_incoming").exists()

@@ -182,7 +182,7 @@ def test_a_late_success_splits_a_silence_that_began_long_before(follow, stores):
 
 def test_a_site_dead_since_the_first_day_is_counted_without_reading_old_days(follow, stores):
     times = [at("00:25") + timedelta(hours=hour) for hour in range(0, 15 * 24, 6)]
-    rows = [payload(1, "daily", time, "", 500 if place else 200) for place, time in enumerate(times)]
+    rows = [payload(1, "daily", time, "", 200 if time == times[0] else 500) for time in times]
     rows += [payload(2, "daily", time, "") for time in times]
     last = [row for row in rows if row[3] == times[-1]]
     arrivals = {tables.PAYLOADS: [[row for row in rows if row not in last], [], last]}

@@ -24,7 +24,8 @@ def test_overlapping_runs_and_sign_ups_queue_each_delivery_once(spark, stores):
     ]
     subscriptions, sites = frame(spark, SUBSCRIPTIONS, sign_ups), frame(spark, SITES, [(1,)])
     for first, last in ((1, 3), (3, 9), (1, 9)):
-        queue_deliveries(stores.warehouse, subscriptions, sites, Span(january(first), january(last)))
+        run_dates = Span(january(first), january(last))
+        queue_deliveries(stores.warehouse, subscriptions, sites, run_dates)
 
     assert rows_of(stores.read(DELIVERY_QUEUE)) == [
         (1, ADDRESS, "daily", january(3), 3, 1),
