@@ -43,9 +43,8 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def tokenization(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``doc_id``, ``token_ids``, ``n_tokens``, and whether the ids decode to its text."""
-    ranks = tokenizer_file(BYTE_RANKS)
-    return byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks).select(
+    """Each row's ``doc_id``, ``token_ids``, ``n_tokens``, and whether they decode to its text."""
+    return byte_bpe.round_trip(docs, tokenizer_file(BYTE_RANKS)).select(
         "doc_id",
         "token_ids",
         F.size("token_ids").cast("long").alias("n_tokens"),

@@ -57,25 +57,28 @@ def decode(rows: DataFrame, ranks_path: str, *, leaf_size: int = 1024) -> DataFr
     """
     spark = rows.sparkSession
     ranks = spark.sparkContext.broadcast(read_ranks(ranks_path))
+    decoded = batch_function(spark, lambda: _decoder(ranks.value, leaf_size), "binary")
+    return rows.withColumn("decoded", decoded(F.col("token_ids")))
 
-    def start_task() -> Callable[[pa.Array], pa.Array]:
-        tokens = {rank: token for token, rank in ranks.value.items()}
 
-        def decode_leaf(ids: np.ndarray) -> bytes:
-            return b"".join(map(tokens.__getitem__, ids.tolist()))
+def round_trip(docs: DataFrame, ranks_path: str, *, leaf_size: int = 1024) -> DataFrame:
+    """``decode`` after ``encode``, in one Python worker for each task instead of two."""
+    spark, names = docs.sparkSession, ["token_ids", "decoded"]
+    ranks = spark.sparkContext.broadcast(read_ranks(ranks_path))
+
+    def start_task() -> Callable[[pa.Array], pa.Array]:
+        encoder = TreeEncoder(ranks.value, leaf_size)
+        decode_batch = _decoder(ranks.value, leaf_size)
 
-        def decode_row(row: pa.ListScalar) -> bytes | None:
-            if not row.is_valid or row.values.null_count:
-                return None
-            try:
-                return reduce_halves(row.values.to_numpy(), leaf_size, decode_leaf, bytes.__add__)
-            except KeyError:
-                return None
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            token_ids = encoder.encode_batch(texts)
+            return pa.StructArray.from_arrays([token_ids, decode_batch(token_ids)], names)
 
-        return lambda batch: pa.array(map(decode_row, batch), pa.binary())
+        return there_and_back
 
-    decoded = batch_function(spark, start_task, "binary")
-    return rows.withColumn("decoded", decoded(F.col("token_ids")))
+    both = batch_function(spark, start_task, "struct<token_ids: array<int>, decoded: binary>")
+    rows = docs.withColumn("decoded", both(text_bytes()))
+    return rows.withColumns({name: F.col("decoded")[name] for name in names})
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -185,6 +188,23 @@ class TreeEncoder:
         return tokens
 
 
+def _decoder(ranks: dict[bytes, int], leaf_size: int) -> Callable[[pa.Array], pa.Array]:
+    tokens = {rank: token for token, rank in ranks.items()}
+
+    def decode_leaf(ids: np.ndarray) -> bytes:
+        return b"".join(map(tokens.__getitem__, ids.tolist()))
+
+    def decode_row(row: pa.ListScalar) -> bytes | None:
+        if not row.is_valid or row.values.null_count:
+            return None
+        try:
+            return reduce_halves(row.values.to_numpy(), leaf_size, decode_leaf, bytes.__add__)
+        except KeyError:
+            return None
+
+    return lambda batch: pa.array(map(decode_row, batch), pa.binary())
+
+
 def _first_shared_cut(seam: list[str], window: list[str], lead: int) -> tuple[int, int] | None:
     """How many pieces of each list lie before their first shared cut; ``seam`` starts earlier."""
     cuts, end = {lead: 0}, lead

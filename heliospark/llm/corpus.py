@@ -76,7 +76,7 @@ def batch_function(
 
 
 def join_counted(rows: DataFrame, saved: DataFrame, key: str, how: str) -> DataFrame:
-    """Join a saved table of a few numbers a row: by broadcast if it counts as small, else by sort."""
+    """Join a saved table of a few numbers a row: by broadcast if its rows are few, else by sort."""
     limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_BROADCAST_ROWS)))
     return rows.join(saved.hint("broadcast" if saved.count() <= limit else "merge"), key, how)
 

@@ -75,7 +75,8 @@ class Walks:
         shape = 2, stratum * _SAMPLED_STEPS, repetitions
         coins, weights = random.integers(1 << 64, size=shape, dtype=np.uint64) | 1
         chosen = random.integers(stratum, size=(_SAMPLED_STEPS, 1, repetitions))
-        return cls(size, coins, weights * (chosen == np.arange(stratum)[:, None]).reshape(shape[1:]))
+        is_sampled = (chosen == np.arange(stratum)[:, None]).reshape(shape[1:])
+        return cls(size, coins, weights * is_sampled)
 
     @classmethod
     def calibrated(cls, size: int, edits: int, recall: float) -> Walks:
@@ -161,7 +162,8 @@ class ItemIndex:
         walks = Walks.calibrated(size, edits, self._tolerance.recall)
         owners = np.repeat(items, counts)
         starts = self._offsets[owners] + size * ranges(0, counts)
-        keys = walks.keys(self._symbols, np.minimum(starts, self._offsets[owners + 1] - size)).ravel()
+        starts = np.minimum(starts, self._offsets[owners + 1] - size)
+        keys = walks.keys(self._symbols, starts).ravel()
         order = np.argsort(keys)
         return _Table(walks, edits, keys[order], owners[order % len(owners)].astype(np.int32))
 
@@ -179,7 +181,7 @@ class ItemIndex:
         reach = lengths + self._tolerance.edits(lengths)
         # Regions are merged item by item. They are cut at the ends of texts only when verified.
         stride = len(words.symbols) + 1
-        bounds = (np.clip(starts + turn * reach, 0, stride - 1) + items * stride for turn in (-1, 2))
+        bounds = (np.clip(starts + way * reach, 0, stride - 1) + items * stride for way in (-1, 2))
 
         closest = [{} for _ in range(len(texts))]
         for start, end in zip(*merge_spans(*bounds)):

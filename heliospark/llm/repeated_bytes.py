@@ -51,7 +51,7 @@ def remove_repeated_bytes(
 
 
 def _search_shard(shard: pa.Table, length: int) -> pa.Table:
-    """The shard's repeated spans, and with their bytes those that another shard may still repeat."""
+    """The shard's repeated spans, and with their bytes those that another shard may repeat."""
     texts = Texts.of(shard["text"].to_pylist())
     sizes = np.diff(texts.offsets)
     stretch_at = np.repeat(np.arange(len(texts), dtype=np.int32), sizes)

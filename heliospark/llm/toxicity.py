@@ -8,12 +8,12 @@ the softmax are trained together on a bounded sample; scoring reads every whole
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heliospark.folders import Scratch
@@ -60,12 +60,12 @@ class Bags:
 
     def mean(self, vectors: np.ndarray) -> np.ndarray:
         """Each text's mean of its subwords' vectors."""
-        sums = [np.bincount(self.text, self.share * axis[self.row], self.size) for axis in vectors.T]
+        sums = [np.bincount(self.text, self.share * dim[self.row], self.size) for dim in vectors.T]
         return np.stack(sums, axis=1)
 
     def spread(self, gradients: np.ndarray, rows: int) -> np.ndarray:
         """Pass the gradients of the texts' means back to the vectors."""
-        sums = [np.bincount(self.row, self.share * axis[self.text], rows) for axis in gradients.T]
+        sums = [np.bincount(self.row, self.share * dim[self.text], rows) for dim in gradients.T]
         return np.stack(sums, axis=1)
 
 
@@ -174,10 +174,10 @@ def fit(texts: list[bytes], toxic: np.ndarray, training: Training) -> ToxicityMo
     return model
 
 
-def _score(docs: DataFrame, model: ToxicityModel):
-    portable = Vocabulary(model.vocabulary.buckets), model.embeddings, model.weights, model.bias
-    score = batch_function(docs.sparkSession, lambda: ToxicityModel(*portable).score_batch, "double")
-    return score(text_bytes())
+def _score(docs: DataFrame, model: ToxicityModel) -> Column:
+    # A fresh vocabulary travels without its lookup table, which each task builds for itself.
+    light = replace(model, vocabulary=Vocabulary(model.vocabulary.buckets))
+    return batch_function(docs.sparkSession, lambda: light.score_batch, "double")(text_bytes())
 
 
 def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -28,7 +29,8 @@ QUERIES = [
 def write_tables(spark, folder, rows: list, labels: list, items: list) -> str:
     documents = frame(spark, rows).selectExpr("*", "'en' as lang", "string(null) as source")
     documents.write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    marks = spark.createDataFrame(labels, "doc_id long, toxic int")
+    marks.write.parquet(f"{folder}/labels.parquet")
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     benchmark.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
@@ -58,7 +60,7 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, tmp_path):
         docs = spark.read.parquet(f"{folder}/{name}")
         for doc_id, _ in dropped[name]:
             left.remove(doc_id)
-        assert sorted((row.doc_id for row in docs.collect()), key=str) == sorted(left, key=str), name
+        assert Counter(row.doc_id for row in docs.collect()) == Counter(left), name
 
     assert all(row.round_trips for row in docs.collect())
     assert corpus_pipeline.run(spark, folder).exceptAll(docs).isEmpty()

@@ -27,7 +27,8 @@ def assert_even_and_gapless(rows: list, shards: int) -> None:
 def test_the_curve_visits_every_cell_by_single_steps(spark, dimensions, bits):
     axes = [f"axis_{number}" for number in range(dimensions)]
     cells = spark.createDataFrame(list(product(range(1 << bits), repeat=dimensions)), axes)
-    walk = hilbert_index(cells.withColumn("cell", F.array(*axes)), axes, bits).sort("curve").collect()
+    indexed = hilbert_index(cells.withColumn("cell", F.array(*axes)), axes, bits)
+    walk = indexed.sort("curve").collect()
     assert [row.curve for row in walk] == list(range(1 << bits * dimensions))
     assert {sum(abs(x - y) for x, y in zip(a.cell, b.cell)) for a, b in pairwise(walk)} == {1}
 
@@ -52,7 +53,8 @@ def test_a_narrow_filter_on_either_column_skips_most_shards(spark, tmp_path):
     rows = [(i, chance.expovariate(1), f"s{chance.randrange(1000):03}") for i in range(4000)]
     docs = spark.createDataFrame(rows, "doc_id long, quality double, source string")
     sharded = hilbert_shards(docs, ["quality", "source"], 64)
-    assert rows_of(sharded) == rows_of(hilbert_shards(docs.repartition(7), ["quality", "source"], 64))
+    again = hilbert_shards(docs.repartition(7), ["quality", "source"], 64)
+    assert rows_of(sharded) == rows_of(again)
     write_shards(sharded, str(tmp_path / "shards"))
     written = spark.read.parquet(str(tmp_path / "shards"))
     bounds = shard_bounds(written, ["quality", "source"]).collect()

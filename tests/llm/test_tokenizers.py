@@ -59,7 +59,7 @@ def test_seams_never_show_in_the_ids(library, tiny_leaves, text):
 
 def test_odd_rows_encode_like_the_library_and_decode_again(spark, library):
     rows = repetitive_rows()
-    result = byte_bpe.decode(byte_bpe.encode(frame(spark, rows), RANKS), RANKS, leaf_size=7).collect()
+    result = byte_bpe.round_trip(frame(spark, rows), RANKS, leaf_size=7).collect()
     assert len(result) == len(rows)
     for row in result:
         assert row.token_ids == library.encode_ordinary(row.text or "")
@@ -69,7 +69,8 @@ def test_odd_rows_encode_like_the_library_and_decode_again(spark, library):
 def test_ids_that_mean_nothing_decode_to_null(spark, library):
     lists = [(None,), ([64, None],), ([-1],), ([10**6],), ([],), ([64],)]
     decoded = byte_bpe.decode(spark.createDataFrame(lists, "token_ids array<int>"), RANKS)
-    assert [row.decoded for row in decoded.collect()] == [None] * 4 + [b"", library.decode_bytes([64])]
+    expected = [None] * 4 + [b"", library.decode_bytes([64])]
+    assert [row.decoded for row in decoded.collect()] == expected
 
 
 def test_bytes_that_are_not_text_are_replaced(spark, library, word_count):

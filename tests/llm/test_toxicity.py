@@ -68,7 +68,8 @@ def test_without_labels_nothing_is_toxic(labelled):
 
 def test_held_out_documents_are_classified_well(spark, large_sample_dir):
     labels = queries.read_table(spark, large_sample_dir, "labels")
-    judged = queries.toxicity_scores(spark, large_sample_dir).where("held_out").join(labels, "doc_id")
+    scores = queries.toxicity_scores(spark, large_sample_dir)
+    judged = scores.where("held_out").join(labels, "doc_id")
     rates = dict(rows_of(judged.groupBy("toxic").agg(F.avg("predicted"))))
     assert rates[1] > 0.9 and rates[0] < 0.01
 
