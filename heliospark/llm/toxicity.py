@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heliospark.folders import Scratch
-from heliospark.llm.arrays import changes, octets, runs
+from heliospark.llm.arrays import changes, gram_hashes, octets, offsets_of, runs
 from heliospark.llm.corpus import batch_function, join_counted, named_texts, text_bytes
 from heliospark.llm.texts import WHITE_SPACE, Texts
 
@@ -26,6 +26,9 @@ _SEPARATORS = WHITE_SPACE + b'.,;:?"()[]{}'
 _TO_SPACES = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
 _GRAM_BYTES = range(3, 8)
 _BUCKET_BITS = 23
+_VOTES_PER_TEXT = 5
+_SHINGLE_WORDS = 5
+_SKETCH_SIZE = 16
 
 
 @dataclass(frozen=True)
@@ -41,7 +44,7 @@ class Training:
     sample_rows: int = 20_000
     sample_bytes: int = 32 << 20
     vocabulary: int = 4096
-    significance: float = 15.0
+    significance: float = 25.0
     dimensions: int = 16
     steps: int = 300
     learning_rate: float = 0.05
@@ -122,7 +125,8 @@ def train_toxicity(
     """Fit a model to the documents that ``labels`` marks as ``toxic`` 1 or 0.
 
     Rows with a null id or any other label are not learned from, and an id that is labelled both
-    ways is toxic. With no toxic row, or no row at all, the model finds everything clean.
+    ways is toxic. Copies and near copies count once. With no toxic row, or no row at all, the model
+    finds everything clean.
     """
     sample = _sample(docs, labels, training)
     return fit(sample["text"].to_pylist(), sample["toxic"].to_numpy(), training)
@@ -143,6 +147,8 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 
 def fit(texts: list[bytes], toxic: np.ndarray, training: Training) -> ToxicityModel:
     """Minimise the cross-entropy over the embeddings and the softmax together, by Adam."""
+    originals = _originals(texts)
+    texts, toxic = [texts[number] for number in originals], toxic[originals]
     vocabulary = _choose_vocabulary(texts, toxic, training)
     rows, random = len(vocabulary.buckets), np.random.default_rng(training.seed)
     model = ToxicityModel(
@@ -203,30 +209,52 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
     return sample.sort_by([("draw", "ascending"), ("toxic", "ascending")])
 
 
+def _originals(texts: list[bytes]) -> list[int]:
+    """The texts whose lowest shingle hashes are not mostly those of earlier ones.
+
+    A large group of near copies would otherwise make all its words look telling.
+    """
+    seen, originals = set(), []
+    for first, part in Texts.of(texts).slices():
+        words = part.words()
+        shingles = gram_hashes(words.symbols, _SHINGLE_WORDS)[words.window_starts(_SHINGLE_WORDS)]
+        bounds = offsets_of(words.window_counts(_SHINGLE_WORDS))[1:-1]
+        for number, own in enumerate(np.split(shingles, bounds), first):
+            sketch = set(np.sort(own)[:_SKETCH_SIZE].tolist())
+            if 2 * len(sketch & seen) <= len(sketch):
+                originals.append(number)
+            seen |= sketch
+    return originals
+
+
 def _choose_vocabulary(texts: list[bytes], toxic: np.ndarray, training: Training) -> Vocabulary:
     in_clean, in_toxic = (
-        _texts_with([text for text, mark in zip(texts, toxic) if mark == label]) for label in (0, 1)
+        _votes([text for text, mark in zip(texts, toxic) if mark == label]) for label in (0, 1)
     )
+    share = (in_toxic.sum() + 1) / (in_toxic.sum() + in_clean.sum() + 2)
     buckets = np.flatnonzero(in_toxic)
-    in_clean, in_toxic = in_clean[buckets].astype(float), in_toxic[buckets].astype(float)
-    total, positives = len(texts), int(toxic.sum())
-    having = in_clean + in_toxic
-    lean = in_toxic * total - having * positives
-    spread = having * (total - having) * positives * (total - positives)
-    chi_squared = total * lean * np.abs(lean) / np.maximum(spread, 1)
+    expected = share * (in_clean[buckets] + in_toxic[buckets])
+    lean = in_toxic[buckets] - expected
+    chi_squared = lean * np.abs(lean) / (expected * (1 - share))
     best = np.argsort(-chi_squared, stable=True)[: training.vocabulary]
     return Vocabulary(buckets[best[chi_squared[best] >= training.significance]])
 
 
-def _texts_with(texts: list[bytes]) -> np.ndarray:
-    """How many of the texts have each bucket."""
-    counts = np.zeros(1 << _BUCKET_BITS, np.int32)
-    for _, part in _framed(texts).slices():
+def _votes(texts: list[bytes]) -> np.ndarray:
+    """Each text gives a bucket one vote for every distinct word that has it, up to a few.
+
+    So a stem with many spellings stands out even if only one or two texts use it.
+    """
+    votes = np.zeros(1 << _BUCKET_BITS, np.int32)
+    distinct = [b" ".join(set(text.split())) for text in _framed(texts)]
+    for _, part in _framed(distinct).slices():
         numbers = np.arange(len(part)) << _BUCKET_BITS
         pairs = [np.repeat(numbers, np.diff(ends)) | buckets for ends, buckets in _subwords(part)]
         pairs = np.sort(np.concatenate(pairs))
-        np.add.at(counts, pairs[changes(pairs)] % (1 << _BUCKET_BITS), np.int32(1))
-    return counts
+        firsts, words = runs(changes(pairs))
+        cast = np.minimum(words, _VOTES_PER_TEXT).astype(np.int32)
+        np.add.at(votes, pairs[firsts] % (1 << _BUCKET_BITS), cast)
+    return votes
 
 
 def _framed(texts: list[bytes]) -> Texts:

@@ -5,14 +5,15 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from heliospark.llm import queries
 from heliospark.llm.corpus import in_fold
-from heliospark.llm.toxicity import Training, drop_toxic, score_toxicity, train_toxicity
+from heliospark.llm.toxicity import Training, drop_toxic, fit, score_toxicity, train_toxicity
 from tests.comparison import rows_of
-from tests.llm.corpora import frame, prose, repetitive_rows
+from tests.llm.corpora import edited, frame, prose, repetitive_rows
 
 INSULTS = ["blockhead", "nincompoop", "dunderhead"]
 MISSPELT = ["blokhead", "NINCOMPOOOP", "dunderh3ad", "blockheads!"]
@@ -61,6 +62,17 @@ def test_training_does_not_depend_on_the_partitions(labelled):
     assert len(first.embeddings) and np.array_equal(first.embeddings, second.embeddings)
 
 
+def test_many_near_copies_of_a_toxic_text_do_not_make_its_other_words_toxic():
+    chance = random.Random(2)
+    harmless = prose(chance, 300, vocabulary=10**7)
+    toxic = [with_words(chance, INSULTS) for _ in range(50)]
+    toxic += [f"{edited(chance, harmless, 2)} {INSULTS[0]}" for _ in range(300)]
+    texts = [text.encode() for text in toxic + [prose(chance, 80) for _ in range(300)]]
+    model = fit(texts, np.repeat([1, 0], [len(toxic), 300]), Training())
+    probes = pa.array([harmless.encode(), with_words(chance, INSULTS).encode()])
+    assert [score >= 0.5 for score in model.score_batch(probes).to_pylist()] == [False, True]
+
+
 def test_without_labels_nothing_is_toxic(labelled):
     docs, labels = labelled
     assert drop_toxic(docs, train_toxicity(docs, labels.limit(0))).count() == docs.count()
