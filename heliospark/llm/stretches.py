@@ -2,9 +2,9 @@
 
 A window's anchor is the lowest hash among its shorter grams, its minimiser, so equal windows have
 equal anchors and a window whose anchor occurs once is unique. Only anchors are exchanged to learn
-that. Each shared anchor then names one of the documents that have it, its leader. Equal windows
-have the same leader, and so have the consecutive windows of a long repeat, which therefore travels
-as one stretch of text. Hash collisions add stretches and never lose one.
+that. Each shared anchor then names a piece of one of the documents that have it, its leader. Equal
+windows have the same leader, and so have the consecutive windows of a repeat, which therefore
+travels in long stretches of text. Hash collisions add stretches and never lose one.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ from heliospark.llm.texts import Texts, Units
 
 _BLOCK_BYTES = 4 << 20
 _LONGEST_STRETCH = 1 << 16
+# A leader spans this many windows' lengths, so a shard of its copies holds little distinct text.
+_LEADER_WINDOWS = 32
 _MESSAGE = "block long, owner long, keys binary, leaders binary"
 
 
@@ -83,7 +85,7 @@ def shared_stretches(
 
     Every window that occurs twice is in exactly one stretch, and equal windows are in one shard,
     unless their leader has more than ``shard_bytes``. Its stretches are then spread over several
-    shards and marked ``is_split``.
+    shards of their own and marked ``is_split``.
     """
     exchange = _AnchorExchange(windows, blocks.count)
     by_block = blocks.rows.groupBy("block")
@@ -100,10 +102,11 @@ def shared_stretches(
     sizes = work.save(sizes.withColumn("parts", F.ceil(F.col("size") / shard_bytes)))
     shards = group_count(sizes.sparkSession, sizes.agg(F.sum("size")).first()[0], shard_bytes)
     crowded = sizes.where(F.col("parts") > 1).select("leader", "parts")
-    part = dealt(F.col("parts"), "doc_id", "start")
+    is_split = F.col("parts").isNotNull()
+    own_shard = shards + dealt(1 << 30, "leader", dealt(F.col("parts"), "doc_id", "start"))
     return join_counted(stretches, crowded, "leader", "left").select(
-        dealt(shards, "leader", part).alias("shard"),
-        F.col("parts").isNotNull().alias("is_split"),
+        F.when(is_split, own_shard).otherwise(dealt(shards, "leader")).alias("shard"),
+        is_split.alias("is_split"),
         "doc_id",
         "start",
         "text",
@@ -129,7 +132,9 @@ class _AnchorExchange:
         sent = np.sort(anchored["key"][sent] >> 32 << 32 | sent)
         owners, sent = sent >> 32, sent & 0xFFFFFFFF
         keys = anchored["key"][sent].astype(np.uint32)
-        leaders = mix(doc_ids.view(np.uint64)).astype(np.uint32)[anchored["text"][sent]]
+        pieces = anchored["start"][sent] // (_LEADER_WINDOWS * self.windows.length)
+        documents = mix(doc_ids.view(np.uint64))[anchored["text"][sent]]
+        leaders = mix(documents + pieces.view(np.uint64)).astype(np.uint32)
         firsts, sizes = runs(changes(owners))
         blocks = np.full(len(firsts), block["block"][0].as_py())
         return _messages(blocks, owners[firsts], keys, leaders, sizes)
