@@ -8,25 +8,19 @@ found there verify it. Stretches that cannot hold a repeated edge are left out b
 
 from __future__ import annotations
 
-import hashlib
 from dataclasses import dataclass
+from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from heliospark.folders import materialize
-from heliospark.llm.arrays import gram_hashes, offsets_of
 from heliospark.llm.corpus import Workspace, join_counted
 from heliospark.llm.removal import remove_spans
 from heliospark.llm.stretches import Blocks, Windows, shared_stretches
-from heliospark.llm.texts import Texts
+from heliospark.llm.word_graph import PLACE_BITS, ShardGraph
 from heliospark.operators.joins import join_summary
 
-# A coordinate is a shard's number followed by this many bits for a word's place in it.
-_PLACE_BITS = 32
-
 
 def remove_repeated_passages(
     docs: DataFrame, window: int = 35, *, shard_bytes: int = 1 << 20, hash_bits: int = 64
@@ -43,18 +37,20 @@ def remove_repeated_passages(
     blocks = Blocks.of(docs)
     with Workspace(docs.sparkSession) as work:
         sources = _Sources(shared_stretches(blocks, windows, shard_bytes, work), window, hash_bits)
-        paths = work.save(compact(work.save(repeated_edges(sources.edges()))))
-        visits = join_counted(sources.edges().drop("next"), paths, "edge", "inner")
-        visits = work.save(sources.read(visits))
+        edges = work.save(sources.edges())
+        paths = work.save(compact(work.save(repeated_edges(edges))))
+        paths = _for_each_shard(paths, edges).withColumn("is_doubtful", F.lit(False))
+        found = work.save(sources.verify(paths))
 
         # If two windows share a hash, a path's visits differ. Its edges are then read one by one.
-        spellings = visits.groupBy("edge").agg(F.count_distinct("words").alias("spellings"))
-        mixed = work.save(spellings.where("spellings > 1").select("edge"))
-        spans = visits
-        if not mixed.isEmpty():
-            doubtful = join_counted(visits, mixed, "edge", "left_semi")
-            sound = join_counted(visits, mixed, "edge", "left_anti")
-            spans = sound.unionByName(_repeated_windows(doubtful, sources))
+        spellings = found.groupBy("edge").agg((F.count_distinct("words") > 1).alias("is_doubtful"))
+        doubtful = work.save(spellings.where("edge is not null and is_doubtful"))
+        if doubtful.isEmpty():
+            spans = found.where("words is null")
+        else:
+            paths = join_counted(paths.drop("is_doubtful"), doubtful, "edge", "left").fillna(False)
+            found = work.save(sources.verify(paths))
+            spans = found.where("words is null").unionByName(_repeated_windows(found))
         spans = materialize(spans.select("doc_id", "start", "end"))
     return remove_spans(blocks, spans, of_words=True).withColumnRenamed("n_units", "n_words")
 
@@ -62,13 +58,16 @@ def remove_repeated_passages(
 def repeated_edges(edges: DataFrame) -> DataFrame:
     """Each ``edge`` with several ``visits``, its first coordinate ``at``, and whether it ``forks``.
 
-    It forks unless every visit goes on to the same ``next`` edge.
+    It forks unless every visit goes on to the same ``next`` edge. The shards have counted their own
+    visits, so only the counts of split ones remain to be added up.
     """
-    goes_on = (F.count("next") == F.count("*")) & (F.min("next") == F.max("next"))
-    counted = edges.groupBy("edge").agg(
-        F.count("*").alias("visits"), F.min("at").alias("at"), (~goes_on).alias("forks")
+    split = edges.where("is_split").groupBy("edge", "is_split")
+    added_up = split.agg(
+        F.sum("visits").alias("visits"),
+        F.min("at").alias("at"),
+        (F.bool_or("forks") | (F.min("next") != F.max("next"))).alias("forks"),
     )
-    return counted.where("visits > 1")
+    return edges.where("not is_split").drop("next").unionByName(added_up).where("visits > 1")
 
 
 def compact(edges: DataFrame) -> DataFrame:
@@ -79,92 +78,50 @@ def compact(edges: DataFrame) -> DataFrame:
     all loose ends, and a path ends at the first loose end that follows its start.
     """
     leaving = edges.select((F.col("at") + 1).alias("node"), "visits", "forks", F.lit(1).alias("in"))
-    entering = edges.select(F.col("at").alias("node"), "visits", F.lit(False).alias("forks"), "edge")
+    entering = edges.withColumnRenamed("at", "node").withColumn("forks", F.lit(False))
     nodes = leaving.join(entering, ["node", "visits", "forks"], "full")
     loose_ends = nodes.where(F.col("in").isNull() | F.col("edge").isNull())
-    along = Window.partitionBy(F.shiftright("node", _PLACE_BITS)).orderBy(
+    along = Window.partitionBy(F.shiftright("node", PLACE_BITS)).orderBy(
         "node", F.col("edge").isNotNull()
     )
     length = F.lead("node").over(along) - F.col("node")
-    return loose_ends.select("edge", length.alias("length")).where(F.col("edge").isNotNull())
+    paths = loose_ends.select("edge", length.alias("length"), F.col("node").alias("at"), "is_split")
+    return paths.where(F.col("edge").isNotNull())
+
+
+def _for_each_shard(paths: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each path once for every ``shard`` that visits it."""
+    split_paths = paths.where("is_split").select("edge", "length")
+    shared = join_counted(edges.where("is_split"), split_paths, "edge", "inner")
+    columns = F.shiftright("at", PLACE_BITS).alias("shard"), "edge", "length"
+    return paths.where("not is_split").select(*columns).union(shared.select(*columns))
 
 
-def _repeated_windows(visits: DataFrame, sources: _Sources) -> DataFrame:
-    steps = F.explode(F.sequence("at", F.col("at") + F.col("length") - 1))
-    single = visits.select("edge", steps.alias("at"), F.lit(1).cast("long").alias("length"))
-    windows = sources.read(single)
+def _repeated_windows(found: DataFrame) -> DataFrame:
+    windows = found.where("doc_id is not null and words is not null")
     repeated = windows.groupBy("words").count().where("count > 1")
     return join_summary(windows, repeated, ["words"], "left_semi")
 
 
 @dataclass(frozen=True)
 class _Sources:
-    """The stretches of text that the graph's coordinates point into."""
+    """The stretches of text that the graph's coordinates point into; see ``ShardGraph``."""
 
     stretches: DataFrame
     window: int
     hash_bits: int
 
     def edges(self) -> DataFrame:
-        """Every visit of an ``edge``: its coordinate ``at``, and the ``next`` edge or null."""
-        window, hash_bits = self.window, self.hash_bits
+        graph_of = partial(ShardGraph, window=self.window, hash_bits=self.hash_bits)
         return self.stretches.groupBy("shard").applyInArrow(
-            lambda shard: _edges_of(shard, window, hash_bits), "edge long, next long, at long"
+            lambda shard: graph_of(shard).edges(),
+            "edge long, visits long, at long, forks boolean, next long, is_split boolean",
         )
 
-    def read(self, visits: DataFrame) -> DataFrame:
-        """Add each visit's span in its document, and the SHA-256 of its ``words``."""
-        window = self.window
-        visits = visits.select(F.shiftright("at", _PLACE_BITS).alias("shard"), "*")
-        return (
-            self.stretches.groupBy("shard")
-            .cogroup(visits.groupBy("shard"))
-            .applyInArrow(
-                lambda shard, visited: _read_visits(shard, visited, window),
-                "edge long, at long, length long, doc_id long, start long, end long, words binary",
-            )
+    def verify(self, paths: DataFrame) -> DataFrame:
+        graph_of = partial(ShardGraph, window=self.window, hash_bits=self.hash_bits)
+        with_paths = self.stretches.groupBy("shard").cogroup(paths.groupBy("shard"))
+        return with_paths.applyInArrow(
+            lambda shard, its_paths: graph_of(shard).verify(its_paths),
+            "doc_id long, start long, end long, edge long, words binary",
         )
-
-
-def _in_order(shard: pa.Table) -> tuple[pa.Table, Texts]:
-    shard = shard.sort_by([("doc_id", "ascending"), ("start", "ascending")])
-    return shard, Texts.of(shard["text"].to_pylist())
-
-
-def _edges_of(shard: pa.Table, window: int, hash_bits: int) -> pa.Table:
-    shard, texts = _in_order(shard)
-    words = texts.words()
-    places = words.window_starts(window)
-    edges = (gram_hashes(words.symbols, window)[places] >> (64 - hash_bits)).view(np.int64)
-    is_last = np.diff(places, append=-1) != 1
-    is_last[offsets_of(words.window_counts(window))[1:] - 1] = True
-    return pa.table(
-        {
-            "edge": edges,
-            "next": pa.array(np.roll(edges, -1), mask=is_last),
-            "at": places + (shard["shard"][0].as_py() << _PLACE_BITS),
-        }
-    )
-
-
-def _read_visits(shard: pa.Table, visits: pa.Table, window: int) -> pa.Table:
-    shard, texts = _in_order(shard)
-    words = texts.words()
-    spaced = memoryview(b" ".join(b" ".join(text.split()) for text in texts) + b" ")
-    byte_at = offsets_of(words.byte_ends - words.byte_starts + 1)
-
-    firsts = visits["at"].to_numpy() % (1 << _PLACE_BITS)
-    sizes = visits["length"].to_numpy() + window - 1
-    stretches = words.text_of(firsts)
-    starts = shard["start"].to_numpy()[stretches] + firsts - words.offsets[stretches]
-    spans = zip(byte_at[firsts].tolist(), byte_at[firsts + sizes].tolist())
-    digests = [hashlib.sha256(spaced[start:end]).digest() for start, end in spans]
-    return pa.table(
-        {
-            **{name: visits[name] for name in ("edge", "at", "length")},
-            "doc_id": shard["doc_id"].to_numpy()[stretches],
-            "start": starts,
-            "end": starts + sizes,
-            "words": pa.array(digests, pa.binary()),
-        }
-    )

@@ -6,6 +6,7 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,6 +16,7 @@ from heliospark.llm.definitions import SUBSTRING_DEDUP_SQL
 from heliospark.llm.repeated_bytes import remove_repeated_bytes
 from heliospark.llm.repeated_passages import compact, remove_repeated_passages, repeated_edges
 from heliospark.llm.suffix_arrays import common_prefixes, suffix_array
+from heliospark.llm.word_graph import PLACE_BITS, ShardGraph
 from tests.comparison import assert_matches_sql, rows_of
 from tests.llm.corpora import by_id, frame, repetitive_rows
 
@@ -65,7 +67,7 @@ def test_repeated_passages_equal_brute_force(spark, window, options):
     assert sorted(map(tuple, result.collect())) == expected
 
 
-@pytest.mark.parametrize(("length", "shard_bytes"), [(50, 1 << 19), (50, 2000), (7, 9000), (1, 9000)])
+@pytest.mark.parametrize("length, shard_bytes", [(50, 1 << 19), (50, 2000), (7, 9000), (1, 9000)])
 def test_repeated_bytes_equal_brute_force(spark, length, shard_bytes):
     rows = repetitive_rows()
     documents = by_id(rows)
@@ -83,15 +85,17 @@ def test_of_two_texts_under_one_id_the_lowest_stands(spark):
         assert rows_of(result.select("doc_id", "kept")) == [(1, b"x y z"), (2, b"a b c")]
 
 
-def test_paths_end_where_the_graph_branches(spark):
-    walks = [[1, 2, 3, 4, 5], [1, 2, 3, 4, 5], [9, 3, 4, 8], [6, 6, 6]]
-    visits = [
-        (edge, following, 10 * number + step)
-        for number, walk in enumerate(walks)
-        for step, (edge, following) in enumerate(zip(walk, [*walk[1:], None]))
+@pytest.mark.parametrize("shards", [1, 4])
+def test_paths_end_where_the_graph_branches(spark, shards):
+    texts = [b"a b c d e", b"a b c d e", b"x c d y", b"f f f"]
+    stretches = [
+        {"shard": n % shards, "is_split": shards > 1, "doc_id": n, "start": 0, "text": text}
+        for n, text in enumerate(texts)
     ]
-    edges = spark.createDataFrame(visits, "edge long, next long, at long")
-    assert rows_of(compact(repeated_edges(edges))) == [(1, 2), (3, 2), (5, 1), (6, 1)]
+    graphs = (ShardGraph(pa.Table.from_pylist(stretches[n::shards]), 1, 64) for n in range(shards))
+    edges = spark.createDataFrame(pa.concat_tables(graph.edges() for graph in graphs))
+    paths = rows_of(compact(repeated_edges(edges)).select("at", "length"))
+    assert paths == [(0, 2), (2, 2), (4, 1), (14 if shards == 1 else 3 << PLACE_BITS, 1)]
 
 
 @settings(max_examples=150, deadline=None)
@@ -111,6 +115,7 @@ def test_substring_query_matches_its_sql(spark, sample_dir):
 
 def test_suffix_array_query_equals_brute_force(spark, sample_dir):
     docs = queries.read_table(spark, sample_dir, "documents").select("doc_id", "text")
-    expected = [described(i, gone, b"") for i, gone in covered_bytes(by_id(docs.collect()), 50).items()]
+    covered = covered_bytes(by_id(docs.collect()), 50)
+    expected = [described(i, gone, b"") for i, gone in covered.items()]
     result = queries.suffix_array_dedup(spark, sample_dir).drop("kept_sha256")
     assert sorted(map(tuple, result.collect())) == [(*row[:3], len(row[3])) for row in expected]
