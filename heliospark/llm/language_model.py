@@ -8,22 +8,17 @@ each distinct gram, escapes and exclusions included, and a document adds up thos
 
 from __future__ import annotations
 
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heliospark.folders import materialize
-from heliospark.llm.arrays import octets, offsets_of, ranges
 from heliospark.llm.corpus import Workspace, text_bytes
-from heliospark.llm.lookups import Keys, Weights
-from heliospark.llm.texts import Texts
+from heliospark.llm.lookups import Weights, count_keys, sum_heads
+from heliospark.llm.text_keys import Grams, Tokens
 from heliospark.operators.joins import join_summary
 
-# Lower-cased texts have no capitals, so two of them can stand for the start and the end.
-START, END = b"S", b"E"
+# In a task's memory, a token takes as much room as this many grams.
+_GRAMS_PER_TOKEN = 4
 # What can be predicted: the end, and any byte but a capital or white space other than a space.
 ALPHABET_SIZE = 1 + 256 - 26 - 5
 
@@ -46,9 +41,9 @@ def score_documents(
         raise ValueError("the order must be from 0 to 6, for a gram to fit in a number")
     trains = F.coalesce(trains, F.lit(False))
     texts = docs.select("doc_id", trains.alias("trains"), text_bytes().alias("text"))
-    tokens, grams = Keys(_read_tokens, "binary"), Keys(partial(_read_grams, order=order), "long")
+    tokens, grams = Tokens(), Grams(order)
     with Workspace(docs.sparkSession) as work:
-        token_counts = work.save(tokens.count(texts))
+        token_counts = work.save(count_keys(texts, tokens))
         is_known = F.col("learned") > 0
         totals = token_counts.agg(F.zeroifnull(F.sum("learned")), F.count_if(is_known))
         train_tokens, distinct = totals.first()
@@ -57,18 +52,16 @@ def score_documents(
             "n_known": is_known.cast("int"),
             "base_score": F.log10((F.col("learned") + 1) / (train_tokens + distinct + 1)),
         }
-        baseline = Weights(tokens, token_counts.withColumns(token_weights), tuple(token_weights))
-        model = Weights(grams, gram_scores(work.save(grams.count(texts)), order, work), ("score",))
+        weighted = token_counts.withColumns(token_weights)
+        baseline = Weights(tokens, weighted, tuple(token_weights), head_size // _GRAMS_PER_TOKEN)
+        gram_counts = work.save(count_keys(texts, grams))
+        model = Weights(grams, gram_scores(gram_counts, order, work), ("score",), head_size)
 
-        summed = texts.select(
-            "doc_id",
-            "trains",
-            baseline.sum_head(F.col("text"), head_size).alias("tokens"),
-            model.sum_head(F.col("text"), head_size).alias("grams"),
-        )
+        heads = sum_heads(F.col("text"), {"tokens": baseline, "grams": model})
+        summed = texts.select("doc_id", "trains", heads.alias("heads"))
         summed = work.save(summed.withColumn("row", F.monotonically_increasing_id()))
-        terms = baseline.terms(summed, "row", "tokens").unionByName(
-            model.terms(summed, "row", "grams"), allowMissingColumns=True
+        terms = baseline.terms(summed, "row", "heads.tokens").unionByName(
+            model.terms(summed, "row", "heads.grams"), allowMissingColumns=True
         )
         sums = terms.groupBy("row").agg(
             *(F.sum(name).alias(name) for name in baseline.names + model.names)
@@ -158,18 +151,3 @@ def _suffix(gram: Column, length: int) -> Column:
 
 def _suffixes(gram: Column, order: int) -> Column:
     return F.array(*(_suffix(gram, length) for length in range(1, order + 2)))
-
-
-def _read_tokens(texts: pa.Array) -> pa.ListArray:
-    lists = [[*text.lower().split(), END] for text in texts.to_pylist()]
-    return pa.array(lists, pa.list_(pa.binary()))
-
-
-def _read_grams(texts: pa.Array, order: int) -> pa.ListArray:
-    lead = START * order
-    framed = Texts.of(lead + b" ".join(text.lower().split()) + END for text in texts.to_pylist())
-    counts = np.diff(framed.offsets) - order
-    starts_gram = np.ones(len(framed.data), bool)
-    starts_gram[ranges(framed.offsets[1:] - order, np.full(len(framed), order))] = False
-    grams = (octets(framed.data) >> 8 * (7 - order))[starts_gram].view(np.int64)
-    return pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), grams)

@@ -6,7 +6,7 @@ fixed size, is broadcast. The other keys are looked up by a join, in which none
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,97 +17,97 @@ from pyspark.sql import functions as F
 
 from heliospark.llm.arrays import offsets_of
 from heliospark.llm.corpus import batch_function, use_small_batches
+from heliospark.llm.text_keys import Grams, Tokens
+from heliospark.llm.texts import Texts
 
-# A task adds up its counts when it holds this many, and passes them on if half of them remain.
-_HELD_COUNTS = 2_000_000
+_ROWS_PER_BATCH = 1 << 16
 
 
-@dataclass(frozen=True)
-class Keys:
-    """A way to read a batch of texts as lists of keys, which have the Spark type ``kind``."""
-
-    read: Callable[[pa.Array], pa.ListArray]
-    kind: str
-
-    def count(self, texts: DataFrame) -> DataFrame:
-        """Per ``key``: how often it is ``seen`` in ``text``, and ``learned`` where ``trains``."""
-
-        def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            held = []
-            for batch in batches:
-                held += (self._count_batch(batch, trains) for trains in (True, False))
-                if sum(map(len, held)) >= _HELD_COUNTS:
-                    held = [_added_up(held)]
-                    if 2 * len(held[0]) >= _HELD_COUNTS:
-                        yield from held.pop().to_batches()
-            if held:
-                yield from _added_up(held).to_batches()
-
-        use_small_batches(texts.sparkSession)
-        counts = texts.select("text", "trains").mapInArrow(
-            count_partition, f"key {self.kind}, seen long, learned long"
-        )
-        return counts.groupBy("key").agg(*(F.sum(name).alias(name) for name in ("seen", "learned")))
+def count_keys(texts: DataFrame, keys: Tokens | Grams) -> DataFrame:
+    """Per ``key``: how often it is ``seen`` in ``text``, and ``learned`` where ``trains``."""
 
-    def _count_batch(self, batch: pa.RecordBatch, trains: bool) -> pa.Table:
-        texts = batch["text"].filter(pc.equal(batch["trains"], trains))
-        keys, seen = self.read(texts).flatten().value_counts().flatten()
-        return pa.table({"key": keys, "seen": seen, "learned": pc.multiply(seen, int(trains))})
+    def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Texts, bool]]:
+        for batch in batches:
+            for trains in (True, False):
+                chosen = batch["text"].filter(pc.equal(batch["trains"], trains))
+                yield from ((part, trains) for _, part in Texts.of(chosen.to_pylist()).slices())
 
+    def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for counts in keys.tally(slices(batches)):
+            yield from pa.table(counts).to_batches(_ROWS_PER_BATCH)
 
-def _added_up(counts: list[pa.Table]) -> pa.Table:
-    by_key = pa.concat_tables(counts).group_by("key", use_threads=False)
-    sums = by_key.aggregate([("seen", "sum"), ("learned", "sum")])
-    return pa.table({"key": sums["key"], "seen": sums["seen_sum"], "learned": sums["learned_sum"]})
+    use_small_batches(texts.sparkSession)
+    counts = texts.select("text", "trains").mapInArrow(
+        count_partition, f"key {keys.kind}, seen long, learned long"
+    )
+    return counts.groupBy("key").agg(*(F.sum(name).alias(name) for name in ("seen", "learned")))
 
 
 @dataclass(frozen=True)
 class Weights:
     """A saved ``table`` with ``seen`` and the numbers ``names`` for every ``key`` of the texts."""
 
-    keys: Keys
+    keys: Tokens | Grams
     table: DataFrame
     names: tuple[str, ...]
+    head_size: int
 
-    def sum_head(self, text: Column, head_size: int) -> Column:
-        """A struct of the sums over the text's frequent keys, and the ``rest`` of its keys."""
-        spark, read, names = self.table.sparkSession, self.keys.read, self.names
-        head = self.table.where(F.col("seen") >= self._cutoff(head_size))
-        head = head.select("key", "seen", *(F.col(name).cast("double") for name in names))
-        head = head.toArrow().sort_by([("seen", "descending")]).drop_columns("seen")
-        head = spark.sparkContext.broadcast(head.combine_chunks())
-
-        def sum_batch(texts: pa.Array) -> pa.Array:
-            lists = read(texts)
-            keys, offsets = lists.flatten(), lists.offsets.to_numpy()
-            places = pc.index_in(keys, value_set=head.value["key"])
-            is_rest = places.is_null()
-            rest_offsets = np.searchsorted(pc.indices_nonzero(is_rest).cast("int64"), offsets)
-            rest = pa.ListArray.from_arrays(rest_offsets.astype(np.int32), keys.filter(is_rest))
-            sums = [_row_sums(head.value[name].take(places).fill_null(0), offsets) for name in names]
-            return pa.StructArray.from_arrays([*sums, rest], [*names, "rest"])
-
-        fields = "".join(f"{name}: double, " for name in names)
-        returns = f"struct<{fields}rest: array<{self.keys.kind}>>"
-        return batch_function(spark, lambda: sum_batch, returns)(text)
+    def head(self) -> pa.Table:
+        """At most ``head_size`` keys with their weights, the most frequent first."""
+        bands = self.table.groupBy(F.length(F.bin("seen"))).count().collect()
+        bands.sort(reverse=True)
+        fitting = np.count_nonzero(offsets_of([keys for _, keys in bands])[1:] <= self.head_size)
+        cutoff = 1 << bands[fitting][0] if fitting < len(bands) else 0
+        head = self.table.where(F.col("seen") >= cutoff)
+        head = head.select("key", "seen", *(F.col(name).cast("double") for name in self.names))
+        by_frequency = head.toArrow().sort_by([("seen", "descending")])
+        return by_frequency.drop_columns("seen").combine_chunks()
 
     def terms(self, rows: DataFrame, row_key: str, summed: str) -> DataFrame:
-        """Rows of ``row_key`` and the weights, which complete the column made by ``sum_head``."""
+        """Rows of ``row_key`` and the weights, which complete a field made by ``sum_heads``."""
         of_head = rows.select(row_key, *(f"{summed}.{name}" for name in self.names))
         rest = rows.select(row_key, F.explode(f"{summed}.rest").alias("key"))
         of_rest = rest.join(self.table.hint("merge"), "key").select(row_key, *self.names)
         return of_head.unionByName(of_rest)
 
-    def _cutoff(self, head_size: int) -> int:
-        """The lowest power of two that the frequencies of at most ``head_size`` keys reach."""
-        bands = self.table.groupBy(F.length(F.bin("seen"))).count().collect()
-        bands.sort(reverse=True)
-        fitting = np.count_nonzero(offsets_of([keys for _, keys in bands])[1:] <= head_size)
-        return 1 << bands[fitting][0] if fitting < len(bands) else 0
+    @property
+    def summed_type(self) -> str:
+        sums = "".join(f"{name}: double, " for name in self.names)
+        return f"struct<{sums}rest: array<{self.keys.kind}>>"
+
+
+def sum_heads(text: Column, tables: Mapping[str, Weights]) -> Column:
+    """A field for each table: the sums over the text's frequent keys, and the ``rest`` of them."""
+    spark = next(iter(tables.values())).table.sparkSession
+    heads = spark.sparkContext.broadcast([weights.head() for weights in tables.values()])
+    readers, fields = [weights.keys for weights in tables.values()], list(tables)
+
+    def start_task() -> Callable[[pa.Array], pa.Array]:
+        adders = list(map(_adder, readers, heads.value))
+
+        def sum_batch(texts: pa.Array) -> pa.Array:
+            parts = [part for _, part in Texts.of(texts.to_pylist()).slices()]
+            sums = [pa.concat_arrays(list(map(add_up, parts))) for add_up in adders]
+            return pa.StructArray.from_arrays(sums, fields)
+
+        return sum_batch
+
+    returns = ", ".join(f"{field}: {weights.summed_type}" for field, weights in tables.items())
+    return batch_function(spark, start_task, f"struct<{returns}>")(text)
+
+
+def _adder(reader: Tokens | Grams, head: pa.Table) -> Callable[[Texts], pa.Array]:
+    locate, names = reader.index(head["key"]), head.column_names[1:]
+    # Place -1, that of the keys outside the head, weighs nothing.
+    weights = [np.append(head[name].to_numpy(), 0.0) for name in names]
 
+    def add_up(texts: Texts) -> pa.Array:
+        keys, offsets = reader.read(texts)
+        places = locate(keys)
+        sums = [np.add.reduceat(column.take(places), offsets[:-1]) for column in weights]
+        absent = np.flatnonzero(places < 0)
+        bounds = np.searchsorted(absent, offsets).astype(np.int32)
+        rest = pa.ListArray.from_arrays(bounds, reader.pick(keys, absent))
+        return pa.StructArray.from_arrays([*sums, rest], [*names, "rest"])
 
-def _row_sums(values: pa.ChunkedArray, offsets: np.ndarray) -> np.ndarray:
-    sums = np.zeros(len(offsets) - 1)
-    filled = np.diff(offsets) > 0
-    sums[filled] = np.add.reduceat(values.to_numpy(), offsets[:-1][filled])
-    return sums
+    return add_up

@@ -6,12 +6,15 @@ import math
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from heliospark.llm import queries
-from heliospark.llm.language_model import ALPHABET_SIZE, END, START, score_documents
-from tests.llm.corpora import frame, repetitive_rows
+from heliospark.llm import queries, text_keys
+from heliospark.llm.language_model import ALPHABET_SIZE, score_documents
+from heliospark.llm.text_keys import END, START, Grams, Tokens
+from heliospark.llm.texts import Texts
+from tests.llm.corpora import by_id, frame, repetitive_rows
 
 
 class PlainModel:
@@ -57,7 +60,8 @@ def plain_scores(rows: list[tuple[int | None, bool, bytes]], order: int) -> list
 
 def assert_close(result, expected: list[tuple]) -> None:
     actual, expected = (sorted(rows, key=lambda row: str(row[:3])) for rows in (result, expected))
-    assert [tuple(row) for row in actual] == [pytest.approx(row, rel=1e-9) for row in expected]
+    assert [row[:5] for row in actual] == [row[:5] for row in expected]
+    assert [row[5:] for row in actual] == [pytest.approx(row[5:], rel=1e-9) for row in expected]
 
 
 @pytest.mark.parametrize(("order", "head_size"), [(5, 1_000_000), (6, 50), (0, 0)])
@@ -69,9 +73,20 @@ def test_scores_equal_the_plain_models(spark, order, head_size):
     assert_close(result.collect(), plain_scores(marked, order))
 
 
+@pytest.mark.parametrize("keys", [Tokens(), Grams(5)], ids=["tokens", "grams"])
+def test_a_full_table_passes_its_counts_on_and_loses_none(monkeypatch, keys):
+    for limit, value in {"_HELD_TOKENS": 100, "_HELD_GRAMS": 500, "_GRAMS_AT_ONCE": 200}.items():
+        monkeypatch.setattr(text_keys, limit, value)
+    texts = Texts.of(by_id(repetitive_rows()).values())
+    batches = list(keys.tally([(texts, True), (texts, False)]))
+    sums = pa.Table.from_batches(batches).to_pandas().groupby("key").sum()
+    assert len(batches) > 2 and sums.learned.to_dict() == Counter(keys.read(texts)[0])
+    assert (sums.seen == 2 * sums.learned).all()
+
+
 def test_without_training_all_bytes_are_equally_likely(spark):
-    (row,) = score_documents(frame(spark, [(1, "ab")]), F.lit(False)).collect()
-    assert tuple(row) == pytest.approx((1, False, 2, 0, 0, 0.0, -3 * math.log10(ALPHABET_SIZE)))
+    rows = score_documents(frame(spark, [(1, "ab")]), F.lit(False)).collect()
+    assert_close(rows, [(1, False, 2, 0, 0, 0.0, -3 * math.log10(ALPHABET_SIZE))])
 
 
 def test_the_chances_after_a_context_add_up_to_one():
