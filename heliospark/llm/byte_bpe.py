@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import struct
 from collections.abc import Callable, Sequence
+from heapq import heappop, heappush
 from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple, TypeVar
@@ -32,6 +33,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # Text that follows can change this many last pieces, as "e" joins "'" and "r", and no others.
 _OPEN_PIECES = 2
+_LONG_PIECE = 256
 _NO_TOKEN = 1 << 32
 
 
@@ -94,16 +96,20 @@ def reduce_halves(
 ) -> Value:
     if len(items) <= leaf_size:
         return leaf(items)
-    middle = len(items) // 2
+    # Cut at a power of two, a run of one character is in step on both sides of the seam.
+    middle = 1 << (len(items) - 1).bit_length() - 1
     left = reduce_halves(items[:middle], leaf_size, leaf, join)
     return join(left, reduce_halves(items[middle:], leaf_size, leaf, join))
 
 
 class Encoded(NamedTuple):
-    """The pieces of a text, and the ids of each as little-endian 32-bit numbers."""
+    """The pieces of a text, and the ids of each as little-endian 32-bit numbers.
+
+    A long piece may grow at every join, so its own tree is reduced only once it is complete.
+    """
 
     pieces: list[str]
-    codes: list[bytes]
+    codes: list[bytes | None]
 
 
 class TreeEncoder:
@@ -112,7 +118,7 @@ class TreeEncoder:
         self._leaf_size = leaf_size
         self._piece_leaf_size = piece_leaf_size
         self._split = regex.compile(SPLIT_PATTERN).findall
-        self._codes = Memo(self._encode_piece)
+        self._codes = Memo(self._encode_unless_long)
 
     def encode_batch(self, texts: pa.Array) -> pa.Array:
         codes = [self.encode(text.decode(errors="replace")) for text in texts.to_pylist()]
@@ -120,7 +126,10 @@ class TreeEncoder:
         return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(codes), "<i4"))
 
     def encode(self, text: str) -> bytes:
-        return b"".join(reduce_halves(text, self._leaf_size, self._encode_leaf, self._join).codes)
+        pieces, codes = reduce_halves(text, self._leaf_size, self._encode_leaf, self._join)
+        if not all(codes):
+            codes = [code or self._encode_piece(piece) for piece, code in zip(pieces, codes)]
+        return b"".join(codes)
 
     def _encode_leaf(self, text: str) -> Encoded:
         pieces = self._split(text)
@@ -148,6 +157,9 @@ class TreeEncoder:
             left.codes[:-_OPEN_PIECES] + codes + right.codes[replaced:],
         )
 
+    def _encode_unless_long(self, piece: str) -> bytes | None:
+        return self._encode_piece(piece) if len(piece) <= _LONG_PIECE else None
+
     def _encode_piece(self, piece: str) -> bytes:
         data = piece.encode()
         if data in self._ranks:
@@ -174,6 +186,8 @@ class TreeEncoder:
 
     def _merge(self, data: bytes) -> list[bytes]:
         """Join the neighbours that make the lowest rank, the leftmost first, while any do."""
+        if len(data) > _LONG_PIECE:
+            return self._merge_on_heap(data)
         rank_of = self._ranks.get
         tokens = [data[at : at + 1] for at in range(len(data))]
         ranks = [rank_of(first + second, _NO_TOKEN) for first, second in pairwise(tokens)]
@@ -187,6 +201,27 @@ class TreeEncoder:
                 ranks[at] = rank_of(merged + tokens[at + 1], _NO_TOKEN)
         return tokens
 
+    def _merge_on_heap(self, data: bytes) -> list[bytes]:
+        """The same merges without a scan for each, for a seam that has grown wide."""
+        size, heap = len(data), []
+        end_of = {start: start + 1 for start in range(size)}
+        start_before = list(range(-1, size))
+
+        def offer(start: int) -> None:
+            if start >= 0 and (middle := end_of[start]) < size:
+                if (rank := self._ranks.get(data[start : end_of[middle]])) is not None:
+                    heappush(heap, (rank, start, middle, end_of[middle]))
+
+        for start in range(size):
+            offer(start)
+        while heap:
+            _, start, middle, end = heappop(heap)
+            if end_of.get(start) == middle and end_of.get(middle) == end:
+                end_of[start], start_before[end] = end_of.pop(middle), start
+                offer(start_before[start])
+                offer(start)
+        return [data[start:end] for start, end in end_of.items()]
+
 
 def _decoder(ranks: dict[bytes, int], leaf_size: int) -> Callable[[pa.Array], pa.Array]:
     tokens = {rank: token for token, rank in ranks.items()}

@@ -127,7 +127,7 @@ class _Table:
     items: np.ndarray
 
     def hits(self, symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Rows of a window's start and an item with which it shares a key."""
+        """Distinct rows of a window's start and an item with which it shares a key."""
         found, at_once = [np.empty((0, 2), np.int64)], _WALKS_AT_ONCE // self.walks.repetitions + 1
         for first in range(0, len(starts), at_once):
             some = starts[first : first + at_once]
@@ -135,7 +135,8 @@ class _Table:
             walked, places = find(self.keys, keys)
             owners = np.searchsorted(self.keys, keys[walked], side="right") - places
             windows = np.repeat(some[walked % len(some)], owners)
-            found.append(np.column_stack([windows, self.items[ranges(places, owners)]]))
+            pairs = np.unique(windows << 32 | self.items[ranges(places, owners)])
+            found.append(np.column_stack(np.divmod(pairs, 1 << 32)))
         return np.concatenate(found)
 
 

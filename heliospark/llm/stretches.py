@@ -167,12 +167,21 @@ class _AnchorExchange:
     def _anchored_runs(self, texts: Texts) -> dict[str, np.ndarray]:
         """The runs of consecutive windows with one anchor, in the order of the texts."""
         names = "key", "text", "start", "byte_start", "byte_end"
-        parts = [self._runs_in(part, first, texts.offsets[first]) for first, part in texts.slices()]
-        return dict(zip(names, np.hstack([np.empty((len(names), 0), np.int64), *parts])))
-
-    def _runs_in(self, texts: Texts, first_text: int, first_byte: int) -> np.ndarray:
+        parts = [np.empty((len(names), 0), np.int64)]
+        for first_text, part in texts.slices():
+            units, first_byte = self.windows.units(part), texts.offsets[first_text]
+            for first in range(0, len(units.symbols), _LONGEST_STRETCH):
+                end = first + _LONGEST_STRETCH + self.windows.length - 1
+                keys, opens, closes = self._runs_in(units.cut(first, end))
+                opens, closes = first + opens, first + closes
+                text = units.text_of(opens)
+                spans = first_byte + units.byte_starts[opens], first_byte + units.byte_ends[closes]
+                parts.append([keys, first_text + text, opens - units.offsets[text], *spans])
+        return dict(zip(names, np.hstack(parts)))
+
+    def _runs_in(self, units: Units) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each run's key, and the first and the last unit that it covers."""
         length, anchor = self.windows.length, self.windows.anchor
-        units = self.windows.units(texts)
         grams = gram_hashes(units.symbols, anchor)
         starts = units.window_starts(length)
         anchors = fold_windows(grams, length - anchor + 1, np.minimum)[starts]
@@ -183,18 +192,8 @@ class _AnchorExchange:
         # A run ends when its gram leaves the window. If the anchor stays, the text repeats it.
         opens[1:] |= grams[starts[:-1]] == anchors[:-1]
         firsts, lengths = runs(opens)
-        first_units = starts[firsts]
-        text = units.text_of(first_units)
         keys = mix(anchors[firsts]) % np.uint64(self.owners << 32)
-        return np.stack(
-            [
-                keys.view(np.int64),
-                first_text + text,
-                first_units - units.offsets[text],
-                first_byte + units.byte_starts[first_units],
-                first_byte + units.byte_ends[first_units + lengths + length - 2],
-            ]
-        )
+        return keys.view(np.int64), starts[firsts], starts[firsts] + lengths + length - 2
 
 
 def _answer(inbox: pa.Table) -> pa.Table:

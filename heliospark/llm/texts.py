@@ -36,6 +36,12 @@ class Units:
     def text_of(self, units: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.offsets, units, side="right") - 1
 
+    def cut(self, first: int, end: int) -> Units:
+        """The same texts with only the units from ``first`` to before ``end``."""
+        symbols = self.symbols[first:end].astype(np.uint64, copy=False)
+        offsets = (self.offsets - first).clip(0, len(symbols))
+        return Units(symbols, self.byte_starts[first:end], self.byte_ends[first:end], offsets)
+
 
 @dataclass(frozen=True)
 class Texts:
@@ -67,8 +73,7 @@ class Texts:
 
     def single_bytes(self) -> Units:
         places = np.arange(len(self.data) + 1)
-        symbols = np.frombuffer(self.data, np.uint8).astype(np.uint64)
-        return Units(symbols, places[:-1], places[1:], self.offsets)
+        return Units(np.frombuffer(self.data, np.uint8), places[:-1], places[1:], self.offsets)
 
     def words(self, separators: bytes = WHITE_SPACE) -> Units:
         """The runs of bytes between ``separators``, each with a 64-bit hash as its symbol."""

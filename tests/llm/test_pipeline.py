@@ -66,6 +66,19 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, tmp_path):
     assert corpus_pipeline.run(spark, folder).exceptAll(docs).isEmpty()
 
 
+@pytest.fixture(scope="module")
+def long_texts_dir(spark, tmp_path_factory) -> str:
+    book = prose(random.Random(5), 250_000)
+    texts = [book, f"{book} and more", "a" * 500_000, "to and fro " * 50_000]
+    folder = tmp_path_factory.mktemp("long")
+    return write_tables(spark, folder, list(enumerate(texts)), [(0, 0)], [(1, "to and fro " * 9)])
+
+
+@pytest.mark.parametrize("query", QUERIES[:-1], ids=lambda query: query.__name__)
+def test_texts_of_megabytes_each_get_their_row(spark, long_texts_dir, query):
+    assert sorted(row.doc_id for row in query(spark, long_texts_dir).collect()) == [0, 1, 2, 3]
+
+
 @pytest.fixture(scope="module")
 def empty_dir(spark, tmp_path_factory) -> str:
     return write_tables(spark, tmp_path_factory.mktemp("empty"), [], [], [])

@@ -57,6 +57,14 @@ def test_seams_never_show_in_the_ids(library, tiny_leaves, text):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode_ordinary(text)
 
 
+@pytest.mark.parametrize("lead", ["", " x"])
+@pytest.mark.parametrize("unit", ["a", "ha", "abc", " ", "\n", ".", "日"])
+def test_a_seam_may_move_every_token_of_a_long_run(library, tiny_leaves, lead, unit):
+    text = lead + unit * 3001
+    ids = np.frombuffer(tiny_leaves[-1].encode(text), "<u4")
+    assert ids.tolist() == library.encode_ordinary(text)
+
+
 def test_odd_rows_encode_like_the_library_and_decode_again(spark, library):
     rows = repetitive_rows()
     result = byte_bpe.round_trip(frame(spark, rows), RANKS, leaf_size=7).collect()
