@@ -98,7 +98,8 @@ class MinHash:
                 if len(others := others[self._are_candidates(agreeing, tile[row]["place"])]):
                     partners[row] = doc_ids[others]
                     involved[row] = involved[others] = True
-        return [(doc_ids[row], classes[row], partners.get(row, [])) for row in involved.nonzero()[0]]
+        rows = np.flatnonzero(involved)
+        return [(doc_ids[row], classes[row], partners.get(row, [])) for row in rows]
 
     def _are_candidates(self, agreeing: np.ndarray, place: int) -> np.ndarray:
         close = np.flatnonzero(agreeing.sum(axis=1) >= self._least_agreement)
@@ -106,7 +107,7 @@ class MinHash:
         return close[~halves[:, :place].any(axis=1) & halves[:, self.halves :].any(axis=1)]
 
     def confirm(self, cell: list[dict]) -> list[tuple[int, int]]:
-        """Compare the candidates' full sets, and return links that join what is similar.
+        """Compare the candidates' full sets, and return links between the similar ones' classes.
 
         A pair whose classes the cell has joined already needs no comparison.
         """
@@ -123,7 +124,7 @@ class MinHash:
                 first, second = shingles(doc_id), shingles(partner)
                 common = len(first & second)
                 if of * common >= needed * (len(first) + len(second) - common):
-                    links.append((doc_id, partner))
+                    links.append((member["class"], members[partner]["class"]))
                     smaller, larger = sorted((ours, theirs), key=len)
                     larger |= smaller
                     joined.update(dict.fromkeys(smaller, larger))

@@ -1,13 +1,14 @@
 """Groups of near-duplicate documents, from the buckets of tensored MinHash tables.
 
-Copies are folded into one representative first. In a crowded bucket each document is compared with
-a pivot only, which puts a large group of near copies into one class at linear cost. The pairs that
-then still cross classes are examined in bounded tiles, so that no candidate is passed over.
+Copies are folded into one representative first. Each document is then compared with one pivot of
+its buckets, which puts a group of near copies into one class at linear cost. The pairs that still
+cross classes after that are examined in bounded tiles, so that no candidate is passed over.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import count
 
@@ -16,9 +17,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from heliospark.folders import Scratch, materialize
-from heliospark.llm.corpus import batch_function, dealt, join_counted, named_texts, without_ids
-from heliospark.llm.minhash import HALF_BYTES, MinHash
+from heliospark.folders import materialize
+from heliospark.llm.buckets import Buckets
+from heliospark.llm.corpus import (
+    Workspace,
+    batch_function,
+    dealt,
+    join_counted,
+    named_texts,
+    without_ids,
+)
+from heliospark.llm.minhash import MinHash
 from heliospark.operators.components import connected_components
 from heliospark.operators.joins import join_summary
 
@@ -27,8 +36,23 @@ _DOCUMENT_WEIGHT = 500
 _IDS = pa.list_(pa.int64())
 
 
+@dataclass(frozen=True)
+class Sizes:
+    """How the work is cut up. These change the cost, not the result.
+
+    Attributes:
+        members: About how many members of buckets a task holds.
+        crowd: Buckets larger than this get further pivots for as long as those find links.
+        tile_weight: About how many shingles each side of a tile has.
+    """
+
+    members: int = 50_000
+    crowd: int = 64
+    tile_weight: int = 250_000
+
+
 def near_duplicates(
-    docs: DataFrame, minhash: MinHash = MinHash(), *, crowd: int = 64, tile_weight: int = 250_000
+    docs: DataFrame, minhash: MinHash = MinHash(), sizes: Sizes = Sizes()
 ) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
 
@@ -37,21 +61,20 @@ def near_duplicates(
     threshold, and the smallest id that links lead to names the component and is kept. A null or
     wordless text is linked with nothing. Rows without an id are left out, and of rows with one id
     the text with the lowest SHA-256 stands. Other columns are not read, and an empty table gives no
-    rows. ``crowd`` (the bucket size above which pivots are used) and ``tile_weight`` change the
-    cost, not the result.
+    rows.
     """
     texts = named_texts(docs).withColumn("digest", F.unhex(F.sha2("text", 256)))
     sign = batch_function(
         docs.sparkSession, lambda: minhash.sign, "struct<n_shingles: long, signature: binary>"
     )
-    with Scratch(docs.sparkSession) as work:
+    with Workspace(docs.sparkSession) as work:
         signed = texts.select("doc_id", "digest", sign(F.col("text")).alias("signed"))
         signed = signed.groupBy("doc_id").agg(F.min(F.struct("digest", "signed")).alias("of"))
         signed = work.save(signed.select("doc_id", "of.digest", "of.signed.*"))
         distinct = signed.where("n_shingles > 0").groupBy("digest", "n_shingles", "signature")
         distinct = work.save(distinct.agg(F.min("doc_id").alias("doc_id")))
 
-        groups = _Linker(minhash, texts, distinct, work).groups(crowd, tile_weight)
+        groups = _Linker(minhash, sizes, distinct, work).groups(texts)
         lowest = groups.groupBy("group").agg(F.min("doc_id").alias("lowest"))
         components = distinct.join(join_summary(groups, lowest, ["group"]), "doc_id", "left")
         components = components.select("digest", F.coalesce("lowest", "doc_id").alias("lowest"))
@@ -71,65 +94,55 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     return without_ids(docs, near_duplicates(docs, minhash).where("not kept").select("doc_id"))
 
 
+@dataclass(frozen=True)
 class _Linker:
     """Links distinct texts. Documents of one ``class`` are already known to be connected."""
 
-    def __init__(self, minhash: MinHash, texts: DataFrame, distinct: DataFrame, work: Scratch):
-        self._minhash, self._distinct, self._work = minhash, distinct, work
-        self._halves = work.save(_shared_halves(distinct, minhash.halves))
-        wanted = distinct.join(self._halves, "doc_id", "left_semi")
-        wanted = work.save(wanted.select("doc_id", F.col("digest").alias("wanted")))
-        found = join_counted(texts.drop("digest"), wanted, "doc_id", "inner")
-        found = found.where(F.unhex(F.sha2("text", 256)) == F.col("wanted"))
-        self._texts = work.save(found.select("doc_id", "text"))
+    minhash: MinHash
+    sizes: Sizes
+    distinct: DataFrame
+    work: Workspace
 
-    def groups(self, crowd: int, tile_weight: int) -> DataFrame:
+    def groups(self, texts: DataFrame) -> DataFrame:
         """The connected ``group`` of every document that shares a bucket."""
-        classes = self._halves.select("doc_id", F.col("doc_id").alias("class"))
-        links, pivots_pay = [], True
-        for seed in count():
-            unsettled = self._work.save(self._unsettled(classes, seed))
-            trials = _pivot_trials(unsettled, crowd)
-            if not pivots_pay or (tried := trials.count()) <= crowd:
+        work, crowd = self.work, self.sizes.crowd
+        buckets = Buckets.of(self.distinct, self.minhash.halves, self.sizes.members, work)
+        buckets = buckets.unsettled(0, work)
+        classes = work.save(buckets.members.select("doc_id", "class").distinct())
+        texts, links = work.save(self._texts_of(classes, texts)), []
+        for seed in count(1):
+            trials = work.save(_pivot_trials(buckets.members, crowd if links else 1))
+            if (tried := trials.count()) <= crowd and links:
                 break
-            links.append(self._work.save(self._confirm(_pivot_cells(trials))))
-            classes = self._work.save(_follow_links(classes, links[-1]))
-            pivots_pay = 10 * links[-1].count() >= tried
-        links.append(self._work.save(self._confirm(self._tile_cells(unsettled, tile_weight))))
+            links.append(work.save(self._confirm(_pivot_cells(trials), texts)))
+            moves = work.save(links[-1].groupBy("a").agg(F.min("b")).toDF("class", "target"))
+            classes = work.save(_moved(classes, moves))
+            buckets = replace(buckets, members=_moved(buckets.members, moves)).unsettled(seed, work)
+            if 10 * moves.count() <= tried:
+                break
+        if not buckets.members.isEmpty():
+            links.append(work.save(self._confirm(self._tile_cells(buckets.members), texts)))
 
         merged = connected_components(_between_classes(reduce(DataFrame.union, links), classes))
-        groups = classes.join(merged.toDF("class", "group"), "class", "left")
-        return self._work.save(groups.select("doc_id", F.coalesce("group", "class").alias("group")))
-
-    def _unsettled(self, classes: DataFrame, seed: int) -> DataFrame:
-        """Each document's left halves that put it in a bucket with several classes.
+        return work.save(_moved(classes, merged.toDF("class", "target")).toDF("doc_id", "group"))
 
-        ``size`` is that of the largest such bucket, and ``pivot`` the lowest draw in any of them.
-        """
-        members = self._halves.join(classes, "doc_id").select(
-            "doc_id", "class", F.xxhash64("doc_id", F.lit(seed)).alias("draw"), "rights", "lefts"
-        )
-        members = members.select("*", F.inline("lefts")).drop("lefts")
-        members = members.withColumn("right", F.explode("rights")).drop("rights")
-        buckets = members.groupBy("half", "right").agg(
-            F.count("*").alias("size"),
-            F.min("draw").alias("pivot"),
-            (F.min("class") != F.max("class")).alias("is_mixed"),
-        )
-        mixed = join_summary(members, buckets.where("is_mixed"), ["half", "right"])
-        return mixed.groupBy("doc_id", "class", "draw", "place", "half").agg(
-            F.max("size").alias("size"), F.min("pivot").alias("pivot")
-        )
+    def _texts_of(self, wanted: DataFrame, texts: DataFrame) -> DataFrame:
+        wanted = join_counted(self.distinct, wanted, "doc_id", "left_semi")
+        wanted = self.work.save(wanted.select("doc_id", F.col("digest").alias("wanted")))
+        found = join_counted(texts.drop("digest"), wanted, "doc_id", "inner")
+        return found.where(F.unhex(F.sha2("text", 256)) == F.col("wanted")).select("doc_id", "text")
 
-    def _tile_cells(self, unsettled: DataFrame, tile_weight: int) -> DataFrame:
-        """Cut the documents of each left half into blocks, and screen the tiles that they span.
+    def _tile_cells(self, unsettled: DataFrame) -> DataFrame:
+        """Cut the documents of each pool into blocks, and screen the tiles that they span.
 
         The heaviest class has blocks of its own, which need not meet each other.
         """
-        members = unsettled.join(self._distinct.drop("digest"), "doc_id")
+        tile_weight = self.sizes.tile_weight
+        members = unsettled.join(self.distinct.drop("digest"), "doc_id")
+        members = self.work.save(members.withColumn("pool", F.explode("pools")).drop("rights"))
         weight = F.sum(F.col("n_shingles") + _DOCUMENT_WEIGHT).alias("weight")
-        weights = members.groupBy("half", "class").agg(weight)
-        layouts = weights.groupBy("half").agg(
+        weights = members.groupBy("pool", "class").agg(weight)
+        layouts = weights.groupBy("pool").agg(
             F.max(F.struct("weight", "class"))["class"].alias("main"),
             F.ceil(F.max("weight") / tile_weight).alias("main_blocks"),
             F.ceil((F.sum("weight") - F.max("weight")) / tile_weight).alias("other_blocks"),
@@ -137,7 +150,7 @@ class _Linker:
         is_main, others = F.col("class") == F.col("main"), F.col("other_blocks")
         block = F.when(is_main, others + dealt(F.col("main_blocks"), "doc_id"))
         met = F.when(is_main, others).otherwise(others + F.col("main_blocks"))
-        placed = join_summary(members, layouts, ["half"]).select(
+        placed = join_summary(members, layouts, ["pool"]).select(
             "*",
             block.otherwise(dealt(others, "doc_id")).alias("block"),
             F.explode(F.sequence(F.lit(0), met - 1)).alias("meets"),
@@ -147,60 +160,39 @@ class _Linker:
             (F.col("block") <= F.col("meets")).alias("is_row"),
             (F.col("block") >= F.col("meets")).alias("is_column"),
         )
-        tile = F.xxhash64("half", F.least("block", "meets"), F.greatest("block", "meets"))
+        tile = F.xxhash64("pool", F.least("block", "meets"), F.greatest("block", "meets"))
         found = pa.struct({"doc_id": pa.int64(), "class": pa.int64(), "partners": _IDS})
-        return _per_cell(placed.withColumn("cell", tile), member, self._minhash.screen, found)
+        return _per_cell(placed.withColumn("cell", tile), member, self.minhash.screen, found)
 
-    def _confirm(self, cells: DataFrame) -> DataFrame:
+    def _confirm(self, cells: DataFrame, texts: DataFrame) -> DataFrame:
         member = F.struct("doc_id", "class", "partners", "text")
         link = pa.struct({"a": pa.int64(), "b": pa.int64()})
-        with_texts = cells.join(self._texts.hint("merge"), "doc_id")
-        return _per_cell(with_texts, member, self._minhash.confirm, link).drop("cell")
-
-
-def _shared_halves(distinct: DataFrame, halves: int) -> DataFrame:
-    """Each document's ``lefts`` and ``rights`` that another has too; only they can make a key."""
-    places = distinct.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(2 * halves - 1))))
-    values = F.substring("signature", F.col("place") * HALF_BYTES + 1, HALF_BYTES)
-    owned = places.select("doc_id", "place", F.xxhash64("place", values).alias("half"))
-    repeated = owned.groupBy("half").count().where("count > 1")
-    is_left = F.col("place") < halves
-    shared = join_summary(owned, repeated, ["half"], "left_semi").groupBy("doc_id")
-    return shared.agg(
-        F.collect_list(F.when(is_left, F.struct("place", "half"))).alias("lefts"),
-        F.collect_list(F.when(~is_left, F.col("half"))).alias("rights"),
-    ).where("size(lefts) > 0 and size(rights) > 0")
+        with_texts = cells.join(texts.hint("merge"), "doc_id")
+        return _per_cell(with_texts, member, self.minhash.confirm, link).drop("cell")
 
 
 def _pivot_trials(unsettled: DataFrame, crowd: int) -> DataFrame:
-    """Each document of a crowded bucket with one pivot, unless that is of its own class."""
+    """Each document of a bucket larger than ``crowd`` with one pivot of another class."""
     crowded = unsettled.where(F.col("size") > crowd).groupBy("doc_id", "class")
-    pivots = unsettled.where("draw = pivot").select("pivot", "doc_id", "class").distinct()
-    trials = crowded.agg(F.min("pivot").alias("pivot"))
-    trials = trials.join(pivots.toDF("pivot", "pivot_id", "pivot_class"), "pivot")
-    return trials.where(F.col("class") != F.col("pivot_class"))
+    return crowded.agg(F.min("pivot").alias("pivot")).where("class != pivot.class")
 
 
 def _pivot_cells(trials: DataFrame) -> DataFrame:
-    document = F.struct("doc_id", "class", F.array("pivot_id").alias("partners"))
-    pivot = F.struct(
-        F.col("pivot_id").alias("doc_id"),
-        F.col("pivot_class").alias("class"),
-        F.array().cast("array<long>").alias("partners"),
-    )
+    document = F.struct("doc_id", "class", F.array("pivot.doc_id").alias("partners"))
+    pivot = F.struct("pivot.doc_id", "pivot.class", F.array().cast("array<long>").alias("partners"))
     return trials.select(F.col("doc_id").alias("cell"), F.inline(F.array(document, pivot)))
 
 
 def _between_classes(links: DataFrame, classes: DataFrame) -> DataFrame:
-    ends = links.join(classes.toDF("a", "of_a"), "a").join(classes.toDF("b", "of_b"), "b")
-    return ends.select("of_a", "of_b").toDF("a", "b")
+    for end in ("a", "b"):
+        links = join_counted(links, classes.toDF(end, f"of_{end}"), end, "inner")
+    return links.select("of_a", "of_b").toDF("a", "b")
 
 
-def _follow_links(classes: DataFrame, links: DataFrame) -> DataFrame:
-    """Move every class with a link to a pivot into that pivot's class."""
-    moves = _between_classes(links, classes).groupBy("a").agg(F.min("b")).toDF("class", "target")
-    moved = join_summary(classes, moves, ["class"], "left")
-    return moved.select("doc_id", F.coalesce("target", "class").alias("class"))
+def _moved(rows: DataFrame, moves: DataFrame) -> DataFrame:
+    """Replace each ``class`` that ``moves`` lists by its ``target``."""
+    moved = join_counted(rows, moves, "class", "left")
+    return moved.withColumn("class", F.coalesce("target", "class")).select(rows.columns)
 
 
 def _per_cell(

@@ -18,7 +18,7 @@ from heliospark.llm import golomb, queries
 from heliospark.llm.definitions import EXACT_DEDUP_SQL, NEAR_DEDUP_SQL
 from heliospark.llm.exact_duplicates import drop_exact_duplicates, exact_duplicates
 from heliospark.llm.minhash import MinHash
-from heliospark.llm.near_duplicates import near_duplicates
+from heliospark.llm.near_duplicates import Sizes, near_duplicates
 from tests.comparison import assert_matches_sql, rows_of
 from tests.llm.corpora import by_id, edited, frame, prose, repetitive_rows
 
@@ -72,17 +72,17 @@ def components(documents: dict[int, bytes], width: int) -> list[tuple]:
 
 
 @pytest.mark.parametrize(
-    ("width", "options"),
-    [(5, {}), (2, {"crowd": 3, "tile_weight": 4000})],
-    ids=["production", "pivots and small tiles"],
+    ("width", "sizes"),
+    [(5, Sizes()), (2, Sizes(members=12, crowd=3, tile_weight=4000))],
+    ids=["production", "hot halves, many pivots and small tiles"],
 )
-def test_near_duplicates_equal_brute_force(spark, width, options):
+def test_near_duplicates_equal_brute_force(spark, width, sizes):
     chance = random.Random(1)
     chain = [prose(chance, 400)]
     for _ in range(15):
         chain.append(edited(chance, chain[-1], 7))
     rows = [*repetitive_rows(), *zip(chance.sample(range(1000, 1016), 16), chain)]
-    result = near_duplicates(frame(spark, rows), MinHash(width), **options)
+    result = near_duplicates(frame(spark, rows), MinHash(width), sizes)
     assert sorted(map(tuple, result.collect())) == components(by_id(rows), width)
 
 
