@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heliospark.folders import materialize
+from heliospark.functions.values import zero_if_null
 from heliospark.llm.corpus import join_counted
 
 _ADDED = ("shard", "slot")
@@ -117,7 +118,8 @@ def _cell(axis: str, cuts: list) -> Column:
         lower, upper = options[: len(options) // 2], options[len(options) // 2 :]
         return F.when(F.col(axis) >= upper[0][1], search(upper)).otherwise(search(lower))
 
-    return search([(0, None), *cuts]).cast("long")
+    # A constant cell would be inlined into every step of the curve, and planning would not end.
+    return zero_if_null(F.when(F.col(axis).isNotNull(), search([(0, None), *cuts]))).cast("long")
 
 
 def _rows_before(counts: DataFrame, order: list[str]) -> DataFrame:
