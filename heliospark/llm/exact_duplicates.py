@@ -28,6 +28,7 @@ from heliospark.llm.corpus import (
     text_bytes,
     without_ids,
 )
+from heliospark.operators.joins import join_large
 
 _LEDGER_ROWS = 200_000
 _OWNER_ROWS = 4_000_000
@@ -90,17 +91,23 @@ def _normalised() -> Column:
 
 
 def _group_by_bytes(suspects: DataFrame, salts: int) -> DataFrame:
-    """Group by the text itself. A large group travels as bounded lists of ids, one for each salt."""
+    """Group by the text itself. A large group stays in bounded lists of ids, one for each salt.
+
+    Only the lists' summaries are brought together, and their verdict goes back list by list.
+    """
     lists = suspects.groupBy(_normalised().alias("text"), dealt(salts, "doc_id").alias("salt")).agg(
         F.sort_array(F.collect_list("doc_id")).alias("ids")
     )
+    lists = materialize(lists.withColumn("list", F.monotonically_increasing_id()))
+    summaries = lists.selectExpr("list", "text", "ids[0] AS first", "size(ids) AS members")
     same_text = Window.partitionBy("text")
-    groups = lists.select(
-        "ids",
-        F.min(F.col("ids")[0]).over(same_text).alias("keep_id"),
-        F.sum(F.size("ids")).over(same_text).alias("group_size"),
+    verdicts = summaries.select(
+        "list",
+        F.min("first").over(same_text).alias("keep_id"),
+        F.sum("members").over(same_text).alias("group_size"),
         F.sha2("text", 256).alias("text_sha256"),
     )
+    groups = join_large(lists.select("list", "ids"), verdicts, ["list"])
     members = groups.select("*", F.posexplode("ids").alias("place", "doc_id"))
     kept = (F.col("doc_id") == F.col("keep_id")) & (F.col("place") == 0)
     return members.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256")
