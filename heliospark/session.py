@@ -20,6 +20,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.sources.fileCompressionFactor": "10",
     # For the same reason a file of a few megabytes is already worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
+    # A small load still makes a file for each day, which one task would write in turn.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # A run has more generated classes than the default cache of 100 keeps for the next one.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.streaming.stateStore.providerClass": (
