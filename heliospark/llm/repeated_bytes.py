@@ -14,13 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliospark.folders import materialize
-from heliospark.llm.arrays import changes, ranges, runs
-from heliospark.llm.corpus import Workspace
+from heliospark.llm.arrays import changes, gram_hashes, ranges, runs
+from heliospark.llm.corpus import Workspace, dealt
 from heliospark.llm.removal import remove_spans
 from heliospark.llm.stretches import Blocks, Windows, shared_stretches
 from heliospark.llm.suffix_arrays import common_prefixes, suffix_array
 from heliospark.llm.texts import Texts
-from heliospark.operators.joins import join_summary
+
+_SPANS = "doc_id long, start long, end long"
+# Plain strings take far less memory than suffix arrays, so a task can compare more of them.
+_SHARDS_PER_BLOCK = 8
 
 
 def remove_repeated_bytes(
@@ -46,7 +49,8 @@ def remove_repeated_bytes(
         )
         repeated = found.where(F.col("undecided").isNull()).drop("undecided")
         undecided = found.where(F.col("undecided").isNotNull())
-        spans = materialize(repeated.unionByName(_repeated_across_shards(undecided, length)))
+        later = _repeated_across_shards(undecided, length, _SHARDS_PER_BLOCK * shard_bytes)
+        spans = materialize(repeated.unionByName(later))
     return remove_spans(blocks, spans, of_words=False).withColumnRenamed("n_units", "n_bytes")
 
 
@@ -88,10 +92,89 @@ def _search_shard(shard: pa.Table, length: int) -> pa.Table:
     )
 
 
-def _repeated_across_shards(spans: DataFrame, length: int) -> DataFrame:
-    places = spans.withColumn("at", F.explode(F.sequence("start", F.col("end") - length)))
-    string = F.substring("undecided", (F.col("at") - F.col("start") + 1).cast("int"), length)
-    strings = places.select("doc_id", "at", string.alias("string"))
-    first_holders = strings.groupBy("string").agg(F.min("doc_id").alias("first"))
-    later = join_summary(strings, first_holders, ["string"]).where("doc_id > first")
-    return later.select("doc_id", F.col("at").alias("start"), (F.col("at") + length).alias("end"))
+def _repeated_across_shards(spans: DataFrame, length: int, block_bytes: int) -> DataFrame:
+    """The parts of the undecided ``spans`` whose strings an earlier document has in any of them.
+
+    The spans are dealt into blocks. A block offers each distinct string once, with its first
+    holder, to the owner that the string's hash names. Owners compare the bytes and tell each block
+    which of its offers were beaten, and the block joins its later strings into spans again.
+    """
+    strings = spans.agg(F.sum(F.col("end") - F.col("start") - length + 1)).first()[0] or 0
+    count = strings * length // block_bytes + 1
+    blocks = spans.withColumn("block", dealt(count, "doc_id", "start")).groupBy("block")
+    offers = blocks.applyInArrow(
+        lambda block: _BlockStrings(block, length).offers(count),
+        "block long, owner long, offers binary",
+    )
+    answers = offers.groupBy("owner").applyInArrow(
+        lambda inbox: _beaten_offers(inbox, length), "block long, beaten binary"
+    )
+    return blocks.cogroup(answers.groupBy("block")).applyInArrow(
+        lambda block, answered: _BlockStrings(block, length).later_spans(answered), _SPANS
+    )
+
+
+class _BlockStrings:
+    """The strings of a block of spans. The distinct ones are numbered in their byte order."""
+
+    def __init__(self, block: pa.Table, length: int):
+        self._block, self._length = block, length
+        self._texts = Texts.of(block["undecided"].to_pylist())
+        data, offsets = self._texts.data, self._texts.offsets
+        counts = np.diff(offsets) - length + 1
+        self._places = ranges(offsets[:-1], counts)
+        self._spans = np.repeat(np.arange(len(counts)), counts)
+        self._holders = block["doc_id"].to_numpy()[self._spans]
+        strings = np.ndarray(len(data) - length + 1, f"V{length}", data, strides=(1,))[self._places]
+        self._distinct, self._numbers, self._earliest = _first_holders(strings, self._holders)
+
+    def offers(self, owners: int) -> pa.Table:
+        offers = np.empty(len(self._distinct), _offer_type(self._length))
+        offers["string"], offers["holder"] = self._distinct, self._earliest
+        offers["number"] = np.arange(len(offers))
+        symbols = np.frombuffer(self._texts.data, np.uint8).astype(np.uint64)
+        owner = np.empty(len(offers), np.int64)
+        owner[self._numbers] = gram_hashes(symbols, self._length)[self._places] % np.uint64(owners)
+        order = np.argsort(owner, stable=True)
+        firsts, _ = runs(changes(owner[order]))
+        return pa.table(
+            {
+                "block": np.full(len(firsts), self._block["block"][0].as_py()),
+                "owner": owner[order[firsts]],
+                "offers": [part.tobytes() for part in np.split(offers[order], firsts[1:])],
+            }
+        )
+
+    def later_spans(self, answers: pa.Table) -> pa.Table:
+        beaten = np.zeros(len(self._distinct), bool)
+        beaten[np.frombuffer(b"".join(answers["beaten"].to_pylist()), np.uint32)] = True
+        later = beaten[self._numbers] | (self._holders > self._earliest[self._numbers])
+        firsts, counts = runs(changes(later, self._spans))
+        firsts, counts = firsts[later[firsts]], counts[later[firsts]]
+        shifts = self._block["start"].to_numpy() - self._texts.offsets[:-1]
+        starts = self._places[firsts] + shifts[self._spans[firsts]]
+        ends = starts + counts + self._length - 1
+        return pa.table({"doc_id": self._holders[firsts], "start": starts, "end": ends})
+
+
+def _beaten_offers(inbox: pa.Table, length: int) -> pa.Table:
+    """For each block, the numbers of its strings that another block has in an earlier document."""
+    messages = Texts.of(inbox["offers"].to_pylist())
+    offers = np.frombuffer(messages.data, _offer_type(length))
+    _, numbers, earliest = _first_holders(offers["string"], offers["holder"])
+    lost = np.flatnonzero(offers["holder"] > earliest[numbers])
+    bounds = np.searchsorted(lost, messages.offsets // offers.itemsize)
+    beaten = [part.tobytes() for part in np.split(offers["number"][lost], bounds[1:-1])]
+    return pa.table({"block": inbox["block"], "beaten": beaten}).filter(np.diff(bounds) > 0)
+
+
+def _first_holders(strings: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct strings, each string's number among them, and the lowest holder of each."""
+    distinct, numbers = np.unique(strings, return_inverse=True)
+    earliest = np.full(len(distinct), np.iinfo(np.int64).max)
+    np.minimum.at(earliest, numbers, holders)
+    return distinct, numbers, earliest
+
+
+def _offer_type(length: int) -> np.dtype:
+    return np.dtype([("string", f"V{length}"), ("holder", np.int64), ("number", np.uint32)])

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from heliospark.llm import queries
 from heliospark.llm.definitions import SUBSTRING_DEDUP_SQL
-from heliospark.llm.repeated_bytes import remove_repeated_bytes
+from heliospark.llm.repeated_bytes import _repeated_across_shards, remove_repeated_bytes
 from heliospark.llm.repeated_passages import compact, remove_repeated_passages, repeated_edges
 from heliospark.llm.suffix_arrays import common_prefixes, suffix_array
 from heliospark.llm.word_graph import PLACE_BITS, ShardGraph
@@ -79,6 +79,16 @@ def test_repeated_bytes_equal_brute_force(spark, length, shard_bytes):
     assert sorted(map(tuple, result.collect())) == expected
 
 
+@pytest.mark.parametrize("block_bytes", [1 << 22, 4000])
+def test_a_passage_split_over_shards_is_found_as_one_span_per_later_copy(spark, block_bytes):
+    passage = bytes(range(200, -1, -1))
+    texts = {-1: passage, 2: passage, 3: passage + b"own ending", 4: passage[:-1] + b"\xff"}
+    rows = [(doc_id, 7, 7 + len(text), text) for doc_id, text in texts.items()]
+    spans = spark.createDataFrame(rows, "doc_id long, start long, end long, undecided binary")
+    later = _repeated_across_shards(spans, 50, block_bytes)
+    assert rows_of(later) == [(2, 7, 208), (3, 7, 208), (4, 7, 207)]
+
+
 def test_of_two_texts_under_one_id_the_lowest_stands(spark):
     docs = frame(spark, [(1, "x y z"), (2, "x y z"), (2, "a b c")])
     for result in remove_repeated_passages(docs, 2), remove_repeated_bytes(docs, 3):
