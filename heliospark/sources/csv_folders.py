@@ -10,8 +10,11 @@ from heliospark.tables import Table
 _ROWS_PER_FILE = 250_000
 
 
-def write_csv(rows: DataFrame, table: Table, root: str) -> str:
-    """Replace ``<root>/<table name>`` with ``rows``, every field quoted, and return that folder."""
+def write_csv(rows: DataFrame, table: Table, root: str, gzipped: bool = False) -> str:
+    """Replace ``<root>/<table name>`` with ``rows``, every field quoted, and return that folder.
+
+    Every line repeats its site and stamp, so large folders are best ``gzipped``.
+    """
     folder = f"{root}/{table.name}"
     writer = table.conform(rows).write.options(
         header=True,
@@ -23,12 +26,14 @@ def write_csv(rows: DataFrame, table: Table, root: str) -> str:
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
         maxRecordsPerFile=_ROWS_PER_FILE,
     )
+    if gzipped:
+        writer = writer.option("compression", "gzip").option("zlib.compress.level", "BEST_SPEED")
     writer.csv(folder, mode="overwrite")
     return folder
 
 
 def read_csv(spark: SparkSession, folder: str, table: Table | None = None) -> DataFrame:
-    """Read a CSV folder as ``table``, or with inferred types if there is none.
+    """Read a folder of plain or gzipped CSV as ``table``, or with inferred types if there is none.
 
     Empty fields are null. A wrong header or a field of the wrong type fails the read.
     """

@@ -108,6 +108,19 @@ def test_a_csv_folder_is_headed_quoted_and_replaced(spark, tmp_path):
     assert dict(read_csv(spark, folder).dtypes)["value"] == "double"
 
 
+def test_a_gzipped_csv_folder_holds_the_same_rows_in_a_fraction_of_the_bytes(spark, tmp_path):
+    rows = [
+        (site, at("00:25"), "2024-01-01", 0.5, None, text, True, None, text)
+        for site, text in enumerate(AWKWARD_TEXTS * 20)
+    ]
+    staged = frame(spark, RAW_FIVE_DAY, rows).coalesce(1)
+    write_csv(staged, RAW_FIVE_DAY, str(tmp_path / "plain"))
+    folder = write_csv(staged, RAW_FIVE_DAY, str(tmp_path / "gzipped"), gzipped=True)
+    (plain,), (gzipped,) = tmp_path.rglob("*.csv"), tmp_path.rglob("*.csv.gz")
+    assert gzipped.stat().st_size < plain.stat().st_size / 5
+    assert rows_of(read_csv(spark, folder, RAW_FIVE_DAY)) == rows
+
+
 def test_a_single_site_s_file_takes_site_and_stamp_from_its_folders(spark, tmp_path):
     folder = tmp_path / "site_id=7" / "as_of=2024-01-01"
     folder.mkdir(parents=True)
