@@ -16,6 +16,7 @@ from heliospark.feeds import DAILY, ENERGY, FEEDS, FIVE_DAY, POWER, Feed
 from heliospark.folders import Scratch
 from heliospark.operators import conform, production_log, responses
 from heliospark.operators.pulls import AuditedPulls, broadcast_if_few
+from heliospark.operators.shares import DaySizes
 from heliospark.operators.spans import Span
 from heliospark.operators.unions import labelled_union
 from heliospark.session import cached, run_together
@@ -229,7 +230,12 @@ class Loader:
         by_target = {target.name: pulls.rejected(keyed=bool(target.key)) for target in targets}
         rejected = broadcast_if_few(labelled_union("target", by_target), pulls.flawed * len(loads))
         rows = pulls.rows.join(rejected, PULL_KEY)
-        self.deliver(WAREHOUSE, append_unseen, feed.quarantine, rows, self.batch, pulls.stamps)
+
+        def keep(store: Store) -> None:
+            sizes = DaySizes.of(pulls.audit.join(rejected, PULL_KEY), feed.quarantine, "row_count")
+            append_unseen(store, feed.quarantine, rows, self.batch, pulls.stamps, sizes)
+
+        self.deliver(WAREHOUSE, keep)
 
     def _together(self, *actions: Callable[[], None]) -> None:
         run_together(self.stores.spark, actions)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from heliospark.folders import Scratch
 from heliospark.functions.times import DAY, day_of
 from heliospark.operators.merge import newest_per_key
+from heliospark.operators.shares import DaySizes
 from heliospark.operators.spans import Span
 from heliospark.tables import Table
 
@@ -78,9 +79,14 @@ class JdbcStore:
             self._execute(f'CREATE {kind} "{table.name}_index" ON "{table.name}" ({columns})')
 
     def append(
-        self, table: Table, rows: DataFrame, batch: str | None = None, stamps: Span | None = None
+        self,
+        table: Table,
+        rows: DataFrame,
+        batch: str | None = None,
+        stamps: Span | None = None,
+        sizes: DaySizes | None = None,
     ) -> None:
-        """Add all of ``rows`` or none. A database needs neither ``batch`` nor ``stamps`` for it."""
+        """Add all of ``rows`` or none. A database needs none of the further arguments for it."""
         columns = ", ".join(f'"{name}"' for name in table.columns)
         insert = f'INSERT INTO "{table.name}" ({columns}) SELECT {columns}'
         self._deliver(table, rows, lambda work: f'{insert} FROM "{work}"')

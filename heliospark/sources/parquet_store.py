@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from heliospark.folders import Location, Scratch
 from heliospark.functions.times import day_of, time_literal
 from heliospark.operators.merge import merge, newest_per_key
-from heliospark.operators.spans import Span, distinct_days
+from heliospark.operators.shares import DaySizes
+from heliospark.operators.spans import Span
 from heliospark.overwrites import PARTITION_DAY, IncompleteTable, Overwrite, require_whole
-from heliospark.session import cached
 from heliospark.tables import Table
 
 BATCH = "batch"
@@ -96,41 +96,55 @@ class ParquetStore:
 
         Spark writes the rows once, aside, and then swaps them in by one rename for each day.
         """
-        overwrite = Overwrite.begin(self._to_write(table))
-        _overwrite(overwrite.folder, table, _gathered_by_day(table, rows), _SOME_DAYS)
-        overwrite.end()
+        self._swap_days(table, _gathered_by_day(table, rows))
 
     def append(
-        self, table: Table, rows: DataFrame, batch: str | None = None, stamps: Span | None = None
+        self,
+        table: Table,
+        rows: DataFrame,
+        batch: str | None = None,
+        stamps: Span | None = None,
+        sizes: DaySizes | None = None,
     ) -> None:
         """Add all of ``rows`` to an append-only table, or none if the write fails.
 
         The rows are written aside and become the folder ``batch=<batch>`` in one rename. If that
         folder exists, this is the repetition of a finished write, and nothing happens. ``stamps``
         is a range that covers those of ``rows``; without it they are read from the new files.
+        With the ``sizes`` of their days, tasks are bounded in rows instead of compressed bytes.
         """
         folder, batch = self._to_write(table), batch or uuid.uuid4().hex
         if _batch_folders(folder, batch):
             return
         with self._scratch() as scratch:
             aside = scratch.new_location()
-            ordered = _in_file_order(table, _gathered_by_day(table, rows))
+            ordered = _in_file_order(table, _gathered_by_day(table, rows, sizes))
             ordered.write.partitionBy(PARTITION_DAY).parquet(aside.path)
             if aside.partition_values(PARTITION_DAY):
                 stamps = stamps or Span.of(self._read_parts(table, aside, [aside]), table.stamp)
                 aside.rename_to(folder / f"{LOADED_BY}={stamps.days().last}" / f"{BATCH}={batch}")
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Merge ``rows`` into a keyed table. Only the days that they touch are read and written."""
-        incoming = newest_per_key(rows, table)
-        if not self.has(table):
-            self.replace(table, incoming)
-        elif not table.dated_by:
-            self.rewrite(table, merge(self.read(table), incoming, table))
-        else:
-            with cached(incoming):
-                if days := distinct_days(incoming, table.dated_by):
-                    self.replace_days(table, merge(self.read_days(table, days), incoming, table))
+        """Merge ``rows`` into a keyed table. Only the days that they touch are read and written.
+
+        ``rows`` is read twice, first to count it. New and stored rows are then shuffled once, to
+        tasks of a bounded number of rows that reduce, merge and write them.
+        """
+        rows, is_stored = table.conform(rows), self.has(table)
+        if table.dated_by not in table.key:
+            incoming = newest_per_key(rows, table)
+            self.rewrite(table, merge(self.read(table), incoming, table) if is_stored else incoming)
+            return
+        sizes = DaySizes.of(rows, table)
+        dealt = sizes.dealt_table
+        if not is_stored:
+            incoming = newest_per_key(sizes.deal(rows), dealt)
+            _overwrite(self._to_write(table), table, table.conform(incoming), _WHOLE_TABLE)
+        elif days := sizes.days():
+            stored = self.read_days(table, days)
+            sizes += DaySizes.of(stored, table)
+            merged = merge(sizes.deal(stored), newest_per_key(sizes.deal(rows), dealt), dealt)
+            self._swap_days(table, table.conform(merged))
 
     def rewrite(self, table: Table, rows: DataFrame) -> None:
         """Overwrite a whole table by way of a copy of ``rows``, which may be read from it.
@@ -149,6 +163,11 @@ class ParquetStore:
         self._finish(table, Overwrite.begin(folder, copy))
         scratch.close()
 
+    def _swap_days(self, table: Table, gathered: DataFrame) -> None:
+        overwrite = Overwrite.begin(self._to_write(table))
+        _overwrite(overwrite.folder, table, gathered, _SOME_DAYS)
+        overwrite.end()
+
     def _to_read(self, table: Table) -> Location:
         folder = self.root / f"{table.name}.parquet"
         if self._read_only:
@@ -209,10 +228,15 @@ def _overwrite(folder: Location, table: Table, gathered: DataFrame, scope: str)
     writer.save(folder.path, "parquet", "overwrite", partitionOverwriteMode=scope)
 
 
-def _gathered_by_day(table: Table, rows: DataFrame) -> DataFrame:
-    """Bring each day's rows together. Rebalancing splits large days and joins small ones."""
+def _gathered_by_day(table: Table, rows: DataFrame, sizes: DaySizes | None = None) -> DataFrame:
+    """Bring each day's rows together, splitting large days and joining small ones.
+
+    Crowded days are left to rebalancing, which can split even the copies of a single row.
+    """
     if not table.dated_by:
         return table.conform(rows)
+    if sizes and not sizes.is_crowded:
+        return table.conform(sizes.deal(rows))
     dated = table.conform(rows).withColumn(PARTITION_DAY, day_of(table.dated_by))
     return dated.hint("rebalance", PARTITION_DAY).drop(PARTITION_DAY)
 

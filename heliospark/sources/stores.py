@@ -10,6 +10,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from heliospark.folders import Location, new_folder
+from heliospark.operators.shares import DaySizes
 from heliospark.operators.snapshots import unseen_snapshots
 from heliospark.operators.spans import Span
 from heliospark.session import run_together
@@ -29,7 +30,12 @@ class Store(Protocol):
     def replace(self, table: Table, rows: DataFrame) -> None: ...
 
     def append(
-        self, table: Table, rows: DataFrame, batch: str | None = None, stamps: Span | None = None
+        self,
+        table: Table,
+        rows: DataFrame,
+        batch: str | None = None,
+        stamps: Span | None = None,
+        sizes: DaySizes | None = None,
     ) -> None: ...
 
     def upsert(self, table: Table, rows: DataFrame) -> None: ...
@@ -103,6 +109,7 @@ def append_unseen(
     rows: DataFrame,
     batch: str | None = None,
     stamps: Span | None = None,
+    sizes: DaySizes | None = None,
 ) -> None:
     """Append the rows of the loads that the table does not hold yet.
 
@@ -111,7 +118,7 @@ def append_unseen(
     if store.has(table):
         stamps = stamps or Span.of(rows, table.stamp)
         rows = unseen_snapshots(rows, store.loaded_between(table, stamps), table.load_key)
-    store.append(table, rows, batch, stamps)
+    store.append(table, rows, batch, stamps, sizes)
 
 
 def new_stores(spark: SparkSession) -> Stores:
