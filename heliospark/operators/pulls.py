@@ -13,6 +13,7 @@ from heliospark.folders import materialize
 from heliospark.functions.times import SECOND, parse_time, slot_of
 from heliospark.functions.values import MASK_BITS, bit_of, not_null, zero_if_null
 from heliospark.operators.sequences import Ordering, busy_sites
+from heliospark.operators.shares import GroupSizes
 from heliospark.operators.spans import Span
 from heliospark.tables import PULL_KEY
 
@@ -133,7 +134,8 @@ def broadcast_if_few(pulls: DataFrame, most_rows: int) -> DataFrame:
 
 def unambiguous_lines(staged: DataFrame) -> DataFrame:
     """One line for each valid time to which its pull gives a single value, which may be null."""
-    times = staged.where(parse_time(F.col("date")).isNotNull()).groupBy(*PULL_KEY, "date")
+    lines = GroupSizes.of(staged, *PULL_KEY).deal(staged, *PULL_KEY)
+    times = lines.where(parse_time(F.col("date")).isNotNull()).groupBy(*PULL_KEY, "date")
     has_one_number = (F.min("value") == F.max("value")) & (F.count("value") == F.count("*"))
     is_agreed = (F.count("value") == 0) | has_one_number
     judged = times.agg(F.max("value").alias("value"), is_agreed.alias("is_agreed"))

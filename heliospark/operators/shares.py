@@ -30,6 +30,33 @@ _MOST_DAY_SLOTS = 4096
 _TASK = "_task"
 
 
+@dataclass(frozen=True)
+class GroupSizes:
+    """The number of rows in a table and in its ``largest`` group."""
+
+    rows: int
+    largest: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, *keys: str) -> GroupSizes:
+        total, largest = rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
+        return cls(total or 0, largest or 0)
+
+    def deal(self, rows: DataFrame, *keys: str) -> DataFrame:
+        """Spread ``rows`` over as many tasks as the counted table needs, by its keys or finer ones.
+
+        A small table is left to Spark. So is one with a group too large for a task, since Spark
+        combines such a group before a shuffle and splits it in a join.
+        """
+        usual = _task_rows(rows)
+        if not self.largest <= usual < self.rows:
+            return rows
+        tasks = math.ceil(self.rows / usual)
+        tasks = min(tasks, max(_UNBUFFERED_TASKS, math.ceil(tasks / _MOST_GROWTH)))
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        return rows.repartition(max(tasks, cores), *keys)
+
+
 @dataclass(frozen=True)
 class DaySizes:
     """How many rows of a dated table fall on each day.

@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 
 from heliospark.feeds import Feed
-from heliospark.folders import materialize
+from heliospark.folders import Scratch, materialize
 from heliospark.functions.times import SECOND
 from heliospark.operators import production_log
 from heliospark.operators.conform import conform_readings, fit_fallback_widths
@@ -50,7 +50,9 @@ def salvage_readings(stores: Stores, feed: Feed, target: Table, days: Span | Non
     long as it lies in the window. This loads the rest of them, and overwrites no newer pull.
     """
     lines = unambiguous_lines(stores.warehouse.read(feed.quarantine, days))
-    stores.home_of(target).upsert(target, conform_readings(lines, target.dated_by, target.measure))
+    with Scratch(stores.spark) as scratch:
+        readings = scratch.save(conform_readings(lines, target.dated_by, target.measure))
+        stores.home_of(target).upsert(target, readings)
 
 
 def seed_five_day_fallback(fallback: Store, history: DataFrame) -> None:

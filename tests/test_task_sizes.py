@@ -10,8 +10,9 @@ import pytest
 
 from heliospark import tables
 from heliospark.feeds import ENERGY
+from heliospark.operators.pulls import unambiguous_lines
 from heliospark.operators.shares import TASK_ROWS_SETTING
-from heliospark.plans import loads
+from heliospark.plans import loads, maintenance
 from tests.builders import at, frame, quarter_hours
 from tests.comparison import assert_same_rows, rows_of
 
@@ -64,3 +65,13 @@ def test_an_upsert_splits_the_day_of_one_crowded_site(spark, stores, tmp_path):
         stores.fallback.upsert(tables.SOLAR_VALUES, frame(spark, tables.SOLAR_VALUES, rows))
     assert_written_by_small_tasks(tmp_path, tables.SOLAR_VALUES)
     assert rows_of(stores.read(tables.SOLAR_VALUES)) == rows
+
+
+def test_salvage_judges_and_merges_its_lines_in_small_tasks(stores, tmp_path):
+    lines = 2 * pulled(LATE, 2.0)
+    load_energy(stores, loads.ENERGY_UPSERT, lines)
+    sound = unambiguous_lines(stores.read(ENERGY.quarantine))
+    assert sound.rdd.getNumPartitions() == len(lines) / TASK_ROWS
+    maintenance.salvage_readings(stores, ENERGY, tables.SOLAR_VALUES)
+    assert_written_by_small_tasks(tmp_path, tables.SOLAR_VALUES)
+    assert rows_of(stores.read(tables.SOLAR_VALUES)) == readings(2.0, LATE)
