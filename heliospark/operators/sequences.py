@@ -54,7 +54,7 @@ def busy_sites(
 
     Args:
         time: The column of times; None if no two rows of a site share one.
-        most_rows: A known bound on the size of ``rows``, which may spare the count.
+        most_rows: A known bound on the rows of any one site, which may spare the count.
     """
     limit = int(rows.sparkSession.conf.get(BUSY_SITE_SETTING, str(_BUSY_SITE_TIMES)))
     if most_rows is not None and most_rows <= limit:

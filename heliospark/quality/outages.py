@@ -11,6 +11,7 @@ from heliospark.folders import materialize
 from heliospark.functions.times import HOUR, QUARTER_HOUR, day_of, slot_of, slot_start
 from heliospark.functions.values import not_null
 from heliospark.operators.sequences import Ordering, busy_sites, total
+from heliospark.operators.shares import GroupSizes
 from heliospark.operators.site_days import SITE_DAY
 from heliospark.operators.weather import sun_envelope
 
@@ -33,12 +34,14 @@ def daylight_outages(
             F.least(F.col("sunset") - F.lit(margin), "until").alias("closes"),
         )
     )
-    rows = values.withColumn("day", day_of("date")).join(materialize(sunlit), SITE_DAY)
+    sizes = GroupSizes.of(values, "site_id")
+    readings = sizes.deal(values.withColumn("day", day_of("date")), *SITE_DAY)
+    rows = readings.join(sizes.deal(materialize(sunlit), *SITE_DAY), SITE_DAY)
     daylight = rows.where(F.col("date").between(F.col("opens"), F.col("closes")))
 
     # The dead rows of one run have the same number of live rows before them.
     is_live = F.coalesce(F.col("value") > 0, F.lit(False))
-    in_order = Ordering.by_time(SITE_DAY, "date", busy_sites(values))
+    in_order = Ordering.by_time(SITE_DAY, "date", busy_sites(values, most_rows=sizes.largest))
     dead = in_order.fold_through(daylight, run=total(is_live.cast("int"))).where(~is_live)
     outages = dead.groupBy(*SITE_DAY, "run").agg(
         F.min("date").alias("outage_start"),

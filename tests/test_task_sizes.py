@@ -13,7 +13,8 @@ from heliospark.feeds import ENERGY
 from heliospark.operators.pulls import unambiguous_lines
 from heliospark.operators.shares import TASK_ROWS_SETTING
 from heliospark.plans import loads, maintenance
-from tests.builders import at, frame, quarter_hours
+from heliospark.quality import outages
+from tests.builders import at, frame, january, quarter_hours
 from tests.comparison import assert_same_rows, rows_of
 
 TASK_ROWS = 40
@@ -75,3 +76,20 @@ def test_salvage_judges_and_merges_its_lines_in_small_tasks(stores, tmp_path):
     maintenance.salvage_readings(stores, ENERGY, tables.SOLAR_VALUES)
     assert_written_by_small_tasks(tmp_path, tables.SOLAR_VALUES)
     assert rows_of(stores.read(tables.SOLAR_VALUES)) == readings(2.0, LATE)
+
+
+def sunny_days(spark):
+    rows = [(site, EARLY, "UTC", 0, january(1), at("07:00"), at("17:00")) for site in SITES]
+    return frame(spark, tables.DAILY_HISTORY, rows)
+
+
+def noon_outages(spark):
+    """Each site gives nothing from 11:30 through 12:15, and 5 Wh a reading around that."""
+    day = list(zip(quarter_hours(at("11:00"), 8), [5.0, 5.0, 0.0, None, 0.0, 0.0, 5.0, 5.0]))
+    return frame(spark, tables.SOLAR_VALUES, [(site, *row) for site in SITES for row in day])
+
+
+def test_outages_are_sought_in_small_tasks(spark):
+    found = outages.daylight_outages(noon_outages(spark), sunny_days(spark))
+    assert found.rdd.getNumPartitions() == 8 * len(SITES) / TASK_ROWS
+    assert rows_of(found) == [(site, at("11:30"), at("12:15"), 4, 1) for site in SITES]
