@@ -14,7 +14,9 @@ from heliospark.operators.pulls import unambiguous_lines
 from heliospark.operators.shares import TASK_ROWS_SETTING
 from heliospark.plans import loads, maintenance
 from heliospark.quality import outages
-from tests.builders import at, frame, january, quarter_hours
+from heliospark.sources import parquet_store
+from heliospark.streaming.feeds import current_state_job
+from tests.builders import at, frame, january, payload, quarter_hours, readings_body
 from tests.comparison import assert_same_rows, rows_of
 
 TASK_ROWS = 40
@@ -93,3 +95,24 @@ def test_outages_are_sought_in_small_tasks(spark):
     found = outages.daylight_outages(noon_outages(spark), sunny_days(spark))
     assert found.rdd.getNumPartitions() == 8 * len(SITES) / TASK_ROWS
     assert rows_of(found) == [(site, at("11:30"), at("12:15"), 4, 1) for site in SITES]
+
+
+def responses(spark, *feeds: str):
+    body = readings_body((time, 2.0) for time in TIMES)
+    rows = [payload(site, feed, LATE, body) for site in SITES for feed in feeds]
+    return frame(spark, tables.PAYLOADS, rows)
+
+
+def test_a_stream_batch_shuffles_new_and_stored_readings_once(spark, stores, monkeypatch, capsys):
+    stores.fallback.replace(tables.SOLAR_VALUES, frame(spark, tables.SOLAR_VALUES, readings(1.0)))
+    overwrite = parquet_store._overwrite
+
+    def explain_and_write(folder, table, rows, scope):
+        rows.explain()
+        overwrite(folder, table, rows, scope)
+
+    monkeypatch.setattr(parquet_store, "_overwrite", explain_and_write)
+    batch = responses(spark, "energy")
+    current_state_job(batch, stores).absorb(batch, "first")
+    assert capsys.readouterr().out.count("Exchange") == 2
+    assert rows_of(stores.read(tables.SOLAR_VALUES)) == readings(2.0, LATE)
