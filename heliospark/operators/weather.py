@@ -16,6 +16,7 @@ from heliospark.functions.values import not_null, round_to_int
 from heliospark.operators.joins import join_large, join_summary
 from heliospark.operators.sequences import Ordering, busy_sites, greatest, least
 from heliospark.operators.snapshots import latest_snapshot
+from heliospark.operators.shares import GroupSizes
 from heliospark.tables import COMBINED_WEATHER, DAILY_HISTORY, FIVE_DAY_HISTORY
 
 _SITE_DAY = ["site_id", "the_date"]
@@ -86,7 +87,8 @@ def replay_refreshes(histories: Histories) -> DataFrame:
     ``refreshed_at`` names the refresh that appends a row.
     """
     sightings = _sightings(histories)
-    return _replay(sightings, _in_refresh_order(sightings), histories.five_day)
+    sizes = GroupSizes.of(sightings, "site_id")
+    return _replay(sightings, _in_refresh_order(sightings, sizes), histories.five_day, sizes)
 
 
 def continue_refreshes(stored: Histories, new: Histories, first_refreshes: DataFrame) -> DataFrame:
@@ -97,7 +99,9 @@ def continue_refreshes(stored: Histories, new: Histories, first_refreshes: DataF
     known = _day_states(_sightings(stored), *_SITE_DAY).join(first_refreshes, "site_id")
     sightings = _sightings(new)
     five_day = stored.five_day.unionByName(new.five_day)
-    return _replay(sightings.unionByName(known), _in_refresh_order(sightings), five_day)
+    sizes = GroupSizes.of(sightings, "site_id")
+    ordering = _in_refresh_order(sightings, sizes)
+    return _replay(sightings.unionByName(known), ordering, five_day, sizes)
 
 
 def _sightings(histories: Histories) -> DataFrame:
@@ -110,8 +114,9 @@ def _sightings(histories: Histories) -> DataFrame:
     return five_day.unionByName(daily, allowMissingColumns=True).where(not_null("the_date"))
 
 
-def _in_refresh_order(sightings: DataFrame) -> Ordering:
-    return Ordering.by_time(_SITE_DAY, "refreshed_at", busy_sites(sightings, "refreshed_at"))
+def _in_refresh_order(sightings: DataFrame, sizes: GroupSizes) -> Ordering:
+    is_busy = busy_sites(sightings, "refreshed_at", most_rows=sizes.largest)
+    return Ordering.by_time(_SITE_DAY, "refreshed_at", is_busy)
 
 
 def _day_states(sightings: DataFrame, *keys: str) -> DataFrame:
@@ -119,14 +124,17 @@ def _day_states(sightings: DataFrame, *keys: str) -> DataFrame:
     return sightings.groupBy(*keys).agg(*merged)
 
 
-def _replay(sightings: DataFrame, ordering: Ordering, five_day: DataFrame) -> DataFrame:
+def _replay(
+    sightings: DataFrame, ordering: Ordering, five_day: DataFrame, sizes: GroupSizes
+) -> DataFrame:
     """Find, for each five-day snapshot, the one refresh that stores it and the days it stores.
 
     A day's state changes only at a refresh that sees a new row for it. A snapshot is stored by
     the first refresh after which it is the newest for some day that the daily provider covers,
     and every day that qualifies then has changed in that very refresh.
     """
-    changes = _day_states(sightings, *_SITE_DAY, "refreshed_at")
+    # Every step up to the join groups within a site, so one shuffle by site serves them all.
+    changes = _day_states(sizes.deal(sightings, "site_id"), *_SITE_DAY, "refreshed_at")
     states = ordering.fold_through(changes, **_DAY_STATE)
     first_chance = Window.partitionBy("site_id", "time_recorded").orderBy("refreshed_at")
     stored_days = (
@@ -134,7 +142,8 @@ def _replay(sightings: DataFrame, ordering: Ordering, five_day: DataFrame) -> Da
         .withColumn("rank", F.rank().over(first_chance))
         .where(F.col("rank") == 1)
     )
-    rows = join_large(five_day, stored_days, [*_SITE_DAY, "time_recorded"])
+    key = [*_SITE_DAY, "time_recorded"]
+    rows = join_large(sizes.deal(five_day, *key), sizes.deal(stored_days, *key), key)
     return _project_combined(rows, "refreshed_at")
 
 

@@ -12,6 +12,7 @@ from heliospark import tables
 from heliospark.feeds import ENERGY
 from heliospark.operators.pulls import unambiguous_lines
 from heliospark.operators.shares import TASK_ROWS_SETTING
+from heliospark.operators.weather import Histories, replay_refreshes
 from heliospark.plans import loads, maintenance
 from heliospark.quality import outages
 from heliospark.sources import parquet_store
@@ -116,3 +117,12 @@ def test_a_stream_batch_shuffles_new_and_stored_readings_once(spark, stores, mon
     current_state_job(batch, stores).absorb(batch, "first")
     assert capsys.readouterr().out.count("Exchange") == 2
     assert rows_of(stores.read(tables.SOLAR_VALUES)) == readings(2.0, LATE)
+
+
+def test_refreshes_are_replayed_in_small_tasks(spark):
+    stamps = at("00:00"), EARLY, LATE
+    snapshots = [(site, stamp, january(1)) for site in SITES for stamp in stamps]
+    histories = Histories(frame(spark, tables.FIVE_DAY_HISTORY, snapshots), sunny_days(spark))
+    replayed = replay_refreshes(histories).select("site_id", "time_recorded", "daylight")
+    assert replayed.rdd.getNumPartitions() == 4 * len(SITES) / TASK_ROWS
+    assert rows_of(replayed) == [(site, stamp, 10.0) for site in SITES for stamp in stamps[1:]]
