@@ -70,7 +70,7 @@ class JdbcStore:
         days = stamps.days() if table.dated_by == table.stamp else None
         return self.read(table, days).where(stamps.holds(table.stamp))
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
+    def replace(self, table: Table, rows: DataFrame, sizes: DaySizes | None = None) -> None:
         """Drop the table, create it with its declared types and fill it."""
         self._fill(table.name, table.conform(rows))
         if table.key or table.stamp:

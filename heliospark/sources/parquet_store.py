@@ -87,9 +87,9 @@ class ParquetStore:
         folder = self._to_read(table)
         return self._read_parts(table, folder, _batch_folders(folder, batch))
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
+    def replace(self, table: Table, rows: DataFrame, sizes: DaySizes | None = None) -> None:
         """Overwrite a table that can be made again. ``rows`` must not be read from it."""
-        _overwrite(self._to_write(table), table, _gathered_by_day(table, rows), _WHOLE_TABLE)
+        _overwrite(self._to_write(table), table, _gathered_by_day(table, rows, sizes), _WHOLE_TABLE)
 
     def replace_days(self, table: Table, rows: DataFrame) -> None:
         """Overwrite the days of a keyed table on which ``rows``, which may be read from it, fall.

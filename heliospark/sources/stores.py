@@ -27,7 +27,7 @@ class Store(Protocol):
 
     def loaded_between(self, table: Table, stamps: Span) -> DataFrame: ...
 
-    def replace(self, table: Table, rows: DataFrame) -> None: ...
+    def replace(self, table: Table, rows: DataFrame, sizes: DaySizes | None = None) -> None: ...
 
     def append(
         self,
@@ -79,11 +79,13 @@ class Stores:
 
     def import_tables(self, folder: str, *targets: Table) -> Stores:
         """Start each of ``targets`` as a copy of the table of its name in ``folder``."""
-        copies = [
-            partial(self.home_of(target).replace, target, target.read(self.spark, folder))
-            for target in targets
-        ]
-        run_together(self.spark, copies)
+
+        def copy(target: Table) -> None:
+            rows = target.read(self.spark, folder)
+            sizes = DaySizes.of(rows, target) if target.dated_by else None
+            self.home_of(target).replace(target, rows, sizes)
+
+        run_together(self.spark, [partial(copy, target) for target in targets])
         return self
 
 

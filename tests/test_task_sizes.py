@@ -17,7 +17,7 @@ from heliospark.plans import loads, maintenance
 from heliospark.quality import outages
 from heliospark.sources import parquet_store
 from heliospark.streaming.feeds import current_state_job
-from tests.builders import at, frame, january, payload, quarter_hours, readings_body
+from tests.builders import at, frame, january, payload, quarter_hours, readings_body, write_tables
 from tests.comparison import assert_same_rows, rows_of
 
 TASK_ROWS = 40
@@ -126,3 +126,11 @@ def test_refreshes_are_replayed_in_small_tasks(spark):
     replayed = replay_refreshes(histories).select("site_id", "time_recorded", "daylight")
     assert replayed.rdd.getNumPartitions() == 4 * len(SITES) / TASK_ROWS
     assert rows_of(replayed) == [(site, stamp, 10.0) for site in SITES for stamp in stamps[1:]]
+
+
+def test_a_log_is_imported_in_small_tasks_with_its_copies_and_undated_rows(stores, tmp_path):
+    log = tables.SOLAR_PRODUCTION
+    rows = readings(1.0, EARLY) + 2 * [(1, None, 1.0, EARLY), (1, at("9999-12-31"), 1.0, EARLY)]
+    stores.import_tables(write_tables(tmp_path / "input", {log: rows}), log)
+    assert_written_by_small_tasks(tmp_path / "stores", log)
+    assert_same_rows(rows_of(stores.read(log)), rows)
