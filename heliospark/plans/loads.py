@@ -61,8 +61,9 @@ def _append_production(store: Store, pulls: AuditedPulls, batch: str) -> None:
     recent = store.read(SOLAR_PRODUCTION, Span.since(pulls.filled.days().first))
     stamped = store.loaded_between(SOLAR_PRODUCTION, pulls.stamps)
     cutoffs = production_log.pull_cutoffs(pulls, production_log.high_water_marks(recent), stamped)
-    readings = production_log.lookback_filter(pulls, cutoffs)
-    store.append(SOLAR_PRODUCTION, readings, batch, pulls.stamps)
+    with cached(production_log.lookback_filter(pulls, cutoffs)) as readings:
+        sizes = DaySizes.of(readings, SOLAR_PRODUCTION)
+        store.append(SOLAR_PRODUCTION, readings, batch, pulls.stamps, sizes)
 
 
 def _append_five_day(store: Store, pulls: AuditedPulls, batch: str) -> None:

@@ -134,3 +134,11 @@ def test_a_log_is_imported_in_small_tasks_with_its_copies_and_undated_rows(store
     stores.import_tables(write_tables(tmp_path / "input", {log: rows}), log)
     assert_written_by_small_tasks(tmp_path / "stores", log)
     assert_same_rows(rows_of(stores.read(log)), rows)
+
+
+def test_responses_reach_all_three_readings_tables_in_small_tasks(spark, stores, tmp_path):
+    with loads.Loader(stores, loads.READING_LOADS) as loader:
+        loader.load_payloads(responses(spark, "energy", "power"))
+    for load in loads.READING_LOADS:
+        assert_written_by_small_tasks(tmp_path, load.target)
+        assert rows_of(stores.read(load.target)) == readings(2.0, LATE)
