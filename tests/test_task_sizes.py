@@ -142,3 +142,11 @@ def test_responses_reach_all_three_readings_tables_in_small_tasks(spark, stores,
     for load in loads.READING_LOADS:
         assert_written_by_small_tasks(tmp_path, load.target)
         assert rows_of(stores.read(load.target)) == readings(2.0, LATE)
+
+
+def test_losses_are_charged_to_outages_found_in_small_tasks(spark, capsys):
+    values = noon_outages(spark)
+    losses = outages.outage_losses(outages.daylight_outages(values, sunny_days(spark)), values)
+    losses.explain()
+    assert f"{8 * len(SITES) // TASK_ROWS}), REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert rows_of(losses) == [(site, 1, 1.0, 20.0) for site in SITES]
