@@ -14,6 +14,7 @@ from heliospark.functions.times import time_literal
 from heliospark.functions.values import not_null
 from heliospark.operators.conform import fit_fallback_widths
 from heliospark.operators.joins import join_summary
+from heliospark.operators.shares import DaySizes
 from heliospark.operators.unions import labelled_union
 from heliospark.operators.weather import replay_refreshes
 from heliospark.plans.combined import stored_histories
@@ -59,7 +60,10 @@ def promote_fallback(fallback: Store, warehouse: ParquetStore, promoted_at: date
     log = values.select("site_id", "date", "value", time_literal(promoted_at))
     contents = {history: fallback.read(copy) for history, copy in _FORECAST_TABLES.values()}
     contents[SOLAR_PRODUCTION] = log.toDF(*SOLAR_PRODUCTION.columns)
-    append = partial(append_unseen, warehouse, batch=_PROMOTION_BATCH)
+
+    def append(table: Table, rows: DataFrame) -> None:
+        append_unseen(warehouse, table, rows, _PROMOTION_BATCH, sizes=DaySizes.of(rows, table))
+
     run_together(warehouse.spark, [partial(append, *content) for content in contents.items()])
     with Scratch(warehouse.spark) as scratch:
         append(COMBINED_WEATHER, scratch.save(replay_refreshes(stored_histories(warehouse))))

@@ -13,7 +13,7 @@ from heliospark.feeds import ENERGY
 from heliospark.operators.pulls import unambiguous_lines
 from heliospark.operators.shares import TASK_ROWS_SETTING
 from heliospark.operators.weather import Histories, replay_refreshes
-from heliospark.plans import loads, maintenance
+from heliospark.plans import loads, maintenance, recovery
 from heliospark.quality import outages
 from heliospark.sources import parquet_store
 from heliospark.streaming.feeds import current_state_job
@@ -150,3 +150,10 @@ def test_losses_are_charged_to_outages_found_in_small_tasks(spark, capsys):
     losses.explain()
     assert f"{8 * len(SITES) // TASK_ROWS}), REPARTITION_BY_NUM" in capsys.readouterr().out
     assert rows_of(losses) == [(site, 1, 1.0, 20.0) for site in SITES]
+
+
+def test_a_promotion_writes_the_log_in_small_tasks(spark, stores, tmp_path):
+    stores.fallback.replace(tables.SOLAR_VALUES, frame(spark, tables.SOLAR_VALUES, readings(1.0)))
+    recovery.promote_fallback(stores.fallback, stores.warehouse, LATE)
+    assert_written_by_small_tasks(tmp_path, tables.SOLAR_PRODUCTION)
+    assert rows_of(stores.read(tables.SOLAR_PRODUCTION)) == readings(1.0, LATE)
