@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 
@@ -27,6 +27,12 @@ _UNBUFFERED_TASKS = 200
 _MOST_GROWTH = 10
 # Days this far apart share their tasks, which keeps the plan small for any range of dates.
 _MOST_DAY_SLOTS = 4096
+# A day below this part of a task's rows is too small to be given tasks of its own.
+_LEAST_SHARE = 0.05
+# A day is gathered anew once it has this many files for each task that its rows need.
+_MOST_FILES_PER_TASK = 4
+# A site's day is one number in a broadcast, which so stays within about 100 MB.
+_MOST_BROADCAST_SITE_DAYS = 2_000_000
 _TASK = "_task"
 
 
@@ -63,27 +69,61 @@ class DaySizes:
 
     Attributes:
         rows: By the day's number since 1970; rows without a day are under None.
-        is_crowded: Whether a single site has more rows on one day than a task should hold.
+        sites: How many sites, at most, have rows on each day.
+        largest: The most rows that one site has on each day.
+        task_rows: The rows that a task should hold.
     """
 
     table: Table
     rows: Counter[int | None]
-    is_crowded: bool
+    sites: Counter[int | None]
+    largest: Counter[int | None]
+    task_rows: int
 
     @classmethod
     def of(cls, rows: DataFrame, table: Table, weight: str | None = None) -> DaySizes:
         """Count ``rows``, each of which may stand for ``weight`` rows of the table."""
         groups = rows.groupBy(_day_number(table).alias("_day"), _identifying(table)[0])
         sizes = groups.agg(F.sum(weight or F.lit(1)).alias("_size"))
-        days = sizes.groupBy("_day").agg(F.sum("_size"), F.max("_size")).collect()
-        is_crowded = max((most for _, _, most in days), default=0) > _task_rows(rows)
-        return cls(table, Counter({day: size for day, size, _ in days}), is_crowded)
+        days = sizes.groupBy("_day").agg(F.sum("_size"), F.count("*"), F.max("_size")).collect()
+        counts = (Counter({day[0]: day[place] for day in days}) for place in (1, 2, 3))
+        return cls(table, *counts, _task_rows(rows))
 
     def __add__(self, other: DaySizes) -> DaySizes:
-        return DaySizes(self.table, self.rows + other.rows, self.is_crowded or other.is_crowded)
+        rows, sites = self.rows + other.rows, self.sites + other.sites
+        return replace(self, rows=rows, sites=sites, largest=self.largest | other.largest)
+
+    @property
+    def is_crowded(self) -> bool:
+        """Whether a single site has more rows on one day than a task should hold."""
+        return max(self.largest.values(), default=0) > self.task_rows
 
     def days(self) -> list[date]:
-        return [UNIX_EPOCH.date() + day * DAY for day in self.rows if day is not None]
+        return [_date(day) for day in self.rows if day is not None]
+
+    def quiet_days(self, incoming: DaySizes, files_on: Callable[[date], int]) -> list[date]:
+        """The large stored days, in well-sized files, on which most sites get no ``incoming`` row.
+
+        The sites that do get rows on these days are few enough for a broadcast.
+        """
+        quiet, room = [], _MOST_BROADCAST_SITE_DAYS
+        for touched, day in sorted((incoming.sites[day], day) for day in self.rows):
+            tasks = self.rows[day] / self.task_rows
+            if tasks < _LEAST_SHARE or touched > min(self.sites[day] / 2, room):
+                continue
+            most_files = _MOST_FILES_PER_TASK * math.ceil(tasks)
+            if tasks / _MOST_GROWTH <= files_on(_date(day)) < most_files:
+                quiet.append(_date(day))
+                room -= touched
+        return quiet
+
+    def touched_by(self, incoming: DaySizes, days: Collection[date]) -> DaySizes:
+        """A bound on the rows that remain if ``days`` keep only the sites of ``incoming``."""
+        rows = self.rows.copy()
+        for day in rows:
+            if _date(day) in days:
+                rows[day] = min(rows[day], incoming.sites[day] * self.largest[day])
+        return replace(self, rows=rows)
 
     @property
     def dealt_table(self) -> Table:
@@ -110,6 +150,11 @@ class DaySizes:
         return placed.repartitionById(tasks, F.col(_TASK))
 
 
+def site_day_hash(table: Table) -> Column:
+    """A number that all of a site's rows of one day share, and hardly any other row."""
+    return F.xxhash64(_identifying(table)[0], _day_number(table))
+
+
 def _pack(sizes: Sequence[int], limit: int, cores: int) -> tuple[list[int], list[int]]:
     """Each day's first task and number of tasks. A small load is still shared by all cores."""
     full = min(limit, sum(sizes) / cores)
@@ -131,6 +176,10 @@ def _day_number(table: Table) -> Column:
     return F.unix_date(day_of(table.dated_by))
 
 
+def _date(day_number: int) -> date:
+    return UNIX_EPOCH.date() + day_number * DAY
+
+
 def _identifying(table: Table) -> list[str]:
     """The columns that tell rows apart, beginning with the site."""
     return list(table.key or table.columns)

@@ -55,6 +55,16 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     return build_session({**_LOCAL_SETTINGS, **sized, **(settings or {})})
 
 
+def file_by_file(spark: SparkSession) -> SparkSession:
+    """A session like ``spark`` whose scans never put two files into one task."""
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    settings = spark.conf.getAll | {"spark.sql.files.openCostInBytes": split}
+    sibling = spark.newSession()
+    for name, value in settings.items() - sibling.conf.getAll.items():
+        sibling.conf.set(name, value)
+    return sibling
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions concurrently and return their results in order.
 

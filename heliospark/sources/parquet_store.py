@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from heliospark.folders import Location, Scratch
 from heliospark.functions.times import day_of, time_literal
 from heliospark.operators.merge import merge, newest_per_key
-from heliospark.operators.shares import DaySizes
+from heliospark.operators.shares import DaySizes, site_day_hash
 from heliospark.operators.spans import Span
 from heliospark.overwrites import PARTITION_DAY, IncompleteTable, Overwrite, require_whole
+from heliospark.session import file_by_file
 from heliospark.tables import Table
 
 BATCH = "batch"
@@ -127,8 +128,9 @@ class ParquetStore:
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Merge ``rows`` into a keyed table. Only the days that they touch are read and written.
 
-        ``rows`` is read twice, first to count it. New and stored rows are then shuffled once, to
-        tasks of a bounded number of rows that reduce, merge and write them.
+        ``rows`` is read up to three times, first to count it. New and stored rows are then shuffled
+        once, to tasks of a bounded number of rows that reduce, merge and write them. On a large day
+        that few sites touch, the rows of the others go from file to file without a shuffle.
         """
         rows, is_stored = table.conform(rows), self.has(table)
         if table.dated_by not in table.key:
@@ -136,15 +138,11 @@ class ParquetStore:
             self.rewrite(table, merge(self.read(table), incoming, table) if is_stored else incoming)
             return
         sizes = DaySizes.of(rows, table)
-        dealt = sizes.dealt_table
         if not is_stored:
-            incoming = newest_per_key(sizes.deal(rows), dealt)
+            incoming = newest_per_key(sizes.deal(rows), sizes.dealt_table)
             _overwrite(self._to_write(table), table, table.conform(incoming), _WHOLE_TABLE)
-        elif days := sizes.days():
-            stored = self.read_days(table, days)
-            sizes += DaySizes.of(stored, table)
-            merged = merge(sizes.deal(stored), newest_per_key(sizes.deal(rows), dealt), dealt)
-            self._swap_days(table, table.conform(merged))
+        elif sizes.days():
+            self._swap_days(table, self._merged_days(table, rows, sizes))
 
     def rewrite(self, table: Table, rows: DataFrame) -> None:
         """Overwrite a whole table by way of a copy of ``rows``, which may be read from it.
@@ -163,6 +161,29 @@ class ParquetStore:
         self._finish(table, Overwrite.begin(folder, copy))
         scratch.close()
 
+    def _merged_days(self, table: Table, rows: DataFrame, incoming: DaySizes) -> DataFrame:
+        """All rows of the days that ``rows`` fall on, as they stand after the upsert."""
+        folder = self._to_read(table)
+        days = {day: folder / f"{PARTITION_DAY}={day}" for day in incoming.days()}
+        scanned = self.scan(table).where(on_days(days))
+        held = DaySizes.of(scanned, table)
+        quiet = held.quiet_days(incoming, lambda day: len(days[day].matches("*.parquet")))
+        if not quiet:
+            return _merged(scanned, rows, incoming + held)
+
+        site_day = site_day_hash(table)
+        on_quiet_days = rows.withColumn(PARTITION_DAY, day_of(table.dated_by)).where(on_days(quiet))
+        touched = F.broadcast(on_quiet_days.select(site_day.alias("_touched")).distinct())
+        is_touched = site_day == F.col("_touched")
+        stored = scanned.where(on_days(quiet)).join(touched, is_touched, "left_semi")
+        stored = stored.union(scanned.where(~on_days(quiet)))
+        merged = _merged(stored, rows, incoming + held.touched_by(incoming, quiet))
+
+        # A bounded task wrote each file, so a task that copies only one is bounded too.
+        reader = ParquetStore(file_by_file(self.spark), self.root.path, read_only=True)
+        files = reader._read_parts(table, folder, [days[day] for day in quiet])
+        return merged.union(files.join(touched, is_touched, "left_anti"))
+
     def _swap_days(self, table: Table, gathered: DataFrame) -> None:
         overwrite = Overwrite.begin(self._to_write(table))
         _overwrite(overwrite.folder, table, gathered, _SOME_DAYS)
@@ -217,6 +238,12 @@ def _partition_columns(table: Table) -> dict[str, str]:
     return load | ({PARTITION_DAY: "date"} if table.dated_by else {})
 
 
+def _merged(stored: DataFrame, rows: DataFrame, sizes: DaySizes) -> DataFrame:
+    dealt = sizes.dealt_table
+    merged = merge(sizes.deal(stored), newest_per_key(sizes.deal(rows), dealt), dealt)
+    return sizes.table.conform(merged)
+
+
 def _overwrite(folder: Location, table: Table, gathered: DataFrame, scope: str) -> None:
     if table.stamp:
         # A table that is written whole gets a folder for each week of loads.

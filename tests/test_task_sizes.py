@@ -11,7 +11,7 @@ import pytest
 from heliospark import tables
 from heliospark.feeds import ENERGY
 from heliospark.operators.pulls import unambiguous_lines
-from heliospark.operators.shares import TASK_ROWS_SETTING
+from heliospark.operators.shares import TASK_ROWS_SETTING, DaySizes
 from heliospark.operators.weather import Histories, replay_refreshes
 from heliospark.plans import loads, maintenance, recovery
 from heliospark.quality import outages
@@ -71,6 +71,39 @@ def test_an_upsert_splits_the_day_of_one_crowded_site(spark, stores, tmp_path):
     assert rows_of(stores.read(tables.SOLAR_VALUES)) == rows
 
 
+def test_an_upsert_shuffles_only_the_stored_rows_of_the_sites_it_touches(
+    spark, stores, tmp_path, monkeypatch
+):
+    table = tables.SOLAR_VALUES
+    stored = readings(1.0, EARLY) + [(None, TIMES[0], 1.0, None), (7, TIMES[0], 1.0, EARLY)]
+    stores.import_tables(write_tables(tmp_path / "input", {table: stored}), table)
+    shuffled, deal = [], DaySizes.deal
+
+    def count_and_deal(sizes, rows):
+        shuffled.append(rows.count())
+        return deal(sizes, rows)
+
+    monkeypatch.setattr(DaySizes, "deal", count_and_deal)
+    withdrawn, outdated = (0, TIMES[0], None, LATE), (1, TIMES[3], 9.0, at("00:00"))
+    added = [(99, TIMES[0], 2.0, LATE), (2, at("2024-01-05 12:00"), 2.0, LATE)]
+    stores.fallback.upsert(table, frame(spark, table, [withdrawn, outdated, *added]))
+    assert shuffled == [4, 4]
+    assert_same_rows(rows_of(stores.read(table)), [withdrawn, *stored[1:], *added])
+    assert_written_by_small_tasks(tmp_path / "stores", table)
+
+
+def test_small_upserts_do_not_pile_up_files(spark, stores, tmp_path):
+    table, files = tables.SOLAR_VALUES, []
+    rows = [(site, TIMES[0], 1.0, EARLY) for site in range(TASK_ROWS // 2)]
+    stores.fallback.upsert(table, frame(spark, table, rows))
+    for site in range(4):
+        rows[site] = site, TIMES[0], 2.0, LATE
+        stores.fallback.upsert(table, frame(spark, table, [rows[site]]))
+        files.append(len(list(tmp_path.glob(f"**/{table.name}.parquet/*/part-*"))))
+    assert files == [2, 3, 4, 1]
+    assert rows_of(stores.read(table)) == rows
+
+
 def test_salvage_judges_and_merges_its_lines_in_small_tasks(stores, tmp_path):
     lines = 2 * pulled(LATE, 2.0)
     load_energy(stores, loads.ENERGY_UPSERT, lines)
