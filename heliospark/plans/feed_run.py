@@ -29,7 +29,7 @@ from heliospark.session import run_together
 from heliospark.sources.archive import Archive
 from heliospark.sources.parquet_store import ParquetStore
 from heliospark.sources.stores import Store, Stores
-from heliospark.tables import COMBINED_WEATHER, LANDING, PAYLOADS, WAREHOUSE, Table
+from heliospark.tables import COMBINED_WEATHER, LANDING, PAYLOADS, PULL_KEY, WAREHOUSE, Table
 
 # Power is staged by the scheduled run, but merged only by the readings and CSV loads.
 SCHEDULED_LOADS = (ENERGY_UPSERT, PRODUCTION_APPEND, *FORECAST_LOADS)
@@ -98,7 +98,8 @@ def run_feeds(
 
 def _carry_out(landed: DataFrame, loader: Loader) -> None:
     with loader:
-        judged = loader.screen(landed)
+        # A landed file holds one feed. Unless they are mixed, a few tasks decode all the readings.
+        judged = loader.screen(landed.hint("rebalance", *PULL_KEY))
 
         def load_forecasts() -> None:
             loader.load_feeds(judged, FIVE_DAY, DAILY)

@@ -191,16 +191,15 @@ class Loader:
 
     def stage_and_load(self, feed: Feed, rows: DataFrame) -> None:
         """Replace the feed's staging table in each store, and load its targets from ``rows``."""
-        if not self._keep_staged:
-            self.load_staged(feed, self._scratch.save(feed.staging.conform(rows)))
-            return
-        with cached(feed.staging.conform(rows)) as staged:
+        # Not cached: all readers but one would hold their cores idle while the cache is filled.
+        staged = self._scratch.save(feed.staging.conform(rows))
 
-            def stage(store: Store) -> None:
-                store.replace(feed.staging, staged)
+        def stage(store: Store) -> None:
+            store.replace(feed.staging, staged)
 
-            stagings = (partial(self.deliver, home, stage) for home in self._homes)
-            self._together(*stagings, partial(self.load_staged, feed, staged))
+        homes = self._homes if self._keep_staged else ()
+        stagings = (partial(self.deliver, home, stage) for home in homes)
+        self._together(*stagings, partial(self.load_staged, feed, staged))
 
     def load_staged(self, feed: Feed, staged: DataFrame) -> None:
         """Audit a feed's staged pulls and load them, if any target is loaded from that feed."""

@@ -29,6 +29,8 @@ _DATA_LINE = rf'(?:{_TIME}|"{_TIME}"),(?:"{_NUMBER_OR_NOTHING}"|{_NUMBER_OR_NOTH
 _HEADER = rf'\A(?:\r?\n)*+(?:date|"date"),(?:value|"value"){_FURTHER_FIELDS}(?=\r?\n|\z)'
 # No repetition gives back what it took, so a body of any length is checked in a single pass.
 _BODY = rf"{_HEADER}(?:\r?+\n(?:{_DATA_LINE}{_FURTHER_FIELDS})?+)*+\z"
+# More lines than any text can have.
+_ALL_LINES = 2**31 - 2
 
 
 def has_header(body: Column) -> Column:
@@ -42,8 +44,8 @@ def is_well_formed(body: Column) -> Column:
 
 def data_lines(body: Column) -> Column:
     """The non-empty lines after the header, as an array."""
-    lines = F.array_remove(F.split(_from_header_on(body), "\n"), "")
-    return F.slice(lines, 2, F.octet_length(body))
+    lines = F.array_remove(F.split(_with_plain_line_ends(body), "\n"), "")
+    return F.slice(lines, 2, _ALL_LINES)
 
 
 def row_keys(body: Column) -> Column:
@@ -60,17 +62,24 @@ def filled_value_fields(body: Column) -> Column:
 def decode(responses: DataFrame) -> DataFrame:
     """One row per data line of well-formed responses, numbered from 1 in ``line_no``.
 
-    No field holds a comma, so a plain split does, at half the cost of ``from_csv``.
+    No field holds a comma, so the first two are cut out as bytes, without parsing the line.
     """
     unquoted = F.replace("body", F.lit('"'))
     lines = responses.select(*RESPONSE_KEY, F.posexplode(data_lines(unquoted)))
+    first = F.substring_index("col", ",", 1)
+    second = F.substr(F.substring_index("col", ",", 2), F.length("first") + 2)
+    cut = lines.withColumn("first", first).withColumn("second", second)
     fields = (
-        null_if_empty(F.get("fields", place)).cast(kind).alias(name)
-        for place, (name, kind) in enumerate(READING_LINE.items())
+        null_if_empty(F.col(field)).cast(kind).alias(name)
+        for field, (name, kind) in zip(("first", "second"), READING_LINE.items())
     )
     line_no = (F.col("pos") + 1).alias("line_no")
-    return lines.withColumn("fields", F.split("col", ",")).select(*RESPONSE_KEY, line_no, *fields)
+    return cut.select(*RESPONSE_KEY, line_no, *fields)
 
 
 def _from_header_on(body: Column) -> Column:
-    return F.btrim(F.replace(body, F.lit("\r\n"), F.lit("\n")), F.lit("\n"))
+    return F.btrim(_with_plain_line_ends(body), F.lit("\n"))
+
+
+def _with_plain_line_ends(body: Column) -> Column:
+    return F.replace(body, F.lit("\r\n"), F.lit("\n"))
