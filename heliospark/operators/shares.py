@@ -54,14 +54,26 @@ class GroupSizes:
         A small table is left to Spark. So is one with a group too large for a task, since Spark
         combines such a group before a shuffle and splits it in a join.
         """
-        usual = _task_rows(rows)
-        if not self.largest <= usual < self.rows:
+        if not self._is_dealt(rows):
             return rows
-        tasks = math.ceil(self.rows / usual)
+        tasks = math.ceil(self.rows / _task_rows(rows))
         tasks = min(tasks, max(_UNBUFFERED_TASKS, math.ceil(tasks / _MOST_GROWTH)))
         cores = rows.sparkSession.sparkContext.defaultParallelism
         return rows.repartition(max(tasks, cores), *keys)
 
+    def join(self, rows: DataFrame, summary: DataFrame, *keys: str) -> DataFrame:
+        """Deal the counted ``rows`` and join them to a saved ``summary`` of one row per key.
+
+        A task then holds only its own part of the summary, and streams its rows past it unsorted.
+        """
+        if self._is_dealt(rows):
+            both = replace(self, rows=max(self.rows, summary.count()))
+            rows, summary = both.deal(rows, *keys), both.deal(summary, *keys).hint("shuffle_hash")
+        return rows.join(summary, list(keys))
+
+    def _is_dealt(self, rows: DataFrame) -> bool:
+        return self.largest <= _task_rows(rows) < self.rows
+
 
 @dataclass(frozen=True)
 class DaySizes:

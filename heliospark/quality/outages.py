@@ -34,9 +34,9 @@ def daylight_outages(
             F.least(F.col("sunset") - F.lit(margin), "until").alias("closes"),
         )
     )
-    sizes = GroupSizes.of(values, "site_id")
-    readings = sizes.deal(values.withColumn("day", day_of("date")), *SITE_DAY)
-    rows = readings.join(sizes.deal(materialize(sunlit), *SITE_DAY), SITE_DAY)
+    readings = values.withColumn("day", day_of("date"))
+    sizes = GroupSizes.of(readings, *SITE_DAY)
+    rows = sizes.join(readings, materialize(sunlit), *SITE_DAY)
     daylight = rows.where(F.col("date").between(F.col("opens"), F.col("closes")))
 
     # The dead rows of one run have the same number of live rows before them.

@@ -131,6 +131,24 @@ def test_outages_are_sought_in_small_tasks(spark):
     assert rows_of(found) == [(site, at("11:30"), at("12:15"), 4, 1) for site in SITES]
 
 
+def test_the_outage_search_sorts_only_daylight_rows_and_broadcasts_no_sun_times(spark, capsys):
+    outages.daylight_outages(noon_outages(spark), sunny_days(spark)).explain()
+    plan = capsys.readouterr().out
+    assert "Broadcast" not in plan
+    assert plan.count("Sort ") == 1
+
+
+def test_the_long_history_of_one_site_is_searched_in_small_tasks(spark):
+    days = [january(day) for day in range(1, 31)]
+    sun = [(1, EARLY, "UTC", 0, day, at(f"{day} 07:00"), at(f"{day} 17:00")) for day in days]
+    levels = [5.0, 5.0, 0.0, None, 0.0, 0.0, 5.0, 5.0]
+    rows = [(1, *row) for day in days for row in zip(quarter_hours(at(f"{day} 11:00"), 8), levels)]
+    values = frame(spark, tables.SOLAR_VALUES, rows)
+    found = outages.daylight_outages(values, frame(spark, tables.DAILY_HISTORY, sun))
+    assert found.rdd.getNumPartitions() == len(rows) / TASK_ROWS
+    assert rows_of(outages.outage_losses(found, values)) == [(1, 30, 30.0, 600.0)]
+
+
 def responses(spark, *feeds: str):
     body = readings_body((time, 2.0) for time in TIMES)
     rows = [payload(site, feed, LATE, body) for site in SITES for feed in feeds]
